@@ -7,14 +7,13 @@ absolute error over every month of every series.
 
 import datetime
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.forecasting.models import check_horizon, forecast_series, future_months
-from starmart.forecasting.series import fill_month_gaps, in_month_order
+from starmart.forecasting.series import extend_series, fill_month_gaps, in_month_order
 from starmart.functions.dates import month_number
 from starmart.functions.numbers import clamp_non_negative, finite_or_zero
 from starmart.runtime.scratch import materialize
@@ -30,42 +29,23 @@ _MIN_MONTHS_FOR_SEASONS = 24
 _WEIGHT_DECIMALS = 5
 
 
-@dataclass(frozen=True)
-class PooledModel:
-    """A factor for each calendar month from January, and a weight for each of the `FEATURES`."""
-
-    seasons: Sequence[float]
-    weights: Sequence[float]
-
-
-def train_pooled_model(
+def forecast_pooled(
     series: DataFrame, last_month: datetime.date, horizon: int = 3, by: Sequence[str] = ()
-) -> PooledModel:
-    """Fit the model to the months up to `last_month`; later ones are not looked at."""
+) -> DataFrame:
+    """The months after `last_month` for every series that has begun by then.
+
+    Later months of the series play no part, neither in the weights nor in the seasons.
+    """
     check_horizon(horizon)
-    seasons = _seasons(_up_to(series, last_month))
-    ahead = [F.lead("mean_1", step).over(in_month_order(by)) for step in range(1, horizon + 1)]
-    features = _features(series, last_month, seasons, by)
-    examples = materialize(features.select(*FEATURES, F.array(*ahead).alias("targets")))
-    examples = examples.withColumn("target", F.explode("targets")).where("target IS NOT NULL")
+    training = series.where(F.col("year_month") <= last_month.isoformat())
+    season = _seasonal_factor(training)
+    history = materialize(_history(extend_series(training, last_month, by), season, horizon, by))
     weights = _START_WEIGHTS
     for _ in range(_REWEIGHTING_PASSES):
-        weights = _refit(examples, weights)
-    return PooledModel(seasons, weights)
-
-
-def forecast_pooled(
-    series: DataFrame,
-    model: PooledModel,
-    last_month: datetime.date,
-    horizon: int = 3,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """The months after `last_month`, for every series that has begun by then."""
-    features = _features(series, last_month, model.seasons, by)
-    latest = features.where(F.col("year_month") == _day(last_month))
+        weights = _refit(history, weights)
+    latest = history.where(F.col("year_month") == last_month.isoformat())
     months = future_months(latest.withColumnRenamed("year_month", "last_month"), horizon)
-    value = clamp_non_negative(finite_or_zero(_level(model.weights) * _season(model.seasons)))
+    value = clamp_non_negative(finite_or_zero(_level(weights) * season))
     return months.select(*by, "months_ahead", "year_month", value.alias("forecast"))
 
 
@@ -73,71 +53,69 @@ def evaluate_pooled_model(
     series: DataFrame, last_month: datetime.date, horizon: int = 3, by: Sequence[str] = ()
 ) -> DataFrame:
     """Train up to `last_month`; give each later month's actual, linear baseline and forecast."""
-    model = train_pooled_model(series, last_month, horizon, by)
-    training = fill_month_gaps(_up_to(series, last_month), by, through=_day(last_month))
-    baseline = forecast_series(training, "linear", horizon, by)
+    training = series.where(F.col("year_month") <= last_month.isoformat())
+    baseline = forecast_series(extend_series(training, last_month, by), "linear", horizon, by)
     month = [*by, "year_month"]
     return (
-        forecast_pooled(series, model, last_month, horizon, by)
+        forecast_pooled(series, last_month, horizon, by)
         .join(baseline.select(*month, F.col("forecast").alias("baseline")), month)
         .join(series, month, "left")
         .select(*month, F.zeroifnull("revenue").alias("actual"), "baseline", "forecast")
     )
 
 
-def _day(day: datetime.date) -> Column:
-    return F.lit(day.isoformat()).cast("date")
-
-
-def _up_to(series: DataFrame, last_month: datetime.date) -> DataFrame:
-    return series.where(F.col("year_month") <= _day(last_month))
-
-
-def _season(seasons: Sequence[float]) -> Column:
-    return F.element_at(F.lit(list(seasons)), F.month("year_month"))
-
-
-def _level(weights: Sequence[float]) -> Column:
-    return sum(F.col(name) * weight for name, weight in zip(FEATURES, weights, strict=True))
-
-
-def _seasons(series: DataFrame) -> tuple[float, ...]:
-    """How far each calendar month's total typically lies above or below the long-run growth."""
+def _seasonal_factor(series: DataFrame) -> Column:
+    """How far the total of `year_month`'s calendar month usually lies from the long-run growth."""
     totals = series.groupBy(month_number(F.col("year_month"))).agg(F.sum("revenue").alias("total"))
-    rows = sorted(totals.where(F.col("total") > 0).collect())
-    if len(rows) < _MIN_MONTHS_FOR_SEASONS:
-        return (1.0,) * 12
-    months = np.array([month for month, _ in rows])
-    levels = np.log([float(total) for _, total in rows])
+    one_per_month = sorted(totals.where(F.col("total") > 0).collect())
+    if len(one_per_month) < _MIN_MONTHS_FOR_SEASONS:
+        return F.lit(1.0)
+    months = np.array([month for month, _ in one_per_month])
+    levels = np.log([float(total) for _, total in one_per_month])
     deviation = levels - np.polynomial.Polynomial.fit(months, levels, 1)(months)
     by_season = (deviation[months % 12 == season] for season in range(12))
-    return tuple(float(np.exp(np.median(seen))) if len(seen) else 1.0 for seen in by_season)
+    factors = [float(np.exp(np.median(seen))) if len(seen) else 1.0 for seen in by_season]
+    return F.element_at(F.lit(factors), F.month("year_month"))
+
+
+def _history(series: DataFrame, season: Column, horizon: int, by: Sequence[str]) -> DataFrame:
+    """Every month's `FEATURES` and the `targets` that followed, all with the seasons taken out."""
+    order = in_month_order(by)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    adjusted = fill_month_gaps(series, by).withColumn("mean_1", F.expr("double(revenue)") / season)
+    running = adjusted.withColumns({
+        "age": F.row_number().over(order),
+        "total": F.sum("mean_1").over(so_far),
+        "months_sold": F.count_if(F.col("mean_1") > 0).over(so_far),
+    })
 
+    def recent_mean(running_sum: str, months: int) -> Column:
+        in_window = F.col(running_sum) - F.lag(running_sum, months, 0).over(order)
+        return in_window / F.least("age", F.lit(months))
 
-def _features(
-    series: DataFrame, last_month: datetime.date, seasons: Sequence[float], by: Sequence[str]
-) -> DataFrame:
-    """The `FEATURES` as of every month of every series, with the seasons taken out."""
-    filled = fill_month_gaps(_up_to(series, last_month), by, through=_day(last_month))
-    adjusted = filled.withColumns({
-        "mean_1": F.col("revenue").cast("double") / _season(seasons),
-        "sold": (F.col("revenue") > 0).cast("double"),
-    })
+    def active(months: int) -> Column:
+        return recent_mean("total", 12) * recent_mean("months_sold", months)
 
-    def recent(column: str, months: int) -> Column:
-        return F.avg(column).over(in_month_order(by).rowsBetween(1 - months, 0))
+    return running.select(
+        *by,
+        "year_month",
+        "mean_1",
+        *(recent_mean("total", months).alias(f"mean_{months}") for months in (3, 6, 12)),
+        *(active(months).alias(f"active_{months}") for months in (3, 12)),
+        F.array(*(F.lead("mean_1", h + 1).over(order) for h in range(horizon))).alias("targets"),
+    )
 
-    return adjusted.withColumns({
-        **{f"mean_{months}": recent("mean_1", months) for months in (3, 6, 12)},
-        **{f"active_{months}": recent("mean_1", 12) * recent("sold", months) for months in (3, 12)},
-    })
+
+def _level(weights: Sequence[float]) -> Column:
+    return sum(F.col(name) * weight for name, weight in zip(FEATURES, weights, strict=True))
 
 
-def _refit(examples: DataFrame, weights: Sequence[float]) -> tuple[float, ...]:
+def _refit(history: DataFrame, weights: Sequence[float]) -> tuple[float, ...]:
     """One pass of reweighted least squares, in which an example counts by 1 / its error.
 
     Spark sums the normal equations; only that small system is solved locally.
     """
+    examples = history.withColumn("target", F.explode("targets")).where("target IS NOT NULL")
     error = F.col("target") - _level(weights)
     weighted = examples.withColumns({
         "error": error,

@@ -14,3 +14,8 @@ def snake_case(header: str) -> str:
     """`OrderID`, `Order ID` and `order_id` are one name; `E-mail Address` is `email_address`."""
     spaced = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", " ", header.replace("-", ""))
     return "_".join(re.findall(r"[^\W_]+", spaced)).lower()
+
+
+def quoted(name: str) -> str:
+    """A name as Spark takes it literally, whatever dots or spaces it holds."""
+    return "`" + name.replace("`", "``") + "`"

@@ -17,9 +17,9 @@ def full_name(first_name: Column, last_name: Column) -> Column:
     return F.coalesce(F.concat(first_name, F.lit(" "), last_name), first_name, last_name)
 
 
-def qualified_id(source: str, member_id: Column) -> Column:
+def qualified_id(source: Column, member_id: Column) -> Column:
     """`source:id`, which tells members apart although each source numbers its own."""
-    return F.concat(F.lit(f"{source}:"), member_id.cast("string"))
+    return F.concat(source, F.lit(":"), member_id.cast("string"))
 
 
 def fold_case_and_spaces(text: Column) -> Column:

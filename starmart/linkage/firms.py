@@ -9,6 +9,8 @@ from starmart.functions.text import fold_case_and_spaces, qualified_id
 from starmart.linkage.components import connected_components
 from starmart.operators.columns import drop_nulls, stack
 from starmart.operators.joins import lookup
+from starmart.operators.ranking import leader
+from starmart.operators.summary import measures
 from starmart.runtime.scratch import materialize
 
 
@@ -43,7 +45,7 @@ def _accounts(source: str, customers: DataFrame) -> DataFrame:
 
     return customers.select(
         F.col("customer_id").cast("string"),
-        qualified_id(source, F.col("customer_id")).alias("account"),
+        qualified_id(F.lit(source), F.col("customer_id")).alias("account"),
         in_city("company_name").alias("company"),
         in_city("contact_name").alias("contact"),
     )
@@ -54,3 +56,11 @@ def _group_heads(accounts: DataFrame, link: str) -> DataFrame:
     groups = drop_nulls(accounts, [link]).groupBy(link)
     heads = groups.agg(F.min("account").alias(f"{link}_head"), F.count("*").alias("accounts"))
     return heads.where(F.col("accounts") > 1).drop("accounts")
+
+
+def firm_revenue(firms: DataFrame, account_revenue: DataFrame) -> DataFrame:
+    """The customer sales report summed per firm, under the name of its best-earning account."""
+    accounts = firms.join(account_revenue, ["source", "customer_id"])
+    return accounts.groupBy("firm_id", "firm_size").agg(
+        leader("company_name")["name"].alias("company_name"), *measures(account_revenue)
+    )

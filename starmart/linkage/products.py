@@ -26,6 +26,7 @@ MIN_LETTERS = 8
 MIN_WORDS = 3
 
 _PROFILE = ("name", "price", "category")
+_SIGNATURE = ["spelling", "scope"]
 
 
 def match_products(products: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -43,12 +44,13 @@ def match_products(products: DataFrame, catalog: DataFrame) -> DataFrame:
     offers = _profiles(catalog).groupBy(*_PROFILE).agg(F.min("product_id").alias("matched_id"))
     best_offers = (
         _signatures(offers, seeking=False)
-        .groupBy("signature")
+        .groupBy(*_SIGNATURE)
         .agg(F.min("matched_id").alias("matched_id"))
     )
+    # Spark's size estimate does not count the rows that spellings add, so rule out a broadcast.
     best = materialize(
         _signatures(seekers.select(*_PROFILE, "profile").distinct(), seeking=True)
-        .join(best_offers.hint("merge"), "signature")
+        .join(best_offers.hint("merge"), _SIGNATURE)
         .groupBy("profile")
         .agg(F.min(F.struct("rule", "matched_id")).alias("best"))
         .select("profile", "best.*")
@@ -78,12 +80,12 @@ def _profiles(products: DataFrame) -> DataFrame:
 
 
 def _signatures(profiles: DataFrame, seeking: bool) -> DataFrame:
-    """One row per rule and spelling; the `signature` also covers what else has to agree."""
+    """One row per rule and hashed `spelling`; `scope` is the rule and what else has to agree."""
     name = F.col("name")
-    varied = profiles.withColumns({
-        "whole": F.array(name),
+    varied = profiles.withColumn("words", F.split(name, " ")).withColumns({
+        "whole": F.array(F.xxhash64(name)),
         "less_a_letter": _less_a_letter(name),
-        "less_a_word": _less_a_word(name),
+        "less_a_word": _less_a_word(F.col("words")),
         "nothing": F.lit(""),
     })
     whole, less_a_letter, less_a_word = map(F.col, ("whole", "less_a_letter", "less_a_word"))
@@ -103,32 +105,35 @@ def _signatures(profiles: DataFrame, seeking: bool) -> DataFrame:
         )
         for rule, (difference, evidence) in enumerate(RULES)
     ]
-    applicable = drop_nulls(varied.select(*profiles.columns, F.inline(F.array(*rules))), ["evidence"])
-    spelled = applicable.withColumn("spelling", F.explode("spellings"))
-    # Two hashes, because among billions of spellings 64 bits alone would collide.
-    signature = F.struct(
-        F.xxhash64("rule", "evidence", "spelling").alias("whole"), F.hash("spelling").alias("check")
-    )
-    return spelled.withColumn("signature", signature)
+    by_rule = varied.select(*profiles.columns, F.inline(F.array(*rules)))
+    scoped = drop_nulls(by_rule, ["evidence"]).withColumn("scope", F.xxhash64("rule", "evidence"))
+    return scoped.withColumn("spelling", F.explode("spellings"))
 
 
 def _less_a_letter(name: Column) -> Column:
-    """The name without each of its characters in turn. Digits stay: they tell sizes apart."""
+    """Hashes of the name without each character in turn. Digits stay: they tell sizes apart."""
     places = F.filter(
         F.sequence(F.lit(1), F.length(name)),
-        lambda place: (F.length(name) >= MIN_LETTERS)
-        & ~F.substring(name, place, 1).between("0", "9"),
+        lambda place: ~F.substring(name, place, 1).between("0", "9"),
     )
-    return F.transform(places, lambda place: F.overlay(name, F.lit(""), place, 1))
+    hashes = F.transform(places, lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1)))
+    return F.when(F.length(name) >= MIN_LETTERS, hashes).otherwise(F.array())
+
+
+def _less_a_word(words: Column) -> Column:
+    """Hashes of the name without each word in turn, except words with a digit."""
 
+    def without(place: Column) -> Column:
+        return F.xxhash64(F.array_join(F.filter(words, lambda _, index: index != place), " "))
 
-def _less_a_word(name: Column) -> Column:
-    """The name without each of its words in turn, except words with a digit."""
-    words = F.split(name, " ")
     places = F.filter(
-        F.sequence(F.lit(0), F.size(words) - 1),
-        lambda place: (F.size(words) >= MIN_WORDS) & ~words[place].rlike("[0-9]"),
-    )
-    return F.transform(
-        places, lambda place: F.array_join(F.filter(words, lambda _, index: index != place), " ")
+        F.sequence(F.lit(0), F.size(words) - 1), lambda place: ~words[place].rlike("[0-9]")
     )
+    return F.when(F.size(words) >= MIN_WORDS, F.transform(places, without))
+
+
+def with_matched_names(sales: DataFrame, matches: DataFrame) -> DataFrame:
+    """Sales in which a matched product goes by its counterpart's name, so rankings merge them."""
+    named = lookup(sales, {"product_id": matches.select("product_id", "matched_name")})
+    merged_name = F.coalesce("matched_name", "product_name")
+    return named.withColumn("product_name", merged_name).drop("matched_name")

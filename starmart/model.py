@@ -3,10 +3,12 @@
 import copy
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.runtime.threads import run_together
 from starmart.schemas import StarLayout
 
 
@@ -37,6 +39,12 @@ class OrderBook:
     shippers: DataFrame
     categories: DataFrame
 
+    def open(self, *tables: str) -> Self:
+        """Open the named tables side by side, as each costs a small job to learn its schema."""
+        unopened = [table for table in dict.fromkeys(tables) if table not in vars(self)]
+        run_together(self.spark, (partial(getattr, self, table) for table in unopened))
+        return self
+
     def replace(self, **tables: DataFrame) -> Self:
         """The same book with some tables exchanged, such as the lines for one micro-batch."""
         unknown = tables.keys() - OrderBook.__annotations__.keys()

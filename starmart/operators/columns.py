@@ -29,7 +29,8 @@ def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
 def rename_columns(rows: DataFrame, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Put all headers in snake case, then apply `mapping`, whose absent names are ignored."""
     renames = {snake_case(old): new for old, new in (mapping or {}).items()}
-    return rows.toDF(*(renames.get(name, name) for name in map(snake_case, rows.columns)))
+    names = [renames.get(name, name) for name in map(snake_case, rows.columns)]
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def select_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -19,6 +19,8 @@ CUSTOMER_GRAINS = {
 }
 BASKET_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_FACTORS = ("unit_price", "quantity", "discount")
+
 
 def customer_sketches(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """One HyperLogLog sketch of the known customers per group without a null in `by`.
@@ -46,7 +48,7 @@ def estimate_unique_customers(
 
 def _with_float_totals(lines: DataFrame) -> DataFrame:
     """Totals in floating point, which is several times cheaper than exact decimals."""
-    factors = (F.col(name).cast("double") for name in ("unit_price", "quantity", "discount"))
+    factors = (F.col(name).cast("double") for name in _FACTORS)
     return lines.withColumn("line_total", line_total(*factors))
 
 
@@ -61,7 +63,7 @@ def estimate_basket_quantiles(
     Each is a total that occurs, off by at most `rank_error` of the group's lines. Tasks exchange
     small summaries, so no group is ever sorted in one place.
     """
-    priced = drop_nulls(_with_float_totals(lines), [*by, "line_total"])
+    priced = _with_float_totals(drop_nulls(lines, [*by, *_FACTORS]))
     found = F.percentile_approx("line_total", list(quantiles.values()), round(1 / rank_error))
     groups = priced.groupBy(*by).agg(F.count("*").alias("line_count"), found.alias("found"))
     return groups.select(

@@ -1,6 +1,7 @@
 """The order-line fact: one row per line, with five keys and four measures."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from starmart.operators.columns import (
 )
 from starmart.operators.dimensions import build_dimensions, unified_dimensions
 from starmart.operators.joins import join_order_lines, lookup
+from starmart.runtime.threads import run_together
 from starmart.schemas import FACT_ORDER, PRIMARY_STAR, UNIFIED_STAR
 
 # A fact row without one of these is left out of the warehouse's KPI report or adds nothing to it.
@@ -88,6 +90,14 @@ def unify_facts(facts_by_source: Mapping[str, DataFrame]) -> DataFrame:
     return stack(facts_by_source, "source")
 
 
+def stack_sources(
+    books: Sequence[OrderBook], rows_of: Callable[[OrderBook], DataFrame]
+) -> DataFrame:
+    """What `rows_of` gives for each source, stacked under a `source` column."""
+    parts = run_together(books[0].spark, (partial(rows_of, book) for book in books))
+    return unify_facts({book.name: rows for book, rows in zip(books, parts, strict=True)})
+
+
 def clean_fact(fact: DataFrame, required: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
     """The fact rows that have a value in every required column. No key is renumbered."""
     return drop_nulls(fact, required)
@@ -108,5 +118,5 @@ def unified_star(books: Sequence[OrderBook]) -> Star:
             for name, rows in dimensions.items()
         }
 
-    facts = {book.name: fact_order(book, own_dimensions(book)) for book in books}
-    return Star(UNIFIED_STAR, dimensions, unify_facts(facts))
+    fact = stack_sources(books, lambda book: fact_order(book, own_dimensions(book)))
+    return Star(UNIFIED_STAR, dimensions, fact)

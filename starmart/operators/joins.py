@@ -1,9 +1,11 @@
 """Lookups that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, MapType
 
 from starmart.runtime.scratch import materialize
 from starmart.runtime.sizes import fits_broadcast
@@ -12,6 +14,8 @@ from starmart.runtime.sizes import fits_broadcast
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 1000
+# Slices land in partitions by hash; with several per partition the loads even out.
+SLICES_PER_PARTITION = 8
 
 # A row that has to be repeated more often than this is shared out over several tasks.
 COPIES_PER_BLOCK = 1000
@@ -24,8 +28,8 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left")
 
     - A small table is broadcast.
     - For few rows, such as a micro-batch, a large table is cut down to their keys as it is read.
-    - Otherwise both sides are shuffled. The rows of a hot key, null included, are spread over
-      all partitions, and the table's row for that key is copied to each of them.
+    - Otherwise both sides are shuffled. The rows of a hot key, null included, are cut into
+      slices, and the table's row for that key is copied to each slice.
 
     List all tables in one call: hot keys are then found in a single pass, before any join.
     """
@@ -50,8 +54,8 @@ def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
 
 
-def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
-    """Per column, the values that would fill half a shuffle partition on their own."""
+def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[object, float]]:
+    """Per column, the values that would fill half a shuffle partition, with their share of rows."""
     most = min(2 * _shuffle_partitions(rows), MAX_HOT_KEYS)
     counted_column = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
     counts = (
@@ -62,16 +66,26 @@ def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
         .orderBy(F.desc("_rows"))
         .take(1 + most * len(columns))
     )
-    hot: dict[str, list] = {}
-    for value in counts:
-        if value["_column"] and value["_rows"] >= max(counts[0]["_rows"] / most, MIN_SAMPLED_ROWS):
-            hot.setdefault(value["_column"], []).append(value[value["_column"]])
+    hot: dict[str, dict[object, float]] = {}
+    for counted in counts:
+        column, share = counted["_column"], counted["_rows"] / counts[0]["_rows"]
+        if column and share >= 1 / most and counted["_rows"] >= MIN_SAMPLED_ROWS:
+            hot.setdefault(column, {})[counted[column]] = share
     return hot
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list, how: str) -> DataFrame:
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    salts = F.when(is_hot, _shuffle_partitions(rows)).otherwise(1)
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, shares: Mapping[object, float], how: str
+) -> DataFrame:
+    """Cut each hot key into slices by its share, so the copies of `table` rows stay few in all."""
+    all_slices = SLICES_PER_PARTITION * _shuffle_partitions(rows)
+    slices = {value: math.ceil(share * all_slices) for value, share in shares.items()}
+    salts = F.when(F.col(key).isNull(), slices.pop(None, 1))
+    if slices:
+        per_key = F.map_from_arrays(F.lit(list(slices)), F.lit(list(slices.values())))
+        typed = per_key.cast(MapType(rows.schema[key].dataType, IntegerType()))
+        salts = salts.when(F.col(key).isin(list(slices)), typed[F.col(key)])
+    salts = salts.otherwise(1)
     spread = rows.withColumn("_salt", F.pmod("_spread", salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [key, "_salt"], how).drop("_salt")

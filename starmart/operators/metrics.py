@@ -120,12 +120,9 @@ def kpi_summary(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def kpis_by_selection(sales: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
     """The cards of many selections from one pass. Their years must be settled beforehand."""
-    matches = {name: selection.matches() for name, selection in selections.items()}
-    any_match = F.lit(False)
-    for condition in matches.values():
-        any_match |= condition
-    names = F.explode(F.array(*(F.when(condition, name) for name, condition in matches.items())))
-    selected = drop_nulls(sales.where(any_match).withColumn("selection", names), ["selection"])
+    of_years = sales.where(F.col("year").isin([chosen.year for chosen in selections.values()]))
+    names = F.array(*(F.when(chosen.matches(), name) for name, chosen in selections.items()))
+    selected = drop_nulls(of_years.withColumn("selection", F.explode(names)), ["selection"])
     # An empty breakdown row for each selection gives cards of zeros where nothing matches.
     blanks = literal_rows(
         sales.sparkSession, [{"selection": name} for name in selections], "selection string"

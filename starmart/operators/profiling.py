@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.names import quoted
 from starmart.functions.typed_text import BOOLEAN, INTEGER, NUMBER, TIME, Form, is_missing
 
 # From the narrowest type to the widest: a column gets the first that fits all its values.
@@ -18,11 +19,23 @@ def infer_types(rows: DataFrame) -> DataFrame:
     """
     text_columns = [name for name, dtype in rows.dtypes if dtype == "string"]
     value = F.col("value")
-    fits = {name: form.parse(value).isNotNull() for name, form in _CANDIDATES.items()}
-    counts = rows.unpivot([], text_columns, "column_name", "value").groupBy("column_name").agg(
-        F.count_if(is_missing(value)).alias("missing_count"),
-        F.count_if(~is_missing(value)).alias("value_count"),
-        *(F.count_if(fit).alias(f"{name}_count") for name, fit in fits.items()),
+    kind = F.when(is_missing(value), "missing")
+    for name, form in _CANDIDATES.items():
+        kind = kind.when(form.parse(value).isNotNull(), name)
+    values = F.array(*map(quoted, text_columns))
+    cells = rows.select(F.posexplode(values).alias("column_no", "value"))
+    kinds = cells.groupBy("column_no", kind.otherwise("text").alias("kind")).count()
+
+    def count_of(*counted: str) -> Column:
+        return F.sum(F.when(F.col("kind").isin(*counted), F.col("count")).otherwise(0))
+
+    counts = kinds.groupBy(F.lit(text_columns)[F.col("column_no")].alias("column_name")).agg(
+        count_of("missing").alias("missing_count"),
+        count_of(*_CANDIDATES, "text").alias("value_count"),
+        count_of("integer").alias("integer_count"),
+        count_of("integer", "number").alias("number_count"),
+        count_of("time").alias("time_count"),
+        count_of("boolean").alias("boolean_count"),
     )
     inferred = F.when(F.col("value_count") == 0, "empty")
     for name in _CANDIDATES:
@@ -35,9 +48,8 @@ def infer_types(rows: DataFrame) -> DataFrame:
 def with_inferred_types(rows: DataFrame) -> DataFrame:
     """The table with each text column converted to the type that fits all its values."""
     inferred = infer_types(rows).select("column_name", "inferred_type").collect()
-    return rows.withColumns(
-        {name: _CANDIDATES[kind].parse(F.col(name)) for name, kind in inferred if kind in _CANDIDATES}
-    )
+    forms = {name: _CANDIDATES[kind] for name, kind in inferred if kind in _CANDIDATES}
+    return rows.withColumns({name: form.parse(rows[quoted(name)]) for name, form in forms.items()})
 
 
 def malformed_values(rows: DataFrame, row_id: str, forms: Mapping[str, Form]) -> DataFrame:

@@ -12,7 +12,7 @@ from starmart.operators.facts import ensure_line_total, with_line_total
 from starmart.operators.joins import lookup
 from starmart.operators.metrics import total_revenue
 from starmart.operators.sales import sales_lines
-from starmart.operators.summary import summarize
+from starmart.operators.summary import join_members, summarize
 from starmart.schemas import REVENUE
 
 logger = logging.getLogger(__name__)
@@ -20,6 +20,7 @@ logger = logging.getLogger(__name__)
 
 def integrity_report(book: OrderBook) -> DataFrame:
     """Per check, how many source rows would give null keys, null totals or doubled revenue."""
+    book.open("lines", "orders", "customers", "products", "employees", "shippers", "categories")
     return union_all([_order_checks(book), _line_checks(book), _product_checks(book)])
 
 
@@ -56,7 +57,7 @@ def _order_checks(book: OrderBook) -> DataFrame:
     failures = {
         "order_without_lines": F.isnull("lines"),
         "null_order_date": F.isnull("order_date"),
-        "null_reference": F.isnull("customer_id") | F.isnull("employee_id") | F.isnull("shipper_id"),
+        "null_reference": F.greatest(*map(F.isnull, members)),
         "unknown_customer": _is_unknown("customer_id"),
         "unknown_employee": _is_unknown("employee_id"),
         "unknown_shipper": _is_unknown("shipper_id"),
@@ -82,9 +83,9 @@ def _line_checks(book: OrderBook) -> DataFrame:
         F.sum(copies).alias("lines"),
         *(F.sum(failing).alias(name) for name, failing in failing_copies.items()),
     )
-    checked = per_product.join(_known(book.products, "product_id"), "product_id", "left").withColumn(
-        "unknown_product", F.when(_is_unknown("product_id"), F.col("lines"))
-    )
+    joined = per_product.join(_known(book.products, "product_id"), "product_id", "left")
+    unknown_lines = F.when(_is_unknown("product_id"), F.col("lines"))
+    checked = joined.withColumn("unknown_product", unknown_lines)
     names = ["unknown_product", *failing_copies]
     return _tally(checked, {name: (F.sum("lines"), F.sum(name)) for name in names})
 
@@ -132,9 +133,19 @@ def admission_report(facts_by_layout: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def reconcile_book(book: OrderBook) -> DataFrame:
-    """`reconcile_exports` for a source in which every row counts."""
-    lines = book.lines.withColumns({"copies": F.lit(1), "is_rejected": F.lit(False)})
-    return _reconcile(lines, book.orders.withColumn("header_copies", F.lit(1)))
+    """`reconcile_exports` for a source in which every row counts, and counts once."""
+    book.open("lines", "orders")
+    months = book.orders.select("order_id", F.trunc("order_date", "month").alias("year_month"))
+    sales = join_members(with_line_total(book.lines), months, "order_id", how="left")
+    return total_revenue(sales, ["year_month"]).selectExpr(
+        "year_month",
+        "line_count AS read_lines",
+        "0L AS rejected_lines",
+        "0L AS repeated_lines",
+        "line_count AS kept_lines",
+        "revenue",
+        "double(revenue) AS merged_revenue",
+    )
 
 
 def reconcile_exports(exported_lines: DataFrame, exported_orders: DataFrame) -> DataFrame:
@@ -144,27 +155,19 @@ def reconcile_exports(exported_lines: DataFrame, exported_orders: DataFrame) ->
     show, with every copy of a line counted once for every copy of its header.
     """
     lines = exported_lines.groupBy(*exported_lines.columns).agg(F.count("*").alias("copies"))
-    headers = exported_orders.groupBy("order_id", "order_date")
-    return _reconcile(lines, headers.agg(F.count("*").alias("header_copies")))
-
-
-def _reconcile(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    per_order = summarize(with_line_total(lines), ["order_id", "copies", "is_rejected"])
-    months = headers.select(
-        "order_id", "header_copies", F.trunc("order_date", "month").alias("year_month")
+    kept = ~F.col("is_rejected")
+    per_order = with_line_total(lines).groupBy("order_id").agg(
+        F.sum("copies").alias("read_lines"),
+        F.sum(F.when(~kept, F.col("copies"))).alias("rejected_lines"),
+        F.sum(F.when(kept, F.col("copies") - 1)).alias("repeated_lines"),
+        F.count_if(kept).alias("kept_lines"),
+        F.sum(F.when(kept, F.col("line_total"))).alias("revenue"),
+        F.sum(F.when(kept, F.expr("double(line_total) * copies"))).alias("merged_revenue"),
     )
-    rows = F.col("line_count") * F.col("copies")
-    surplus = F.col("copies") * F.coalesce("header_copies", F.lit(1)) - 1
-
-    def accepted(amount: Column) -> Column:
-        return F.sum(F.when(F.col("is_rejected"), 0).otherwise(amount))
-
-    revenue = accepted(F.col("revenue"))
-    return per_order.join(months, "order_id", "left").groupBy("year_month").agg(
-        F.sum(rows).alias("read_lines"),
-        (F.sum(rows) - accepted(rows)).alias("rejected_lines"),
-        accepted(rows - F.col("line_count")).alias("repeated_lines"),
-        accepted(F.col("line_count")).alias("kept_lines"),
-        revenue.alias("revenue"),
-        (revenue + accepted(F.col("revenue").cast("double") * surplus)).alias("merged_revenue"),
+    month = F.trunc("order_date", "month").alias("year_month")
+    headers = exported_orders.groupBy("order_id", month).agg(F.count("*").alias("header_copies"))
+    dated = per_order.join(headers, "order_id", "left").withColumn(
+        "merged_revenue", F.expr("merged_revenue * coalesce(header_copies, 1)")
     )
+    figures = (F.zeroifnull(F.sum(name)).alias(name) for name in per_order.columns[1:])
+    return dated.groupBy("year_month").agg(*figures)

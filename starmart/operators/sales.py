@@ -9,24 +9,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_parts, month_start
+from starmart.functions.dates import month_start
 from starmart.functions.text import qualified_id
 from starmart.model import OrderBook, Star
 from starmart.operators.columns import drop_nulls
 from starmart.operators.dimensions import product_catalog, with_category_name
-from starmart.operators.facts import ensure_line_total, with_line_total
-from starmart.operators.joins import lookup
+from starmart.operators.facts import ensure_line_total, stack_sources, with_line_total, with_year
+from starmart.operators.joins import lookup, narrowed_to
+from starmart.operators.selection import (
+    SELECTION_ATTRIBUTES,
+    Selection,
+    filter_members,
+    filter_year,
+    latest_year,
+)
 from starmart.operators.summary import join_members, measures, summarize
 
 ORDER_ATTRIBUTES = ("order_date", "year", "month", "year_month", "customer_id", "employee_id")
 CUSTOMER_ATTRIBUTES = ("customer_key", "company_name", "country")
 PRODUCT_ATTRIBUTES = ("product_key", "product_name", "list_price", "category_name")
 
+_CALENDAR = {
+    "year": "year(order_date)",
+    "month": "month(order_date)",
+    "year_month": "trunc(order_date, 'month')",
+}
+
+
+def _among(attributes: Sequence[str], of_table: Sequence[str]) -> list[str]:
+    return [name for name in of_table if name in attributes]
+
+
+def _open_tables(book: OrderBook, attributes: Sequence[str]) -> None:
+    holders = {
+        "orders": ORDER_ATTRIBUTES + CUSTOMER_ATTRIBUTES,
+        "customers": CUSTOMER_ATTRIBUTES,
+        "products": PRODUCT_ATTRIBUTES,
+        "categories": ("category_name",),
+    }
+    if unknown := set(attributes).difference(*holders.values()):
+        raise ValueError(f"Sales have no attribute {', '.join(sorted(unknown))}")
+    book.open("lines", *(table for table, held in holders.items() if _among(attributes, held)))
+
 
 def _headers(book: OrderBook, attributes: Sequence[str]) -> DataFrame:
-    day = F.col("order_date")
-    calendar = {**date_parts(day), "year_month": F.trunc(day, "month")}
-    return book.orders.withColumns(calendar).select("order_id", *dict.fromkeys(attributes))
+    columns = (f"{_CALENDAR.get(name, name)} AS {name}" for name in dict.fromkeys(attributes))
+    return book.orders.selectExpr("order_id", *columns)
 
 
 def _products(book: OrderBook, attributes: Sequence[str]) -> DataFrame:
@@ -35,20 +63,17 @@ def _products(book: OrderBook, attributes: Sequence[str]) -> DataFrame:
 
 
 def _customers(book: OrderBook, attributes: Sequence[str]) -> DataFrame:
-    key = qualified_id(book.name, F.col("customer_id"))
+    key = F.col("customer_id").cast("string")
     return book.customers.withColumn("customer_key", key).select("customer_id", *attributes)
 
 
-def _among(attributes: Sequence[str], of_table: Sequence[str]) -> list[str]:
-    return [name for name in of_table if name in attributes]
-
-
 def sales_lines(book: OrderBook, *attributes: str) -> DataFrame:
     """Every line with its total and the named attributes of its order, customer and product.
 
     What is unknown is null. As in the fact, `customer_key` and `product_key` tell known members
-    apart and are null for the others; here they are made from the ids.
+    apart and are null for the others; here the ids serve as keys.
     """
+    _open_tables(book, attributes)
     of_order = _among(attributes, ORDER_ATTRIBUTES)
     tables = {}
     if of_customer := _among(attributes, CUSTOMER_ATTRIBUTES):
@@ -61,23 +86,54 @@ def sales_lines(book: OrderBook, *attributes: str) -> DataFrame:
     return with_line_total(lookup(book.lines, tables))
 
 
+def unified_lines(books: Sequence[OrderBook], *attributes: str) -> DataFrame:
+    """The `sales_lines` of several sources, with keys that keep equal ids apart."""
+    lines = stack_sources(
+        books, lambda book: sales_lines(book, *attributes).select(*attributes, "line_total")
+    )
+    keys = _among(attributes, ("customer_key", "product_key"))
+    return lines.withColumns({key: qualified_id(F.col("source"), F.col(key)) for key in keys})
+
+
 def matched_lines(book: OrderBook, *attributes: str) -> DataFrame:
     """The `sales_lines` that have a date, a known customer and a known product, with their year."""
     matched = ("year", "customer_key", "product_key")
     return drop_nulls(sales_lines(book, *matched, *attributes), matched)
 
 
+def selected_lines(book: OrderBook, selection: Selection, *attributes: str) -> DataFrame:
+    """The `sales_lines` of a selection, with the attributes that it filters by.
+
+    Lines of other products are dropped as they are read, before the shuffle that finds their order.
+    """
+    attributes = (*SELECTION_ATTRIBUTES, *attributes)
+    _open_tables(book, attributes)
+    if selection.year is None:
+        selection = selection.or_year(latest_order_year(book))
+    if selection.categories or selection.products:
+        chosen = product_catalog(book).where(selection.matches_members())
+        book = book.replace(lines=narrowed_to(book.lines, chosen, "product_id"))
+    return sales_lines(book, *attributes).where(selection.matches())
+
+
 def order_sales(book: OrderBook, *attributes: str) -> DataFrame:
-    """Sales that can be summarised by the named order attributes, none of which is null."""
+    """Sales to be summarised by `order_id` and the named order attributes, which are never null."""
+    _open_tables(book, attributes)
     headers = drop_nulls(_headers(book, attributes), attributes)
     return join_members(with_line_total(book.lines), headers, "order_id")
 
 
+def latest_order_year(book: OrderBook) -> int | None:
+    """The last year with a line. Orders without lines do not count."""
+    return latest_year(order_sales(book, "year"))
+
+
 def customer_sales(book: OrderBook, *attributes: str) -> DataFrame:
     """Sales to known customers, to be summarised by `customer_id` and the named attributes.
 
     Attributes of the order are never null; those of the customer may be.
     """
+    _open_tables(book, ["customer_key", *attributes])
     of_order = _among(attributes, ORDER_ATTRIBUTES)
     customers = _customers(book, _among(attributes, CUSTOMER_ATTRIBUTES))
     sales = order_sales(book, "customer_id", *of_order)
@@ -89,6 +145,7 @@ def product_sales(book: OrderBook, *attributes: str) -> DataFrame:
 
     Attributes of the order are never null; those of the product may be.
     """
+    _open_tables(book, ["product_key", *attributes])
     of_order = _among(attributes, ORDER_ATTRIBUTES)
     products = _products(book, _among(attributes, PRODUCT_ATTRIBUTES))
     lines = drop_nulls(sales_lines(book, *of_order), of_order)
@@ -101,20 +158,23 @@ def _star_products(star: Star) -> DataFrame:
 
 
 def _star_days(star: Star) -> DataFrame:
-    """The time dimension. A fact stored by year keeps its own `year`, so that filters prune it."""
+    """The time dimension without `year`, which comes from the fact so that filters prune that."""
     first_day = month_start(F.col("year"), F.col("month")).alias("year_month")
-    days = star.dimensions["dim_time"].select("time_key", "year", "month", first_day)
-    return days.drop("year") if "year" in star.fact.columns else days
+    return star.dimensions["dim_time"].select("time_key", "month", first_day)
 
 
 def _star_customers(star: Star) -> DataFrame:
     return star.dimensions["dim_customer"].select(*CUSTOMER_ATTRIBUTES)
 
 
-def enrich_sales(star: Star) -> DataFrame:
-    """Every fact row with its product, category and month: the table behind the dashboard."""
+def enrich_sales(star: Star, selection: Selection | None = None) -> DataFrame:
+    """Every fact row, or every selected one, with its product, category and month."""
+    fact = with_year(ensure_line_total(star.fact))
     dimensions = {"time_key": _star_days(star), "product_key": _star_products(star)}
-    return lookup(ensure_line_total(star.fact), dimensions)
+    if selection is None:
+        return lookup(fact, dimensions)
+    sales = lookup(filter_year(fact, selection.year), dimensions)
+    return filter_members(sales, selection.categories, selection.products)
 
 
 def enrich_sales_matched(star: Star) -> DataFrame:
@@ -124,7 +184,7 @@ def enrich_sales_matched(star: Star) -> DataFrame:
         "customer_key": _star_customers(star),
         "product_key": star.dimensions["dim_product"].select("product_key", "product_name"),
     }
-    return lookup(ensure_line_total(star.fact), dimensions, "inner")
+    return lookup(with_year(ensure_line_total(star.fact)), dimensions, "inner")
 
 
 def star_summary(star: Star, by: Sequence[str]) -> DataFrame:
@@ -136,13 +196,14 @@ def star_summary(star: Star, by: Sequence[str]) -> DataFrame:
         "employee_key": star.dimensions["dim_employee"],
         "shipper_key": star.dimensions["dim_shipper"],
     }
-    attributes = [name for name in by if name not in star.fact.columns]
+    fact = with_year(star.fact)
+    attributes = [name for name in by if name not in fact.columns]
     needed = {
         key: members.select(key, *held)
         for key, members in dimensions.items()
         if (held := _among(attributes, members.columns))
     }
-    return summarize(lookup(star.fact, needed), by).select(*by, "line_count", "revenue")
+    return summarize(lookup(fact, needed), by).select(*by, "line_count", "revenue")
 
 
 def customer_activity(star: Star) -> DataFrame:

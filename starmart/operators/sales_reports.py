@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import full_name
 from starmart.model import OrderBook
-from starmart.operators.columns import drop_nulls, stack, union_all
+from starmart.operators.columns import drop_nulls, union_all
 from starmart.operators.dimensions import product_catalog
-from starmart.operators.facts import with_line_total
+from starmart.operators.facts import stack_sources, with_line_total
 from starmart.operators.keys import numbered_lists
 from starmart.operators.metrics import total_revenue
 from starmart.operators.sales import order_sales
@@ -48,7 +48,7 @@ def sales_report(books: Sequence[OrderBook], group_by: str = "product") -> DataF
     if group_by not in REPORTS:
         raise ValueError(f"Unknown report {group_by!r}; choose one of {', '.join(REPORTS)}")
     report = REPORTS[group_by]
-    per_member = stack({book.name: _member_totals(book, report) for book in books}, "source")
+    per_member = stack_sources(books, lambda book: _member_totals(book, report))
     if report.merges_by_name:
         return total_revenue(drop_nulls(per_member, [report.shown]), [report.shown])
     return per_member
@@ -66,12 +66,14 @@ def _member_totals(book: OrderBook, report: _Report) -> DataFrame:
 
 def report_filter_values(books: Sequence[OrderBook]) -> DataFrame:
     """Each report's sorted, numbered choice of names, including members that sold nothing."""
+    for book in books:
+        book.open("customers", "employees", "products", "categories")
 
     def names(group_by: str, report: _Report) -> DataFrame:
         tables = (
             book.categories if group_by == "category" else report.members(book) for book in books
         )
-        values = union_all(rows.select(F.col(report.shown).alias("filter_value")) for rows in tables)
+        values = union_all(rows.select(report.shown) for rows in tables).toDF("filter_value")
         return drop_nulls(values, ["filter_value"]).distinct()
 
     lists = {group_by: names(group_by, report) for group_by, report in REPORTS.items()}

@@ -1,6 +1,5 @@
 """What a dashboard user selects: one year, and optionally some categories and products."""
 
-import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -11,6 +10,8 @@ from pyspark.sql import functions as F
 from starmart.operators.columns import drop_nulls
 from starmart.operators.keys import numbered_lists
 
+SELECTION_ATTRIBUTES = ("order_date", "year", "product_name", "category_name")
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -32,8 +33,7 @@ class Selection:
         """The `year` prunes a stored fact, and the range of days reaches a scan of the orders."""
         if self.year is None:
             return F.lit(False)
-        first, last = datetime.date(self.year, 1, 1), datetime.date(self.year, 12, 31)
-        in_range = F.col("order_date").between(first.isoformat(), last.isoformat())
+        in_range = F.col("order_date").between(f"{self.year:04d}-01-01", f"{self.year:04d}-12-31")
         return (F.col("year") == self.year) & in_range
 
     def matches_members(self) -> Column:

@@ -12,26 +12,26 @@ from pyspark.sql import functions as F
 
 from starmart.runtime.sizes import fits_broadcast
 
-MEASURES = ("line_count", "total_count", "revenue", "discount_count", "discount_sum")
+_OF_TOTALS = {
+    "line_count": "count(*)",
+    "total_count": "count(line_total)",
+    "revenue": "coalesce(sum(line_total), 0)",
+}
+_OF_DISCOUNTS = {
+    "discount_count": "count(discount)",
+    "discount_sum": "coalesce(sum(discount), 0)",
+}
+MEASURES = (*_OF_TOTALS, *_OF_DISCOUNTS)
 
 
 def measures(sales: DataFrame) -> list[Column]:
     """The aggregates that summarise `sales`. Spark computes only those that are used later."""
     if "line_count" in sales.columns:
-        return [_sum(name).alias(name) for name in MEASURES if name in sales.columns]
-    aggregates = [
-        F.count("*").alias("line_count"),
-        F.count("line_total").alias("total_count"),
-        _sum("line_total").alias("revenue"),
-    ]
-    if "discount" in sales.columns:
-        aggregates.append(F.count("discount").alias("discount_count"))
-        aggregates.append(_sum("discount").alias("discount_sum"))
-    return aggregates
-
-
-def _sum(column: str) -> Column:
-    return F.coalesce(F.sum(column), F.lit(0))
+        present = (name for name in MEASURES if name in sales.columns)
+        aggregates = {name: f"coalesce(sum({name}), 0)" for name in present}
+    else:
+        aggregates = _OF_TOTALS | (_OF_DISCOUNTS if "discount" in sales.columns else {})
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
 
 
 def summarize(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:

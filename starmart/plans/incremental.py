@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from starmart.model import Star
 from starmart.operators.dimensions import ALL_DIMENSIONS, dimension_members, upsert_dimension
 from starmart.operators.facts import fact_order, with_year
-from starmart.operators.sales import order_sales
-from starmart.operators.selection import filter_year, latest_year
+from starmart.operators.sales import latest_order_year
+from starmart.operators.selection import filter_year
 from starmart.plans.warehouse import (
     FACT,
     IncompleteWarehouseError,
@@ -18,7 +18,7 @@ from starmart.plans.warehouse import (
 )
 from starmart.runtime.threads import run_together
 from starmart.schemas import PRIMARY_STAR
-from starmart.sources.stores import TableStore
+from starmart.sources.stores import MissingTableError, TableStore, read_optional
 from starmart.sources.systems import PrimarySource
 
 
@@ -39,7 +39,8 @@ def merge_dimension(store: TableStore, dimension: str, members: DataFrame) -> Da
 
     if store.read_note(status) == "copying":
         copy_over()
-    store.write(staged_table, upsert_dimension(store.read(dimension, schema), members, dimension))
+    stored = read_optional(store, dimension, schema)
+    store.write(staged_table, upsert_dimension(stored, members, dimension))
     copy_over()
     return store.read(staged_table, staged_schema)
 
@@ -57,8 +58,10 @@ def refresh_year(source: PrimarySource, target: TableStore, year: int | None = N
     """
     if not target.columnar:
         raise ValueError("Only a warehouse in Parquet or in the catalog is stored by year")
+    if not target.exists(FACT):
+        raise MissingTableError(f"There is no {FACT} to update; run a full refresh first")
     book = source.extracted()
-    year = year or latest_year(order_sales(book, "year"))
+    year = year or latest_order_year(book)
     change = f"reload of {year}"
     if (other := unfinished_change(target, PRIMARY_STAR)) not in (None, change):
         raise IncompleteWarehouseError(f"Another change has to be finished first: {other}")

@@ -2,7 +2,7 @@
 
 import datetime
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +13,9 @@ from starmart.functions.text import format_kpi
 from starmart.model import Star
 from starmart.operators import metrics
 from starmart.operators.columns import as_doubles, stack
-from starmart.operators.facts import with_year
 from starmart.operators.ranking import top_products
 from starmart.operators.sales import enrich_sales, enrich_sales_matched
-from starmart.operators.selection import Selection, filter_members, filter_year
+from starmart.operators.selection import Selection
 from starmart.operators.summary import breakdown, summarize_each
 from starmart.runtime.scratch import materialize
 from starmart.runtime.threads import run_together
@@ -78,10 +77,8 @@ class Dashboard:
 
 def build_dashboard(star: Star, selection: Selection = Selection()) -> Dashboard:
     """Read the selected year of the fact once, and derive the cards and all charts from that."""
-    of_year = replace(star, fact=filter_year(with_year(star.fact), selection.year))
-    sales = filter_members(enrich_sales(of_year), selection.categories, selection.products)
     members = ["product_name", "customer_key", "year_month", "category_name"]
-    summaries = materialize(summarize_each(sales.drop("discount"), members))
+    summaries = materialize(summarize_each(enrich_sales(star, selection).drop("discount"), members))
     return Dashboard(
         kpis=metrics.kpi_cards(summaries),
         months=metrics.revenue_by_month(breakdown(summaries, "year_month")),
@@ -101,9 +98,9 @@ def _write_lines(lines: DataFrame, path: str) -> None:
 
 
 def write_selection_report(
-    sales: DataFrame, out_dir: str, run_date: datetime.date | None = None
+    kpis: DataFrame, out_dir: str, run_date: datetime.date | None = None
 ) -> DataFrame:
-    """Write the four cards of the selected sales to `report_<date>.txt`, and return the lines."""
+    """Write a selection's one row of cards to `report_<date>.txt`, and return the lines."""
     values = {
         REVENUE_LABEL: format_kpi(F.col("revenue"), "money"),
         AVG_BASKET_LABEL: format_kpi(F.zeroifnull("avg_basket"), "money"),
@@ -111,7 +108,7 @@ def write_selection_report(
         TOP_PRODUCT_LABEL: F.col("top_product"),
     }
     texts = F.array(*(_line(label, ": ", value) for label, value in values.items()))
-    numbered = materialize(metrics.kpi_summary(sales)).select(F.posexplode(texts))
+    numbered = materialize(kpis).select(F.posexplode(texts))
     lines = numbered.select((F.col("pos") + 1).alias("line_no"), F.col("col").alias("report_line"))
     _write_lines(lines, f"{out_dir}/report_{run_date or datetime.date.today()}.txt")
     return lines
@@ -124,10 +121,11 @@ def write_kpi_report(star: Star, out_dir: str) -> DataFrame:
     """
     members = ["company_name", "year", "product_name"]
     summaries = materialize(summarize_each(enrich_sales_matched(star), members))
+    discount = format_kpi(F.col("mean_discount_pct"), "percent")
     figures = [
         (REVENUE_LABEL, format_kpi(F.col("revenue"), "money"), "revenue"),
         (TOP_CUSTOMER_LABEL, F.col("top_customer"), "top_customer_revenue"),
-        (MEAN_DISCOUNT_LABEL, format_kpi(F.col("mean_discount_pct"), "percent"), "mean_discount_pct"),
+        (MEAN_DISCOUNT_LABEL, discount, "mean_discount_pct"),
     ]
     kpis = _figures(
         metrics.warehouse_kpis(breakdown(summaries, "company_name")),
@@ -152,13 +150,10 @@ def write_kpi_report(star: Star, out_dir: str) -> DataFrame:
 
 
 def export_forecast(
-    sales: DataFrame,
-    path: str,
-    method: str = "linear",
-    horizon: int = 12,
-    selection: Selection | None = None,
+    sales: DataFrame, out_dir: str, method: str = "linear", horizon: int = 12
 ) -> DataFrame:
-    """Write the forecast of total monthly revenue as CSV, and return it as read back."""
-    months = forecast(sales, method, horizon, selection).select("year_month", "forecast")
+    """Write the forecast of monthly revenue to `forecast.csv`, and return it as read back."""
+    months = forecast(sales, method, horizon).select("year_month", "forecast")
+    path = f"{out_dir}/forecast.csv"
     write_csv(months, path)
     return read_csv(sales.sparkSession, path, months.schema)

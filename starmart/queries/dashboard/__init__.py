@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.model import OrderBook
 from starmart.operators import metrics
-from starmart.operators.columns import as_doubles, drop_nulls, union_all
-from starmart.operators.sales import order_sales, product_sales, sales_lines
-from starmart.operators.selection import Selection, dashboard_filters, latest_year, select_sales
+from starmart.operators.columns import as_doubles, drop_nulls
+from starmart.operators.sales import (
+    latest_order_year,
+    order_sales,
+    product_sales,
+    sales_lines,
+    selected_lines,
+    unified_lines,
+)
+from starmart.operators.selection import SELECTION_ATTRIBUTES, Selection, dashboard_filters
 from starmart.plans import reports
 from starmart.plans.refresh import run_etl
 from starmart.plans.warehouse import read_warehouse
@@ -28,12 +34,6 @@ SAVED_SELECTIONS = {
 DETAIL_SELECTION = Selection(2023, categories=("Pickles, Jams", "Smokehouse"))
 REPORT_SELECTION = Selection(categories=("Hearth Breads", "Smokehouse"))
 
-_FILTERED_BY = ("order_date", "year", "product_name", "category_name")
-
-
-def _latest_year(book: OrderBook) -> int | None:
-    return latest_year(order_sales(book, "year"))
-
 
 def enriched_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every primary line with its product, category and month."""
@@ -46,9 +46,9 @@ def selected_sales(
     spark: SparkSession, source_dir: str, selection: Selection = DETAIL_SELECTION
 ) -> DataFrame:
     """The primary lines behind a selection."""
-    sales = sales_lines(PrimarySource.from_folder(spark, source_dir), *_FILTERED_BY)
+    sales = selected_lines(PrimarySource.from_folder(spark, source_dir), selection)
     shown = ("order_id", "order_date", "product_id", "product_name", "category_name", "line_total")
-    return as_doubles(select_sales(sales, selection).select(*shown))
+    return as_doubles(sales.select(*shown))
 
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,9 +72,9 @@ def latest_year_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpis_by_selection(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four cards of each of the `SAVED_SELECTIONS`."""
     book = PrimarySource.from_folder(spark, source_dir)
-    year = _latest_year(book)
+    sales = sales_lines(book, *SELECTION_ATTRIBUTES, "customer_key")
+    year = latest_order_year(book)
     selections = {name: saved.or_year(year) for name, saved in SAVED_SELECTIONS.items()}
-    sales = sales_lines(book, *_FILTERED_BY, "customer_key")
     return as_doubles(metrics.kpis_by_selection(sales, selections))
 
 
@@ -87,11 +87,7 @@ def kpis_by_year_and_category(spark: SparkSession, source_dir: str) -> DataFrame
 
 def unified_kpis_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four cards of every year over both sources. Product names merge; customers do not."""
-    attributes = ("year", "customer_key", "product_name")
-    sales = union_all(
-        sales_lines(book, *attributes).select(*attributes, "line_total")
-        for book in both_sources(spark, source_dir)
-    )
+    sales = unified_lines(both_sources(spark, source_dir), "year", "customer_key", "product_name")
     return as_doubles(metrics.kpi_summary(drop_nulls(sales, ["year"]), ["year"]))
 
 
@@ -114,10 +110,9 @@ def dashboard_kpi_report(
     selection: Selection = REPORT_SELECTION,
 ) -> DataFrame:
     """Write a selection's four cards as today's text report; return its lines."""
-    book = PrimarySource.from_folder(spark, source_dir)
-    sales = sales_lines(book, *_FILTERED_BY, "customer_key")
-    selected = sales.where(selection.or_year(_latest_year(book)).matches())
-    return reports.write_selection_report(selected, out_dir or new_folder(spark, "report"))
+    sales = selected_lines(PrimarySource.from_folder(spark, source_dir), selection, "customer_key")
+    cards = metrics.kpi_summary(sales)
+    return reports.write_selection_report(cards, out_dir or new_folder(spark, "report"))
 
 
 def warehouse_kpi_report(

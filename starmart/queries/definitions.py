@@ -9,7 +9,7 @@ _SHARED = Path(__file__).with_name("shared_sql")
 
 
 def sql_definition(query: Callable) -> str | None:
-    """The SQL beside the function and named after it, with each `{{part}}` of `shared_sql` put in."""
+    """The SQL file named after the function, with each `{{part}}` of `shared_sql` put in."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return _expanded(path) if path.exists() else None
 

@@ -7,10 +7,17 @@ from starmart.forecasting import backtest, models, series
 from starmart.forecasting.pooled import evaluate_pooled_model
 from starmart.forecasting.robust import fit_robust_trend
 from starmart.forecasting.seasonal import forecast_seasonal
-from starmart.operators.columns import as_doubles, literal_rows, union_all
+from starmart.operators.columns import as_doubles, literal_rows
+from starmart.operators.facts import stack_sources
 from starmart.operators.metrics import revenue_by_month, total_revenue
-from starmart.operators.sales import customer_sales, order_sales, product_sales, sales_lines
-from starmart.operators.selection import Selection, select_sales
+from starmart.operators.sales import (
+    customer_sales,
+    order_sales,
+    product_sales,
+    sales_lines,
+    selected_lines,
+)
+from starmart.operators.selection import Selection
 from starmart.plans.reports import export_forecast
 from starmart.runtime.scratch import materialize, new_folder
 from starmart.sources.systems import PrimarySource, both_sources
@@ -40,7 +47,8 @@ def monthly_series_by_customer(spark: SparkSession, source_dir: str) -> DataFram
     """Every customer's monthly revenue, with gaps filled and months numbered from 0."""
     filled = series.fill_month_gaps(_customer_series(spark, source_dir), _CUSTOMER)
     months = series.with_period_index(filled, _CUSTOMER)
-    return as_doubles(months.select(*_CUSTOMER, "year_month", "period_index", "revenue", "is_filled"))
+    shown = ("customer_id", "year_month", "period_index", "revenue", "is_filled")
+    return as_doubles(months.select(*shown))
 
 
 def growth_rates_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,7 +83,8 @@ def forecast_seasonal_by_category(spark: SparkSession, source_dir: str) -> DataF
 
 def history_with_forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every category's monthly history followed by twelve months of its growth forecast."""
-    return models.history_with_forecast(_category_series(spark, source_dir), "growth", 12, _CATEGORY)
+    months = _category_series(spark, source_dir)
+    return models.history_with_forecast(months, "growth", 12, _CATEGORY)
 
 
 def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,24 +101,22 @@ def forecast_selection(
     spark: SparkSession, source_dir: str, selection: Selection = FORECAST_SELECTION
 ) -> DataFrame:
     """The revenue of a dashboard selection, forecast by both methods at the longest horizon."""
-    book = PrimarySource.from_folder(spark, source_dir)
-    sales = sales_lines(book, "order_date", "year", "year_month", "product_name", "category_name")
-    months = revenue_by_month(select_sales(sales, selection))
-    forecasts = models.compare_forecasts(months, models.MAX_HORIZON)
+    sales = selected_lines(PrimarySource.from_folder(spark, source_dir), selection, "year_month")
+    forecasts = models.compare_forecasts(revenue_by_month(sales), models.MAX_HORIZON)
     return forecasts.select("method", "months_ahead", "year_month", "forecast")
 
 
 def forecast_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write twelve months of total revenue by linear trend as CSV; return them as read back."""
     sales = order_sales(PrimarySource.from_folder(spark, source_dir), "year_month")
-    return export_forecast(sales, f"{out_dir or new_folder(spark, 'forecast')}/forecast.csv")
+    return export_forecast(sales, out_dir or new_folder(spark, "forecast"))
 
 
 def forecast_unified(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue of both sources together, followed by twelve months of its linear trend."""
-    months = union_all(
-        total_revenue(order_sales(book, "year_month"), ["year_month"])
-        for book in both_sources(spark, source_dir)
+    months = stack_sources(
+        both_sources(spark, source_dir),
+        lambda book: total_revenue(order_sales(book, "year_month"), ["year_month"]),
     )
     return models.history_with_forecast(revenue_by_month(months))
 
@@ -124,7 +131,7 @@ def forecast_pooled_model(spark: SparkSession, source_dir: str) -> DataFrame:
     last_training_month = F.add_months(F.max("year_month"), -1 - POOLED_TEST_MONTHS)
     last_month = months.agg(last_training_month).first()[0]
     if last_month is None:
-        columns = "product_id bigint, year_month date, actual double, baseline double, forecast double"
-        return literal_rows(spark, [], columns)
+        figures = "actual double, baseline double, forecast double"
+        return literal_rows(spark, [], f"product_id bigint, year_month date, {figures}")
     known = months.join(book.products, "product_id", "left_semi")
     return as_doubles(evaluate_pooled_model(known, last_month, POOLED_TEST_MONTHS, _PRODUCT))

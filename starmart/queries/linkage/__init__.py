@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.linkage.firms import link_customers
-from starmart.linkage.products import match_products
+from starmart.linkage.firms import firm_revenue, link_customers
+from starmart.linkage.products import match_products, with_matched_names
+from starmart.operators.columns import as_doubles
 from starmart.operators.dimensions import product_catalog
+from starmart.operators.ranking import top_products
+from starmart.operators.sales_reports import sales_report
 from starmart.sources.systems import both_sources
 
 
@@ -25,3 +28,18 @@ def match_products_across_sources(spark: SparkSession, source_dir: str) -> DataF
         "matched_id": "primary_product_id",
         "matched_name": "primary_product_name",
     })
+
+
+def revenue_by_firm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and revenue of every firm that bought, over all its accounts in both sources."""
+    firms = link_customers_across_sources(spark, source_dir)
+    accounts = sales_report(both_sources(spark, source_dir), "customer")
+    return as_doubles(firm_revenue(firms, accounts))
+
+
+def top_matched_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best products of both sources, with retyped names counted under the primary one."""
+    primary, secondary = both_sources(spark, source_dir)
+    matches = match_products(secondary.products, product_catalog(primary))
+    renamed = with_matched_names(sales_report([secondary], "product"), matches)
+    return as_doubles(top_products(sales_report([primary], "product").unionByName(renamed)))

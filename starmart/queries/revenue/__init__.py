@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import metrics, ranking
 from starmart.operators.columns import as_doubles, drop_nulls
-from starmart.operators.sales import matched_lines, order_sales, product_sales, sales_lines
+from starmart.operators.sales import (
+    customer_sales,
+    matched_lines,
+    order_sales,
+    product_sales,
+    sales_lines,
+)
 from starmart.sources.systems import PrimarySource
 
 
@@ -14,6 +20,32 @@ def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return as_doubles(metrics.order_figures(sales, ["year_month"]))
 
 
+def revenue_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The KPI report's yearly revenue, straight from the source: what a warehouse must match."""
+    sales = matched_lines(PrimarySource.from_folder(spark, source_dir))
+    return as_doubles(metrics.revenue_by_year(sales))
+
+
+def unique_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exact number of known customers who bought in each month."""
+    sales = sales_lines(PrimarySource.from_folder(spark, source_dir), "year_month", "customer_key")
+    return metrics.unique_customers(drop_nulls(sales, ["year_month"]), ["year_month"])
+
+
+def avg_basket_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mean line total per year and customer country."""
+    by = ["year", "country"]
+    sales = customer_sales(PrimarySource.from_folder(spark, source_dir), *by)
+    return metrics.avg_basket(drop_nulls(sales, by), by)
+
+
+def top_product_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product name with most revenue in each month."""
+    book = PrimarySource.from_folder(spark, source_dir)
+    sales = product_sales(book, "year_month", "product_name")
+    return as_doubles(ranking.top_product(sales, ["year_month"]))
+
+
 def category_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's revenue and its share of the month."""
     book = PrimarySource.from_folder(spark, source_dir)

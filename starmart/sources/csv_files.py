@@ -9,6 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starmart.functions.names import quoted
+
 READ_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -47,7 +49,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Replace `path` with a folder of CSV files, one per partition."""
     # Spark's own time format has a "T" and drops microseconds; a cast does neither.
     times = {
-        name: rows[f"`{name}`"].cast("string")
+        name: rows[quoted(name)].cast("string")
         for name, dtype in rows.dtypes
         if dtype.startswith("timestamp")
     }

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmart.functions.names import table_file_name
+from starmart.functions.names import quoted, table_file_name
 from starmart.operators.columns import conform, literal_rows
 from starmart.runtime import filesystem
 from starmart.sources.csv_files import read_csv, write_csv
@@ -84,7 +84,8 @@ class _Folder(TableStore):
     def entries(self) -> dict[str, TableKind]:
         suffix = f".{self.extension}"
         names = filesystem.list_names(self.spark, self.folder)
-        return {name.removesuffix(suffix): TableKind.USER for name in names if name.endswith(suffix)}
+        tables = (name.removesuffix(suffix) for name in names if name.endswith(suffix))
+        return dict.fromkeys(tables, TableKind.USER)
 
     def exists(self, table: str) -> bool:
         return filesystem.exists(self.spark, self.path(table))
@@ -148,10 +149,10 @@ class CatalogDatabase(TableStore):
 
     @cached_property
     def _quoted_database(self) -> str:
-        return ".".join(map(_quoted, self.database.split(".")))
+        return ".".join(map(quoted, self.database.split(".")))
 
     def _qualified(self, table: str) -> str:
-        return f"{self._quoted_database}.{_quoted(table)}"
+        return f"{self._quoted_database}.{quoted(table)}"
 
     def entries(self) -> dict[str, TableKind]:
         return {
@@ -175,15 +176,11 @@ class CatalogDatabase(TableStore):
         target = self._qualified(table)
         others = [name for name in self.spark.table(target).columns if name != column]
         self.spark.sql(
-            f"INSERT OVERWRITE {target} PARTITION ({_quoted(column)} = {value:d}) TABLE {{rows}}",
+            f"INSERT OVERWRITE {target} PARTITION ({quoted(column)} = {value:d}) TABLE {{rows}}",
             rows=rows.select(*others),
         )
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def read_optional(store: TableStore, table: str, schema: StructType) -> DataFrame:
     """The table, or an empty one if it is absent. A table that cannot be read is still an error."""
     if store.exists(table):

@@ -49,6 +49,18 @@ class SourceSystem(OrderBook, ABC):
         names = {table: f"{cls.name}_{snake_case(table)}" for table in cls.TABLES}
         return cls(ParquetFolder(spark, folder), names)
 
+    @classmethod
+    def discover(cls, store: TableStore) -> Self:
+        """Find the tables in a store, whether as `Order Details` or `primary_order_details`."""
+        stored = {snake_case(name): name for name in store.entries()}
+        names = {
+            table: stored[spelling]
+            for table in cls.TABLES
+            for spelling in (snake_case(table), f"{cls.name}_{snake_case(table)}")
+            if spelling in stored
+        }
+        return cls(store, names)
+
     def stored(self, table: str) -> DataFrame:
         """A table exactly as the system holds it."""
         return self.store.read(self.table_names[table])
