@@ -23,9 +23,8 @@ def link_customers(customers_by_source: Mapping[str, DataFrame]) -> DataFrame:
     Pairs of accounts are never formed. Each group of equal names is represented by its first
     account, and only accounts that bridge two groups become edges of the graph.
     """
-    accounts = stack(
-        {source: _accounts(source, rows) for source, rows in customers_by_source.items()}, "source"
-    )
+    by_source = {source: _accounts(source, rows) for source, rows in customers_by_source.items()}
+    accounts = materialize(stack(by_source, "source"))
     heads = {link: _group_heads(accounts, link) for link in ("company", "contact")}
     grouped = materialize(lookup(accounts, heads).drop(*heads))
 

@@ -1,5 +1,7 @@
 """Recognise the same goods in two catalogues although their names were retyped."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from starmart.functions.text import plain_words
 from starmart.operators.columns import drop_nulls
 from starmart.operators.joins import lookup
 from starmart.runtime.scratch import materialize
+from starmart.runtime.threads import run_together
 
 # How two names may differ and what else must then agree, from the surest rule to the weakest.
 RULES = (
@@ -40,8 +43,10 @@ def match_products(products: DataFrame, catalog: DataFrame) -> DataFrame:
     less one letter, which two products share exactly when they meet the rule. Only the best
     product per spelling is kept, so a very common name costs no more than a rare one.
     """
-    seekers = _profiles(products)
-    offers = _profiles(catalog).groupBy(*_PROFILE).agg(F.min("product_id").alias("matched_id"))
+    seekers, known = run_together(
+        products.sparkSession, [partial(_profiles, products), partial(_profiles, catalog)]
+    )
+    offers = known.groupBy(*_PROFILE).agg(F.min("product_id").alias("matched_id"))
     best_offers = (
         _signatures(offers, seeking=False)
         .groupBy(*_SIGNATURE)
@@ -76,7 +81,8 @@ def _profiles(products: DataFrame) -> DataFrame:
         F.col("list_price").cast("double").cast("string").alias("price"),
         plain_words(F.col("category_name")).alias("category"),
     )
-    return drop_nulls(profiles, ["name"]).withColumn("profile", F.to_json(F.array(*_PROFILE)))
+    named = drop_nulls(materialize(profiles), ["name"])
+    return named.withColumn("profile", F.array_join(F.array(*_PROFILE), "|", ""))
 
 
 def _signatures(profiles: DataFrame, seeking: bool) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.functions.names import quoted
 
+ROWS_PER_FILE = 2_000_000
 READ_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -45,8 +46,8 @@ def read_csv(
     return spark.read.options(**READ_OPTIONS).csv(path, schema=schema, multiLine=multiline)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace `path` with a folder of CSV files, one per partition."""
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Replace `path` with a folder of CSV files, none too long for the one task that reads it."""
     # Spark's own time format has a "T" and drops microseconds; a cast does neither.
     times = {
         name: rows[quoted(name)].cast("string")
@@ -54,6 +55,6 @@ def write_csv(rows: DataFrame, path: str) -> None:
         if dtype.startswith("timestamp")
     }
     # With one column, a missing value would be a blank line, which readers skip.
-    rows.withColumns(times).write.options(**_WRITE_OPTIONS).csv(
+    rows.withColumns(times).write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(
         path, mode="overwrite", quoteAll=len(rows.columns) == 1
     )
