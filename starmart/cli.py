@@ -5,12 +5,13 @@ A LOCATION is a folder of Parquet tables, `csv:FOLDER`, `catalog:DATABASE` or a
 
 import argparse
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.forecasting.models import MAX_HORIZON, METHODS
+from starmart.operators.columns import as_doubles
 from starmart.operators.quality import integrity_report
 from starmart.operators.sales import enrich_sales
 from starmart.operators.selection import Selection, dashboard_filters
@@ -18,7 +19,8 @@ from starmart.plans import reports
 from starmart.plans.incremental import refresh_year
 from starmart.plans.merge import merge_sources
 from starmart.plans.refresh import run_etl, run_unified_etl
-from starmart.plans.warehouse import describe_warehouse, load_warehouse, read_warehouse
+from starmart.plans.warehouse import copy_warehouse, describe_warehouse, read_warehouse
+from starmart.runtime.errors import brief
 from starmart.runtime.session import build_session
 from starmart.sources.extract import extract_tables, list_tables, preview_table
 from starmart.sources.jdbc import JdbcDatabase
@@ -27,6 +29,8 @@ from starmart.sources.systems import PrimarySource, SecondarySource
 
 _LOCATIONS = ("source", "primary", "secondary", "staging", "warehouse")
 
+logger = logging.getLogger(__name__)
+
 
 def open_store(
     spark: SparkSession, location: str, jdbc_options: Mapping[str, str] | None = None
@@ -42,7 +46,7 @@ def open_store(
 
 
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:
-    rows.show(args.show, truncate=False)
+    as_doubles(rows).show(args.show, truncate=False)
 
 
 def _selection(args: argparse.Namespace) -> Selection:
@@ -90,9 +94,7 @@ def _refresh_year(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     """Copy a staged star into the warehouse."""
-    star = read_warehouse(args.staging)
-    load_warehouse(star, args.warehouse)
-    _show(describe_warehouse(read_warehouse(args.warehouse, star.layout)), args)
+    _show(describe_warehouse(copy_warehouse(args.staging, args.warehouse)), args)
 
 
 def _merge(args: argparse.Namespace) -> None:
@@ -125,14 +127,16 @@ def _kpi_report(args: argparse.Namespace) -> None:
 
 def _forecast(args: argparse.Namespace) -> None:
     """Forecast monthly revenue as CSV: of all years, or of a selection if one is given."""
-    selection = _selection(args) if args.year or args.category or args.product else None
-    sales = enrich_sales(read_warehouse(args.warehouse), selection)
+    is_selected = args.year is not None or args.category or args.product
+    sales = enrich_sales(read_warehouse(args.warehouse), _selection(args) if is_selected else None)
     _show(reports.export_forecast(sales, args.out_dir, args.method, args.horizon), args)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    parser.add_argument("--conf", action="append", default=[], help="Spark setting as KEY=VALUE")
+    parser.add_argument("--traceback", action="store_true", help="show where an error arose")
     parser.add_argument("--jdbc-properties", type=Path, help="file of key=value lines for JDBC")
     parser.add_argument("--show", type=int, default=100, help="most rows to print of a result")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -172,19 +176,30 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _read_properties(path: Path | None) -> dict[str, str]:
-    lines = path.read_text(encoding="utf-8").splitlines() if path else []
+def _key_values(lines: Iterable[str]) -> dict[str, str]:
     pairs = (line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
     return {key.strip(): value.strip() for key, value in pairs}
 
 
+def _run(args: argparse.Namespace, spark: SparkSession | None) -> int:
+    locations = {name: given for name in _LOCATIONS if (given := getattr(args, name, None))}
+    properties = args.jdbc_properties.read_text(encoding="utf-8") if args.jdbc_properties else ""
+    if spark is None:
+        # Spark's default catalog is forgotten when the command ends.
+        uses_catalog = any(location.startswith("catalog:") for location in locations.values())
+        settings = {"spark.sql.catalogImplementation": "hive"} if uses_catalog else {}
+        spark = build_session(args.master, settings | _key_values(args.conf))
+    for name, location in locations.items():
+        setattr(args, name, open_store(spark, location, _key_values(properties.splitlines())))
+    return args.run(args) or 0
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
-    spark = spark or build_session(args.master)
-    jdbc_options = _read_properties(args.jdbc_properties)
-    for name in _LOCATIONS:
-        if location := getattr(args, name, None):
-            setattr(args, name, open_store(spark, location, jdbc_options))
-    return args.run(args) or 0
+    try:
+        return _run(args, spark)
+    except Exception as error:
+        logger.error(brief(error), exc_info=args.traceback)
+        return 1

@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import line_total
-from starmart.operators.columns import drop_nulls, stack
-from starmart.operators.ranking import rank_by_revenue
+from starmart.model import OrderBook
+from starmart.operators.columns import as_doubles, drop_nulls, stack
+from starmart.operators.ranking import top_products
+from starmart.operators.sales import product_sales, sales_lines
 
 # A sketch has 2^14 buckets: at most 16 kB, with a standard error of 0.8%.
 SKETCH_LOG2_BUCKETS = 14
@@ -19,8 +20,6 @@ CUSTOMER_GRAINS = {
 }
 BASKET_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-_FACTORS = ("unit_price", "quantity", "discount")
-
 
 def customer_sketches(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """One HyperLogLog sketch of the known customers per group without a null in `by`.
@@ -46,14 +45,13 @@ def estimate_unique_customers(
     return stack({grain: estimate(by) for grain, by in grains.items()}, "grain")
 
 
-def _with_float_totals(lines: DataFrame) -> DataFrame:
-    """Totals in floating point, which is several times cheaper than exact decimals."""
-    factors = (F.col(name).cast("double") for name in _FACTORS)
-    return lines.withColumn("line_total", line_total(*factors))
+def _in_floating_point(book: OrderBook) -> OrderBook:
+    """The book with its measures as doubles, which sum at a fraction of the cost of decimals."""
+    return book.replace(lines=as_doubles(book.lines))
 
 
 def estimate_basket_quantiles(
-    lines: DataFrame,
+    book: OrderBook,
     by: Sequence[str],
     quantiles: Mapping[str, float] = BASKET_QUANTILES,
     rank_error: float = 0.0005,
@@ -63,22 +61,21 @@ def estimate_basket_quantiles(
     Each is a total that occurs, off by at most `rank_error` of the group's lines. Tasks exchange
     small summaries, so no group is ever sorted in one place.
     """
-    priced = _with_float_totals(drop_nulls(lines, [*by, *_FACTORS]))
+    lines = drop_nulls(sales_lines(_in_floating_point(book), *by), by)
     found = F.percentile_approx("line_total", list(quantiles.values()), round(1 / rank_error))
-    groups = priced.groupBy(*by).agg(F.count("*").alias("line_count"), found.alias("found"))
-    return groups.select(
+    groups = lines.groupBy(*by).agg(F.count("line_total").alias("line_count"), found.alias("found"))
+    return groups.where(F.col("line_count") > 0).select(
         *by, "line_count", *(F.col("found")[i].alias(name) for i, name in enumerate(quantiles))
     )
 
 
-def estimate_top_products(lines: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
+def estimate_top_products(book: OrderBook, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """The best `k` product names per group, by revenue summed in floating point.
 
     Each task passes on only its own best `k`, so the catalogue is never ranked in full. A sum that
     went through `n` additions in a row is off by less than `n * 2^-53` of its absolute totals,
-    which stays under 0.01% up to 10^11 lines per task, returns included.
+    which stays under 0.01% up to 10^11 lines per task. Unlike the bound of a frequent-items
+    sketch, this one also holds for returns and for a name that many small products share.
     """
-    named = drop_nulls(_with_float_totals(lines), [*by, "product_name"])
-    revenue = F.coalesce(F.sum("line_total"), F.lit(0.0)).alias("revenue")
-    ranked = rank_by_revenue(named.groupBy(*by, "product_name").agg(revenue), "product_name", k, by)
-    return ranked.withColumnRenamed("revenue", "est_revenue")
+    sales = product_sales(_in_floating_point(book), *by, "product_name")
+    return top_products(drop_nulls(sales, by), k, by).withColumnRenamed("revenue", "est_revenue")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, MapType
 
 from starmart.runtime.scratch import materialize
-from starmart.runtime.sizes import fits_broadcast
+from starmart.runtime.sizes import fits_broadcast, shuffle_partitions
 
 # Hot keys are spotted in a sample. It only decides how rows are spread, never which are kept.
 SAMPLE_FRACTION = 0.01
@@ -54,9 +54,20 @@ def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
 
 
+def in_id_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """That part of a large table whose ids lie between the batch's smallest and largest.
+
+    Ids rise with entry, so the scan skips all but the recent files by their statistics.
+    """
+    if fits_broadcast(table):
+        return table
+    smallest, largest = batch.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(smallest, largest))
+
+
 def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[object, float]]:
     """Per column, the values that would fill half a shuffle partition, with their share of rows."""
-    most = min(2 * _shuffle_partitions(rows), MAX_HOT_KEYS)
+    most = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
     counted_column = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
     counts = (
         rows.select(*columns)
@@ -78,7 +89,7 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, key: str, shares: Mapping[object, float], how: str
 ) -> DataFrame:
     """Cut each hot key into slices by its share, so the copies of `table` rows stay few in all."""
-    all_slices = SLICES_PER_PARTITION * _shuffle_partitions(rows)
+    all_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     slices = {value: math.ceil(share * all_slices) for value, share in shares.items()}
     salts = F.when(F.col(key).isNull(), slices.pop(None, 1))
     if slices:
@@ -91,10 +102,6 @@ def _salted_join(
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def join_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per line and matching header row; a line without a header stays, with nulls.
 
@@ -112,7 +119,7 @@ def _spread_in_blocks(rows: DataFrame) -> DataFrame:
     """Replace each row by rows of at most `COPIES_PER_BLOCK` copies, dealt out over all tasks."""
     in_block = F.least(F.col("_copies") - F.col("_first") + 1, F.lit(COPIES_PER_BLOCK))
     blocks = rows.withColumn("_first", _steps(COPIES_PER_BLOCK)).withColumn("_copies", in_block)
-    return blocks.drop("_first").repartition(_shuffle_partitions(rows))
+    return blocks.drop("_first").repartition(shuffle_partitions(rows.sparkSession))
 
 
 def _steps(step: int) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.names import quoted
 from starmart.functions.typed_text import BOOLEAN, INTEGER, NUMBER, TIME, Form, is_missing
+from starmart.operators.columns import union_all
 
 # From the narrowest type to the widest: a column gets the first that fits all its values.
 _CANDIDATES = {"integer": INTEGER, "number": NUMBER, "time": TIME, "boolean": BOOLEAN}
@@ -24,7 +25,10 @@ def infer_types(rows: DataFrame) -> DataFrame:
         kind = kind.when(form.parse(value).isNotNull(), name)
     values = F.array(*map(quoted, text_columns))
     cells = rows.select(F.posexplode(values).alias("column_no", "value"))
-    kinds = cells.groupBy("column_no", kind.otherwise("text").alias("kind")).count()
+    seen = cells.groupBy("column_no", kind.otherwise("text").alias("kind")).count()
+    # Listing every column keeps it in the result even if the table has no rows.
+    listed = rows.sparkSession.range(0, len(text_columns), 1, 1).selectExpr("int(id) AS column_no")
+    kinds = union_all([seen, listed])
 
     def count_of(*counted: str) -> Column:
         return F.sum(F.when(F.col("kind").isin(*counted), F.col("count")).otherwise(0))

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import line_total
 from starmart.model import OrderBook
 from starmart.operators.columns import MissingColumnError, literal_rows, stack, union_all
 from starmart.operators.facts import ensure_line_total, with_line_total
@@ -155,19 +156,20 @@ def reconcile_exports(exported_lines: DataFrame, exported_orders: DataFrame) ->
     show, with every copy of a line counted once for every copy of its header.
     """
     lines = exported_lines.groupBy(*exported_lines.columns).agg(F.count("*").alias("copies"))
-    kept = ~F.col("is_rejected")
-    per_order = with_line_total(lines).groupBy("order_id").agg(
-        F.sum("copies").alias("read_lines"),
-        F.sum(F.when(~kept, F.col("copies"))).alias("rejected_lines"),
-        F.sum(F.when(kept, F.col("copies") - 1)).alias("repeated_lines"),
-        F.count_if(kept).alias("kept_lines"),
-        F.sum(F.when(kept, F.col("line_total"))).alias("revenue"),
-        F.sum(F.when(kept, F.expr("double(line_total) * copies"))).alias("merged_revenue"),
-    )
     month = F.trunc("order_date", "month").alias("year_month")
     headers = exported_orders.groupBy("order_id", month).agg(F.count("*").alias("header_copies"))
-    dated = per_order.join(headers, "order_id", "left").withColumn(
-        "merged_revenue", F.expr("merged_revenue * coalesce(header_copies, 1)")
+    # Copies multiply the quantity rather than the total, whose type has no digits to spare.
+    merged_quantity = F.expr("quantity * copies * coalesce(header_copies, 1)").cast("decimal(16,2)")
+    merged_total = line_total(F.col("unit_price"), merged_quantity, F.col("discount"))
+
+    def unless_rejected(amount: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(~F.col("is_rejected"), amount)))
+
+    return with_line_total(lookup(lines, {"order_id": headers})).groupBy("year_month").agg(
+        F.sum("copies").alias("read_lines"),
+        (F.sum("copies") - unless_rejected(F.col("copies"))).alias("rejected_lines"),
+        unless_rejected(F.col("copies") - 1).alias("repeated_lines"),
+        unless_rejected(F.lit(1)).alias("kept_lines"),
+        unless_rejected(F.col("line_total")).alias("revenue"),
+        unless_rejected(merged_total).alias("merged_revenue"),
     )
-    figures = (F.zeroifnull(F.sum(name)).alias(name) for name in per_order.columns[1:])
-    return dated.groupBy("year_month").agg(*figures)

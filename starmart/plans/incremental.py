@@ -59,9 +59,9 @@ def refresh_year(source: PrimarySource, target: TableStore, year: int | None = N
     if not target.columnar:
         raise ValueError("Only a warehouse in Parquet or in the catalog is stored by year")
     if not target.exists(FACT):
-        raise MissingTableError(f"There is no {FACT} to update; run a full refresh first")
+        raise MissingTableError("Only a primary star can be updated, and the warehouse has none")
     book = source.extracted()
-    year = year or latest_order_year(book)
+    year = latest_order_year(book) if year is None else year
     change = f"reload of {year}"
     if (other := unfinished_change(target, PRIMARY_STAR)) not in (None, change):
         raise IncompleteWarehouseError(f"Another change has to be finished first: {other}")

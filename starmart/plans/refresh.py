@@ -9,7 +9,7 @@ from starmart.model import Star
 from starmart.operators.facts import build_star, unified_star
 from starmart.plans.warehouse import load_warehouse, read_warehouse
 from starmart.runtime.threads import run_together
-from starmart.sources.stores import CsvFolder, TableStore
+from starmart.sources.stores import CsvFolder, TableStore, check_not_same
 from starmart.sources.systems import PrimarySource, SecondarySource
 
 REJECTS = "rejected_lines"
@@ -50,9 +50,12 @@ def export_secondary(
 ) -> SecondarySource:
     """Write secondary tables whole as CSV, and open those exports. Any failure is an error."""
     exports = CsvFolder(source.spark, export_dir)
+    check_not_same(source.store, exports)
 
     def export(table: str) -> None:
-        exports.write(table, source.stored(table))
+        rows = source.stored(table)
+        exports.write(table, rows)
+        exports.schemas[table] = rows.schema
 
     run_together(source.spark, (partial(export, table) for table in tables))
     return SecondarySource(exports)

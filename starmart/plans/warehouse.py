@@ -19,7 +19,7 @@ from starmart.operators.dimensions import key_column
 from starmart.operators.facts import with_year
 from starmart.runtime.threads import run_together
 from starmart.schemas import PRIMARY_STAR, UNIFIED_STAR, StarLayout
-from starmart.sources.stores import TableStore, read_first_available
+from starmart.sources.stores import TableStore, check_not_same, read_first_available
 
 FACT = "fact_order"
 COMPLETE = "complete"
@@ -57,7 +57,10 @@ def write_fact(store: TableStore, fact: DataFrame, table: str = FACT) -> None:
 
 
 def load_warehouse(star: Star, target: TableStore) -> None:
-    """Replace the seven tables. After a failure, calling it again is all the repair needed."""
+    """Replace the seven tables. After a failure, calling it again is all the repair needed.
+
+    The star must not be one that was read from `target`; `copy_warehouse` checks that.
+    """
     name = star.layout.stored_name
     writes = [partial(target.write, name(table), rows) for table, rows in star.dimensions.items()]
     with changing(target, star.layout, "full load"):
@@ -94,6 +97,14 @@ def read_warehouse(store: TableStore, layout: StarLayout | None = None) -> Star:
     return Star(layout, tables, fact)
 
 
+def copy_warehouse(staging: TableStore, target: TableStore) -> Star:
+    """Load a star that was staged elsewhere, such as in CSV, and return it as `target` holds it."""
+    check_not_same(staging, target)
+    star = read_warehouse(staging)
+    load_warehouse(star, target)
+    return read_warehouse(target, star.layout)
+
+
 def read_preferred_fact(store: TableStore) -> DataFrame:
     """The unified fact if there is one, else the primary fact; in both cases with a `source`."""
     _check_complete(store, _preferred_layout(store))

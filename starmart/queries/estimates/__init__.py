@@ -23,12 +23,11 @@ def approx_unique_customers(
 
 def approx_basket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of the line totals per year and category."""
-    by = ["year", "category_name"]
-    sales = sales_lines(PrimarySource.from_folder(spark, source_dir), *by)
-    return estimates.estimate_basket_quantiles(sales, by)
+    book = PrimarySource.from_folder(spark, source_dir)
+    return estimates.estimate_basket_quantiles(book, ["year", "category_name"])
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each year's ten best product names, with revenue right to 0.01% of the year's sales."""
-    sales = sales_lines(PrimarySource.from_folder(spark, source_dir), "year", "product_name")
-    return estimates.estimate_top_products(sales, 10, ["year"])
+    book = PrimarySource.from_folder(spark, source_dir)
+    return estimates.estimate_top_products(book, 10, ["year"])

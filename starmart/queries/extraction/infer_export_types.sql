@@ -15,7 +15,7 @@ WITH cells AS (
 counts AS (
     SELECT
         table_name, column_name,
-        count(*) FILTER (cell IS NULL OR cell IN ('', 'NaN')) AS missing_count,
+        count(cells.column_name) FILTER (cell IS NULL OR cell IN ('', 'NaN')) AS missing_count,
         count(*) FILTER (cell NOT IN ('', 'NaN')) AS value_count,
         count(try_cast(regexp_extract(cell, '^(-?\d+)(\.0+)?$', 1) AS BIGINT)) AS integer_count,
         count(*) FILTER (regexp_full_match(cell, '-?\d+(\.\d+)?')) AS number_count,
@@ -23,7 +23,10 @@ counts AS (
             regexp_full_match(cell, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?')
         ) AS time_count,
         count(*) FILTER (cell IN ('True', 'False')) AS boolean_count
-    FROM cells GROUP BY table_name, column_name
+    FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)
+    WHERE table_name IN ('secondary_order_details', 'secondary_orders', 'secondary_products')
+        AND data_type = 'VARCHAR'
+    GROUP BY table_name, column_name
 )
 SELECT
     table_name, column_name,

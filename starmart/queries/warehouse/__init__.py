@@ -36,12 +36,11 @@ def load_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None = N
     The load runs twice, so the totals also show that it replaces what was there.
     """
     folder = out_dir or new_folder(spark, "warehouse")
-    source = PrimarySource.from_folder(spark, source_dir)
-    staged = run_etl(source, CsvFolder(spark, f"{folder}/staging"))
+    staging = CsvFolder(spark, f"{folder}/staging")
     target = ParquetFolder(spark, f"{folder}/warehouse")
-    for _ in range(2):
-        warehouse.load_warehouse(staged, target)
-    return as_doubles(warehouse.describe_warehouse(warehouse.read_warehouse(target, staged.layout)))
+    run_etl(PrimarySource.from_folder(spark, source_dir), staging)
+    warehouse.copy_warehouse(staging, target)
+    return as_doubles(warehouse.describe_warehouse(warehouse.copy_warehouse(staging, target)))
 
 
 def run_full_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

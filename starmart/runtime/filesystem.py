@@ -8,6 +8,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
@@ -16,6 +22,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the files and folders directly inside `folder`."""
     filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        raise FileNotFoundError(f"There is no folder {folder}")
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 

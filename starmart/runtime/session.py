@@ -2,40 +2,47 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Split an oversized join partition even where that costs one more shuffle, and keep exact
-    # sizes of skewed blocks so that it is still noticed with thousands of shuffle partitions.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# These have to be known when Spark starts.
+STARTUP_SETTINGS = {
+    # Keep exact sizes of skewed blocks, so that skew is still seen among thousands of partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A refresh or a micro-batch runs many small stages whose generated code repeats.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# These apply only where the cluster's configuration says nothing.
+SQL_DEFAULTS = {
+    # Split an oversized join partition even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting once the measured partitions are known to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Order lines compress to about five bytes each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     # Write a task's years side by side instead of sorting the fact by year first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Keep one sketch per month and category in memory instead of sorting the lines.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Keep the per-order state of a stream on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Keep one sketch per month and category in memory instead of sorting the lines.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # A refresh or a micro-batch runs many small stages whose generated code repeats.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by `settings`."""
-    conf = SparkConf().setAppName("starmart")
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
+    """Start a session. Anything in `settings` overrides what this module would choose."""
+    builder = SparkSession.builder.appName("starmart")
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = builder.config(map=chosen).getOrCreate()
+    for key in SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, SQL_DEFAULTS[key])
+    return spark

@@ -1,6 +1,12 @@
-"""The size check that guards broadcasts."""
+"""The sizes by which a join is planned."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

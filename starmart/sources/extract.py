@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from starmart.functions.names import table_file_name
 from starmart.operators.columns import literal_rows
+from starmart.runtime.errors import brief
 from starmart.runtime.threads import run_together
-from starmart.sources.stores import CsvFolder, TableKind, TableStore
+from starmart.sources.stores import CsvFolder, TableKind, TableStore, check_not_same
 
 _MANIFEST = (
     "table_name string, file_name string, row_count bigint, column_count int,"
@@ -39,6 +40,7 @@ def extract_tables(
     its error, and does not stop the others.
     """
     exports = CsvFolder(source.spark, out_dir)
+    check_not_same(source, exports)
     names = list_tables(source) if tables is None else tables
     entries = run_together(source.spark, (partial(_export, source, exports, n) for n in names))
     return literal_rows(source.spark, entries, _MANIFEST)
@@ -52,5 +54,5 @@ def _export(source: TableStore, exports: CsvFolder, table: str) -> dict:
         written = exports.read(table)
         entry.update(row_count=written.count(), column_count=len(written.columns))
     except Exception as error:
-        entry.update(failed=True, error=f"{type(error).__name__}: {error}")
+        entry.update(failed=True, error=brief(error))
     return entry

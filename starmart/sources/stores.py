@@ -36,6 +36,11 @@ class TableStore(ABC):
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
+    @property
+    @abstractmethod
+    def location(self) -> str:
+        """The same text for any two stores that hold the same tables."""
+
     @abstractmethod
     def entries(self) -> dict[str, TableKind]:
         """Everything the store lists, by name."""
@@ -78,6 +83,10 @@ class _Folder(TableStore):
         super().__init__(spark)
         self.folder = folder.rstrip("/")
 
+    @property
+    def location(self) -> str:
+        return f"{self.extension}:{filesystem.qualified(self.spark, self.folder)}"
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table_file_name(table, self.extension)}"
 
@@ -121,17 +130,27 @@ class ParquetFolder(_Folder):
 class CsvFolder(_Folder):
     """Tables stored as `<folder>/<table>.csv`.
 
-    Name in `splittable` the tables that come as one huge file without line breaks inside values,
-    so that many tasks can read that file.
+    Args:
+        schemas: The types of the tables for which they are known. Other tables are read as text.
+        splittable: The tables that come as one huge file without line breaks inside values, so
+            that many tasks can read that file.
     """
 
     extension = "csv"
 
-    def __init__(self, spark: SparkSession, folder: str, splittable: Collection[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schemas: Mapping[str, StructType] | None = None,
+        splittable: Collection[str] = (),
+    ):
         super().__init__(spark, folder)
+        self.schemas = dict(schemas or {})
         self.splittable = splittable
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.schemas.get(table)
         return read_csv(self.spark, self.path(table), schema, table not in self.splittable)
 
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
@@ -147,6 +166,10 @@ class CatalogDatabase(TableStore):
         super().__init__(spark)
         self.database = database
 
+    @property
+    def location(self) -> str:
+        return f"catalog:{self.database.lower()}"
+
     @cached_property
     def _quoted_database(self) -> str:
         return ".".join(map(quoted, self.database.split(".")))
@@ -181,6 +204,12 @@ class CatalogDatabase(TableStore):
         )
 
 
+def check_not_same(source: TableStore, target: TableStore) -> None:
+    """Spark clears a target before it reads the source, so a copy onto itself would erase it."""
+    if source.location == target.location:
+        raise ValueError("The source and the target are the same place")
+
+
 def read_optional(store: TableStore, table: str, schema: StructType) -> DataFrame:
     """The table, or an empty one if it is absent. A table that cannot be read is still an error."""
     if store.exists(table):

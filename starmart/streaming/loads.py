@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.columns import union_all
 from starmart.operators.facts import keyed_lines, keyed_orders, with_line_total
-from starmart.operators.joins import lookup, narrowed_to
+from starmart.operators.joins import in_id_range, lookup
 from starmart.runtime.scratch import materialize
 from starmart.runtime.threads import run_together
 from starmart.sources import exports
@@ -24,7 +24,8 @@ class FactLoad(StreamJob):
         self._dim_product = dimensions["dim_product"]
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._append(keyed_lines(batch, self._headers, self._dim_product), batch_id)
+        headers = in_id_range(self._headers, batch, "order_id")
+        self._append(keyed_lines(batch, headers, self._dim_product), batch_id)
 
 
 class SecondaryLineUpsert(StreamJob):
@@ -46,7 +47,8 @@ class SecondaryLineUpsert(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         once = exports.typed_lines(batch).dropDuplicates(["line_id"])
-        lines = with_line_total(lookup(exports.accepted_lines(once), {"order_id": self._headers}))
+        headers = in_id_range(self._headers, batch, "order_id")
+        lines = with_line_total(lookup(exports.accepted_lines(once), {"order_id": headers}))
         new_lines = self._not_yet_stored(lines.select(*self.COLUMNS), batch, batch_id)
         run_together(
             self.spark,
@@ -60,9 +62,9 @@ class SecondaryLineUpsert(StreamJob):
         if batch_id == 0:
             return lines
         stored = self.spark.read.schema("line_id bigint, batch bigint").parquet(self.table_path)
-        earlier = stored.where(F.col("batch") < batch_id)
-        seen = narrowed_to(earlier, batch.select(F.col("id").alias("line_id")), "line_id")
-        return lines.join(seen, "line_id", "left_anti")
+        arrived = batch.select(F.col("id").alias("line_id"))
+        earlier = in_id_range(stored.where(F.col("batch") < batch_id), arrived, "line_id")
+        return lines.join(earlier, "line_id", "left_anti")
 
     def rejects(self) -> DataFrame:
         """Every row that arrived with a malformed measure, and the `batch` it came in."""

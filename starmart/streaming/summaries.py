@@ -8,6 +8,7 @@ from starmart.forecasting.models import check_horizon, check_method, forecast_se
 from starmart.model import OrderBook
 from starmart.operators import metrics
 from starmart.operators.columns import drop_nulls
+from starmart.operators.joins import in_id_range
 from starmart.operators.sales import order_sales, product_sales, sales_lines
 from starmart.operators.summary import merge_summaries
 from starmart.streaming.job import StreamJob
@@ -36,7 +37,8 @@ class RunningSummary(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         previous, current = (f"{self.folder}/summary-{no % 2}" for no in (batch_id - 1, batch_id))
-        summary = self.summarize(self.book.replace(lines=batch))
+        orders = in_id_range(self.book.orders, batch, "order_id")
+        summary = self.summarize(self.book.replace(lines=batch, orders=orders))
         reader = self.spark.read.schema(summary.schema)
         if batch_id > 0:
             summary = merge_summaries(summary.unionByName(reader.parquet(previous)))

@@ -37,3 +37,13 @@ def test_a_failed_table_shows_in_the_exit_status(run, tmp_path):
     # A made-up corrupt file.
     (tmp_path / "Broken.parquet").write_text("not parquet")
     assert "Broken.csv" in run("extract", tmp_path, tmp_path / "exports", status=1)
+
+
+def test_a_copy_onto_itself_is_refused_and_erases_nothing(run, tmp_path, caplog):
+    (tmp_path / "Orders.csv").write_text("Order ID\n1\n")
+    run("extract", f"csv:{tmp_path}", f"file:{tmp_path}/other/../", status=1)
+    run("load", f"csv:{tmp_path}", f"csv:{tmp_path}/", status=1)
+    refresh = ("refresh", tmp_path, tmp_path / "warehouse")
+    run(*refresh, "--secondary", f"csv:{tmp_path}", "--export-dir", tmp_path, status=1)
+    assert caplog.text.count("the same place") == 3
+    assert (tmp_path / "Orders.csv").read_text() == "Order ID\n1\n"
