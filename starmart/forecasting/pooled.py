@@ -1,12 +1,15 @@
 """One model for all series, so that short and sparse ones borrow from the rest.
 
-A forecast is a weighted sum of a series' recent averages, times the season of the month. Seasons
-come from the total of all series. The weights are shared as well, and are fitted to the least
+Each series is measured against the market, the total of all series, which takes out growth, seasons
+and months of bulk orders. A forecast is a weighted sum of the series' recent averages on that
+scale, times the market's own forecast. The weights are shared, and are fitted to the least
 absolute error over every month of every series.
 """
 
 import datetime
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from statistics import median
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +17,8 @@ from pyspark.sql import functions as F
 
 from starmart.forecasting.models import check_horizon, forecast_series, future_months
 from starmart.forecasting.series import extend_series, fill_month_gaps, in_month_order
-from starmart.functions.dates import month_number
 from starmart.functions.numbers import clamp_non_negative, finite_or_zero
+from starmart.operators.columns import literal_array
 from starmart.runtime.scratch import materialize
 
 # Mean revenue of the last 1, 3, 6 and 12 months, and the 12-month mean scaled by the share of the
@@ -24,7 +27,7 @@ FEATURES = ("mean_1", "mean_3", "mean_6", "mean_12", "active_3", "active_12")
 
 _START_WEIGHTS = (0.0, 0.0, 0.0, 1.0, 0.0, 0.0)
 _REWEIGHTING_PASSES = 3
-_MIN_MONTHS_FOR_SEASONS = 24
+_RECENT_MONTHS = 6
 # Weights are rounded so that the order in which tasks add up does not show in a forecast.
 _WEIGHT_DECIMALS = 5
 
@@ -38,14 +41,14 @@ def forecast_pooled(
     """
     check_horizon(horizon)
     training = series.where(F.col("year_month") <= last_month.isoformat())
-    season = _seasonal_factor(training)
-    history = materialize(_history(extend_series(training, last_month, by), season, horizon, by))
+    market = _market_index(training, last_month, horizon)
+    history = materialize(_history(extend_series(training, last_month, by), market, horizon, by))
     weights = _START_WEIGHTS
     for _ in range(_REWEIGHTING_PASSES):
         weights = _refit(history, weights)
     latest = history.where(F.col("year_month") == last_month.isoformat())
     months = future_months(latest.withColumnRenamed("year_month", "last_month"), horizon)
-    value = clamp_non_negative(finite_or_zero(_level(weights) * season))
+    value = clamp_non_negative(finite_or_zero(_level(weights) * market))
     return months.select(*by, "months_ahead", "year_month", value.alias("forecast"))
 
 
@@ -64,25 +67,47 @@ def evaluate_pooled_model(
     )
 
 
-def _seasonal_factor(series: DataFrame) -> Column:
-    """How far the total of `year_month`'s calendar month usually lies from the long-run growth."""
-    totals = series.groupBy(month_number(F.col("year_month"))).agg(F.sum("revenue").alias("total"))
-    one_per_month = sorted(totals.where(F.col("total") > 0).collect())
-    if len(one_per_month) < _MIN_MONTHS_FOR_SEASONS:
-        return F.lit(1.0)
-    months = np.array([month for month, _ in one_per_month])
-    levels = np.log([float(total) for _, total in one_per_month])
-    deviation = levels - np.polynomial.Polynomial.fit(months, levels, 1)(months)
-    by_season = (deviation[months % 12 == season] for season in range(12))
-    factors = [float(np.exp(np.median(seen))) if len(seen) else 1.0 for seen in by_season]
-    return F.element_at(F.lit(factors), F.month("year_month"))
-
+def _market_index(training: DataFrame, last_month: datetime.date, horizon: int) -> Column:
+    """The size of the whole market in `year_month`, relative to a typical month.
 
-def _history(series: DataFrame, season: Column, horizon: int, by: Sequence[str]) -> DataFrame:
-    """Every month's `FEATURES` and the `targets` that followed, all with the seasons taken out."""
+    It is measured where there were sales, and modelled for the other months and the horizon.
+    """
+    months_ago = F.months_between(F.lit(last_month.isoformat()), "year_month").cast("int")
+    totals = training.groupBy(months_ago).agg(F.sum(F.abs("revenue")).alias("total"))
+    one_per_month = totals.where(F.col("total") > 0).collect()
+    measured = {-ago: math.log(total) for ago, total in sorted(one_per_month, reverse=True)}
+    if not measured:
+        return F.lit(1.0)
+    modelled, typical = _market_model(measured), median(measured.values())
+    index = [
+        math.exp(measured.get(month, modelled(month)) - typical)
+        for month in range(horizon, min(measured) - 1, -1)
+    ]
+    return F.coalesce(F.get(literal_array(index, "double"), months_ago + horizon), F.lit(1.0))
+
+
+def _market_model(levels: Mapping[int, float]) -> Callable[[int], float]:
+    """Growth, seasons and the recent level of the market's logarithm, each fitted as a median."""
+    yearly = [level - levels[month - 12] for month, level in levels.items() if month - 12 in levels]
+    has_seasons = len(yearly) >= 12
+    growth = median(yearly) / 12 if has_seasons else 0.0
+    flat = {month: level - growth * month for month, level in levels.items()}
+    seasons = [
+        median([level for month, level in flat.items() if month % 12 == season] or flat.values())
+        if has_seasons
+        else 0.0
+        for season in range(12)
+    ]
+    left_over = [level - seasons[month % 12] for month, level in flat.items()]
+    recent = median(left_over[-_RECENT_MONTHS:])
+    return lambda month: growth * month + seasons[month % 12] + recent
+
+
+def _history(series: DataFrame, market: Column, horizon: int, by: Sequence[str]) -> DataFrame:
+    """Every month's `FEATURES` and the `targets` that followed, all relative to the market."""
     order = in_month_order(by)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    adjusted = fill_month_gaps(series, by).withColumn("mean_1", F.expr("double(revenue)") / season)
+    adjusted = fill_month_gaps(series, by).withColumn("mean_1", F.expr("double(revenue)") / market)
     running = adjusted.withColumns({
         "age": F.row_number().over(order),
         "total": F.sum("mean_1").over(so_far),

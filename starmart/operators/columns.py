@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from starmart.functions.names import snake_case
 from starmart.functions.typed_text import to_measure
@@ -87,7 +87,12 @@ def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
+def literal_array(values: Iterable, element_type: str) -> Column:
+    """A constant array, sent to the JVM in one piece rather than element by element."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A handful of settings or status records as a DataFrame, without a Python worker."""
-    records = F.from_json(F.lit(json.dumps(list(rows))), ArrayType(DataType.fromDDL(schema)))
+    records = literal_array(rows, DataType.fromDDL(schema).simpleString())
     return spark.range(0, 1, 1, 1).select(F.inline(records))

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, MapType
 
+from starmart.operators.columns import literal_array
 from starmart.runtime.scratch import materialize
 from starmart.runtime.sizes import fits_broadcast, shuffle_partitions
 
@@ -93,9 +93,9 @@ def _salted_join(
     slices = {value: math.ceil(share * all_slices) for value, share in shares.items()}
     salts = F.when(F.col(key).isNull(), slices.pop(None, 1))
     if slices:
-        per_key = F.map_from_arrays(F.lit(list(slices)), F.lit(list(slices.values())))
-        typed = per_key.cast(MapType(rows.schema[key].dataType, IntegerType()))
-        salts = salts.when(F.col(key).isin(list(slices)), typed[F.col(key)])
+        hot_values = literal_array(slices, dict(rows.dtypes)[key])
+        per_key = F.map_from_arrays(hot_values, literal_array(slices.values(), "int"))
+        salts = salts.when(F.col(key).isin(list(slices)), per_key[F.col(key)])
     salts = salts.otherwise(1)
     spread = rows.withColumn("_salt", F.pmod("_spread", salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

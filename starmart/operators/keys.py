@@ -1,13 +1,12 @@
 """Dense row numbers without passing the table through one task."""
 
-import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.columns import stack
+from starmart.operators.columns import literal_array, stack
 from starmart.runtime.scratch import materialize
 
 # `monotonically_increasing_id` holds a row's place within its partition in this many low bits,
@@ -38,7 +37,7 @@ def _rows_in_earlier_ranges(placed: DataFrame) -> Column:
     range_no = F.shiftright("_position", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
     offsets = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
-    return F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[range_no]
+    return literal_array(offsets, "bigint")[range_no]
 
 
 def numbered_lists(

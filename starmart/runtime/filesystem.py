@@ -11,7 +11,7 @@ def _locate(spark: SparkSession, path: str):
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     filesystem, location = _locate(spark, path)
-    return filesystem.makeQualified(location).toString()
+    return filesystem.makeQualified(location).toString().rstrip("/")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -168,6 +168,14 @@ def test_the_pooled_model_beats_the_linear_trend_on_held_out_months(spark, mediu
     assert pooled_error < 0.8 * sum(abs(row.baseline - row.actual) for row in rows)
 
 
+def test_a_month_of_bulk_orders_does_not_carry_into_the_pooled_forecast(spark):
+    usual = [1.01**t * (1.5 if t % 12 == 1 else 1) for t in range(39)]
+    sold = [level * (30 if t == 34 else 1) for t, level in enumerate(usual[:36])]
+    given = {str(size): [size * level for level in sold] for size in (10, 200, 3000)}
+    for row in pooled.forecast_pooled(series_of(spark, given), month(35), 3, BY).collect():
+        assert row.forecast == pytest.approx(int(row.name) * usual[35 + row.months_ahead], rel=0.01)
+
+
 def test_the_pooled_evaluation_has_the_right_months_and_baseline(spark, awkward_dir):
     months = product_months(awkward_dir)
     first_test = max(max(seen) for seen in months.values()) - 3

@@ -36,7 +36,11 @@ def test_hot_keys_are_found_per_column(spark, skewed):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_salted_lookup_equals_a_plain_join(skewed, members, as_if_large, how):
+@pytest.mark.parametrize(
+    "key", ["key + 4611686018427387905", "concat('\"é ', key)", "DATE '2024-02-29' + int(key)"]
+)
+def test_a_salted_lookup_equals_a_plain_join(skewed, members, as_if_large, how, key):
+    skewed, members = (rows.withColumn("key", F.expr(key)) for rows in (skewed, members))
     found = joins.lookup(skewed, {"key": members}, how)
     assert Counter(found.collect()) == Counter(skewed.join(members, "key", how).collect())
 
