@@ -13,21 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.forecasting.models import MAX_HORIZON, METHODS
 from starmart.operators.columns import as_doubles
 from starmart.operators.quality import integrity_report
-from starmart.operators.sales import enrich_sales
 from starmart.operators.selection import Selection, dashboard_filters
+from starmart.operators.star_sales import enrich_sales
 from starmart.plans import reports
 from starmart.plans.incremental import refresh_year
 from starmart.plans.merge import merge_sources
 from starmart.plans.refresh import run_etl, run_unified_etl
 from starmart.plans.warehouse import copy_warehouse, describe_warehouse, read_warehouse
+from starmart.queries.definitions import ready_made_jobs
 from starmart.runtime.errors import brief
 from starmart.runtime.session import build_session
+from starmart.schemas import PRIMARY_STAR
 from starmart.sources.extract import extract_tables, list_tables, preview_table
 from starmart.sources.jdbc import JdbcDatabase
 from starmart.sources.stores import CatalogDatabase, CsvFolder, ParquetFolder, TableStore
 from starmart.sources.systems import PrimarySource, SecondarySource
+from starmart.streaming import inputs, loads, summaries
 
 _LOCATIONS = ("source", "primary", "secondary", "staging", "warehouse")
+_SUMMARIES = {
+    "monthly-revenue": summaries.MonthlyRevenue,
+    "year-kpis": summaries.YearKpis,
+    "category-forecasts": summaries.CategoryForecasts,
+}
 
 logger = logging.getLogger(__name__)
 
@@ -132,6 +140,34 @@ def _forecast(args: argparse.Namespace) -> None:
     _show(reports.export_forecast(sales, args.out_dir, args.method, args.horizon), args)
 
 
+def _job(args: argparse.Namespace) -> None:
+    """Run a ready-made job on a folder that holds both sources as Parquet."""
+    result = ready_made_jobs()[args.name](args.spark, args.source_dir)
+    if args.out_dir:
+        ParquetFolder(args.spark, args.out_dir).write(args.name, result)
+    else:
+        _show(result, args)
+
+
+def _stream_summary(args: argparse.Namespace) -> None:
+    """Keep a table of figures current from a landing folder of order lines."""
+    job = _SUMMARIES[args.figures](PrimarySource.discover(args.primary), args.out_dir)
+    job.start(inputs.line_stream(args.spark, args.landing), args.every).awaitTermination()
+
+
+def _stream_fact(args: argparse.Namespace) -> None:
+    """Turn landing order lines into fact rows with the keys of a warehouse."""
+    dimensions = read_warehouse(args.warehouse, PRIMARY_STAR).dimensions
+    job = loads.FactLoad(PrimarySource.discover(args.primary).orders, dimensions, args.out_dir)
+    job.start(inputs.line_stream(args.spark, args.landing), args.every).awaitTermination()
+
+
+def _stream_exports(args: argparse.Namespace) -> None:
+    """Store each line of landing CSV exports once."""
+    job = loads.SecondaryLineUpsert(SecondarySource.discover(args.secondary).orders, args.out_dir)
+    job.start(inputs.export_stream(args.spark, args.landing), args.every).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
@@ -173,6 +209,17 @@ def _parser() -> argparse.ArgumentParser:
     forecast = with_selection(command("forecast", _forecast, "warehouse", "out_dir"))
     forecast.add_argument("--method", choices=METHODS, default="linear")
     forecast.add_argument("--horizon", type=int, default=12, help=f"1 to {MAX_HORIZON} months")
+    job = command("job", _job)
+    job.add_argument("name", choices=sorted(ready_made_jobs()), metavar="name", help="%(choices)s")
+    job.add_argument("source_dir")
+    job.add_argument("--out-dir", help="write the result there as Parquet instead of showing it")
+
+    summary = command("stream-summary", _stream_summary, "primary", "landing", "out_dir")
+    summary.add_argument("--figures", choices=_SUMMARIES, required=True)
+    fact = command("stream-fact", _stream_fact, "primary", "warehouse", "landing", "out_dir")
+    exports = command("stream-exports", _stream_exports, "secondary", "landing", "out_dir")
+    for stream in (summary, fact, exports):
+        stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     return parser
 
 
@@ -189,6 +236,7 @@ def _run(args: argparse.Namespace, spark: SparkSession | None) -> int:
         uses_catalog = any(location.startswith("catalog:") for location in locations.values())
         settings = {"spark.sql.catalogImplementation": "hive"} if uses_catalog else {}
         spark = build_session(args.master, settings | _key_values(args.conf))
+    args.spark = spark
     for name, location in locations.items():
         setattr(args, name, open_store(spark, location, _key_values(properties.splitlines())))
     return args.run(args) or 0

@@ -1,7 +1,7 @@
-"""Sales with the attributes that figures are grouped by, from a source or from the star.
+"""Sales with the attributes that figures are grouped by, read straight from a source.
 
-Figures need no surrogate keys, so they can be read straight from a source by its own ids. These
-views join only the tables that hold the attributes asked for.
+Figures need no surrogate keys, so these views follow the source's own ids. They join only the
+tables that hold the attributes asked for.
 """
 
 from collections.abc import Sequence
@@ -9,21 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_start
 from starmart.functions.text import qualified_id
-from starmart.model import OrderBook, Star
+from starmart.model import OrderBook
 from starmart.operators.columns import drop_nulls
-from starmart.operators.dimensions import product_catalog, with_category_name
-from starmart.operators.facts import ensure_line_total, stack_sources, with_line_total, with_year
+from starmart.operators.dimensions import product_catalog
+from starmart.operators.facts import stack_sources, with_line_total
 from starmart.operators.joins import lookup, narrowed_to
-from starmart.operators.selection import (
-    SELECTION_ATTRIBUTES,
-    Selection,
-    filter_members,
-    filter_year,
-    latest_year,
-)
-from starmart.operators.summary import join_members, measures, summarize
+from starmart.operators.selection import SELECTION_ATTRIBUTES, Selection, latest_year
+from starmart.operators.summary import join_members
 
 ORDER_ATTRIBUTES = ("order_date", "year", "month", "year_month", "customer_id", "employee_id")
 CUSTOMER_ATTRIBUTES = ("customer_key", "company_name", "country")
@@ -150,70 +143,3 @@ def product_sales(book: OrderBook, *attributes: str) -> DataFrame:
     products = _products(book, _among(attributes, PRODUCT_ATTRIBUTES))
     lines = drop_nulls(sales_lines(book, *of_order), of_order)
     return join_members(lines, products, "product_id", keep=of_order)
-
-
-def _star_products(star: Star) -> DataFrame:
-    products = with_category_name(star.dimensions["dim_product"], star.dimensions["dim_category"])
-    return products.select("product_id", *PRODUCT_ATTRIBUTES)
-
-
-def _star_days(star: Star) -> DataFrame:
-    """The time dimension without `year`, which comes from the fact so that filters prune that."""
-    first_day = month_start(F.col("year"), F.col("month")).alias("year_month")
-    return star.dimensions["dim_time"].select("time_key", "month", first_day)
-
-
-def _star_customers(star: Star) -> DataFrame:
-    return star.dimensions["dim_customer"].select(*CUSTOMER_ATTRIBUTES)
-
-
-def enrich_sales(star: Star, selection: Selection | None = None) -> DataFrame:
-    """Every fact row, or every selected one, with its product, category and month."""
-    fact = with_year(ensure_line_total(star.fact))
-    dimensions = {"time_key": _star_days(star), "product_key": _star_products(star)}
-    if selection is None:
-        return lookup(fact, dimensions)
-    sales = lookup(filter_year(fact, selection.year), dimensions)
-    return filter_members(sales, selection.categories, selection.products)
-
-
-def enrich_sales_matched(star: Star) -> DataFrame:
-    """The fact rows that have a day, a customer and a product, with their attributes."""
-    dimensions = {
-        "time_key": _star_days(star),
-        "customer_key": _star_customers(star),
-        "product_key": star.dimensions["dim_product"].select("product_key", "product_name"),
-    }
-    return lookup(with_year(ensure_line_total(star.fact)), dimensions, "inner")
-
-
-def star_summary(star: Star, by: Sequence[str]) -> DataFrame:
-    """Lines and revenue per combination of columns of the fact and attributes of its dimensions."""
-    dimensions = {
-        "time_key": _star_days(star),
-        "customer_key": star.dimensions["dim_customer"],
-        "product_key": _star_products(star),
-        "employee_key": star.dimensions["dim_employee"],
-        "shipper_key": star.dimensions["dim_shipper"],
-    }
-    fact = with_year(star.fact)
-    attributes = [name for name in by if name not in fact.columns]
-    needed = {
-        key: members.select(key, *held)
-        for key, members in dimensions.items()
-        if (held := _among(attributes, members.columns))
-    }
-    return summarize(lookup(fact, needed), by).select(*by, "line_count", "revenue")
-
-
-def customer_activity(star: Star) -> DataFrame:
-    """Per customer who bought: lines, distinct known products, last order day and revenue."""
-    lines = drop_nulls(star.fact, ["customer_key"])
-    activity = lines.groupBy("customer_key").agg(
-        *measures(lines),
-        F.count_distinct("product_key").alias("product_count"),
-        F.max("order_date").alias("last_order_date"),
-    )
-    return star.dimensions["dim_customer"].join(activity, "customer_key").select(
-        "customer_id", "customer_key", "line_count", "product_count", "last_order_date", "revenue"
-    )

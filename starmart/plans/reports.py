@@ -14,8 +14,8 @@ from starmart.model import Star
 from starmart.operators import metrics
 from starmart.operators.columns import as_doubles, stack
 from starmart.operators.ranking import top_products
-from starmart.operators.sales import enrich_sales, enrich_sales_matched
 from starmart.operators.selection import Selection
+from starmart.operators.star_sales import enrich_sales, enrich_sales_matched
 from starmart.operators.summary import breakdown, summarize_each
 from starmart.runtime.scratch import materialize
 from starmart.runtime.threads import run_together

@@ -1,6 +1,8 @@
-"""The SQL statement of what a ready-made job returns."""
+"""Find the ready-made jobs, and the SQL that states what each returns."""
 
+import importlib
 import inspect
+import pkgutil
 import re
 from collections.abc import Callable
 from pathlib import Path
@@ -8,6 +10,18 @@ from pathlib import Path
 _SHARED = Path(__file__).with_name("shared_sql")
 
 
+def ready_made_jobs() -> dict[str, Callable]:
+    """The public functions of the packages in `starmart.queries`, by name."""
+    found = pkgutil.iter_modules([str(Path(__file__).parent)], f"{__package__}.")
+    packages = [importlib.import_module(module.name) for module in found if module.ispkg]
+    return {
+        name: function
+        for package in packages
+        for name, function in inspect.getmembers(package, inspect.isfunction)
+        if function.__module__ == package.__name__ and not name.startswith("_")
+    }
+
+
 def sql_definition(query: Callable) -> str | None:
     """The SQL file named after the function, with each `{{part}}` of `shared_sql` put in."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")

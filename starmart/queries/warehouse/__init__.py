@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import facts
 from starmart.operators.columns import as_doubles
 from starmart.operators.dimensions import FACT_DIMENSIONS, build_dimensions
-from starmart.operators.sales import star_summary
+from starmart.operators.star_sales import star_summary
 from starmart.plans import warehouse
 from starmart.plans.merge import merge_sources
 from starmart.plans.refresh import export_secondary, run_etl, run_unified_etl

@@ -1,27 +1,29 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` and `Path` behind a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.makeQualified(location).toString().rstrip("/")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the files and folders directly inside `folder`."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         raise FileNotFoundError(f"There is no folder {folder}")
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
@@ -29,7 +31,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Replace one small UTF-8 file."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.create(location, True)
     try:
         stream.write(text.encode())
@@ -39,15 +41,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
-
-
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a scratch folder that this application created removed when the application ends."""
-    filesystem, location = _locate(spark, own_folder)
-    filesystem.deleteOnExit(location)

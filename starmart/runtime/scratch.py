@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.runtime.filesystem import remove_at_exit
+from starmart.runtime.filesystem import locate
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,5 +35,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.mode("errorifexists").parquet(folder)
-    remove_at_exit(spark, folder)
+    filesystem, created = locate(spark, folder)
+    filesystem.deleteOnExit(created)
     return spark.read.schema(rows.schema).parquet(folder)

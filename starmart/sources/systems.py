@@ -197,11 +197,15 @@ class SecondarySource(SourceSystem):
 
     @cached_property
     def orders(self) -> DataFrame:
-        once = self.exported_orders.dropDuplicates(["order_id"])
-        return once.withColumns({
+        return self._orders_with_all_columns.dropDuplicates(["order_id"])
+
+    @cached_property
+    def _orders_with_all_columns(self) -> DataFrame:
+        orders = self.exported_orders
+        return orders.withColumns({
             name: F.lit(None).cast(dtype)
             for name, dtype in self.OPTIONAL_ORDER_COLUMNS.items()
-            if name not in once.columns
+            if name not in orders.columns
         })
 
     @cached_property
@@ -237,7 +241,7 @@ class SecondarySource(SourceSystem):
 
     @cached_property
     def shippers(self) -> DataFrame:
-        return self.orders.select("shipper_id").dropna().distinct()
+        return self._orders_with_all_columns.select("shipper_id").dropna().distinct()
 
     @cached_property
     def categories(self) -> DataFrame:

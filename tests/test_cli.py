@@ -1,6 +1,7 @@
 import pytest
 
 from starmart.cli import main
+from starmart.sources.exports import ORDER_DETAILS_EXPORT
 
 
 @pytest.fixture
@@ -33,6 +34,28 @@ def test_from_both_sources_to_a_forecast(run, small_dir, tmp_path):
     assert "2024-02-01" in shown and "2024-03-01" not in shown
 
 
+def test_a_ready_made_job_is_shown_or_written(spark, run, small_dir, tmp_path):
+    assert "time_key" in run("job", "dim_time", small_dir)
+    run("job", "preview_products", small_dir, "--out-dir", tmp_path)
+    assert spark.read.parquet(str(tmp_path / "preview_products.parquet")).count() == 10
+
+
+def test_streams_take_only_new_files_when_run_again(spark, run, small_dir, tmp_path):
+    lines, exports, warehouse = tmp_path / "lines", tmp_path / "exports", tmp_path / "warehouse"
+    delivery = spark.read.parquet(f"{small_dir}/primary_order_details.parquet").limit(50)
+    exports.mkdir()
+    run("refresh", small_dir, warehouse)
+    for no in (1, 2):
+        delivery.write.parquet(str(lines), mode="append")
+        header = ",".join(ORDER_DETAILS_EXPORT.names)
+        (exports / f"{no}.csv").write_text(f"{header}\n{no},1,,,,,,,,")
+        run("stream-fact", small_dir, warehouse, lines, tmp_path / "fact")
+        run("stream-exports", small_dir, exports, tmp_path / "stored")
+    run("stream-summary", small_dir, lines, tmp_path / "years", "--figures", "year-kpis")
+    tables = (tmp_path / job / "table" for job in ("fact", "stored", "years"))
+    assert [spark.read.parquet(str(table)).count() for table in tables] == [100, 2, 1]
+
+
 def test_a_failed_table_shows_in_the_exit_status(run, tmp_path):
     # A made-up corrupt file.
     (tmp_path / "Broken.parquet").write_text("not parquet")

@@ -1,22 +1,11 @@
 """Every ready-made job that has a SQL definition returns what that definition says."""
 
-import importlib
-import inspect
-import pkgutil
-
 import pytest
 
-import starmart.queries
-from starmart.queries.definitions import sql_definition
+from starmart.queries.definitions import ready_made_jobs, sql_definition
 from tests.support import assert_matches_definition
 
-QUERIES = [
-    function
-    for package in pkgutil.iter_modules(starmart.queries.__path__, "starmart.queries.")
-    if package.ispkg
-    for name, function in inspect.getmembers(importlib.import_module(package.name))
-    if inspect.isfunction(function) and function.__module__ == package.name and name[0] != "_"
-]
+QUERIES = list(ready_made_jobs().values())
 
 defined = pytest.mark.parametrize("query", [query for query in QUERIES if sql_definition(query)])
 

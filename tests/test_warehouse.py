@@ -8,8 +8,9 @@ from starmart.operators.columns import MissingColumnError
 from starmart.operators.dimensions import FACT_DIMENSIONS, key_column
 from starmart.operators.facts import build_star
 from starmart.operators.metrics import kpi_summary
-from starmart.operators.sales import enrich_sales, selected_lines, star_summary, unified_lines
+from starmart.operators.sales import selected_lines, unified_lines
 from starmart.operators.selection import Selection
+from starmart.operators.star_sales import enrich_sales, star_summary
 from starmart.plans import reports, warehouse
 from starmart.plans.incremental import merge_dimension, refresh_year
 from starmart.plans.merge import merge_sources
