@@ -4,4 +4,7 @@ A *series* is a frame of `by` columns, `year_month` and `revenue`, with at most
 as `revenue_by_month` gives it. Each runs from its own first to its own last month, and a month
 without a row counts as zero. One plan handles any number of series; the calendar bounds the length
 of each, however many lines stand behind it.
+
+Where a function takes `through`, every series ends in that month instead: later months are
+ignored, and a series that stopped earlier goes on with zeros.
 """

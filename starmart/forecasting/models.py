@@ -1,5 +1,6 @@
 """The two standard forecasts: a linear trend, and compounding by the mean monthly growth."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from starmart.forecasting.series import (
     fill_month_gaps,
     growth_rate,
     in_month_order,
+    up_to,
     with_period_index,
 )
 from starmart.functions.dates import month_number
@@ -30,14 +32,17 @@ def check_method(method: str) -> None:
         raise ValueError(f"Unknown forecast method {method!r}; choose {' or '.join(METHODS)}")
 
 
-def observations(series: DataFrame, by: Sequence[str]) -> DataFrame:
+def observations(
+    series: DataFrame, by: Sequence[str], through: datetime.date | None = None
+) -> DataFrame:
     """What `fitted_model` aggregates: each month with its place and the next month's revenue."""
     month, window = month_number(F.col("year_month")), in_month_order(by)
     whole_series = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     next_is_adjacent = F.lead(month).over(window) == month + 1
-    valued = series.withColumn("revenue", F.col("revenue").cast("double"))
+    end = F.max(month).over(whole_series) if through is None else month_number(F.lit(through))
+    valued = up_to(series, through).withColumn("revenue", F.col("revenue").cast("double"))
     return with_period_index(valued, by).withColumns({
-        "months_to_end": F.max(month).over(whole_series) - month,
+        "months_to_end": end - month,
         "next_revenue": F.when(next_is_adjacent, F.lead("revenue").over(window)).otherwise(0.0),
     })
 
@@ -53,7 +58,7 @@ def fitted_model(holdout: int = 0) -> Column:
     def total(term: Column, where: Column) -> Column:
         return F.sum(F.when(where, term).otherwise(0.0))
 
-    month_count = F.max(t) + 1 - holdout
+    month_count = F.max(t + to_end) + 1
     n = month_count.cast("double")
     # `t - to_end` is twice the distance of a month from the middle of the fitted months.
     slope = F.coalesce(F.try_divide(6 * total((t - to_end) * y, to_end >= 0), n**3 - n), F.lit(0.0))
@@ -79,13 +84,12 @@ def predict(model: Column, method: str, months_ahead: Column) -> Column:
     return F.when(model.isNotNull(), clamp_non_negative(value))
 
 
-def _fit(series: DataFrame, by: Sequence[str]) -> DataFrame:
-    fits = observations(series, by).groupBy(*by).agg(
-        F.min("year_month").alias("first_month"),
-        F.max("year_month").alias("last_month"),
-        fitted_model().alias("model"),
+def _fit(series: DataFrame, by: Sequence[str], through: datetime.date | None = None) -> DataFrame:
+    fits = observations(series, by, through).groupBy(*by).agg(
+        F.min("year_month").alias("first_month"), fitted_model().alias("model")
     )
-    return fits.where(F.col("last_month").isNotNull())
+    last_month = F.add_months("first_month", F.col("model.month_count") - 1)
+    return fits.where(F.col("first_month").isNotNull()).withColumn("last_month", last_month)
 
 
 def fit_trend(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -105,11 +109,16 @@ def future_months(fits: DataFrame, horizon: int) -> DataFrame:
 
 
 def forecast_series(
-    series: DataFrame, method: str = "linear", horizon: int = 12, by: Sequence[str] = ()
+    series: DataFrame,
+    method: str = "linear",
+    horizon: int = 12,
+    by: Sequence[str] = (),
+    through: datetime.date | None = None,
 ) -> DataFrame:
     """The `forecast` for each of the months after the end of each series."""
     value = predict(F.col("model"), method, F.col("months_ahead")).alias("forecast")
-    return future_months(_fit(series, by), horizon).select(*by, "months_ahead", "year_month", value)
+    months = future_months(_fit(series, by, through), horizon)
+    return months.select(*by, "months_ahead", "year_month", value)
 
 
 def compare_forecasts(series: DataFrame, horizon: int = 12, by: Sequence[str] = ()) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.forecasting.models import check_horizon, forecast_series, future_months
-from starmart.forecasting.series import extend_series, fill_month_gaps, in_month_order
+from starmart.forecasting.series import fill_month_gaps, in_month_order, up_to
+from starmart.functions.dates import month_number
 from starmart.functions.numbers import clamp_non_negative, finite_or_zero
 from starmart.operators.columns import literal_array
 from starmart.runtime.scratch import materialize
@@ -40,13 +41,12 @@ def forecast_pooled(
     Later months of the series play no part, neither in the weights nor in the seasons.
     """
     check_horizon(horizon)
-    training = series.where(F.col("year_month") <= last_month.isoformat())
-    market = _market_index(training, last_month, horizon)
-    history = materialize(_history(extend_series(training, last_month, by), market, horizon, by))
+    market = _market_index(up_to(series, last_month), last_month, horizon)
+    history = materialize(_history(fill_month_gaps(series, by, last_month), market, horizon, by))
     weights = _START_WEIGHTS
     for _ in range(_REWEIGHTING_PASSES):
         weights = _refit(history, weights)
-    latest = history.where(F.col("year_month") == last_month.isoformat())
+    latest = history.where(F.col("year_month") == last_month)
     months = future_months(latest.withColumnRenamed("year_month", "last_month"), horizon)
     value = clamp_non_negative(finite_or_zero(_level(weights) * market))
     return months.select(*by, "months_ahead", "year_month", value.alias("forecast"))
@@ -56,8 +56,7 @@ def evaluate_pooled_model(
     series: DataFrame, last_month: datetime.date, horizon: int = 3, by: Sequence[str] = ()
 ) -> DataFrame:
     """Train up to `last_month`; give each later month's actual, linear baseline and forecast."""
-    training = series.where(F.col("year_month") <= last_month.isoformat())
-    baseline = forecast_series(extend_series(training, last_month, by), "linear", horizon, by)
+    baseline = forecast_series(series, "linear", horizon, by, through=last_month)
     month = [*by, "year_month"]
     return (
         forecast_pooled(series, last_month, horizon, by)
@@ -72,7 +71,7 @@ def _market_index(training: DataFrame, last_month: datetime.date, horizon: int)
 
     It is measured where there were sales, and modelled for the other months and the horizon.
     """
-    months_ago = F.months_between(F.lit(last_month.isoformat()), "year_month").cast("int")
+    months_ago = month_number(F.lit(last_month)) - month_number(F.col("year_month"))
     totals = training.groupBy(months_ago).agg(F.sum(F.abs("revenue")).alias("total"))
     one_per_month = totals.where(F.col("total") > 0).collect()
     measured = {-ago: math.log(total) for ago, total in sorted(one_per_month, reverse=True)}
@@ -103,11 +102,11 @@ def _market_model(levels: Mapping[int, float]) -> Callable[[int], float]:
     return lambda month: growth * month + seasons[month % 12] + recent
 
 
-def _history(series: DataFrame, market: Column, horizon: int, by: Sequence[str]) -> DataFrame:
+def _history(filled: DataFrame, market: Column, horizon: int, by: Sequence[str]) -> DataFrame:
     """Every month's `FEATURES` and the `targets` that followed, all relative to the market."""
     order = in_month_order(by)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    adjusted = fill_month_gaps(series, by).withColumn("mean_1", F.expr("double(revenue)") / market)
+    adjusted = filled.withColumn("mean_1", F.expr("double(revenue)") / market)
     running = adjusted.withColumns({
         "age": F.row_number().over(order),
         "total": F.sum("mean_1").over(so_far),

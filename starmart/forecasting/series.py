@@ -14,32 +14,21 @@ def in_month_order(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy("year_month")
 
 
-def extend_series(
-    series: DataFrame, last_month: datetime.date, by: Sequence[str] = ()
-) -> DataFrame:
-    """Let each series that ends earlier run to `last_month`, by giving it that month as a zero."""
-    end = F.lit(last_month.isoformat()).cast("date")
-    is_last = F.lead("year_month").over(in_month_order(by)).isNull()
-    ends_early = is_last & (F.col("year_month") < end)
-    doubled = series.withColumn("_extra", ends_early.cast("int")).withColumn(
-        "_extra", F.explode(F.sequence(F.lit(0), "_extra"))
-    )
-    is_extra = F.col("_extra") > 0
-    return doubled.select(
-        *by,
-        F.when(is_extra, end).otherwise(F.col("year_month")).alias("year_month"),
-        F.when(is_extra, 0).otherwise(F.col("revenue")).alias("revenue"),
-    )
+def up_to(series: DataFrame, through: datetime.date | None) -> DataFrame:
+    return series if through is None else series.where(F.col("year_month") <= through)
 
 
-def fill_month_gaps(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def fill_month_gaps(
+    series: DataFrame, by: Sequence[str] = (), through: datetime.date | None = None
+) -> DataFrame:
     """Insert the missing months with revenue 0 and `is_filled` set.
 
     Each row expands into the gap that follows it, so no calendar has to be joined.
     """
     month = month_number(F.col("year_month"))
-    gap = F.zeroifnull(F.lead(month).over(in_month_order(by)) - month - 1)
-    stepped = series.withColumn("_gap", gap).withColumn(
+    end = month if through is None else month_number(F.lit(through))
+    gap = F.coalesce(F.lead(month).over(in_month_order(by)) - 1, end) - month
+    stepped = up_to(series, through).withColumn("_gap", gap).withColumn(
         "_step", F.explode(F.sequence(F.lit(0), F.col("_gap")))
     )
     is_filled = F.col("_step") > 0

@@ -10,14 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DecimalType,
-    DoubleType,
-    LongType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, TimestampNTZType
 
 from starmart import schemas
 
@@ -69,8 +62,10 @@ def parse_timestamp(value: Column) -> Column:
     return TIME.parse(value.cast("string"))
 
 
-def to_measure(value: Column, dtype: DecimalType) -> Column:
-    """A float or numeric text as a decimal. Missing values are null; anything else is an error."""
+def to_type(value: Column, dtype: DataType) -> Column:
+    """Text or a float as `dtype`. A missing value is null, and one that does not fit an error."""
     text = value.cast("string")
+    readers = {LongType(): clean_integer, TimestampNTZType(): parse_timestamp}
+    converted = readers[dtype](text) if dtype in readers else text.try_cast(dtype)
     failure = F.raise_error(F.concat(F.lit(f"Not a {dtype.simpleString()}: "), text))
-    return F.when(~is_missing(text), F.coalesce(text.try_cast(dtype), failure))
+    return F.when(~is_missing(text), F.coalesce(converted, failure))

@@ -6,10 +6,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructType
 
 from starmart.functions.names import snake_case
-from starmart.functions.typed_text import to_measure
+from starmart.functions.typed_text import to_type
 
 
 class MissingColumnError(ValueError):
@@ -49,10 +49,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     require_columns(rows, schema.names)
 
     def typed(name: str, wanted: DataType) -> Column | str:
-        if rows.schema[name].dataType == wanted:
+        given = rows.schema[name].dataType
+        if given == wanted:
             return name
-        if isinstance(wanted, DecimalType):
-            return to_measure(F.col(name), wanted).alias(name)
+        if given == StringType() or isinstance(wanted, DecimalType):
+            return to_type(F.col(name), wanted).alias(name)
         return F.col(name).cast(wanted).alias(name)
 
     return rows.select(*(typed(field.name, field.dataType) for field in schema))

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starmart.model import Star
-from starmart.operators.columns import stack
+from starmart.operators.columns import conform, rename_columns, stack
 from starmart.operators.dimensions import key_column
-from starmart.operators.facts import with_year
+from starmart.operators.facts import ensure_line_total, with_year
 from starmart.runtime.threads import run_together
 from starmart.schemas import PRIMARY_STAR, UNIFIED_STAR, StarLayout
 from starmart.sources.stores import TableStore, check_not_same, read_first_available
@@ -31,18 +31,22 @@ class IncompleteWarehouseError(RuntimeError):
     """The last change to the star is still running, or was stopped."""
 
 
+def _status(layout: StarLayout) -> str:
+    return layout.stored_name("load_status")
+
+
 def unfinished_change(store: TableStore, layout: StarLayout) -> str | None:
     """The change to the star that was begun and not finished, if there is one."""
-    status = store.read_note(layout.stored_name("load_status"))
+    status = store.read_note(_status(layout))
     return None if status == COMPLETE else status
 
 
 @contextmanager
 def changing(store: TableStore, layout: StarLayout, change: str) -> Iterator[None]:
     """Keep readers away from the star until the block has ended without an error."""
-    store.write_note(layout.stored_name("load_status"), change)
+    store.write_note(_status(layout), change)
     yield
-    store.write_note(layout.stored_name("load_status"), COMPLETE)
+    store.write_note(_status(layout), COMPLETE)
 
 
 def write_fact(store: TableStore, fact: DataFrame, table: str = FACT) -> None:
@@ -106,13 +110,21 @@ def copy_warehouse(staging: TableStore, target: TableStore) -> Star:
 
 
 def read_preferred_fact(store: TableStore) -> DataFrame:
-    """The unified fact if there is one, else the primary fact; in both cases with a `source`."""
+    """The unified fact if there is one, else the primary fact; with a `source` and a total.
+
+    A fact that another tool wrote is taken too, with whichever of the fact's columns it has.
+    """
     _check_complete(store, _preferred_layout(store))
-    candidates = {
-        layout.stored_name(FACT): _stored_schema(store, layout, FACT)
-        for layout in (UNIFIED_STAR, PRIMARY_STAR)
-    }
-    fact = read_first_available(store, candidates)
+
+    def schema_if_loaded_here(layout: StarLayout) -> StructType | None:
+        return _stored_schema(store, layout, FACT) if store.read_note(_status(layout)) else None
+
+    layouts = (UNIFIED_STAR, PRIMARY_STAR)
+    candidates = {layout.stored_name(FACT): schema_if_loaded_here(layout) for layout in layouts}
+    found = rename_columns(read_first_available(store, candidates))
+    known = _stored_schema(store, UNIFIED_STAR, FACT)
+    present = StructType([field for field in known if field.name in found.columns])
+    fact = ensure_line_total(conform(found, present))
     return fact if "source" in fact.columns else fact.select(F.lit("primary").alias("source"), "*")
 
 

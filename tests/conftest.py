@@ -10,6 +10,9 @@ from starmart.sources.stores import TableStore
 from tests.sample_tables import awkward_tables, write_tables
 from tests.support import LARGE_DATA_SETTINGS, settings
 
+# The tests run thousands of tiny stages, too short for the optimising compiler to pay off.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -18,7 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{SHORT_RUN_JVM} -Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             # Far from UTC, so that any dependence on the zone moves dates by a day.

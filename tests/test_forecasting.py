@@ -80,11 +80,16 @@ def test_gaps_are_zero_and_nothing_grows_from_zero(spark):
     assert_rows(rates, expected)
 
 
-def test_only_series_that_end_early_are_extended(spark):
-    extended = series.extend_series(series_of(spark, {"a": [5], "b": [1, None, 2]}), month(2), BY)
+def test_all_series_can_be_made_to_end_in_one_month(spark):
+    rows = series_of(spark, {"stopped": [-6], "goes on": [1, 2, 900], "not begun": [None, None, 5]})
     assert_rows(
-        extended,
-        [("a", month(0), 5.0), ("a", month(2), 0.0), ("b", month(0), 1.0), ("b", month(2), 2.0)],
+        series.fill_month_gaps(rows, BY, through=month(1)).select("name", "revenue", "is_filled"),
+        [("stopped", -6.0, False), ("stopped", 0.0, True)]
+        + [("goes on", 1.0, False), ("goes on", 2.0, False)],
+    )
+    assert_rows(
+        models.forecast_series(rows, "linear", 1, BY, through=month(1)),
+        [("stopped", 1, month(2), 6.0), ("goes on", 1, month(2), 3.0)],
     )
 
 

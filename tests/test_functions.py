@@ -60,7 +60,7 @@ def test_integers_and_times_may_come_typed(spark):
 
 def test_a_measure_may_be_missing_but_not_malformed(spark):
     def as_rate(value):
-        return typed_text.to_measure(value, schemas.RATE)
+        return typed_text.to_type(value, schemas.RATE)
 
     rates = evaluate(spark, as_rate, [0.15, math.nan, None], "float")
     assert rates == [Decimal("0.15"), None, None]

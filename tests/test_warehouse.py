@@ -16,7 +16,7 @@ from starmart.plans.incremental import merge_dimension, refresh_year
 from starmart.plans.merge import merge_sources
 from starmart.plans.refresh import REJECTS, StageFailedError, run_etl, run_unified_etl
 from starmart.schemas import UNIFIED_STAR
-from starmart.sources.stores import CatalogDatabase, MissingTableError, ParquetFolder
+from starmart.sources.stores import CatalogDatabase, CsvFolder, MissingTableError, ParquetFolder
 from starmart.sources.systems import PrimarySource, SecondarySource
 from tests.support import assert_rows, executed_plan
 
@@ -159,6 +159,12 @@ def test_the_unified_star_is_preferred_and_all_its_keys_resolve(primary, seconda
     assert_rows(reports.build_dashboard(star, Selection(2023)).kpis, expected)
 
 
+def test_a_fact_from_another_tool_is_typed_and_given_its_total(spark, tmp_path):
+    (tmp_path / "fact_order.csv").write_text("time_key,Quantity,Unit Price\n7.0,3.0,9.8\n,,1\n")
+    fact = warehouse.read_preferred_fact(CsvFolder(spark, str(tmp_path)))
+    assert_rows(fact, [("primary", 7, 3.0, 9.8, 29.4), ("primary", None, None, 1.0, None)])
+
+
 def test_a_merge_needs_no_primary_fact_and_reports_its_rejects(secondary, folder):
     merged = merge_sources(folder, secondary)
     assert "time_key" not in merged.columns
