@@ -4,6 +4,7 @@ import copy
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from types import MappingProxyType
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,8 @@ class OrderBook:
     shippers: DataFrame
     categories: DataFrame
 
+    _replaced: Mapping[str, DataFrame] = MappingProxyType({})
+
     def open(self, *tables: str) -> Self:
         """Open the named tables side by side, as each costs a small job to learn its schema."""
         unopened = [table for table in dict.fromkeys(tables) if table not in vars(self)]
@@ -51,7 +54,7 @@ class OrderBook:
         if unknown:
             raise TypeError(f"An order book has no table named {', '.join(sorted(unknown))}")
         changed = copy.copy(self)
-        vars(changed).update(tables)
+        vars(changed).update(tables, _replaced={**self._replaced, **tables})
         return changed
 
 

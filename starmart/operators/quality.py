@@ -155,7 +155,8 @@ def reconcile_exports(exported_lines: DataFrame, exported_orders: DataFrame) ->
     `revenue` is that of the kept lines. `merged_revenue` is what a plain join and union would
     show, with every copy of a line counted once for every copy of its header.
     """
-    lines = exported_lines.groupBy(*exported_lines.columns).agg(F.count("*").alias("copies"))
+    line = ("line_id", "order_id", "unit_price", "quantity", "discount", "is_rejected")
+    lines = exported_lines.groupBy(*line).agg(F.count("*").alias("copies"))
     month = F.trunc("order_date", "month").alias("year_month")
     headers = exported_orders.groupBy("order_id", month).agg(F.count("*").alias("header_copies"))
     # Copies multiply the quantity rather than the total, whose type has no digits to spare.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.columns import as_doubles, stack
 from starmart.operators.profiling import infer_types, malformed_values
 from starmart.runtime.scratch import new_folder
-from starmart.sources.exports import WAREHOUSE_FORMS
+from starmart.sources.exports import WAREHOUSE_FORMS, open_export
 from starmart.sources.extract import preview_table
 from starmart.sources.stores import CsvFolder
 from starmart.sources.systems import PrimarySource, SecondarySource
@@ -37,6 +37,6 @@ def malformed_export_values(spark: SparkSession, source_dir: str) -> DataFrame:
     source = SecondarySource.from_folder(spark, source_dir)
     values = {}
     for name, forms in WAREHOUSE_FORMS.items():
-        rows = source.table(name)
+        rows = open_export(source.stored(name))
         values[source.table_names[name]] = malformed_values(rows, rows.columns[0], forms)
     return stack(values, "table_name")

@@ -9,7 +9,7 @@ from starmart.operators.columns import as_doubles
 from starmart.operators.dimensions import FACT_DIMENSIONS, build_dimensions
 from starmart.operators.star_sales import star_summary
 from starmart.plans import warehouse
-from starmart.plans.merge import merge_sources
+from starmart.plans.merge import SALES_TABLES, merge_sources
 from starmart.plans.refresh import export_secondary, run_etl, run_unified_etl
 from starmart.runtime.scratch import new_folder
 from starmart.runtime.threads import run_together
@@ -80,7 +80,7 @@ def merge_secondary_source(
     def stage_fact() -> None:
         warehouse.write_fact(staging, _primary_fact(primary))
 
-    export = partial(export_secondary, secondary, f"{folder}/exports", ["Orders", "Order Details"])
+    export = partial(export_secondary, secondary, f"{folder}/exports", SALES_TABLES)
     exported, _ = run_together(spark, [export, stage_fact])
     return as_doubles(merge_sources(staging, exported))
 

@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from starmart.functions.typed_text import AMOUNT, INTEGER, MONEY, RATE, TIME, Form, clean_integer
+from starmart.functions.typed_text import (
+    AMOUNT,
+    INTEGER,
+    MONEY,
+    RATE,
+    TIME,
+    Form,
+    clean_integer,
+    is_missing,
+)
 from starmart.operators.columns import rename_columns, select_columns
 from starmart.sources.csv_files import text_schema
 
@@ -32,6 +41,7 @@ WAREHOUSE_FORMS = {
     "Products": {"list_price": MONEY},
 }
 
+_MEASURE_TEXTS = tuple(f"{name}_text" for name in MEASURE_FORMS)
 _ORDER_FORMS = {
     "order_date": TIME,
     "shipped_date": TIME,
@@ -60,46 +70,53 @@ def parse_columns(rows: DataFrame, forms: Mapping[str, Form]) -> DataFrame:
     )
 
 
-def malformed_flags(forms: Mapping[str, Form]) -> dict[str, Column]:
-    return {name: form.is_malformed(_text(name)) for name, form in forms.items()}
+def _text(name: str) -> Column:
+    return F.col(name).cast("string")
 
 
-def malformed_count(forms: Mapping[str, Form]) -> Column:
-    return sum(flag.cast("int") for flag in malformed_flags(forms).values())
+def _parse_keeping_text(rows: DataFrame, forms: Mapping[str, Form]) -> DataFrame:
+    return parse_columns(rows.withColumns({f"{name}_text": _text(name) for name in forms}), forms)
 
 
-def _text(name: str) -> Column:
-    return F.col(name).cast("string")
+def _was_malformed(name: str) -> Column:
+    """Tells from `_parse_keeping_text`, so that no value has to be parsed a second time."""
+    return F.isnull(name) & ~is_missing(F.col(f"{name}_text"))
 
 
 def typed_lines(details: DataFrame) -> DataFrame:
-    """Every row of an opened line export, typed; `is_rejected` marks a malformed measure."""
+    """Every row of an opened line export, typed.
+
+    A line with a malformed measure `is_rejected`, and keeps the text of its measures.
+    """
     lines = select_columns(details, ["id", "order_id", "product_id", *MEASURE_FORMS])
-    flagged = lines.withColumn("is_rejected", malformed_count(MEASURE_FORMS) > 0)
-    return parse_columns(flagged, MEASURE_FORMS).withColumnRenamed("id", "line_id")
+    parsed = _parse_keeping_text(lines.withColumnRenamed("id", "line_id"), MEASURE_FORMS)
+    flagged = parsed.withColumn("is_rejected", F.greatest(*map(_was_malformed, MEASURE_FORMS)))
+    return flagged.withColumns(
+        {text: F.when(F.col("is_rejected"), F.col(text)) for text in _MEASURE_TEXTS}
+    )
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
-    """The typed lines that are not rejected."""
-    return lines.where(~F.col("is_rejected")).drop("is_rejected")
+    """The `typed_lines` that are not rejected."""
+    return lines.where(~F.col("is_rejected")).drop("is_rejected", *_MEASURE_TEXTS)
 
 
-def rejected_lines(details: DataFrame) -> DataFrame:
-    """The rows of an opened line export that have a malformed measure, as they came, and why."""
-    reasons = [F.when(flag, name) for name, flag in malformed_flags(MEASURE_FORMS).items()]
-    return details.where(malformed_count(MEASURE_FORMS) > 0).select(
-        F.col("id").alias("line_id"),
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The rejected ones of `typed_lines`, with their measures as they came, and which are wrong."""
+    reasons = (F.when(_was_malformed(name), name) for name in MEASURE_FORMS)
+    return lines.where("is_rejected").select(
+        "line_id",
         "order_id",
         "product_id",
-        *MEASURE_FORMS,
+        *(F.col(f"{name}_text").alias(name) for name in MEASURE_FORMS),
         F.concat_ws(", ", *reasons).alias("malformed_columns"),
     )
 
 
 def typed_orders(export: DataFrame) -> DataFrame:
     """The ids, dates and charges of an order export, and how many of them were malformed."""
-    ids = ["order_id", "customer_id", "employee_id", "status_id"]
-    orders = select_columns(open_export(export), [*ids, *_ORDER_FORMS])
-    counted = orders.withColumn("malformed_count", malformed_count(_ORDER_FORMS))
+    columns = ["order_id", "customer_id", "employee_id", "status_id", *_ORDER_FORMS]
+    parsed = _parse_keeping_text(select_columns(open_export(export), columns), _ORDER_FORMS)
+    malformed = sum(_was_malformed(name).cast("int") for name in _ORDER_FORMS)
     days = {name: F.col(name).cast("date") for name in ("shipped_date", "paid_date")}
-    return parse_columns(counted, _ORDER_FORMS).withColumns(days)
+    return parsed.select(*columns, malformed.alias("malformed_count")).withColumns(days)

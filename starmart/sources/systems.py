@@ -1,6 +1,7 @@
 """The two order systems, each presented as an order book.
 
-Tables are opened when first used, so a job touches only those it needs.
+Tables are opened when first used, so a job touches only those it needs. Files that are added
+after that are seen by `extracted`, with which every refresh begins.
 """
 
 from abc import ABC, abstractmethod
@@ -66,25 +67,25 @@ class SourceSystem(OrderBook, ABC):
         return self.store.read(self.table_names[table])
 
     def table(self, table: str) -> DataFrame:
-        """The columns of a table that the warehouse needs. A required one must be there."""
+        """The columns of a table that the warehouse needs, typed. A required one must be there."""
         if table not in self._opened:
             self._opened[table] = self._needed_columns(table, self.stored(table))
         return self._opened[table]
 
-    def extracted(self) -> Self:
-        """Open and check all tables now, before a job writes anything.
+    def extracted(self, *tables: str) -> Self:
+        """The book as it is now, with its tables, by default all, opened and checked.
 
         Tables in a database or in CSV files are copied to scratch storage on the way. A load reads
         each several times, and should neither burden the source nor see it change in between.
         """
+        current = type(self)(self.store, self.table_names)
 
-        def extract(table: str) -> DataFrame:
-            return self.table(table) if self.store.columnar else materialize(self.table(table))
+        def extract(table: str) -> None:
+            rows = current.table(table)
+            current._opened[table] = rows if self.store.columnar else materialize(rows)
 
-        tables = run_together(self.spark, (partial(extract, name) for name in self.TABLES))
-        checked = self.replace()
-        checked._opened = dict(zip(self.TABLES, tables, strict=True))
-        return checked
+        run_together(self.spark, (partial(extract, name) for name in tables or self.TABLES))
+        return current.replace(**self._replaced)
 
     @abstractmethod
     def _needed_columns(self, table: str, rows: DataFrame) -> DataFrame: ...
@@ -167,28 +168,28 @@ class SecondarySource(SourceSystem):
     def _needed_columns(self, table: str, rows: DataFrame) -> DataFrame:
         export = exports.open_export(rows)
         require_columns(export, self.TABLES[table])
+        if table == "Order Details":
+            return exports.typed_lines(export)
         optional = self.OPTIONAL_ORDER_COLUMNS if table == "Orders" else ()
-        return select_existing(export, [*self.TABLES[table], *optional])
-
-    def _typed(self, table: str) -> DataFrame:
-        return exports.parse_columns(self.table(table), exports.WAREHOUSE_FORMS[table])
+        needed = select_existing(export, [*self.TABLES[table], *optional])
+        return exports.parse_columns(needed, exports.WAREHOUSE_FORMS.get(table, {}))
 
     @property
     def exported_lines(self) -> DataFrame:
         """Every exported line, typed, including copies and those that are `is_rejected`."""
-        return exports.typed_lines(self.table("Order Details"))
+        return self.table("Order Details")
 
     @property
     def exported_orders(self) -> DataFrame:
         """Every exported header, typed, including copies, with only the columns that came."""
-        orders = self._typed("Orders")
+        orders = self.table("Orders")
         if "order_date" not in orders.columns:
             return orders
         return orders.withColumn("order_date", F.col("order_date").cast("date"))
 
     @property
     def rejects(self) -> DataFrame:
-        return exports.rejected_lines(self.table("Order Details"))
+        return exports.rejected_lines(self.exported_lines)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -232,7 +233,7 @@ class SecondarySource(SourceSystem):
     @cached_property
     def products(self) -> DataFrame:
         names = {"id": "product_id", "category": "category_name"}
-        return self._typed("Products").withColumnsRenamed(names)
+        return self.table("Products").withColumnsRenamed(names)
 
     @cached_property
     def employees(self) -> DataFrame:

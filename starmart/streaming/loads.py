@@ -1,7 +1,6 @@
 """Tables that grow with the stream. A batch writes only its own rows, never the whole table."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from starmart.operators.columns import union_all
 from starmart.operators.facts import keyed_lines, keyed_orders, with_line_total
 from starmart.operators.joins import in_id_range, lookup
 from starmart.runtime.scratch import materialize
-from starmart.runtime.threads import run_together
 from starmart.sources import exports
 from starmart.streaming.job import StreamJob
 
@@ -46,25 +44,22 @@ class SecondaryLineUpsert(StreamJob):
         self._rejects_path = f"{self.folder}/rejects"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        once = exports.typed_lines(batch).dropDuplicates(["line_id"])
-        headers = in_id_range(self._headers, batch, "order_id")
-        lines = with_line_total(lookup(exports.accepted_lines(once), {"order_id": headers}))
-        new_lines = self._not_yet_stored(lines.select(*self.COLUMNS), batch, batch_id)
-        run_together(
-            self.spark,
-            [
-                partial(self._append, new_lines, batch_id),
-                partial(self._append, exports.rejected_lines(batch), batch_id, self._rejects_path),
-            ],
-        )
-
-    def _not_yet_stored(self, lines: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return lines
+        arrived = exports.typed_lines(batch).persist()
+        try:
+            self._append(exports.rejected_lines(arrived), batch_id, self._rejects_path)
+            once = exports.accepted_lines(arrived).dropDuplicates(["line_id"])
+            headers = {"order_id": in_id_range(self._headers, arrived, "order_id")}
+            lines = with_line_total(lookup(once, headers)).select(*self.COLUMNS)
+            if batch_id > 0:
+                seen = in_id_range(self._ids_stored_before(batch_id), arrived, "line_id")
+                lines = lines.join(seen, "line_id", "left_anti")
+            self._append(lines, batch_id)
+        finally:
+            arrived.unpersist()
+
+    def _ids_stored_before(self, batch_id: int) -> DataFrame:
         stored = self.spark.read.schema("line_id bigint, batch bigint").parquet(self.table_path)
-        arrived = batch.select(F.col("id").alias("line_id"))
-        earlier = in_id_range(stored.where(F.col("batch") < batch_id), arrived, "line_id")
-        return lines.join(earlier, "line_id", "left_anti")
+        return stored.where(F.col("batch") < batch_id)
 
     def rejects(self) -> DataFrame:
         """Every row that arrived with a malformed measure, and the `batch` it came in."""

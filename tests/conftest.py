@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,10 +9,7 @@ from starmart.cli import open_store
 from starmart.runtime.session import build_session
 from starmart.sources.stores import TableStore
 from tests.sample_tables import awkward_tables, write_tables
-from tests.support import LARGE_DATA_SETTINGS, settings
-
-# The tests run thousands of tiny stages, too short for the optimising compiler to pay off.
-SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_definition, settings
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +19,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{SHORT_RUN_JVM} -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             # Far from UTC, so that any dependence on the zone moves dates by a day.
@@ -65,3 +63,24 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(
+    scope="module",
+    params=[("small_dir", {}), ("awkward_dir", LARGE_DATA_SETTINGS), ("empty_dir", {})],
+    ids=["given tables", "awkward rows without broadcasts", "empty tables"],
+)
+def comparisons(spark, request) -> dict[Callable, Future]:
+    """Each `defined_query` of the module's selected tests, compared with its SQL definition.
+
+    On tables this small a job mostly waits for its own stages, so several run at a time.
+    """
+    fixture, changed = request.param
+    tables_dir = request.getfixturevalue(fixture)
+    queries = {
+        test.callspec.params["defined_query"]
+        for test in request.session.items
+        if test.module is request.module and "defined_query" in test.fixturenames
+    }
+    with settings(spark, changed), ThreadPoolExecutor(4) as pool:
+        return {q: pool.submit(assert_matches_definition, q, spark, tables_dir) for q in queries}

@@ -65,6 +65,12 @@ def test_few_rows_narrow_a_large_table_as_it_is_read(spark):
     assert_rows(found, [(5, 10), (5, 10), (-1, None), (None, None)])
 
 
+def test_a_batch_reads_only_its_id_range_of_a_large_table(spark, members, as_if_large):
+    batch = spark.createDataFrame([(5,), (None,), (8,)], "key long")
+    assert_rows(joins.in_id_range(members, batch, "key").select("key"), [(5,), (6,), (7,), (8,)])
+    assert joins.in_id_range(members, batch.limit(0), "key").isEmpty()
+
+
 def test_sales_shrink_before_a_large_member_table_is_joined(skewed, members, as_if_large):
     joined = join_members(skewed, members, "key")
     assert joined.count() == 900

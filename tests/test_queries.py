@@ -3,26 +3,15 @@
 import pytest
 
 from starmart.queries.definitions import ready_made_jobs, sql_definition
-from tests.support import assert_matches_definition
 
-QUERIES = list(ready_made_jobs().values())
+JOBS = ready_made_jobs().values()
 
-defined = pytest.mark.parametrize("query", [query for query in QUERIES if sql_definition(query)])
 
+@pytest.mark.parametrize("defined_query", [job for job in JOBS if sql_definition(job)])
+def test_a_job_returns_what_its_sql_says(comparisons, defined_query):
+    comparisons[defined_query].result()
 
-@defined
-def test_on_the_given_tables(spark, small_dir, query):
-    assert_matches_definition(query, spark, small_dir)
 
-
-@defined
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, as_if_large, query):
-    assert_matches_definition(query, spark, awkward_dir)
-
-
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_empty_tables(spark, empty_dir, query):
-    if sql_definition(query):
-        assert_matches_definition(query, spark, empty_dir)
-    else:
-        assert query(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("query", [job for job in JOBS if not sql_definition(job)])
+def test_the_other_jobs_return_nothing_from_empty_tables(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []

@@ -94,6 +94,16 @@ def test_a_source_that_lacks_a_column_is_refused_before_any_write(primary, folde
     assert not Path(folder.folder).exists()
 
 
+def test_a_refresh_sees_files_added_after_the_source_was_opened(primary, folder, tmp_path):
+    copy = ParquetFolder(primary.spark, str(tmp_path / "source"))
+    for table in primary.TABLES:
+        copy.write(table, primary.stored(table))
+    source = PrimarySource(copy)
+    before = source.lines.count()
+    primary.lines.write.parquet(copy.path("Order Details"), mode="append")
+    assert run_etl(source, folder).fact.count() == 2 * before
+
+
 def test_a_stopped_refresh_is_refused_to_readers_until_it_is_rerun(primary, earlier, star, folder):
     run_etl(earlier, folder)
     with pytest.raises(StageFailedError, match="load the warehouse"):
