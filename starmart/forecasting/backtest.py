@@ -1,4 +1,4 @@
-"""Judge the forecast methods on months that they were not fitted to."""
+"""Score the forecast methods on months that they were not fitted to."""
 
 from collections.abc import Sequence
 

@@ -1,6 +1,7 @@
 """Choose, rename and type the columns of a table, and stack tables by column name."""
 
 import json
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -59,6 +60,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(typed(field.name, field.dataType) for field in schema))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
 def drop_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that have a value in every named column.
 
@@ -69,7 +74,7 @@ def drop_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     types = dict(rows.dtypes)
     present = [F.col(name).isNotNull() for name in columns]
     present += [~F.isnan(name) for name in columns if types[name] in ("float", "double")]
-    return rows.where(reduce(Column.__and__, present)) if present else rows
+    return rows.where(reduce(operator.and_, present)) if present else rows
 
 
 def as_doubles(rows: DataFrame) -> DataFrame:

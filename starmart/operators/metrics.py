@@ -99,7 +99,7 @@ def kpi_breakdowns(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def kpi_cards(breakdowns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The four cards from `kpi_breakdowns`. Further breakdowns in the input are ignored."""
+    """The four cards from `kpi_breakdowns`."""
     of_products = F.col("breakdown") == "product_name"
     totals = [
         F.coalesce(F.sum(F.when(of_products, F.col(name))), F.lit(0)).alias(name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.names import quoted
 from starmart.functions.typed_text import BOOLEAN, INTEGER, NUMBER, TIME, Form, is_missing
-from starmart.operators.columns import union_all
+from starmart.operators.columns import any_of, union_all
 
 # From the narrowest type to the widest: a column gets the first that fits all its values.
 _CANDIDATES = {"integer": INTEGER, "number": NUMBER, "time": TIME, "boolean": BOOLEAN}
@@ -59,7 +59,7 @@ def with_inferred_types(rows: DataFrame) -> DataFrame:
 def malformed_values(rows: DataFrame, row_id: str, forms: Mapping[str, Form]) -> DataFrame:
     """Each value that cannot be read in its column's form, and how often its row was exported."""
     malformed = {name: form.is_malformed(F.col(name)) for name, form in forms.items()}
-    suspects = rows.where(sum(flag.cast("int") for flag in malformed.values()) > 0).select(
+    suspects = rows.where(any_of(malformed.values())).select(
         F.col(row_id).alias("row_id"),
         *(F.when(flag, F.col(name)).alias(name) for name, flag in malformed.items()),
     )

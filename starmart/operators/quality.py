@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import line_total
 from starmart.model import OrderBook
-from starmart.operators.columns import MissingColumnError, literal_rows, stack, union_all
+from starmart.operators.columns import MissingColumnError, any_of, literal_rows, stack, union_all
 from starmart.operators.facts import ensure_line_total, with_line_total
 from starmart.operators.joins import lookup
 from starmart.operators.metrics import total_revenue
@@ -58,7 +58,7 @@ def _order_checks(book: OrderBook) -> DataFrame:
     failures = {
         "order_without_lines": F.isnull("lines"),
         "null_order_date": F.isnull("order_date"),
-        "null_reference": F.greatest(*map(F.isnull, members)),
+        "null_reference": any_of(map(F.isnull, members)),
         "unknown_customer": _is_unknown("customer_id"),
         "unknown_employee": _is_unknown("employee_id"),
         "unknown_shipper": _is_unknown("shipper_id"),

@@ -11,59 +11,78 @@ from starmart.operators.columns import drop_nulls
 from starmart.operators.dimensions import with_category_name
 from starmart.operators.facts import ensure_line_total, with_year
 from starmart.operators.joins import lookup
-from starmart.operators.sales import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
-from starmart.operators.selection import Selection, filter_members, filter_year
+from starmart.operators.selection import Selection, filter_members, filter_options
 from starmart.operators.summary import measures, summarize
 
 
 def _products(star: Star) -> DataFrame:
-    products = with_category_name(star.dimensions["dim_product"], star.dimensions["dim_category"])
-    return products.select("product_id", *PRODUCT_ATTRIBUTES)
+    return with_category_name(star.dimensions["dim_product"], star.dimensions["dim_category"])
 
 
-def _days(star: Star) -> DataFrame:
-    """The time dimension without `year`, which comes from the fact so that filters prune that."""
-    first_day = month_start(F.col("year"), F.col("month")).alias("year_month")
-    return star.dimensions["dim_time"].select("time_key", "month", first_day)
+def with_attributes(star: Star, sales: DataFrame, *attributes: str) -> DataFrame:
+    """Fact rows, or a summary that has their keys, with the named columns of the dimensions.
 
-
-def enrich_sales(star: Star, selection: Selection | None = None) -> DataFrame:
-    """Every fact row, or every selected one, with its product, category and month."""
-    fact = with_year(ensure_line_total(star.fact))
-    dimensions = {"time_key": _days(star), "product_key": _products(star)}
-    if selection is None:
-        return lookup(fact, dimensions)
-    sales = lookup(filter_year(fact, selection.year), dimensions)
-    return filter_members(sales, selection.categories, selection.products)
-
-
-def enrich_sales_matched(star: Star) -> DataFrame:
-    """The fact rows that have a day, a customer and a product, with their attributes."""
+    Only the dimensions that hold such a column are joined. What is unknown is null.
+    """
+    first_day = month_start(F.col("year"), F.col("month"))
     dimensions = {
-        "time_key": _days(star),
-        "customer_key": star.dimensions["dim_customer"].select(*CUSTOMER_ATTRIBUTES),
-        "product_key": star.dimensions["dim_product"].select("product_key", "product_name"),
-    }
-    return lookup(with_year(ensure_line_total(star.fact)), dimensions, "inner")
-
-
-def star_summary(star: Star, by: Sequence[str]) -> DataFrame:
-    """Lines and revenue per combination of columns of the fact and attributes of its dimensions."""
-    dimensions = {
-        "time_key": _days(star),
+        "time_key": star.dimensions["dim_time"].withColumn("year_month", first_day),
         "customer_key": star.dimensions["dim_customer"],
         "product_key": _products(star),
         "employee_key": star.dimensions["dim_employee"],
         "shipper_key": star.dimensions["dim_shipper"],
     }
-    fact = with_year(star.fact)
-    attributes = [name for name in by if name not in fact.columns]
+    lacking = [name for name in attributes if name not in sales.columns]
     needed = {
         key: members.select(key, *held)
         for key, members in dimensions.items()
-        if (held := [name for name in attributes if name in members.columns])
+        if (held := [name for name in lacking if name in members.columns])
     }
-    return summarize(lookup(fact, needed), by).select(*by, "line_count", "revenue")
+    return lookup(sales, needed)
+
+
+def latest_fact_year(star: Star) -> int | None:
+    """The last year with a line. Trying the years from the last reads one row, not the fact."""
+    fact = with_year(star.fact)
+    for (year,) in reversed(filter_options(star.dimensions["dim_time"], "year").collect()):
+        if not fact.where(F.col("year") == year).isEmpty():
+            return year
+    return None
+
+
+def selected_fact(star: Star, selection: Selection) -> DataFrame:
+    """The fact rows of a selection. Of a fact that is stored by year, only that year is read."""
+    if selection.year is None:
+        selection = selection.or_year(latest_fact_year(star))
+    of_year = with_year(star.fact).where(selection.matches_year())
+    if not selection.categories and not selection.products:
+        return of_year
+    chosen = filter_members(_products(star), selection.categories, selection.products)
+    return lookup(of_year, {"product_key": chosen.select("product_key")}, "inner")
+
+
+def matched_fact(star: Star) -> DataFrame:
+    """The fact rows with a day, a customer and a product. A key is null unless it has a member."""
+    return drop_nulls(with_year(star.fact), ["time_key", "customer_key", "product_key"])
+
+
+def enrich_sales(star: Star, selection: Selection | None = None) -> DataFrame:
+    """Every fact row, or every selected one, with its product, category and month."""
+    fact = with_year(star.fact) if selection is None else selected_fact(star, selection)
+    of_product = ("product_id", "product_name", "list_price", "category_name")
+    return with_attributes(star, ensure_line_total(fact), *of_product, "month", "year_month")
+
+
+def enrich_sales_matched(star: Star) -> DataFrame:
+    """The `matched_fact` with its month and the names of its customers and products."""
+    attributes = ("month", "year_month", "company_name", "country", "product_name")
+    return with_attributes(star, ensure_line_total(matched_fact(star)), *attributes)
+
+
+def star_summary(star: Star, by: Sequence[str]) -> DataFrame:
+    """Lines and revenue per combination of attributes, each of them reached through its key."""
+    sales = with_attributes(star, star.fact.drop("year"), *by)
+    return summarize(sales, by).select(*by, "line_count", "revenue")
 
 
 def customer_activity(star: Star) -> DataFrame:

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.model import Star
 from starmart.operators.dimensions import ALL_DIMENSIONS, dimension_members, upsert_dimension
@@ -30,7 +31,7 @@ def merge_dimension(store: TableStore, dimension: str, members: DataFrame) -> Da
     """
     schema = PRIMARY_STAR.schemas[dimension]
     staged_table, status = f"{dimension}_merge", f"{dimension}_merge_status"
-    staged_schema = schema[:].add("outcome", "string")
+    staged_schema = StructType([*schema, StructField("outcome", StringType())])
 
     def copy_over() -> None:
         store.write_note(status, "copying")

@@ -12,11 +12,11 @@ from starmart.forecasting.models import forecast
 from starmart.functions.text import format_kpi
 from starmart.model import Star
 from starmart.operators import metrics
-from starmart.operators.columns import as_doubles, stack
+from starmart.operators.columns import as_doubles, stack, union_all
 from starmart.operators.ranking import top_products
 from starmart.operators.selection import Selection
-from starmart.operators.star_sales import enrich_sales, enrich_sales_matched
-from starmart.operators.summary import breakdown, summarize_each
+from starmart.operators.star_sales import matched_fact, selected_fact, with_attributes
+from starmart.operators.summary import breakdown, summarize, summarize_each
 from starmart.runtime.scratch import materialize
 from starmart.runtime.threads import run_together
 from starmart.sources.csv_files import read_csv, write_csv
@@ -75,15 +75,24 @@ class Dashboard:
         return stack(sections, "section")
 
 
+def _per_day_customer_and_product(fact: DataFrame) -> list[DataFrame]:
+    """Three summaries from one pass. Names are looked up for these, not for the fact's rows."""
+    keys = ("time_key", "customer_key", "product_key")
+    summaries = materialize(summarize_each(fact, keys))
+    return [breakdown(summaries, key) for key in keys]
+
+
 def build_dashboard(star: Star, selection: Selection = Selection()) -> Dashboard:
-    """Read the selected year of the fact once, and derive the cards and all charts from that."""
-    members = ["product_name", "customer_key", "year_month", "category_name"]
-    summaries = materialize(summarize_each(enrich_sales(star, selection).drop("discount"), members))
+    """The cards and charts of a selection, from one pass over its year of the fact."""
+    fact = selected_fact(star, selection).drop("discount")
+    days, customers, products = _per_day_customer_and_product(fact)
+    products = with_attributes(star, products, "product_name", "category_name")
+    names = summarize(products, ["product_name"]).withColumn("breakdown", F.lit("product_name"))
     return Dashboard(
-        kpis=metrics.kpi_cards(summaries),
-        months=metrics.revenue_by_month(breakdown(summaries, "year_month")),
-        products=top_products(breakdown(summaries, "product_name")),
-        categories=metrics.revenue_by_category(breakdown(summaries, "category_name")),
+        kpis=metrics.kpi_cards(union_all([names, customers])),
+        months=metrics.revenue_by_month(with_attributes(star, days, "year_month")),
+        products=top_products(products),
+        categories=metrics.revenue_by_category(products),
     )
 
 
@@ -119,8 +128,7 @@ def write_kpi_report(star: Star, out_dir: str) -> DataFrame:
 
     Only lines with a day, a customer and a product count. The fact is read once.
     """
-    members = ["company_name", "year", "product_name"]
-    summaries = materialize(summarize_each(enrich_sales_matched(star), members))
+    per_day, per_customer, per_product = _per_day_customer_and_product(matched_fact(star))
     discount = format_kpi(F.col("mean_discount_pct"), "percent")
     figures = [
         (REVENUE_LABEL, format_kpi(F.col("revenue"), "money"), "revenue"),
@@ -128,13 +136,13 @@ def write_kpi_report(star: Star, out_dir: str) -> DataFrame:
         (MEAN_DISCOUNT_LABEL, discount, "mean_discount_pct"),
     ]
     kpis = _figures(
-        metrics.warehouse_kpis(breakdown(summaries, "company_name")),
+        metrics.warehouse_kpis(with_attributes(star, per_customer, "company_name")),
         [(_line(label, " = ", value), amount) for label, value, amount in figures],
     )
-    years = metrics.revenue_by_year(breakdown(summaries, "year"))
-    products = top_products(breakdown(summaries, "product_name"))
+    years = metrics.revenue_by_year(with_attributes(star, per_day, "year"))
+    products = top_products(with_attributes(star, per_product, "product_name"))
     run_together(
-        summaries.sparkSession,
+        star.fact.sparkSession,
         [
             partial(_write_lines, kpis, f"{out_dir}/kpis.txt"),
             partial(write_csv, as_doubles(years.orderBy("year")), f"{out_dir}/revenue_by_year.csv"),

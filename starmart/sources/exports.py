@@ -16,7 +16,7 @@ from starmart.functions.typed_text import (
     clean_integer,
     is_missing,
 )
-from starmart.operators.columns import rename_columns, select_columns
+from starmart.operators.columns import any_of, rename_columns, select_columns
 from starmart.sources.csv_files import text_schema
 
 # The headers of the two exports that make up the sales, in file order.
@@ -90,7 +90,7 @@ def typed_lines(details: DataFrame) -> DataFrame:
     """
     lines = select_columns(details, ["id", "order_id", "product_id", *MEASURE_FORMS])
     parsed = _parse_keeping_text(lines.withColumnRenamed("id", "line_id"), MEASURE_FORMS)
-    flagged = parsed.withColumn("is_rejected", F.greatest(*map(_was_malformed, MEASURE_FORMS)))
+    flagged = parsed.withColumn("is_rejected", any_of(map(_was_malformed, MEASURE_FORMS)))
     return flagged.withColumns(
         {text: F.when(F.col("is_rejected"), F.col(text)) for text in _MEASURE_TEXTS}
     )

@@ -1,3 +1,4 @@
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -24,6 +25,17 @@ def test_a_cluster_must_name_its_shared_folder(master):
     assert scratch.shared_root(named) == "hdfs:///shared"
 
 
+def test_a_local_session_gets_a_folder_of_its_own(monkeypatch, tmp_path):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[8]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch.shared_root(session) == scratch.shared_root(session) == chosen[1]
+    assert Path(chosen[1]).parent == tmp_path
+
+
 def test_a_table_fits_only_if_all_its_inputs_are_known_to(spark):
     small = spark.range(100_000)
     assert fits_broadcast(small.join(small, "id", "left"))

@@ -8,9 +8,9 @@ from starmart.operators.columns import MissingColumnError
 from starmart.operators.dimensions import FACT_DIMENSIONS, key_column
 from starmart.operators.facts import build_star
 from starmart.operators.metrics import kpi_summary
-from starmart.operators.sales import selected_lines, unified_lines
+from starmart.operators.sales import matched_lines, selected_lines, unified_lines
 from starmart.operators.selection import Selection
-from starmart.operators.star_sales import enrich_sales, star_summary
+from starmart.operators.star_sales import enrich_sales, enrich_sales_matched, star_summary
 from starmart.plans import reports, warehouse
 from starmart.plans.incremental import merge_dimension, refresh_year
 from starmart.plans.merge import merge_sources
@@ -193,6 +193,13 @@ def test_a_selection_reads_one_year_of_the_fact(primary, star):
     assert_rows(reports.build_dashboard(star, selection).kpis, expected)
 
 
+def test_matched_sales_are_the_same_from_the_star_and_from_the_source(primary, star):
+    attributes = ["year_month", "company_name", "product_name"]
+    expected = matched_lines(primary, *attributes).select(*attributes, "line_total").collect()
+    assert_rows(enrich_sales_matched(star).select(*attributes, "line_total"), expected)
+    assert len(expected) < enrich_sales(star).count() == primary.lines.count()
+
+
 def test_reports_are_written_in_order(star, tmp_path):
     cards = reports.build_dashboard(star, Selection(1900)).kpis
     reports.write_selection_report(cards, str(tmp_path), date(2025, 3, 1))
