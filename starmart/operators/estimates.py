@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.model import OrderBook
 from starmart.operators.columns import as_doubles, drop_nulls, stack
+from starmart.operators.facts import with_line_total
 from starmart.operators.ranking import top_products
 from starmart.operators.sales import product_sales, sales_lines
 
@@ -46,8 +47,9 @@ def estimate_unique_customers(
 
 
 def _in_floating_point(book: OrderBook) -> OrderBook:
-    """The book with its measures as doubles, which sum at a fraction of the cost of decimals."""
-    return book.replace(lines=as_doubles(book.lines))
+    """The book with one double per line, which is cheaper to shuffle and sum than decimals."""
+    lines = with_line_total(as_doubles(book.lines))
+    return book.replace(lines=lines.select("order_id", "product_id", "line_total"))
 
 
 def estimate_basket_quantiles(

@@ -13,7 +13,7 @@ from starmart.functions.text import qualified_id
 from starmart.model import OrderBook
 from starmart.operators.columns import drop_nulls
 from starmart.operators.dimensions import product_catalog
-from starmart.operators.facts import stack_sources, with_line_total
+from starmart.operators.facts import ensure_line_total, stack_sources
 from starmart.operators.joins import lookup, narrowed_to
 from starmart.operators.selection import SELECTION_ATTRIBUTES, Selection, latest_year
 from starmart.operators.summary import join_members
@@ -76,7 +76,7 @@ def sales_lines(book: OrderBook, *attributes: str) -> DataFrame:
         tables["order_id"] = _headers(book, of_order)
     if of_product := _among(attributes, PRODUCT_ATTRIBUTES):
         tables["product_id"] = _products(book, of_product)
-    return with_line_total(lookup(book.lines, tables))
+    return ensure_line_total(lookup(book.lines, tables))
 
 
 def unified_lines(books: Sequence[OrderBook], *attributes: str) -> DataFrame:
@@ -113,7 +113,7 @@ def order_sales(book: OrderBook, *attributes: str) -> DataFrame:
     """Sales to be summarised by `order_id` and the named order attributes, which are never null."""
     _open_tables(book, attributes)
     headers = drop_nulls(_headers(book, attributes), attributes)
-    return join_members(with_line_total(book.lines), headers, "order_id")
+    return join_members(ensure_line_total(book.lines), headers, "order_id")
 
 
 def latest_order_year(book: OrderBook) -> int | None:

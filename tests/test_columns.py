@@ -1,11 +1,14 @@
 import math
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from starmart.operators import columns, facts
 from starmart.operators.profiling import infer_types, with_inferred_types
+from starmart.operators.quality import admission_report
 from starmart.schemas import ORDER_LINES
+from starmart.sources.exports import ORDERS_EXPORT, typed_orders
 from tests.support import assert_rows
 
 
@@ -48,6 +51,13 @@ def test_an_existing_total_is_kept_and_an_impossible_one_refused(lines):
         facts.ensure_line_total(lines.drop("unit_price"))
 
 
+def test_a_refused_fact_is_logged_and_does_not_stop_the_others(lines, caplog):
+    priced = lines.where("NOT isnan(unit_price)")
+    report = admission_report({"whole": priced, "short": priced.drop("quantity")})
+    assert_rows(report, [("whole", "computed", 2, 1, 27.0), ("short", "refused", None, None, None)])
+    assert "'short' is refused. Missing required column: quantity" in caplog.text
+
+
 def test_cleaning_twice_equals_cleaning_once(lines):
     required = ["unit_price", "discount"]
     assert_rows(facts.clean_fact(facts.clean_fact(lines, required), required), [(10.0, 3.0, 0.1)])
@@ -70,3 +80,22 @@ def test_inferred_types_are_applied(spark):
     types = [dtype for _, dtype in with_inferred_types(export).dtypes]
     assert types == ["bigint", "double", "timestamp_ntz", "boolean", "string", "string"]
     assert infer_types(spark.range(3)).collect() == []
+
+
+def test_an_order_export_is_typed_and_its_malformed_values_counted(spark):
+    # A made-up header with two malformed values and several missing ones.
+    header = {
+        "Order ID": "30",
+        "Customer ID": "27.0",
+        "Order Date": " 2020-01-15 23:30:00",
+        "Shipped Date": "2020-01-22 23:30:00",
+        "Paid Date": "2020-02-30",
+        "Shipper ID": "10.05",
+        "Shipping Fee": "2.00005",
+        "Taxes": "NaN",
+    }
+    ordered, shipped = datetime(2020, 1, 15, 23, 30), date(2020, 1, 22)
+    assert_rows(
+        typed_orders(spark.createDataFrame([header], ORDERS_EXPORT)),
+        [(30, 27, None, None, ordered, shipped, None, None, 2.0001, None, None, 2)],
+    )

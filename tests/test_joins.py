@@ -1,4 +1,5 @@
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,16 @@ def test_a_salted_lookup_spreads_identical_rows(skewed, members, as_if_large):
     assert largest_task_share(joins.lookup(skewed, {"key": members})) < 0.25
 
 
+def test_a_rerun_task_sends_every_row_to_the_same_place(skewed, members, as_if_large):
+    def places(order) -> Counter:
+        rows = skewed.withColumn("line", F.monotonically_increasing_id())
+        joined = joins.lookup(rows.sortWithinPartitions(order), {"key": members})
+        return Counter(joined.select("line", F.spark_partition_id()).collect())
+
+    with mock.patch.object(joins, "hot_keys", return_value={"key": {0: 0.33, None: 0.33}}):
+        assert places(F.asc("line")) == places(F.desc("line"))
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark, skewed, members):
     assert "BroadcastHashJoin" in executed_plan(joins.lookup(skewed, {"key": members}))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):

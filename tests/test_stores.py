@@ -3,7 +3,9 @@
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import combinations, product
 
+import duckdb
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.schemas import DIM_CATEGORY
 from starmart.sources.csv_files import read_csv, write_csv
 from starmart.sources.extract import extract_tables, list_tables, preview_table
-from starmart.sources.jdbc import JdbcDatabase
+from starmart.sources.jdbc import JdbcDatabase, range_predicates
 from starmart.sources.stores import (
     CatalogDatabase,
     CsvFolder,
@@ -115,6 +117,18 @@ def test_readers_share_a_table_evenly_however_uneven_the_ids(spark, database):
     assert len(sizes) == 8 and max(sizes) < 1600
 
 
+@pytest.mark.parametrize("width", [1, 2])
+def test_every_row_meets_exactly_one_range_wherever_the_cuts_fall(width):
+    columns = ["a", "b"][:width]
+    with duckdb.connect() as connection:
+        connection.sql("CREATE TABLE v AS SELECT unnest([NULL, -2, -1, 0, 1]) AS a")
+        connection.sql("CREATE TABLE t AS SELECT a, unnest((SELECT list(a) FROM v)) AS b FROM v")
+        for count in (1, 2, 3):
+            for cuts in combinations(product((-1, 0), repeat=width), count):
+                met = " + ".join(f"({test})::INT" for test in range_predicates(columns, cuts))
+                assert connection.sql(f"SELECT DISTINCT {met} FROM t").fetchall() == [(1,)]
+
+
 def test_views_and_system_tables_are_not_listed(spark, database):
     database.write("Order Details", spark.range(1))
     connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
