@@ -38,7 +38,7 @@ def forecast_pooled(
 ) -> DataFrame:
     """The months after `last_month` for every series that has begun by then.
 
-    Later months of the series play no part, neither in the weights nor in the seasons.
+    Later months of the series play no part, neither in the weights nor in the market.
     """
     check_horizon(horizon)
     market = _market_index(up_to(series, last_month), last_month, horizon)
@@ -69,37 +69,38 @@ def evaluate_pooled_model(
 def _market_index(training: DataFrame, last_month: datetime.date, horizon: int) -> Column:
     """The size of the whole market in `year_month`, relative to a typical month.
 
-    It is measured where there were sales, and modelled for the other months and the horizon.
+    It is measured up to `last_month` and forecast after it. A month without sales counts as 1.
     """
-    months_ago = month_number(F.lit(last_month)) - month_number(F.col("year_month"))
-    totals = training.groupBy(months_ago).agg(F.sum(F.abs("revenue")).alias("total"))
-    one_per_month = totals.where(F.col("total") > 0).collect()
-    measured = {-ago: math.log(total) for ago, total in sorted(one_per_month, reverse=True)}
-    if not measured:
+    months_ahead = month_number(F.col("year_month")) - month_number(F.lit(last_month))
+    totals = training.groupBy(months_ahead).agg(F.sum(F.abs("revenue")).alias("total"))
+    one_per_month = sorted(totals.where(F.col("total") > 0).collect())
+    if not one_per_month:
         return F.lit(1.0)
-    modelled, typical = _market_model(measured), median(measured.values())
-    index = [
-        math.exp(measured.get(month, modelled(month)) - typical)
-        for month in range(horizon, min(measured) - 1, -1)
-    ]
-    return F.coalesce(F.get(literal_array(index, "double"), months_ago + horizon), F.lit(1.0))
+    levels = {month: math.log(total) for month, total in one_per_month}
+    first, typical = min(levels), median(levels.values())
+    levels |= _forecast_levels(levels, horizon)
+    index = (math.exp(levels.get(month, typical) - typical) for month in range(first, horizon + 1))
+    return F.coalesce(F.get(literal_array(index, "double"), months_ahead - first), F.lit(1.0))
+
 
+def _forecast_levels(levels: Mapping[int, float], horizon: int) -> dict[int, float]:
+    """Carry the market's logarithm forward by its growth, seasons and recent level, all medians.
 
-def _market_model(levels: Mapping[int, float]) -> Callable[[int], float]:
-    """Growth, seasons and the recent level of the market's logarithm, each fitted as a median."""
+    With less than two years to compare, only the recent level is used.
+    """
+    ahead = range(1, horizon + 1)
     yearly = [level - levels[month - 12] for month, level in levels.items() if month - 12 in levels]
-    has_seasons = len(yearly) >= 12
-    growth = median(yearly) / 12 if has_seasons else 0.0
+    if len(yearly) < 12:
+        return dict.fromkeys(ahead, median(list(levels.values())[-_RECENT_MONTHS:]))
+    growth = median(yearly) / 12
     flat = {month: level - growth * month for month, level in levels.items()}
     seasons = [
         median([level for month, level in flat.items() if month % 12 == season] or flat.values())
-        if has_seasons
-        else 0.0
         for season in range(12)
     ]
     left_over = [level - seasons[month % 12] for month, level in flat.items()]
     recent = median(left_over[-_RECENT_MONTHS:])
-    return lambda month: growth * month + seasons[month % 12] + recent
+    return {month: growth * month + seasons[month % 12] + recent for month in ahead}
 
 
 def _history(filled: DataFrame, market: Column, horizon: int, by: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from starmart.queries import dashboard, forecasts, revenue, sales_reports
+from starmart.queries import dashboard, dimensions, forecasts, linkage, revenue, sales_reports
 from tests.support import executed_plan, settings
 
 LINE_MEASURES = "unit_price:decimal(14,4),quantity:decimal(10,2),discount:decimal(5,4)"
@@ -53,5 +53,14 @@ def test_a_ranking_is_cut_before_its_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
+def test_a_ranking_without_groups_gathers_only_its_places(plan_of):
+    plan = plan_of(linkage.top_matched_products)
+    assert "TakeOrderedAndProject(limit=10" in plan and "SinglePartition" not in plan
+
+
+def test_keys_are_read_off_without_a_window_or_a_join(plan_of):
+    assert not re.search("Window|Join|Exchange|from_json", plan_of(dimensions.dim_customer))
+
+
 def test_fitting_many_series_needs_no_single_partition(plan_of):
     assert "SinglePartition" not in plan_of(forecasts.forecast_growth_by_customer)
