@@ -54,14 +54,14 @@ def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
 
 
-def in_id_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """That part of a large table whose ids lie between the batch's smallest and largest.
+def in_id_range(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """That part of a large table whose ids lie between the smallest and the largest of `rows`.
 
-    Ids rise with entry, so the scan skips all but the recent files by their statistics.
+    Where ids rise with time, the scan skips the files of other periods by their statistics.
     """
     if fits_broadcast(table):
         return table
-    smallest, largest = batch.agg(F.min(key), F.max(key)).first()
+    smallest, largest = rows.agg(F.min(key), F.max(key)).first()
     return table.where(F.col(key).between(smallest, largest))
 
 

@@ -145,7 +145,7 @@ def reconcile_book(book: OrderBook) -> DataFrame:
         "0L AS repeated_lines",
         "line_count AS kept_lines",
         "revenue",
-        "double(revenue) AS merged_revenue",
+        "revenue AS merged_revenue",
     )
 
 

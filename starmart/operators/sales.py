@@ -13,8 +13,8 @@ from starmart.functions.text import qualified_id
 from starmart.model import OrderBook
 from starmart.operators.columns import drop_nulls
 from starmart.operators.dimensions import product_catalog
-from starmart.operators.facts import ensure_line_total, stack_sources
-from starmart.operators.joins import lookup, narrowed_to
+from starmart.operators.facts import ensure_line_total, stack_sources, with_year
+from starmart.operators.joins import in_id_range, lookup, narrowed_to
 from starmart.operators.selection import SELECTION_ATTRIBUTES, Selection, latest_year
 from starmart.operators.summary import join_members
 
@@ -94,15 +94,22 @@ def matched_lines(book: OrderBook, *attributes: str) -> DataFrame:
     return drop_nulls(sales_lines(book, *matched, *attributes), matched)
 
 
+def around_year(book: OrderBook, year: int | None) -> OrderBook:
+    """The book with one year's orders, and at least all of their lines."""
+    orders = with_year(book.orders).where(Selection(year).matches_year()).drop("year")
+    return book.replace(orders=orders, lines=in_id_range(book.lines, orders, "order_id"))
+
+
 def selected_lines(book: OrderBook, selection: Selection, *attributes: str) -> DataFrame:
     """The `sales_lines` of a selection, with the attributes that it filters by.
 
-    Lines of other products are dropped as they are read, before the shuffle that finds their order.
+    Most other lines are dropped as they are read, before the shuffle that finds their order.
     """
     attributes = (*SELECTION_ATTRIBUTES, *attributes)
     _open_tables(book, attributes)
     if selection.year is None:
         selection = selection.or_year(latest_order_year(book))
+    book = around_year(book, selection.year)
     if selection.categories or selection.products:
         chosen = product_catalog(book).where(selection.matches_members())
         book = book.replace(lines=narrowed_to(book.lines, chosen, "product_id"))

@@ -70,21 +70,25 @@ def select_sales(sales: DataFrame, selection: Selection) -> DataFrame:
     return filter_members(of_year, selection.categories, selection.products)
 
 
+def _values(sales: DataFrame, column: str) -> DataFrame:
+    return drop_nulls(sales.select(column), [column]).distinct()
+
+
 def filter_options(sales: DataFrame, column: str) -> DataFrame:
     """The values of a column that occur in the sales, sorted."""
-    return drop_nulls(sales.select(column), [column]).distinct().orderBy(column)
+    return _values(sales, column).orderBy(column)
 
 
 def dashboard_filters(dated_sales: DataFrame, product_sales: DataFrame) -> DataFrame:
     """The numbered options of the year, category and product filters; the last year is default."""
-    years = filter_options(dated_sales, "year").select(
+    years = _values(dated_sales, "year").select(
         "year",
         F.col("year").cast("string").alias("option_value"),
         (F.col("year") == F.max("year").over(Window.partitionBy())).alias("is_default"),
     )
 
     def names(column: str) -> DataFrame:
-        options = filter_options(product_sales, column)
+        options = _values(product_sales, column)
         return options.select(F.col(column).alias("option_value"), F.lit(False).alias("is_default"))
 
     lists = {"year": years, "category": names("category_name"), "product": names("product_name")}

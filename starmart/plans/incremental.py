@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starmart.model import Star
 from starmart.operators.dimensions import ALL_DIMENSIONS, dimension_members, upsert_dimension
 from starmart.operators.facts import fact_order, with_year
-from starmart.operators.sales import latest_order_year
+from starmart.operators.sales import around_year, latest_order_year
 from starmart.operators.selection import filter_year
 from starmart.plans.warehouse import (
     FACT,
@@ -74,5 +74,5 @@ def refresh_year(source: PrimarySource, target: TableStore, year: int | None = N
         merged = run_together(target.spark, (partial(merge, name) for name in ALL_DIMENSIONS))
         if year is not None:
             dimensions = dict(zip(ALL_DIMENSIONS, merged, strict=True))
-            reload_year(target, fact_order(book, dimensions), year)
+            reload_year(target, fact_order(around_year(book, year), dimensions), year)
     return read_warehouse(target, PRIMARY_STAR)
