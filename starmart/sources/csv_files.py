@@ -7,7 +7,7 @@ a line break, and inner quotes are doubled. An empty field is a missing value; n
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
 
 from starmart.functions.names import quoted
 
@@ -46,15 +46,20 @@ def read_csv(
     return spark.read.options(**READ_OPTIONS).csv(path, schema=schema, multiLine=multiline)
 
 
+def _is_written_oddly(dtype: DataType) -> bool:
+    """Unlike a cast, Spark's writer spells zero `0E-10` and drops a time's microseconds."""
+    is_fine_decimal = isinstance(dtype, DecimalType) and dtype.scale > 6
+    return is_fine_decimal or dtype.typeName().startswith("timestamp")
+
+
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace `path` with a folder of CSV files, none too long for the one task that reads it."""
-    # Spark's own time format has a "T" and drops microseconds; a cast does neither.
-    times = {
-        name: rows[quoted(name)].cast("string")
-        for name, dtype in rows.dtypes
-        if dtype.startswith("timestamp")
+    plain = {
+        field.name: rows[quoted(field.name)].cast("string")
+        for field in rows.schema
+        if _is_written_oddly(field.dataType)
     }
     # With one column, a missing value would be a blank line, which readers skip.
-    rows.withColumns(times).write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(
+    rows.withColumns(plain).write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(
         path, mode="overwrite", quoteAll=len(rows.columns) == 1
     )

@@ -54,8 +54,11 @@ _ORDER_FORMS = {
 
 
 def open_export(export: DataFrame) -> DataFrame:
-    """An export with headers in snake case and ids as integers; all else is left as it came."""
+    """An export with headers in snake case and ids as integers; its text is left as it came."""
     rows = rename_columns(export)
+    # A table that comes straight from the database may hold floats, whose text can be `1.0E-4`.
+    floats = (name for name, dtype in rows.dtypes if dtype in ("float", "double"))
+    rows = rows.withColumns({name: F.col(name).try_cast("decimal(38,6)") for name in floats})
     return rows.withColumns({
         field.name: clean_integer(F.col(field.name))
         for field in rows.schema

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from starmart.operators.facts import with_line_total
 from starmart.schemas import DIM_CATEGORY
 from starmart.sources.csv_files import read_csv, write_csv
 from starmart.sources.extract import extract_tables, list_tables, preview_table
@@ -100,6 +101,15 @@ def test_exports_are_read_as_a_desktop_writes_them(spark, tmp_path):
     assert_rows(orders, [(30, 27, date(2020, 1, 15), None)])
 
 
+def test_small_and_large_numbers_are_not_spelled_with_exponents(spark, tmp_path):
+    columns = ["ID", "Order ID", "Product ID", "Quantity", "Unit Price", "Discount"]
+    store = ParquetFolder(spark, str(tmp_path))
+    store.write("Order Details", spark.createDataFrame([(1, 2, 3e7, 1e7, 0.0, 1e-4)], columns))
+    write_csv(with_line_total(SecondarySource(store).lines).coalesce(1), str(tmp_path / "out"))
+    (part,) = (tmp_path / "out").glob("part-*")
+    assert part.read_text().split()[1] == "2,30000000,10000000.00,0.0000,0.0001,0.0000000000"
+
+
 def test_a_database_source_may_use_its_own_spelling_and_floats(spark, database):
     columns = "OrderID int, ProductID int, UnitPrice double, Quantity short, Discount float"
     database.write("Order Details", spark.createDataFrame([(1, 2, 9.8, 10, 0.15)], columns))
