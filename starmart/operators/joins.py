@@ -31,12 +31,13 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left")
     - Otherwise both sides are shuffled. The rows of a hot key, null included, are cut into
       slices, and the table's row for that key is copied to each slice.
 
-    List all tables in one call: hot keys are then found in a single pass, before any join.
+    List all tables in one call: hot keys are then found in a single pass, before any join. The
+    key of a small table may come from a table that is listed before it.
     """
     large = [key for key, table in tables.items() if not fits_broadcast(table)]
     hot = hot_keys(rows, large) if large and not fits_broadcast(rows) else {}
     # The input partition tells identical rows apart, and is the same when a task is run again.
-    joined = rows.withColumn("_spread", F.hash(F.spark_partition_id(), *tables)) if hot else rows
+    joined = rows.withColumn("_spread", F.hash(F.spark_partition_id(), *large)) if hot else rows
     for key, table in tables.items():
         if key not in large:
             joined = joined.join(F.broadcast(table), key, how)

@@ -17,6 +17,7 @@ from starmart.operators.facts import ensure_line_total, stack_sources, with_year
 from starmart.operators.joins import in_id_range, lookup, narrowed_to
 from starmart.operators.selection import SELECTION_ATTRIBUTES, Selection, latest_year
 from starmart.operators.summary import join_members
+from starmart.runtime.sizes import fits_broadcast
 
 ORDER_ATTRIBUTES = ("order_date", "year", "month", "year_month", "customer_id", "employee_id")
 CUSTOMER_ATTRIBUTES = ("customer_key", "company_name", "country")
@@ -70,8 +71,13 @@ def sales_lines(book: OrderBook, *attributes: str) -> DataFrame:
     of_order = _among(attributes, ORDER_ATTRIBUTES)
     tables = {}
     if of_customer := _among(attributes, CUSTOMER_ATTRIBUTES):
-        customers = {"customer_id": _customers(book, of_customer)}
-        tables["order_id"] = lookup(_headers(book, [*of_order, "customer_id"]), customers)
+        headers = _headers(book, [*of_order, "customer_id"])
+        customers = _customers(book, of_customer)
+        if of_customer != ["customer_key"] and fits_broadcast(customers):
+            # Copied onto every order, long names could outgrow the size check on the headers.
+            tables = {"order_id": headers, "customer_id": customers}
+        else:
+            tables = {"order_id": lookup(headers, {"customer_id": customers})}
     elif of_order:
         tables["order_id"] = _headers(book, of_order)
     if of_product := _among(attributes, PRODUCT_ATTRIBUTES):

@@ -13,8 +13,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether all that `table` reads is within `spark.sql.autoBroadcastJoinThreshold`.
 
     Spark estimates a join as the product of its sides, so it never sees that a small table stays
-    small after a lookup. The sum of the inputs is the right measure for any frame built without
-    multiplying rows. An input of unknown size, such as a JDBC table, never fits.
+    small after a lookup. The sum of the inputs is the right measure for a frame that neither
+    multiplies rows nor repeats long text.
+
+    An input of unknown size, such as a JDBC table, never fits.
     """
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
