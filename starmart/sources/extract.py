@@ -42,17 +42,20 @@ def extract_tables(
     exports = CsvFolder(source.spark, out_dir)
     check_not_same(source, exports)
     names = list_tables(source) if tables is None else tables
-    entries = run_together(source.spark, (partial(_export, source, exports, n) for n in names))
+    table_of_file: dict[str, str] = {}
+
+    def export(table: str) -> dict:
+        entry = {"table_name": table, "failed": False}
+        try:
+            entry["file_name"] = table_file_name(table)
+            if (owner := table_of_file.setdefault(entry["file_name"], table)) != table:
+                raise ValueError(f"The table {owner!r} has the same file name")
+            exports.write(table, source.read(table))
+            written = exports.read(table)
+            entry.update(row_count=written.count(), column_count=len(written.columns))
+        except Exception as error:
+            entry.update(failed=True, error=brief(error))
+        return entry
+
+    entries = run_together(source.spark, (partial(export, name) for name in dict.fromkeys(names)))
     return literal_rows(source.spark, entries, _MANIFEST)
-
-
-def _export(source: TableStore, exports: CsvFolder, table: str) -> dict:
-    entry = {"table_name": table, "failed": False}
-    try:
-        entry["file_name"] = table_file_name(table)
-        exports.write(table, source.read(table))
-        written = exports.read(table)
-        entry.update(row_count=written.count(), column_count=len(written.columns))
-    except Exception as error:
-        entry.update(failed=True, error=brief(error))
-    return entry

@@ -164,6 +164,15 @@ def test_an_extract_goes_on_past_a_failing_table(spark, tmp_path):
     assert notes == ("Notes", "Notes.csv", len(ODD_TEXT), 2, False, None)
 
 
+def test_two_tables_are_not_exported_to_one_file(spark, database, tmp_path):
+    sizes = {"Order Details": 2, "Order_Details": 3}
+    for table, size in sizes.items():
+        database.write(table, spark.range(size))
+    exported, refused = extract_tables(database, str(tmp_path / "out")).orderBy("failed").collect()
+    assert exported.row_count == sizes[exported.table_name]
+    assert refused.failed and "same file name" in refused.error
+
+
 def test_a_book_opens_only_the_tables_that_are_used(spark, tmp_path, small_dir):
     store = ParquetFolder(spark, str(tmp_path))
     store.write("Shippers", PrimarySource.from_folder(spark, small_dir).stored("Shippers"))
