@@ -27,6 +27,14 @@ def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
         raise MissingColumnError(absent)
 
 
+def spare_name(wanted: str, *tables: DataFrame) -> str:
+    """`wanted`, lengthened until none of the tables has a column of that name."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def rename_columns(rows: DataFrame, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Put all headers in snake case, then apply `mapping`, whose absent names are ignored."""
     renames = {snake_case(old): new for old, new in (mapping or {}).items()}

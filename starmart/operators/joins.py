@@ -2,18 +2,19 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.columns import literal_array
+from starmart.operators.columns import spare_name
 from starmart.runtime.scratch import materialize
-from starmart.runtime.sizes import fits_broadcast, shuffle_partitions
+from starmart.runtime.sizes import fits_broadcast, input_sizes, shuffle_partitions
 
 # Hot keys are spotted in a sample. It only decides how rows are spread, never which are kept.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
-MAX_HOT_KEYS = 1000
 # Slices land in partitions by hash; with several per partition the loads even out.
 SLICES_PER_PARTITION = 8
 
@@ -36,16 +37,41 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left")
     """
     large = [key for key, table in tables.items() if not fits_broadcast(table)]
     hot = hot_keys(rows, large) if large and not fits_broadcast(rows) else {}
-    # The input partition tells identical rows apart, and is the same when a task is run again.
-    joined = rows.withColumn("_spread", F.hash(F.spark_partition_id(), *large)) if hot else rows
+    origin = spare_name("_origin", rows, *tables.values())
+    joined = rows.withColumn(origin, _origin(rows, large)) if hot else rows
     for key, table in tables.items():
         if key not in large:
             joined = joined.join(F.broadcast(table), key, how)
         elif key in hot:
-            joined = _salted_join(joined, table, key, hot[key], how)
+            joined = _salted_join(joined, table, key, hot[key], origin, how)
         else:
             joined = joined.join(narrowed_to(table, rows, key), key, how)
-    return joined.drop("_spread")
+    return joined.drop(origin)
+
+
+def shuffled_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """`lookup` for a narrow table that grows with wide `rows`: one plan serves at every size.
+
+    The table is hashed partition by partition, so the rows are shuffled but never sorted.
+    """
+    origin = spare_name("_origin", rows, table)
+    shares = hot_keys(rows, [key]).get(key, {})
+    marked = rows.withColumn(origin, _origin(rows, [key]))
+    return _salted_join(marked, table, key, shares, origin, how, "shuffle_hash").drop(origin)
+
+
+def _origin(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that tells identical rows apart, and is the same when a task is run again.
+
+    Rows of a Parquet table have their index in the file. That is deterministic, so filters written
+    after the join still reach the scan. Other rows have the number of their partition.
+    """
+    if len(input_sizes(rows)) == 1:
+        with suppress(AnalysisException):
+            file = rows.metadataColumn("_metadata")
+            if "row_index" in rows.select(file).schema[0].dataType.names:
+                return F.hash(file["row_index"], file["file_size"])
+    return F.hash(F.spark_partition_id(), *keys)
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -67,40 +93,54 @@ def in_id_range(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[object, float]]:
-    """Per column, the values that would fill half a shuffle partition, with their share of rows."""
-    most = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+    """Per column, the values that would fill half a shuffle partition, with their share of rows.
+
+    A column can have at most two such values per partition, which bounds what is collected.
+    """
     counted_column = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
     counts = (
         rows.select(*columns)
         .sample(SAMPLE_FRACTION, seed=0)
         .groupingSets([[], *([name] for name in columns)], *columns)
         .agg(counted_column.alias("_column"), F.count("*").alias("_rows"))
-        .orderBy(F.desc("_rows"))
-        .take(1 + most * len(columns))
     )
+    sampled = counts.agg(F.max("_rows")).scalar()
+    frequent = counts.where(F.col("_rows") >= MIN_SAMPLED_ROWS).where(F.isnotnull("_column"))
+    shares = frequent.withColumn("_share", F.col("_rows") / sampled)
+    half_a_partition = 0.5 / shuffle_partitions(rows.sparkSession)
     hot: dict[str, dict[object, float]] = {}
-    for counted in counts:
-        column, share = counted["_column"], counted["_rows"] / counts[0]["_rows"]
-        if column and share >= 1 / most and counted["_rows"] >= MIN_SAMPLED_ROWS:
-            hot.setdefault(column, {})[counted[column]] = share
+    for found in shares.where(F.col("_share") >= half_a_partition).collect():
+        hot.setdefault(found["_column"], {})[found[found["_column"]]] = found["_share"]
     return hot
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, shares: Mapping[object, float], how: str
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    shares: Mapping[object, float],
+    origin: str,
+    how: str,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Cut each hot key into slices by its share, so the copies of `table` rows stay few in all."""
-    all_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    slices = {value: math.ceil(share * all_slices) for value, share in shares.items()}
-    salts = F.when(F.col(key).isNull(), slices.pop(None, 1))
-    if slices:
-        hot_values = literal_array(slices, dict(rows.dtypes)[key])
-        per_key = F.map_from_arrays(hot_values, literal_array(slices.values(), "int"))
-        salts = salts.when(F.col(key).isin(list(slices)), per_key[F.col(key)])
-    salts = salts.otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod("_spread", salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+    slices = _slice_count(key, shares, SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    salt = spare_name("_salt", rows, table)
+    spread = rows.withColumn(salt, F.pmod(origin, slices))
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return spread.join(copied.hint(strategy) if strategy else copied, [key, salt], how).drop(salt)
+
+
+def _slice_count(key: str, shares: Mapping[object, float], all_slices: int) -> Column:
+    """Counts are powers of two, so a few set lookups serve any number of hot keys."""
+    tiers: dict[int, list] = {}
+    for value, share in shares.items():
+        tiers.setdefault(2 ** math.ceil(math.log2(share * all_slices)), []).append(value)
+    count = F.lit(1)
+    for slices, values in tiers.items():
+        listed = F.col(key).isin([value for value in values if value is not None])
+        count = F.when(listed | (F.isnull(key) & (None in values)), slices).otherwise(count)
+    return count
 
 
 def join_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -111,17 +151,19 @@ def join_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """
     headers = materialize(orders.groupBy(*orders.columns).agg(F.count("*").alias("_copies")))
     joined = lookup(lines, {"order_id": headers}).fillna({"_copies": 1})
-    if not headers.where(F.col("_copies") > COPIES_PER_BLOCK).isEmpty():
-        joined = _spread_in_blocks(joined)
-    return joined.withColumn("_copy", _steps(1)).drop("_copy", "_copies")
-
+    most = headers.agg(F.max("_copies")).first()[0] or 1
+    return repeat_rows(joined, "_copies", most, "_copy").drop("_copy", "_copies")
 
-def _spread_in_blocks(rows: DataFrame) -> DataFrame:
-    """Replace each row by rows of at most `COPIES_PER_BLOCK` copies, dealt out over all tasks."""
-    in_block = F.least(F.col("_copies") - F.col("_first") + 1, F.lit(COPIES_PER_BLOCK))
-    blocks = rows.withColumn("_first", _steps(COPIES_PER_BLOCK)).withColumn("_copies", in_block)
-    return blocks.drop("_first").repartition(shuffle_partitions(rows.sparkSession))
 
+def repeat_rows(rows: DataFrame, times: str, most: int, copy: str) -> DataFrame:
+    """Each row as often as its column `times` says, numbered from 0 in the new column `copy`.
 
-def _steps(step: int) -> Column:
-    return F.explode(F.sequence(F.lit(1), F.col("_copies"), F.lit(step)))
+    `most` bounds `times`. If it is large, the copies are made in blocks that all tasks share.
+    """
+    rows, last = rows.where(F.col(times) > 0), F.col(times) - 1
+    if most <= COPIES_PER_BLOCK:
+        return rows.withColumn(copy, F.explode(F.sequence(F.lit(0), last)))
+    blocks = rows.withColumn(copy, F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK))))
+    in_block = F.sequence(F.col(copy), F.least(F.col(copy) + COPIES_PER_BLOCK - 1, last))
+    dealt = blocks.repartition(shuffle_partitions(rows.sparkSession))
+    return dealt.withColumn(copy, F.explode(in_block))

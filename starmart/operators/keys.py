@@ -6,7 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.columns import literal_array, stack
+from starmart.functions.names import quoted
+from starmart.operators.columns import literal_array, spare_name, stack
 from starmart.runtime.scratch import materialize
 
 # `monotonically_increasing_id` holds a row's place within its partition in this many low bits,
@@ -23,18 +24,19 @@ def with_surrogate_key(
     plus the size of all earlier ranges. Storing them matters: range bounds are sampled, so a
     second evaluation could cut them elsewhere.
     """
+    position = spare_name("_position", rows)
     placed = materialize(
-        rows.orderBy(*order_by).withColumn("_position", F.monotonically_increasing_id())
+        rows.orderBy(*order_by).withColumn(position, F.monotonically_increasing_id())
     )
-    place = F.col("_position").bitwiseAND((1 << _PLACE_BITS) - 1)
-    number = start + _rows_in_earlier_ranges(placed) + place
-    return placed.select(number.alias(key), *rows.columns)
+    place = F.col(position).bitwiseAND((1 << _PLACE_BITS) - 1)
+    number = start + _rows_in_earlier_ranges(placed, position) + place
+    return placed.select(number.alias(key), *map(quoted, rows.columns))
 
 
-def _rows_in_earlier_ranges(placed: DataFrame) -> Column:
+def _rows_in_earlier_ranges(placed: DataFrame, position: str) -> Column:
     if len(placed.inputFiles()) <= 1:
         return F.lit(0)
-    range_no = F.shiftright("_position", _PLACE_BITS).cast("int")
+    range_no = F.shiftright(position, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
     offsets = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
     return literal_array(offsets, "bigint")[range_no]

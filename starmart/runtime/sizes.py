@@ -18,6 +18,10 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     An input of unknown size, such as a JDBC table, never fits.
     """
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(input_sizes(table)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def input_sizes(table: DataFrame) -> list[int]:
+    """The bytes of each input that `table` reads."""
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
+    return [inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())]
