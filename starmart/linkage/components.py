@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.runtime.scratch import materialize
+from starmart.runtime.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     graph = materialize(oriented.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(graph):
-        graph = materialize(_small_star(_large_star(graph)).distinct())
+        previous, graph = graph, materialize(_small_star(_large_star(graph)).distinct())
+        release(previous)
     return graph.toDF("node", "root")
 
 

@@ -3,11 +3,15 @@
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.runtime.filesystem import locate
 
+# The folder that `materialize` made for each stored copy. Nothing else is ever deleted.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -30,11 +34,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage and return the stored copy.
 
     The copy has no lineage, survives the loss of any executor and has a measured size, which
-    later joins use. It lasts until the application ends.
+    later joins use. It lasts until it is released or the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.mode("errorifexists").parquet(folder)
     filesystem, created = locate(spark, folder)
     filesystem.deleteOnExit(created)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Delete copies that `materialize` returned, once nothing will read them again."""
+    for table in stored:
+        filesystem, created = locate(table.sparkSession, _FOLDERS.pop(table))
+        filesystem.delete(created, True)
+        filesystem.cancelDeleteOnExit(created)

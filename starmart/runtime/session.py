@@ -1,6 +1,7 @@
 """A Spark session with settings that suit these jobs. No result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +47,16 @@ def build_session(
     for key in SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
         spark.conf.set(key, SQL_DEFAULTS[key])
     return spark
+
+
+@contextmanager
+def job_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of `defaults` that the session's owner has not set."""
+    unset = defaults.keys() - spark.conf.getAll.keys()
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
