@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from starmart.llm.expressions import text_bytes
 from starmart.runtime.shipping import ship_package
 
 # The arrays that are made from a chunk take some tens of times its size.
@@ -49,9 +50,9 @@ def as_lists(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
 
 
 def per_text(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column
+    spark: SparkSession, compute: Callable[[list[bytes]], pa.Array], result_type: str
 ) -> Column:
-    """A column with what `compute` gives for each text; null texts reach it as empty ones.
+    """A column with what `compute` gives for the UTF-8 bytes of each `text`, null read as empty.
 
     It is called on chunks of texts of similar length.
     """
@@ -59,13 +60,13 @@ def per_text(
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null(pa.scalar("", texts.type))
         sizes = text_sizes(texts)
         order = np.argsort(sizes, kind="stable")
-        parts = [compute(texts.take(order[part])).cast(arrow_type) for part in chunks(sizes[order])]
-        return pa.chunked_array(parts, arrow_type).combine_chunks().take(np.argsort(order))
+        results = [compute(texts.take(order[part]).to_pylist()) for part in chunks(sizes[order])]
+        typed = pa.chunked_array([result.cast(arrow_type) for result in results], arrow_type)
+        return typed.combine_chunks().take(np.argsort(order))
 
-    return F.arrow_udf(in_chunks, result_type)(text)
+    return F.arrow_udf(in_chunks, result_type)(text_bytes())
 
 
 def map_batches(

@@ -1,25 +1,40 @@
-"""Read documents, join results back to them, and draw bounded samples from them."""
+"""Name documents, join results back to them, and draw bounded samples from them."""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.names import quoted
+from starmart.llm.expressions import uniform
 from starmart.operators.columns import spare_name
 from starmart.operators.joins import shuffled_lookup
 from starmart.runtime.sizes import input_sizes
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # A table with less than this per core may lie in fewer Parquet row groups than there are cores.
 _SMALL_SHARE_BYTES = 16 << 20
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of documents. A few small files are dealt out, so that all cores get work."""
-    docs, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+def dealt_out(docs: DataFrame) -> DataFrame:
+    """Stored documents as they are, or dealt out to all cores if they lie in a few small files."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     if sum(input_sizes(docs)) < cores * _SMALL_SHARE_BYTES and 2 * len(docs.inputFiles()) < cores:
         return docs.repartition(cores)
     return docs
 
 
+def shielded(docs: DataFrame, choose_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that `choose_rows` gives, with exactly the columns of `docs`.
+
+    Columns other than `DOCUMENT_COLUMNS` go by other names meanwhile, so no result replaces them.
+    """
+    names = [
+        name if name in DOCUMENT_COLUMNS else f"_extra_{no}" for no, name in enumerate(docs.columns)
+    ]
+    return choose_rows(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def document_key() -> Column:
     """Names a document by its id and its text. It is never null, and repeated rows share it."""
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text")))
@@ -38,19 +53,22 @@ def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     return joined.select(*map(quoted, kept.columns), *added)
 
 
-def sample_per_label(examples: DataFrame, size: int) -> list[Row]:
-    """Up to `size` distinct rows for each non-null value of `label`: those of the smallest hash.
+def balanced_sample(examples: DataFrame, size: int) -> list[Row]:
+    """Up to `size` distinct rows, shared equally among the non-null values of `label`.
 
-    The choice depends on the rows' content alone. Rows that are very unlikely to be among the
-    first are left out before any is sorted.
+    A label's rows are those of the smallest hash, so the choice depends on their content alone.
+    Rows that are very unlikely to be among the first are left out before any is sorted.
     """
     labelled = examples.where(F.isnotnull("label"))
-    totals = dict(labelled.groupBy("label").count().collect())
+    totals = dict(labelled.groupBy("label").count().take(size + 1))
+    if len(totals) > size:
+        raise ValueError(f"A sample of {size} rows cannot hold every label")
     if not totals:
         return []
-    shares = [min(1.0, (3 * size + 30) / total) for total in totals.values()]
+    per_label = size // len(totals)
+    shares = [(3 * per_label + 30) / total for total in totals.values()]
     share = F.map_from_arrays(F.lit(list(totals)), F.lit(shares))[F.col("label")]
-    draw = F.shiftrightunsigned(F.xxhash64(*examples.columns), 11) / float(1 << 53)
+    draw = uniform(*examples.columns)
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw))
     ranked = labelled.where(draw < share).distinct().withColumn("_place", place)
-    return sorted(ranked.where(F.col("_place") <= size).drop("_place").collect())
+    return sorted(ranked.where(F.col("_place") <= per_label).drop("_place").collect())

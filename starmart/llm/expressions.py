@@ -12,6 +12,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def text_bytes() -> Column:
+    """The UTF-8 bytes of `whole_text`."""
+    return whole_text().cast("binary")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else, whatever the locale."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -9,13 +9,21 @@ are cheap to compare.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm import toxicity
+from starmart.llm.context_trees import code_lengths
 from starmart.llm.decontamination import mark_contamination
-from starmart.llm.documents import read_documents
+from starmart.llm.documents import dealt_out
 from starmart.llm.expressions import covered_length, whole_text
+from starmart.llm.language import fit_language_tagger, identify_languages
 from starmart.llm.mixing import mix_sources, repetition_rates
+from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.positional_index import word_count
+from starmart.llm.repeats import remove_repeats
 from starmart.llm.secret_scan import RANDOM, SHAPES, scan_secrets
 from starmart.llm.sharding import hilbert_shards
+from starmart.llm.unigram import unigram_scores
+from starmart.operators.joins import shuffled_lookup
+from starmart.runtime.scratch import materialize
 
 SHARDS = 24
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
@@ -24,7 +32,7 @@ RECORD_OVERHEAD_BYTES = 8
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_documents(spark, f"{tables_dir}/documents.parquet")
+    return dealt_out(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
 def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,6 +43,79 @@ def benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/benchmark.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of a row's `doc_id`, as text, leaves that remainder. False for null."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learned from four fifths of them, and how often it switches."""
+    docs, held_out = documents(spark, tables_dir), in_fold(0, 5)
+    return identify_languages(docs, fit_language_tagger(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.greatest(F.size("lang_spans") - 1, F.lit(0)).alias("n_switches"),
+    )
+
+
+def simhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash of four-word shingles, and its group of links of up to four bits."""
+    fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    groups = near_duplicate_groups(documents(spark, tables_dir))
+    return groups.select("doc_id", fingerprint, "component_id")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from three quarters of the labels.
+
+    `predicted` goes by the default threshold, and `rejected` by that of the document's language.
+    """
+    docs, held_out = documents(spark, tables_dir), in_fold(2, 4)
+    known = labels(spark, tables_dir).where(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, known))
+    return toxicity.judge_toxicity(scored.select("doc_id", "lang", "score"), known).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def lm_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text's log10 probability by context-tree weighting, beside a unigram baseline.
+
+    Both models learn from four fifths of the documents.
+    """
+    docs, held_out = documents(spark, tables_dir), in_fold(1, 5)
+    baseline = materialize(unigram_scores(docs, ~held_out))
+    weighted = code_lengths(docs, ~held_out).drop("doc_id").dropDuplicates(["key"])
+    return shuffled_lookup(baseline, weighted, "key").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, what is removed as repeats of 400 bytes or more, and a digest of the rest."""
+    return remove_repeats(documents(spark, tables_dir)).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        covered_length(F.col("repeats")).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def hilbert_sharding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's shard and slot along a Hilbert curve through language, source and length.
 
