@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import plain_words
 from starmart.operators.columns import drop_nulls
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, shuffled_lookup
 from starmart.runtime.scratch import materialize
 from starmart.runtime.threads import run_together
 
@@ -24,20 +24,21 @@ RULES = (
     ("extra_word", "category"),
     ("missing_word", "category"),
 )
-# In shorter names, one letter or one word is too much of what tells products apart.
-MIN_LETTERS = 8
-MIN_WORDS = 3
+MIN_SIMILARITY = 0.75
 
 _PROFILE = ("name", "price", "category")
-_SIGNATURE = ["spelling", "scope"]
 
 
-def match_products(products: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_products(
+    products: DataFrame, catalog: DataFrame, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
     """For each of `products` that has one, its best counterpart in `catalog`.
 
     Both have `product_id`, `product_name`, `list_price` and `category_name`. Names are compared
-    without case, accents and punctuation. The counterpart is the product that meets the earliest
-    of the `RULES`, and among several the one with the smallest id.
+    without case, accents and punctuation. Their `similarity` is the share of their characters that
+    is left without the letter or word in which they differ. Of the products with `min_similarity`,
+    the counterpart meets the earliest of the `RULES`; then it is the most similar, then the first
+    by id.
 
     No names are compared in pairs. Each rule turns a name into a few spellings, such as itself
     less one letter, which two products share exactly when they meet the rule. Only the best
@@ -47,17 +48,20 @@ def match_products(products: DataFrame, catalog: DataFrame) -> DataFrame:
         products.sparkSession, [partial(_profiles, products), partial(_profiles, catalog)]
     )
     offers = known.groupBy(*_PROFILE).agg(F.min("product_id").alias("matched_id"))
-    best_offers = (
-        _signatures(offers, seeking=False)
-        .groupBy(*_SIGNATURE)
-        .agg(F.min("matched_id").alias("matched_id"))
-    )
-    # Spark's size estimate does not count the rows that spellings add, so rule out a broadcast.
+    shortest = F.min(F.struct(F.length("name").alias("length"), "matched_id")).alias("offer")
+    best_offers = _signatures(offers, seeking=False).groupBy("signature", "spelling").agg(shortest)
+    met = shuffled_lookup(
+        _signatures(seekers.select(*_PROFILE, "profile").distinct(), seeking=True),
+        best_offers.withColumnRenamed("spelling", "offered"),
+        "signature",
+        "inner",
+    ).where(F.col("spelling") == F.col("offered"))
+    similarity = 2 * F.col("kept") / (F.length("name") + F.col("offer.length"))
+    merit = F.struct("rule", (-similarity).alias("gap"), "offer.matched_id")
     best = materialize(
-        _signatures(seekers.select(*_PROFILE, "profile").distinct(), seeking=True)
-        .join(best_offers.hint("merge"), _SIGNATURE)
+        met.where(similarity >= min_similarity)
         .groupBy("profile")
-        .agg(F.min(F.struct("rule", "matched_id")).alias("best"))
+        .agg(F.min(merit).alias("best"))
         .select("profile", "best.*")
     )
     names = catalog.select("product_id", "product_name").toDF("matched_id", "matched_name")
@@ -69,6 +73,7 @@ def match_products(products: DataFrame, catalog: DataFrame) -> DataFrame:
         "matched_name",
         F.lit([difference for difference, _ in RULES])[F.col("rule")].alias("name_match"),
         F.lit([evidence for _, evidence in RULES])[F.col("rule")].alias("confirmed_by"),
+        (-F.col("gap")).alias("similarity"),
     )
 
 
@@ -86,10 +91,13 @@ def _profiles(products: DataFrame) -> DataFrame:
 
 
 def _signatures(profiles: DataFrame, seeking: bool) -> DataFrame:
-    """One row per rule and hashed `spelling`; `scope` is the rule and what else has to agree."""
+    """One row per rule and hashed `spelling` of `kept` characters.
+
+    `signature` also hashes the rule and what else has to agree.
+    """
     name = F.col("name")
     varied = profiles.withColumn("words", F.split(name, " ")).withColumns({
-        "whole": F.array(F.xxhash64(name)),
+        "whole": F.array(_spelled(name)),
         "less_a_letter": _less_a_letter(name),
         "less_a_word": _less_a_word(F.col("words")),
         "nothing": F.lit(""),
@@ -112,30 +120,34 @@ def _signatures(profiles: DataFrame, seeking: bool) -> DataFrame:
         for rule, (difference, evidence) in enumerate(RULES)
     ]
     by_rule = varied.select(*profiles.columns, F.inline(F.array(*rules)))
-    scoped = drop_nulls(by_rule, ["evidence"]).withColumn("scope", F.xxhash64("rule", "evidence"))
-    return scoped.withColumn("spelling", F.explode("spellings"))
+    spelled = drop_nulls(by_rule, ["evidence"]).select("*", F.inline("spellings"))
+    return spelled.withColumn("signature", F.xxhash64("rule", "evidence", "kept", "spelling"))
+
+
+def _spelled(text: Column) -> Column:
+    return F.struct(F.xxhash64(text).alias("spelling"), F.length(text).alias("kept"))
 
 
 def _less_a_letter(name: Column) -> Column:
-    """Hashes of the name without each character in turn. Digits stay: they tell sizes apart."""
+    """The name spelled without each character in turn. Digits stay: they tell sizes apart."""
     places = F.filter(
         F.sequence(F.lit(1), F.length(name)),
         lambda place: ~F.substring(name, place, 1).between("0", "9"),
     )
-    hashes = F.transform(places, lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1)))
-    return F.when(F.length(name) >= MIN_LETTERS, hashes).otherwise(F.array())
+    shortened = F.transform(places, lambda place: F.overlay(name, F.lit(""), place, 1))
+    return F.transform(shortened, _spelled)
 
 
 def _less_a_word(words: Column) -> Column:
-    """Hashes of the name without each word in turn, except words with a digit."""
+    """The name spelled without each word in turn, except words with a digit."""
 
     def without(place: Column) -> Column:
-        return F.xxhash64(F.array_join(F.filter(words, lambda _, index: index != place), " "))
+        return F.array_join(F.filter(words, lambda _, index: index != place), " ")
 
     places = F.filter(
         F.sequence(F.lit(0), F.size(words) - 1), lambda place: ~words[place].rlike("[0-9]")
     )
-    return F.when(F.size(words) >= MIN_WORDS, F.transform(places, without))
+    return F.transform(F.transform(places, without), _spelled)
 
 
 def with_matched_names(sales: DataFrame, matches: DataFrame) -> DataFrame:

@@ -83,42 +83,62 @@ def plain(text: str | None) -> str:
 
 
 def less_a_letter(name: str) -> set[str]:
-    places = range(len(name)) if len(name) >= products.MIN_LETTERS else ()
-    return {name[:i] + name[i + 1 :] for i in places if not name[i].isdigit()}
+    return {name[:i] + name[i + 1 :] for i in range(len(name)) if not name[i].isdigit()}
 
 
 def less_a_word(name: str) -> set[str]:
     words = name.split()
-    places = range(len(words)) if len(words) >= products.MIN_WORDS else ()
-    return {" ".join(words[:i] + words[i + 1 :]) for i in places if not re.search(r"\d", words[i])}
+    places = (i for i, word in enumerate(words) if not re.search(r"\d", word))
+    return {" ".join(words[:i] + words[i + 1 :]) for i in places}
 
 
-def rules_met(seeker, offer) -> list[int]:
+def rules_met(seeker, offer) -> list[tuple[int, float]]:
+    """The number of each rule that holds, with the negated similarity of the names by it."""
     a, b = plain(seeker.product_name), plain(offer.product_name)
-    holds = {
-        "same_name": a == b,
+    shared = {
+        "same_name": {a} & {b},
         "typo": ({a} | less_a_letter(a)) & ({b} | less_a_letter(b)),
-        "extra_letter": b in less_a_letter(a),
-        "missing_letter": a in less_a_letter(b),
-        "extra_word": b in less_a_word(a),
-        "missing_word": a in less_a_word(b),
+        "extra_letter": {b} & less_a_letter(a),
+        "missing_letter": {a} & less_a_letter(b),
+        "extra_word": {b} & less_a_word(a),
+        "missing_word": {a} & less_a_word(b),
+    }
+    agrees = {
         "price": seeker.list_price is not None and seeker.list_price == offer.list_price,
         "category": "" != plain(seeker.category_name) == plain(offer.category_name),
         "nothing": True,
     }
-    return [no for no, rule in enumerate(products.RULES) if a and all(holds[part] for part in rule)]
+    return [
+        (no, -similarity)
+        for no, (difference, evidence) in enumerate(products.RULES)
+        for spelling in shared[difference]
+        if a and b and agrees[evidence]
+        if (similarity := 2 * len(spelling) / (len(a) + len(b))) >= products.MIN_SIMILARITY
+    ]
 
 
 def matches_by_all_pairs(seekers, offers) -> list[tuple]:
     matches = []
     for seeker in seekers:
-        met = [(no, o.product_id, o.product_name) for o in offers for no in rules_met(seeker, o)]
+        met = [
+            (*rule, o.product_id, o.product_name) for o in offers for rule in rules_met(seeker, o)
+        ]
         if met:
-            no, *offer = min(met)
-            matches.append((seeker.product_id, seeker.product_name, *offer, *products.RULES[no]))
+            no, gap, *offer = min(met)
+            matches.append(
+                (seeker.product_id, seeker.product_name, *offer, *products.RULES[no], -gap)
+            )
     return matches
 
 
+def test_short_names_are_matched_down_to_the_given_similarity(spark):
+    catalog = spark.createDataFrame([(1, "Oat Bun", 1.0, None), (2, "Tea", 1.0, None)], PRODUCTS)
+    seekers = spark.createDataFrame([(1, "Oat Bnu", 1.0, None), (2, "Pea", 1.0, None)], PRODUCTS)
+    for least, expected in [(0.75, [(1, 6 / 7)]), (0.6, [(1, 6 / 7), (2, 2 / 3)])]:
+        matches = products.match_products(seekers, catalog, least)
+        assert_rows(matches.select("matched_id", "similarity"), expected)
+
+
 def test_retyped_names_are_matched_by_the_surest_rule(spark):
     catalog = spark.createDataFrame(
         [
@@ -145,7 +165,8 @@ def test_retyped_names_are_matched_by_the_surest_rule(spark):
         (None, 1.0, "Jams"): None,
     }
     seekers = spark.createDataFrame([(no, *case) for no, case in enumerate(cases)], PRODUCTS)
-    matches = products.match_products(seekers, catalog).drop("product_name", "matched_name")
+    matches = products.match_products(seekers, catalog)
+    matches = matches.select("product_id", "matched_id", "name_match", "confirmed_by")
     assert_rows(matches, [(no, *match) for no, match in enumerate(cases.values()) if match])
 
 
