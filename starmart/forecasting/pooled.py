@@ -29,6 +29,8 @@ FEATURES = ("mean_1", "mean_3", "mean_6", "mean_12", "active_3", "active_12")
 _START_WEIGHTS = (0.0, 0.0, 0.0, 1.0, 0.0, 0.0)
 _REWEIGHTING_PASSES = 3
 _RECENT_MONTHS = 6
+# How far the largest series may lift a month above what all the others imply.
+_BULK_TOLERANCE = 1.1
 # Weights are rounded so that the order in which tasks add up does not show in a forecast.
 _WEIGHT_DECIMALS = 5
 
@@ -69,35 +71,40 @@ def evaluate_pooled_model(
 def _market_index(training: DataFrame, last_month: datetime.date, horizon: int) -> Column:
     """The size of the whole market in `year_month`, relative to a typical month.
 
-    It is measured up to `last_month` and forecast after it. A month without sales counts as 1.
+    It is measured up to `last_month` and forecast after it. A month without sales counts as 1. A
+    bulk order in a single series says nothing about the others, so a month is limited by what they
+    sold.
     """
     months_ahead = month_number(F.col("year_month")) - month_number(F.lit(last_month))
-    totals = training.groupBy(months_ahead).agg(F.sum(F.abs("revenue")).alias("total"))
+    size = F.abs("revenue")
+    totals = training.groupBy(months_ahead).agg(F.sum(size).alias("total"), F.max(size))
     one_per_month = sorted(totals.where(F.col("total") > 0).collect())
     if not one_per_month:
         return F.lit(1.0)
-    levels = {month: math.log(total) for month, total in one_per_month}
+    others = {month: float(1 - largest / total) for month, total, largest in one_per_month}
+    least_share = median(others.values()) / _BULK_TOLERANCE
+    levels = {month: math.log(total) for month, total, _ in one_per_month}
+    for month, share in others.items():
+        levels[month] += math.log(share / least_share) if 0 < share < least_share else 0
     first, typical = min(levels), median(levels.values())
-    levels |= _forecast_levels(levels, horizon)
+    levels |= forecast_levels(levels, horizon)
     index = (math.exp(levels.get(month, typical) - typical) for month in range(first, horizon + 1))
     return F.coalesce(F.get(literal_array(index, "double"), months_ahead - first), F.lit(1.0))
 
 
-def _forecast_levels(levels: Mapping[int, float], horizon: int) -> dict[int, float]:
+def forecast_levels(levels: Mapping[int, float], horizon: int) -> dict[int, float]:
     """Carry the market's logarithm forward by its growth, seasons and recent level, all medians.
 
-    With less than two years to compare, only the recent level is used.
+    Growth and seasons count in full once twelve months can be compared with the year before, and
+    shrink towards none as there are fewer.
     """
     ahead = range(1, horizon + 1)
     yearly = [level - levels[month - 12] for month, level in levels.items() if month - 12 in levels]
-    if len(yearly) < 12:
-        return dict.fromkeys(ahead, median(list(levels.values())[-_RECENT_MONTHS:]))
-    growth = median(yearly) / 12
+    trust = min(len(yearly) / 12, 1)
+    growth = trust * median(yearly or [0]) / 12
     flat = {month: level - growth * month for month, level in levels.items()}
-    seasons = [
-        median([level for month, level in flat.items() if month % 12 == season] or flat.values())
-        for season in range(12)
-    ]
+    by_season = ([level for month, level in flat.items() if month % 12 == no] for no in range(12))
+    seasons = [trust * median(own or flat.values()) for own in by_season]
     left_over = [level - seasons[month % 12] for month, level in flat.items()]
     recent = median(left_over[-_RECENT_MONTHS:])
     return {month: growth * month + seasons[month % 12] + recent for month in ahead}

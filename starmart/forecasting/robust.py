@@ -78,8 +78,8 @@ def _minimise(y: np.ndarray) -> np.ndarray:
         line[active], loss[active] = lines[best], losses[best]
         active = active[improved]
         if not len(active):
-            break
-    return np.column_stack([line, loss])
+            return np.column_stack([line, loss])
+    raise ArithmeticError(f"{len(active)} trends did not converge in {_MAX_ITERATIONS} iterations")
 
 
 def _trend(line: np.ndarray, length: int) -> np.ndarray:

@@ -181,6 +181,46 @@ def test_a_month_of_bulk_orders_does_not_carry_into_the_pooled_forecast(spark):
         assert row.forecast == pytest.approx(int(row.name) * usual[35 + row.months_ahead], rel=0.01)
 
 
+def errors_with_a_bulk_order(spark, bulk_month: int) -> tuple[float, float]:
+    """Of the pooled model and the baseline, if one product gets a third of all revenue at once."""
+    chance = np.random.default_rng(4)
+    sold = chance.gamma(
+        2, 10 + np.arange(500)[:, None], (500, 39)
+    ) * (chance.random((500, 39)) > 0.4)
+    sold[7, bulk_month] += sold.sum() / 2
+    given = {f"p{no}": values.tolist() for no, values in enumerate(sold)}
+    rows = pooled.evaluate_pooled_model(series_of(spark, given), month(35), 3, BY).collect()
+    return tuple(
+        sum(abs(row[name] - row.actual) for row in rows) for name in ("forecast", "baseline")
+    )
+
+
+@pytest.mark.parametrize("bulk_month", [24, 30, 35])
+def test_the_pooled_model_survives_a_bulk_order_of_one_product(spark, bulk_month):
+    pooled_error, baseline_error = errors_with_a_bulk_order(spark, bulk_month)
+    assert pooled_error < baseline_error
+
+
+def test_a_bulk_order_in_a_test_month_is_missed_by_both_models_alike(spark):
+    pooled_error, baseline_error = errors_with_a_bulk_order(spark, 37)
+    assert pooled_error <= baseline_error < 1.05 * pooled_error
+
+
+def test_the_market_forecast_has_no_jump_as_its_history_grows():
+    levels = [
+        pooled.forecast_levels({t: 0.1 * t for t in range(1 - months, 1)}, 1)[1]
+        for months in range(12, 27)
+    ]
+    assert levels[0] == pytest.approx(-0.25) and levels[-1] == pytest.approx(0.1)
+    assert np.abs(np.diff(levels)).max() < 0.1
+
+
+def test_a_robust_trend_that_has_not_converged_is_an_error(monkeypatch):
+    monkeypatch.setattr(robust, "_MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        robust._minimise(np.array([[1.0, 2, 3, 900, 5]]))
+
+
 def test_the_pooled_evaluation_has_the_right_months_and_baseline(spark, awkward_dir):
     months = product_months(awkward_dir)
     first_test = max(max(seen) for seen in months.values()) - 3
