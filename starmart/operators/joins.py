@@ -3,12 +3,13 @@
 import math
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
+from itertools import pairwise
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.columns import spare_name
+from starmart.operators.columns import any_of, spare_name
 from starmart.runtime.scratch import materialize
 from starmart.runtime.sizes import fits_broadcast, input_sizes, shuffle_partitions
 
@@ -18,6 +19,11 @@ MIN_SAMPLED_ROWS = 10
 # Slices land in partitions by hash; with several per partition the loads even out.
 SLICES_PER_PARTITION = 8
 
+# Id ranges only let a scan skip rows that cannot join. Narrow gaps are not worth a comparison.
+MAX_ID_RANGES = 32
+MIN_ID_GAP = 16
+_ID_BLOCKS = 4096
+
 # A row that has to be repeated more often than this is shared out over several tasks.
 COPIES_PER_BLOCK = 1000
 
@@ -81,15 +87,36 @@ def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
 
 
+def measured(keys: DataFrame) -> DataFrame:
+    """Keys that were filtered out of a large table, stored so that their own size counts."""
+    return keys if fits_broadcast(keys) else materialize(keys.hint("rebalance"))
+
+
 def in_id_range(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """That part of a large table whose ids lie between the smallest and the largest of `rows`.
+    """That part of a large table whose ids lie in the `id_ranges` of `rows`.
 
     Where ids rise with time, the scan skips the files of other periods by their statistics.
     """
     if fits_broadcast(table):
         return table
+    within = [F.col(key).between(first, last) for first, last in id_ranges(rows, key)]
+    return table.where(any_of([F.lit(False), *within]))
+
+
+def id_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few ranges that hold every id of `rows`: their whole span, less its widest gaps.
+
+    One very old id thus adds a range of its own instead of all that lies between.
+    """
     smallest, largest = rows.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(smallest, largest))
+    if smallest is None:
+        return []
+    block = F.shiftright(key, ((largest - smallest) // _ID_BLOCKS).bit_length())
+    blocks = rows.where(F.isnotnull(key)).groupBy(block).agg(F.min(key), F.max(key)).collect()
+    gaps = [(before[2], after[1]) for before, after in pairwise(sorted(blocks))]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_ID_RANGES - 1]
+    edges = [edge for gap in sorted(widest) if gap[1] - gap[0] > MIN_ID_GAP for edge in gap]
+    return list(zip([smallest, *edges[1::2]], [*edges[::2], largest], strict=True))
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[object, float]]:

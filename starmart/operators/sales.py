@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import qualified_id
 from starmart.model import OrderBook
-from starmart.operators.columns import drop_nulls
+from starmart.operators.columns import any_of, drop_nulls
 from starmart.operators.dimensions import product_catalog
-from starmart.operators.facts import ensure_line_total, stack_sources, with_year
-from starmart.operators.joins import in_id_range, lookup, narrowed_to
+from starmart.operators.facts import ensure_line_total, stack_sources
+from starmart.operators.joins import in_id_range, lookup, measured, narrowed_to
 from starmart.operators.selection import SELECTION_ATTRIBUTES, Selection, latest_year
 from starmart.operators.summary import join_members
 from starmart.runtime.sizes import fits_broadcast
@@ -100,9 +100,9 @@ def matched_lines(book: OrderBook, *attributes: str) -> DataFrame:
     return drop_nulls(sales_lines(book, *matched, *attributes), matched)
 
 
-def around_year(book: OrderBook, year: int | None) -> OrderBook:
-    """The book with one year's orders, and at least all of their lines."""
-    orders = with_year(book.orders).where(Selection(year).matches_year()).drop("year")
+def around_years(book: OrderBook, *years: int | None) -> OrderBook:
+    """The book with the orders of some years, and at least all of their lines."""
+    orders = book.orders.where(any_of(Selection(year).matches_days() for year in {None, *years}))
     return book.replace(orders=orders, lines=in_id_range(book.lines, orders, "order_id"))
 
 
@@ -115,10 +115,10 @@ def selected_lines(book: OrderBook, selection: Selection, *attributes: str) -> D
     _open_tables(book, attributes)
     if selection.year is None:
         selection = selection.or_year(latest_order_year(book))
-    book = around_year(book, selection.year)
+    book = around_years(book, selection.year)
     if selection.categories or selection.products:
-        chosen = product_catalog(book).where(selection.matches_members())
-        book = book.replace(lines=narrowed_to(book.lines, chosen, "product_id"))
+        chosen = product_catalog(book).where(selection.matches_members()).select("product_id")
+        book = book.replace(lines=narrowed_to(book.lines, measured(chosen), "product_id"))
     return sales_lines(book, *attributes).where(selection.matches())
 
 
@@ -129,9 +129,24 @@ def order_sales(book: OrderBook, *attributes: str) -> DataFrame:
     return join_members(ensure_line_total(book.lines), headers, "order_id")
 
 
+def order_years(book: OrderBook) -> list[int]:
+    """The years in which orders were placed, ascending."""
+    years = _headers(book, ["year"]).select("year").dropna().distinct()
+    return sorted(year for (year,) in years.collect())
+
+
 def latest_order_year(book: OrderBook) -> int | None:
-    """The last year with a line. Orders without lines do not count."""
-    return latest_year(order_sales(book, "year"))
+    """The last year with a line. Orders without lines do not count.
+
+    The years are tried from the last down, in growing groups, so older lines are rarely read.
+    """
+    years, group = order_years(book.open("lines", "orders")), 2
+    while years:
+        recent = around_years(book, *years[-group:])
+        if (latest := latest_year(order_sales(recent, "year"))) is not None:
+            return latest
+        years, group = years[:-group], 2 * group
+    return None
 
 
 def customer_sales(book: OrderBook, *attributes: str) -> DataFrame:

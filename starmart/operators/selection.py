@@ -29,12 +29,15 @@ class Selection:
         """The selection with `latest` as its year, unless it names one itself."""
         return self if self.year is not None else replace(self, year=latest)
 
-    def matches_year(self) -> Column:
-        """The `year` prunes a stored fact, and the range of days reaches a scan of the orders."""
+    def matches_days(self) -> Column:
+        """The year as a range of `order_date`, in which form it reaches a scan of the orders."""
         if self.year is None:
             return F.lit(False)
-        in_range = F.col("order_date").between(f"{self.year:04d}-01-01", f"{self.year:04d}-12-31")
-        return (F.col("year") == self.year) & in_range
+        return F.col("order_date").between(f"{self.year:04d}-01-01", f"{self.year:04d}-12-31")
+
+    def matches_year(self) -> Column:
+        """The same, and as the `year` that prunes a stored fact."""
+        return (F.col("year") == self.year) & self.matches_days()
 
     def matches_members(self) -> Column:
         condition = F.lit(True)

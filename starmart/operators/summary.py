@@ -62,12 +62,9 @@ def merge_summaries(summary: DataFrame) -> DataFrame:
 def join_members(
     sales: DataFrame, members: DataFrame, on: str, keep: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
-    """Give sales the attributes of their member, for a result that will be summarised.
+    """One summary row per member and `keep` group, with the member's attributes.
 
-    A small member table is broadcast. Before a large one is joined, the sales shrink to one row
-    per member and `keep` group, so the busiest member sends no more rows than any other. Only
-    the `keep` columns of the sales are sure to survive.
+    The sales shrink before the join, so the busiest member sends no more rows than any other.
     """
-    if fits_broadcast(members):
-        return sales.join(F.broadcast(members), on, how)
-    return summarize(sales, [on, *keep]).join(members, on, how)
+    table = F.broadcast(members) if fits_broadcast(members) else members
+    return summarize(sales, [on, *keep]).join(table, on, how)

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from unittest import mock
 
@@ -82,6 +83,41 @@ def test_a_batch_reads_only_its_id_range_of_a_large_table(spark, members, as_if_
     assert joins.in_id_range(members, batch.limit(0), "key").isEmpty()
 
 
+def test_one_very_old_id_adds_a_range_of_its_own(spark):
+    batch = spark.range(9_000_000, 9_001_000).union(spark.range(-3, -2)).toDF("key")
+    assert joins.id_ranges(batch, "key") == [(-3, -3), (9_000_000, 9_000_999)]
+    scattered = joins.id_ranges(spark.range(500).selectExpr("id * id * 10 AS key"), "key")
+    assert len(scattered) == joins.MAX_ID_RANGES
+    assert all(any(a <= no * no * 10 <= b for a, b in scattered) for no in range(500))
+
+
+def test_a_key_is_hot_by_the_rows_per_partition(spark):
+    rows = spark.range(4_000_000).selectExpr("IF(id % 2000 = 0, -1, id) AS key")
+    assert joins.hot_keys(rows, ["key"]) == {}
+    with mock.patch.object(joins, "shuffle_partitions", return_value=100_000):
+        assert list(joins.hot_keys(rows, ["key"])["key"]) == [-1]
+
+
+def test_a_filter_after_a_salted_lookup_reaches_the_scan(
+    spark, skewed, members, as_if_large, tmp_path
+):
+    years = skewed.coalesce(1).withColumn("year", F.explode(F.lit([2023, 2024])))
+    years.write.partitionBy("year").parquet(str(tmp_path / "fact"))
+    stored = spark.read.parquet(str(tmp_path / "fact")).select("key", "year")
+    of_year = joins.lookup(stored, {"key": members}).where("year = 2023")
+    plan = executed_plan(of_year)
+    assert "_salt" in plan and re.search(r"PartitionFilters: \[[^]]*= 2023", plan)
+    assert largest_task_share(of_year) < 0.25
+
+
+def test_members_are_joined_alike_at_any_threshold(spark, skewed, members):
+    small = join_members(skewed, members, "key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        large = join_members(skewed, members, "key")
+        assert large.dtypes == small.dtypes
+        assert_rows(large, small.collect())
+
+
 def test_sales_shrink_before_a_large_member_table_is_joined(skewed, members, as_if_large):
     joined = join_members(skewed, members, "key")
     assert joined.count() == 900
