@@ -1,15 +1,20 @@
 """Estimates with a known error, where the exact figure costs more than it is worth."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.model import OrderBook
-from starmart.operators.columns import as_doubles, drop_nulls, stack
+from starmart.operators.columns import as_doubles, drop_nulls, literal_array, stack
 from starmart.operators.facts import with_line_total
-from starmart.operators.ranking import top_products
-from starmart.operators.sales import product_sales, sales_lines
+from starmart.operators.joins import measured, narrowed_to
+from starmart.operators.ranking import rank_by_revenue, top_products
+from starmart.operators.sales import around_years, order_years, product_sales, sales_lines
+from starmart.operators.summary import join_members, summarize
+from starmart.runtime.scratch import materialize
+from starmart.runtime.session import job_settings
 
 # A sketch has 2^14 buckets: at most 16 kB, with a standard error of 0.8%.
 SKETCH_LOG2_BUCKETS = 14
@@ -20,6 +25,16 @@ CUSTOMER_GRAINS = {
     "total": (),
 }
 BASKET_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+NAME_BUCKETS = 1 << 16
+# Summing this many buckets at first usually settles every year, but no result depends on it.
+_FIRST_BUCKETS_PER_PLACE = 10
+# Keep one sketch per group in memory. By default, Spark sorts the lines beyond 128 groups.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
+
+def _sketched(groups: DataFrame) -> DataFrame:
+    with job_settings(groups.sparkSession, SKETCH_SETTINGS):
+        return materialize(groups)
 
 
 def customer_sketches(lines: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -29,7 +44,8 @@ def customer_sketches(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     answered without reading the lines again.
     """
     sketch = F.hll_sketch_agg(F.xxhash64("customer_key"), SKETCH_LOG2_BUCKETS)
-    return drop_nulls(lines, [*by, "customer_key"]).groupBy(*by).agg(sketch.alias("customers"))
+    known = drop_nulls(lines, [*by, "customer_key"])
+    return _sketched(known.groupBy(*by).agg(sketch.alias("customers")))
 
 
 def estimate_unique_customers(
@@ -66,18 +82,44 @@ def estimate_basket_quantiles(
     lines = drop_nulls(sales_lines(_in_floating_point(book), *by), by)
     found = F.percentile_approx("line_total", list(quantiles.values()), round(1 / rank_error))
     groups = lines.groupBy(*by).agg(F.count("line_total").alias("line_count"), found.alias("found"))
-    return groups.where(F.col("line_count") > 0).select(
+    return _sketched(groups).where(F.col("line_count") > 0).select(
         *by, "line_count", *(F.col("found")[i].alias(name) for i, name in enumerate(quantiles))
     )
 
 
-def estimate_top_products(book: OrderBook, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
-    """The best `k` product names per group, by revenue summed in floating point.
+def estimate_top_products(book: OrderBook, k: int = 10) -> DataFrame:
+    """Each year's best `k` product names, by revenue summed in floating point.
 
-    Each task passes on only its own best `k`, so the catalogue is never ranked in full. A sum that
-    went through `n` additions in a row is off by less than `n * 2^-53` of its absolute totals,
-    which stays under 0.01% up to 10^11 lines per task. Unlike the bound of a frequent-items
-    sketch, this one also holds for returns and for a name that many small products share.
+    Names are hashed into buckets. No name earns more in any year than all positive totals of its
+    bucket, and that ceiling needs no join of lines to orders. The buckets are summed from the
+    highest ceiling down, in growing groups, until each year's k-th best revenue is above the next.
+    The lines of the rest are never joined, and their names never shuffled. Neither returns nor
+    namesakes can break the bound.
     """
-    sales = product_sales(_in_floating_point(book), *by, "product_name")
-    return top_products(drop_nulls(sales, by), k, by).withColumnRenamed("revenue", "est_revenue")
+    book = _in_floating_point(book.open("lines", "orders", "products"))
+    bucket = F.pmod(F.hash("product_name"), NAME_BUCKETS)
+    named = drop_nulls(book.products, ["product_name"]).withColumn("bucket", bucket)
+    gains = book.lines.withColumn("line_total", F.greatest("line_total", F.lit(0.0)))
+    per_product = join_members(gains, named.select("product_id", "bucket"), "product_id")
+    ceilings = sorted(summarize(per_product, ["bucket"]).select("revenue", "bucket").collect())
+
+    def best_of(part: OrderBook, group: Sequence[Row]) -> DataFrame:
+        listed = F.explode(literal_array([row.bucket for row in group], "int")).alias("bucket")
+        chosen = named.join(F.broadcast(book.spark.range(1).select(listed)), "bucket")
+        chosen = measured(chosen.select("product_id", "product_name"))
+        lines = narrowed_to(part.lines, chosen, "product_id")
+        sales = product_sales(part.replace(lines=lines, products=chosen), "year", "product_name")
+        return top_products(sales, k, ["year"])
+
+    size = _FIRST_BUCKETS_PER_PLACE * k
+    found, years = materialize(best_of(book, ceilings[-size:])), order_years(book)
+    while ceilings := ceilings[:-size]:
+        bars = dict(found.where(F.col("revenue_rank") == k).select("year", "revenue").collect())
+        years = [year for year in years if bars.get(year, -math.inf) <= ceilings[-1].revenue]
+        if not years:
+            break
+        # Years with hardly any sales need every bucket, but only for their own few lines.
+        size = 3 * size if bars.keys() & years else len(ceilings)
+        more = best_of(around_years(book, *years), ceilings[-size:])
+        found = materialize(rank_by_revenue(found.union(more), "product_name", k, ["year"]))
+    return found.withColumnRenamed("revenue", "est_revenue")

@@ -25,13 +25,6 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Write a task's years side by side instead of sorting the fact by year first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # Keep one sketch per month and category in memory instead of sorting the lines.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Keep the per-order state of a stream on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -1,12 +1,15 @@
 """Each estimate stays within its stated error of the exact figure."""
 
 from bisect import bisect_left, bisect_right
+from unittest import mock
 
 import pytest
 
+from starmart.operators import estimates as operators
 from starmart.operators.estimates import BASKET_QUANTILES
 from starmart.queries import estimates
-from tests.support import run_sql
+from starmart.sources.systems import PrimarySource
+from tests.support import assert_rows, run_sql
 
 DATED_LINES = """
     WITH lines AS (
@@ -76,3 +79,29 @@ def test_top_products(spark, tables_dir):
         returned = [true.pop(row.product_name) for row in ranking]
         assert [row.est_revenue for row in ranking] == pytest.approx(returned, abs=error)
         assert all(left_out <= min(returned) + 2 * error for left_out in true.values())
+
+
+def test_top_products_are_found_behind_returns_and_among_namesakes(spark, awkward_dir):
+    # Products below 300 sell most, but all comes back. 50 small ones share the name that wins.
+    products = spark.range(2000).selectExpr(
+        "id AS product_id", "IF(id >= 1950, 'namesake', concat('p', id)) AS product_name"
+    )
+    quantities = "IF(id < 300, array(9000, -9000), array(IF(id < 320, id, 9)))"
+    lines = spark.range(2000).selectExpr(
+        "IF(id = 1000, 2L, 1L) AS order_id",
+        "id AS product_id",
+        "1D AS unit_price",
+        f"explode({quantities}) AS quantity",
+    )
+    orders = spark.range(1, 4).selectExpr(
+        "id AS order_id", "make_date(2020 + id, 1, 1) AS order_date"
+    )
+    book = PrimarySource.from_folder(spark, awkward_dir)
+    book = book.replace(lines=lines, orders=orders, products=products)
+    with mock.patch.object(operators, "product_sales", wraps=operators.product_sales) as joined:
+        ranking = operators.estimate_top_products(book, 3)
+    best = [(2021, 1, "namesake", 450.0), (2021, 2, "p319", 319.0), (2021, 3, "p318", 318.0)]
+    assert_rows(ranking, [*best, (2022, 1, "p1000", 9.0)])
+    parts = [call.args[0] for call in joined.call_args_list]
+    with_2021 = [part for part in parts if not part.orders.where("order_id = 1").isEmpty()]
+    assert sum(part.lines.count() for part in with_2021) < 0.35 * lines.count()

@@ -4,7 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from starmart.linkage.components import connected_components
 from starmart.runtime import scratch
+from starmart.runtime.session import job_settings
 from starmart.runtime.sizes import fits_broadcast
 from starmart.runtime.threads import run_together
 
@@ -16,6 +18,34 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(root in Path(name.removeprefix("file:")).parents for name in stored.inputFiles())
 
 
+def test_only_a_stored_copy_can_be_released(spark):
+    stored = scratch.materialize(spark.range(5))
+    folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(str(folder)))
+    scratch.release(stored)
+    assert not folder.exists()
+
+
+def test_finding_components_keeps_only_its_last_pass(spark):
+    def stored() -> set[Path]:
+        return set(
+            Path(scratch.shared_root(spark).removeprefix("file:")).glob("starmart/scratch-*")
+        )
+
+    before = stored()
+    connected_components(spark.range(8).selectExpr("id", "id + 1 AS next"))
+    assert len(stored() - before) == 1
+
+
+def test_job_settings_yield_to_the_owner_and_end_with_the_job(spark):
+    unset = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    chosen = "spark.sql.shuffle.partitions"
+    with job_settings(spark, {unset: "7", chosen: "7"}):
+        assert (spark.conf.get(unset), spark.conf.get(chosen)) == ("7", "8")
+    assert unset not in spark.conf.getAll
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
