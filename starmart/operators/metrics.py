@@ -16,6 +16,7 @@ from starmart.operators.selection import Selection
 from starmart.operators.summary import measures, merge_summaries, summarize, summarize_each
 
 KPI_CARDS = ("revenue", "avg_basket", "unique_customers", "top_product")
+_CARD_SUMS = ("line_count", "total_count", "revenue")
 
 
 def _avg_basket() -> Column:
@@ -98,19 +99,31 @@ def kpi_breakdowns(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summarize_each(sales.drop("discount"), ["product_name", "customer_key"], by)
 
 
-def kpi_cards(breakdowns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The four cards from `kpi_breakdowns`."""
+def card_totals(breakdowns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Of `kpi_breakdowns`: the sums, the number of customers, and the best product's revenue."""
     of_products = F.col("breakdown") == "product_name"
-    totals = [
-        F.coalesce(F.sum(F.when(of_products, F.col(name))), F.lit(0)).alias(name)
-        for name in ("line_count", "total_count", "revenue")
-    ]
-    cards = breakdowns.groupBy(*by).agg(
-        *totals,
+    return breakdowns.groupBy(*by).agg(
+        *(F.zeroifnull(F.sum(F.when(of_products, F.col(name)))).alias(name) for name in _CARD_SUMS),
         F.count("customer_key").alias("unique_customers"),
-        leader("product_name")["name"].alias("top_product"),
+        leader("product_name").alias("leader"),
     )
-    return cards.withColumn("avg_basket", _avg_basket()).select(*by, *KPI_CARDS)
+
+
+def _cards(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    shown = totals.withColumns({"avg_basket": _avg_basket(), "top_product": F.col("leader.name")})
+    return shown.select(*by, *KPI_CARDS)
+
+
+def kpi_cards(breakdowns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The four cards from `kpi_breakdowns`."""
+    return _cards(card_totals(breakdowns, by), by)
+
+
+def cards_of_parts(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The four cards from the `card_totals` of parts that share no customer and no product name."""
+    place = F.when(F.isnotnull("leader"), F.struct(-F.col("leader.revenue"), "leader.name"))
+    sums = (F.sum(name).alias(name) for name in (*_CARD_SUMS, "unique_customers"))
+    return _cards(parts.groupBy(*by).agg(*sums, F.min_by("leader", place).alias("leader")), by)
 
 
 def kpi_summary(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:

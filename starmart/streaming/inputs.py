@@ -31,8 +31,11 @@ def header_stream(
 
 
 def export_stream(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH, multiline: bool = True
 ) -> DataFrame:
-    """The secondary system's order lines, arriving as CSV exports."""
+    """The secondary system's order lines, arriving as CSV exports.
+
+    If no value holds a line break, pass `multiline=False` so that many tasks can read one file.
+    """
     reader = _reader(spark, ORDER_DETAILS_EXPORT, files_per_batch).options(**READ_OPTIONS)
-    return open_export(reader.csv(folder, multiLine=True))
+    return open_export(reader.csv(folder, multiLine=multiline))

@@ -1,10 +1,13 @@
 """What all streaming jobs share: a folder, a checkpoint and a batch step that can be repeated."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.runtime import filesystem
+
 
 class StreamJob(ABC):
     """Maintains a Parquet table from a stream.
@@ -14,8 +17,6 @@ class StreamJob(ABC):
     interrupted, so `apply_batch` must give the same table when it is called twice.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -28,8 +29,7 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or keep looking at an interval such as "5 minutes"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.apply_batch)
             .trigger(**trigger)
             .start()
@@ -37,8 +37,16 @@ class StreamJob(ABC):
 
     def table(self) -> DataFrame:
         """The table as of the last batch."""
-        return self.spark.read.parquet(self.table_path).drop("batch")
-
-    def _append(self, rows: DataFrame, batch_id: int, path: str | None = None) -> None:
-        """Add rows as the batch's own partition, which a repeat of the batch replaces."""
-        rows.write.parquet(f"{path or self.table_path}/batch={batch_id}", mode="overwrite")
+        return self.spark.read.parquet(self.table_path)
+
+    def _staged(self, batch_id: int, compute: Callable[[], DataFrame], schema: str) -> DataFrame:
+        """What `compute` gave when this batch was first applied, stored beside the table.
+
+        A batch that merges into a table stages the result before it replaces anything. If it is
+        repeated, it copies the same rows again instead of adding itself a second time.
+        """
+        path, mark = f"{self.folder}/staged", f"{self.folder}/staged/_batch_{batch_id}"
+        if not filesystem.exists(self.spark, mark):
+            compute().write.parquet(path, mode="overwrite")
+            filesystem.write_text(self.spark, mark, "")
+        return self.spark.read.schema(schema).parquet(path)

@@ -1,65 +1,98 @@
-"""Tables that grow with the stream. A batch writes only its own rows, never the whole table."""
+"""Tables that grow with the stream. What a batch costs depends on the batch, not on the table."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import union_all
-from starmart.operators.facts import keyed_lines, keyed_orders, with_line_total
+from starmart.operators.facts import keyed_lines, keyed_orders, with_line_total, with_year
 from starmart.operators.joins import in_id_range, lookup
-from starmart.runtime.scratch import materialize
+from starmart.runtime.scratch import materialize, release
+from starmart.runtime.sizes import fits_broadcast
+from starmart.schemas import AMOUNT, FACT_ORDER, LINE_TOTAL, MONEY, RATE, REVENUE
 from starmart.sources import exports
 from starmart.streaming.job import StreamJob
+from starmart.streaming.tables import (
+    IDS_PER_BUCKET,
+    AppendedTable,
+    NumberedParts,
+    buckets_of,
+    id_bucket,
+)
+
+
+def _stored_by_id(headers: DataFrame) -> DataFrame:
+    """Headers in files of consecutive order ids, so that a batch can skip most of them."""
+    stored = materialize(headers)
+    if fits_broadcast(stored):
+        return stored
+    ordered = materialize(stored.orderBy("order_id"))
+    release(stored)
+    return ordered
 
 
 class FactLoad(StreamJob):
-    """Appends each arriving line to the fact once, with the keys of the given dimensions."""
+    """Appends each arriving line to the fact once, with the keys of the given dimensions.
+
+    `rows` is the stored fact, divided by year; call its `compact` from time to time.
+    """
 
     def __init__(self, orders: DataFrame, dimensions: Mapping[str, DataFrame], folder: str):
         super().__init__(orders.sparkSession, folder)
-        self._headers = materialize(keyed_orders(orders, dimensions))
+        self.rows = AppendedTable(
+            self.spark, self.table_path, f"{FACT_ORDER.toDDL()}, year int", "year"
+        )
+        self._headers = _stored_by_id(keyed_orders(orders, dimensions))
         self._dim_product = dimensions["dim_product"]
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         headers = in_id_range(self._headers, batch, "order_id")
-        self._append(keyed_lines(batch, headers, self._dim_product), batch_id)
+        self.rows.append(with_year(keyed_lines(batch, headers, self._dim_product)), batch_id)
+
+    def table(self) -> DataFrame:
+        return self.rows.read().select(*FACT_ORDER.names)
 
 
 class SecondaryLineUpsert(StreamJob):
     """Stores each exported line once, by its id, although export files overlap.
 
-    Rows of one id are copies, so an upsert only ever has to insert. The stored table itself tells
-    which ids have been seen, and no state has to be kept beside it.
+    Rows of one id are copies, so an upsert only ever has to insert. The stored `rows` themselves
+    tell which ids have been seen, and only the buckets of the arriving ids are read for that.
     """
 
-    COLUMNS = (
-        "line_id", "order_id", "product_id", "customer_id", "order_date",
-        "quantity", "unit_price", "discount", "line_total",
-    )
-
-    def __init__(self, orders: DataFrame, folder: str):
+    _TYPES = {
+        **dict.fromkeys(["line_id", "order_id", "product_id", "customer_id"], "bigint"),
+        "order_date": "date",
+        "quantity": AMOUNT.simpleString(),
+        "unit_price": MONEY.simpleString(),
+        "discount": RATE.simpleString(),
+        "line_total": LINE_TOTAL.simpleString(),
+    }
+    COLUMNS = tuple(_TYPES)
+
+    def __init__(self, orders: DataFrame, folder: str, ids_per_bucket: int = IDS_PER_BUCKET):
         super().__init__(orders.sparkSession, folder)
-        self._headers = materialize(orders.select("order_id", "customer_id", "order_date"))
+        schema = ", ".join(f"{name} {dtype}" for name, dtype in self._TYPES.items())
+        self.rows = AppendedTable(self.spark, self.table_path, f"{schema}, bucket int", "bucket")
+        self._bucket = id_bucket("line_id", ids_per_bucket)
+        self._headers = _stored_by_id(orders.select("order_id", "customer_id", "order_date"))
         self._rejects_path = f"{self.folder}/rejects"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = exports.typed_lines(batch).persist()
-        try:
-            self._append(exports.rejected_lines(arrived), batch_id, self._rejects_path)
-            once = exports.accepted_lines(arrived).dropDuplicates(["line_id"])
-            headers = {"order_id": in_id_range(self._headers, arrived, "order_id")}
-            lines = with_line_total(lookup(once, headers)).select(*self.COLUMNS)
-            if batch_id > 0:
-                seen = in_id_range(self._ids_stored_before(batch_id), arrived, "line_id")
-                lines = lines.join(seen, "line_id", "left_anti")
-            self._append(lines, batch_id)
-        finally:
-            arrived.unpersist()
-
-    def _ids_stored_before(self, batch_id: int) -> DataFrame:
-        stored = self.spark.read.schema("line_id bigint, batch bigint").parquet(self.table_path)
-        return stored.where(F.col("batch") < batch_id)
+        arrived = materialize(exports.typed_lines(batch))
+        rejected = exports.rejected_lines(arrived)
+        rejected.write.parquet(f"{self._rejects_path}/batch={batch_id}", mode="overwrite")
+        touched = buckets_of(arrived.withColumn("bucket", self._bucket))
+        seen = self.rows.read(before=batch_id).where(F.col("bucket").isin(touched))
+        once = exports.accepted_lines(arrived).dropDuplicates(["line_id"])
+        headers = {"order_id": in_id_range(self._headers, arrived, "order_id")}
+        lines = with_line_total(lookup(once, headers)).join(seen, "line_id", "left_anti")
+        self.rows.append(lines.select(*self.COLUMNS, self._bucket.alias("bucket")), batch_id)
+        release(arrived)
+
+    def table(self) -> DataFrame:
+        return self.rows.read().select(*self.COLUMNS)
 
     def rejects(self) -> DataFrame:
         """Every row that arrived with a malformed measure, and the `batch` it came in."""
@@ -67,36 +100,46 @@ class SecondaryLineUpsert(StreamJob):
 
 
 def order_updates(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each order's header and totals so far, from two streams of which either may come first.
-
-    A stream-stream join would keep every line in its state. Stacking the streams and aggregating
-    keeps one row per order, and sums a large order in the tasks that read it.
-    """
-    events = union_all([
-        with_line_total(lines).select("order_id", "line_total", F.lit(True).alias("is_line")),
+    """One stream of what each line and each header adds to its order. Either may come first."""
+    return union_all([
+        with_line_total(lines).selectExpr("order_id", "1L AS line_count", "line_total AS revenue"),
         headers.select("order_id", "customer_id", F.col("order_date").cast("date")),
     ])
-    orders = events.groupBy("order_id").agg(
-        F.max("customer_id").alias("customer_id"),
-        F.max("order_date").alias("order_date"),
-        F.count("is_line").alias("line_count"),
-        F.zeroifnull(F.sum("line_total")).alias("revenue"),
-    )
-    return orders.where(F.col("line_count") > 0)
 
 
 class OrderTotals(StreamJob):
-    """Stores the stream of `order_updates`: each batch adds the new row of the orders it changed.
+    """Merges the stream of `order_updates` into a table with one row per order that has a line.
 
-    The state has a row for every order ever seen, so run it with the RocksDB state store.
+    The table is the only state. It is stored by ranges of order ids, and a batch rewrites the
+    ranges that it touches. Headers wait for their first line in a second table of the same kind.
     """
 
-    output_mode = "update"
+    _SCHEMA = (
+        "order_id bigint, customer_id string, order_date date, line_count bigint,"
+        f" revenue {REVENUE.simpleString()}, bucket int"
+    )
+
+    def __init__(self, spark: SparkSession, folder: str, ids_per_bucket: int = IDS_PER_BUCKET):
+        super().__init__(spark, folder)
+        self._bucket = id_bucket("order_id", ids_per_bucket)
+        self._orders = NumberedParts(spark, self.table_path, self._SCHEMA)
+        self._waiting = NumberedParts(spark, f"{self.folder}/waiting", self._SCHEMA)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._append(batch, batch_id)
+        def merged() -> DataFrame:
+            updates = batch.withColumn("bucket", self._bucket)
+            touched = buckets_of(updates)
+            known = union_all([updates, self._orders.read(touched), self._waiting.read(touched)])
+            orders = known.groupBy("order_id", "bucket").agg(
+                F.max("customer_id").alias("customer_id"),
+                F.max("order_date").alias("order_date"),
+                *(F.zeroifnull(F.sum(name)).alias(name) for name in ("line_count", "revenue")),
+            )
+            return orders.hint("rebalance", "bucket")
+
+        orders = self._staged(batch_id, merged, self._SCHEMA)
+        self._orders.replace(orders.where("line_count > 0"))
+        self._waiting.replace(orders.where("line_count = 0"))
 
     def table(self) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy("order_id").orderBy(F.desc("batch")))
-        versions = self.spark.read.parquet(self.table_path).withColumn("age", age)
-        return versions.where(F.col("age") == 1).drop("age", "batch")
+        return self._orders.read().drop("bucket")

@@ -1,17 +1,21 @@
 """Figures that are kept current by adding each batch to a running summary."""
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.forecasting.models import check_horizon, check_method, forecast_series
 from starmart.model import OrderBook
 from starmart.operators import metrics
-from starmart.operators.columns import drop_nulls
+from starmart.operators.columns import drop_nulls, union_all
 from starmart.operators.joins import in_id_range
 from starmart.operators.sales import order_sales, product_sales, sales_lines
 from starmart.operators.summary import merge_summaries
+from starmart.runtime.scratch import materialize, release
 from starmart.streaming.job import StreamJob
+from starmart.streaming.tables import NumberedParts, buckets_of
 
 
 class RunningSummary(StreamJob):
@@ -35,15 +39,19 @@ class RunningSummary(StreamJob):
     def figures(self, summary: DataFrame) -> DataFrame:
         """The published table, from the summary of all lines so far."""
 
+    def advance(self, earlier: Sequence[DataFrame], added: DataFrame, batch_id: int) -> DataFrame:
+        """The running summary after a batch, from the batch's own and the last one, if any."""
+        return merge_summaries(union_all([added, *earlier]))
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         previous, current = (f"{self.folder}/summary-{no % 2}" for no in (batch_id - 1, batch_id))
         orders = in_id_range(self.book.orders, batch, "order_id")
-        summary = self.summarize(self.book.replace(lines=batch, orders=orders))
-        reader = self.spark.read.schema(summary.schema)
-        if batch_id > 0:
-            summary = merge_summaries(summary.unionByName(reader.parquet(previous)))
+        added = self.summarize(self.book.replace(lines=batch, orders=orders))
+        earlier = [self.spark.read.parquet(previous)] if batch_id > 0 else []
+        summary = self.advance(earlier, added, batch_id)
         summary.write.parquet(current, mode="overwrite")
-        self.figures(reader.parquet(current)).write.parquet(self.table_path, mode="overwrite")
+        stored = self.spark.read.schema(summary.schema).parquet(current)
+        self.figures(stored).write.parquet(self.table_path, mode="overwrite")
 
 
 class MonthlyRevenue(RunningSummary):
@@ -57,14 +65,39 @@ class MonthlyRevenue(RunningSummary):
 
 
 class YearKpis(RunningSummary):
-    """Each year's four cards. All products are tracked, since a return can unseat the best."""
+    """Each year's four cards. All products are tracked, since a return can unseat the best.
+
+    The sales per customer and product name are stored in `buckets_per_year` buckets for each year,
+    and a batch rewrites those that it touches. The running summary has one row per bucket.
+    """
+
+    def __init__(self, book: OrderBook, folder: str, buckets_per_year: int = 4):
+        super().__init__(book, folder)
+        of_member = F.pmod(F.hash("product_name", "customer_key"), buckets_per_year)
+        self._bucket = F.col("year") * buckets_per_year + of_member
 
     def summarize(self, book: OrderBook) -> DataFrame:
         sales = sales_lines(book, "year", "customer_key", "product_name")
-        return metrics.kpi_breakdowns(drop_nulls(sales, ["year"]), ["year"])
+        members = metrics.kpi_breakdowns(drop_nulls(sales, ["year"]), ["year"])
+        return members.withColumn("bucket", self._bucket)
+
+    def advance(self, earlier: Sequence[DataFrame], added: DataFrame, batch_id: int) -> DataFrame:
+        added = materialize(added)
+        members = NumberedParts(self.spark, f"{self.folder}/members", added.schema.toDDL())
+        touched = buckets_of(added)
+
+        def merged() -> DataFrame:
+            both = added.unionByName(members.read(touched))
+            return merge_summaries(both).hint("rebalance", "bucket")
+
+        changed = self._staged(batch_id, merged, members.schema)
+        release(added)
+        members.replace(changed)
+        untouched = (totals.where(~F.col("bucket").isin(touched)) for totals in earlier)
+        return union_all([metrics.card_totals(changed, ["year", "bucket"]), *untouched])
 
     def figures(self, summary: DataFrame) -> DataFrame:
-        return metrics.kpi_cards(summary, ["year"])
+        return metrics.cards_of_parts(summary, ["year"])
 
 
 class CategoryForecasts(RunningSummary):

@@ -1,5 +1,7 @@
 """A stream that crashes after writing a batch, and is restarted, ends where the batch job does."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from starmart.operators.sales import order_sales, product_sales, sales_lines
 from starmart.sources.csv_files import write_csv
 from starmart.sources.exports import ORDER_DETAILS_EXPORT
 from starmart.sources.systems import PrimarySource, SecondarySource
-from starmart.streaming import inputs, loads, summaries
+from starmart.streaming import inputs, loads, summaries, tables
 from tests.support import assert_rows
 
 
@@ -80,9 +82,55 @@ def test_order_totals_whichever_side_comes_first(spark, book, lines, folder, tmp
     book.stored("Orders").repartition(4).write.parquet(str(tmp_path / "headers"))
     headers = inputs.header_stream(spark, str(tmp_path / "headers"), files_per_batch=1)
     updates = loads.order_updates(lines, headers)
-    job = run_with_a_crash(lambda: loads.OrderTotals(spark, folder), updates)
+    job = run_with_a_crash(lambda: loads.OrderTotals(spark, folder, ids_per_bucket=100), updates)
     by = ["order_id", "customer_id", "order_date"]
-    assert_rows(job.table(), metrics.total_revenue(sales_lines(book, *by[1:]), by).collect())
+    expected = metrics.total_revenue(sales_lines(book, *by[1:]), by).collect()
+    assert_rows(job.table(), expected)
+    assert_rows(spark.read.parquet(job.table_path).drop("bucket"), expected)
+    assert not Path(folder, "checkpoint", "state").exists()
+
+
+def spoil_all_but(table: Path, *buckets: int) -> list[Path]:
+    """Corrupt the other buckets on purpose, so that reading one of them would fail."""
+    spared = {f"bucket={no}" for no in buckets}
+    spoiled = [part for part in table.rglob("part-*") if part.parent.name not in spared]
+    for part in spoiled:
+        part.write_bytes(b"spoiled")
+    assert spoiled
+    return spoiled
+
+
+def test_a_very_old_line_touches_only_its_own_buckets(spark, book, tmp_path):
+    dated = sales_lines(book, "year").where("year IS NOT NULL AND order_id > 0")
+    old = dated.sort("order_id").first()
+    late = book.lines.where(F.col("order_id") == old.order_id)
+    totals = loads.OrderTotals(spark, str(tmp_path / "totals"), ids_per_bucket=100)
+    cards = summaries.YearKpis(book, str(tmp_path / "cards"), buckets_per_year=1)
+    totals.apply_batch(loads.order_updates(book.lines, book.orders), 0)
+    cards.apply_batch(book.lines, 0)
+    spoiled = spoil_all_but(tmp_path / "totals" / "table", old.order_id // 100)
+    spoiled += spoil_all_but(tmp_path / "cards" / "members", old.year)
+    totals.apply_batch(loads.order_updates(late, book.orders.limit(0)), 1)
+    cards.apply_batch(late, 1)
+    assert all(part.read_bytes() == b"spoiled" for part in spoiled)
+    bucket = spark.read.parquet(f"{totals.table_path}/bucket={old.order_id // 100}")
+    assert bucket.where(F.col("order_id") == old.order_id).first().line_count == 2 * late.count()
+    sales = sales_lines(
+        book.replace(lines=book.lines.union(late)), "year", "customer_key", "product_name"
+    )
+    assert_rows(cards.table(), metrics.kpi_summary(sales.dropna(subset="year"), ["year"]).collect())
+
+
+def test_compacted_batches_are_no_longer_read(spark, tmp_path):
+    table = tables.AppendedTable(spark, str(tmp_path / "table"), "id bigint, bucket int", "bucket")
+    for batch_id in range(6):
+        table.append(spark.range(batch_id, 30, 6).selectExpr("id", "int(id % 2) bucket"), batch_id)
+        if batch_id in (2, 5):
+            for superseded in table.compact():
+                spoil_all_but(Path(superseded))
+    assert table.compact() == [] and len(list(tmp_path.glob("table_compacted/*/*/part-*"))) == 4
+    assert sorted(row.id for row in table.read().collect()) == list(range(30))
+    assert table.read(before=5).count() == 25
 
 
 def test_overlapping_exports_store_each_line_once(spark, awkward_dir, folder, tmp_path):
