@@ -11,12 +11,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.forecasting.models import MAX_HORIZON, METHODS
+from starmart.functions.names import snake_case
 from starmart.operators.columns import as_doubles
 from starmart.operators.quality import integrity_report
 from starmart.operators.selection import Selection, dashboard_filters
 from starmart.operators.star_sales import enrich_sales
 from starmart.plans import reports
-from starmart.plans.incremental import refresh_year
+from starmart.plans.audit import audit_warehouse
+from starmart.plans.imports import import_fact, load_typed
+from starmart.plans.incremental import refresh_changes, refresh_year
 from starmart.plans.merge import merge_sources
 from starmart.plans.refresh import run_etl, run_unified_etl
 from starmart.plans.warehouse import copy_warehouse, describe_warehouse, read_warehouse
@@ -41,7 +44,10 @@ logger = logging.getLogger(__name__)
 
 
 def open_store(
-    spark: SparkSession, location: str, jdbc_options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    location: str,
+    jdbc_options: Mapping[str, str] | None = None,
+    splittable: Sequence[str] = (),
 ) -> TableStore:
     kind, _, rest = location.partition(":")
     if kind == "jdbc":
@@ -49,7 +55,7 @@ def open_store(
     if kind == "catalog":
         return CatalogDatabase(spark, rest)
     if kind == "csv":
-        return CsvFolder(spark, rest)
+        return CsvFolder(spark, rest, splittable=splittable)
     return ParquetFolder(spark, location)
 
 
@@ -100,6 +106,30 @@ def _refresh_year(args: argparse.Namespace) -> None:
     _show(describe_warehouse(star), args)
 
 
+def _update(args: argparse.Namespace) -> None:
+    """Update the dimensions and reload every year of the fact that differs from the source."""
+    star = refresh_changes(PrimarySource.discover(args.primary), args.warehouse)
+    _show(describe_warehouse(star), args)
+
+
+def _audit(args: argparse.Namespace) -> int:
+    """Report the orders whose stored lines differ from the source. Exits with 1 if any do."""
+    orders = audit_warehouse(PrimarySource.discover(args.primary), args.warehouse, args.out_dir)
+    _show(orders, args)
+    return 0 if orders.isEmpty() else 1
+
+
+def _load_typed(args: argparse.Namespace) -> None:
+    """Load every export as a table whose columns have the types that fit their values."""
+    for name, rows in load_typed(args.source, args.warehouse).items():
+        print(name, rows.schema.toDDL(), sep=": ")
+
+
+def _import_fact(args: argparse.Namespace) -> None:
+    """Bring a fact that another tool wrote into the warehouse's layout."""
+    _show(import_fact(args.source.read(args.table), _key_values(args.map), args.warehouse), args)
+
+
 def _load(args: argparse.Namespace) -> None:
     """Copy a staged star into the warehouse."""
     _show(describe_warehouse(copy_warehouse(args.staging, args.warehouse)), args)
@@ -136,8 +166,13 @@ def _kpi_report(args: argparse.Namespace) -> None:
 def _forecast(args: argparse.Namespace) -> None:
     """Forecast monthly revenue as CSV: of all years, or of a selection if one is given."""
     is_selected = args.year is not None or args.category or args.product
-    sales = enrich_sales(read_warehouse(args.warehouse), _selection(args) if is_selected else None)
-    _show(reports.export_forecast(sales, args.out_dir, args.method, args.horizon), args)
+    star, selection = read_warehouse(args.warehouse), _selection(args) if is_selected else None
+    if args.history:
+        months = reports.forecast_panel(star, args.out_dir, selection, [args.method], args.horizon)
+    else:
+        sales = enrich_sales(star, selection)
+        months = reports.export_forecast(sales, args.out_dir, args.method, args.horizon)
+    _show(months.orderBy("year_month"), args)
 
 
 def _job(args: argparse.Namespace) -> None:
@@ -165,7 +200,9 @@ def _stream_fact(args: argparse.Namespace) -> None:
 def _stream_exports(args: argparse.Namespace) -> None:
     """Store each line of landing CSV exports once."""
     job = loads.SecondaryLineUpsert(SecondarySource.discover(args.secondary).orders, args.out_dir)
-    job.start(inputs.export_stream(args.spark, args.landing), args.every).awaitTermination()
+    multiline = "order_details" not in map(snake_case, args.split_csv)
+    files = inputs.export_stream(args.spark, args.landing, multiline=multiline)
+    job.start(files, args.every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -174,6 +211,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], help="Spark setting as KEY=VALUE")
     parser.add_argument("--traceback", action="store_true", help="show where an error arose")
     parser.add_argument("--jdbc-properties", type=Path, help="file of key=value lines for JDBC")
+    parser.add_argument(
+        "--split-csv",
+        action="append",
+        default=[],
+        metavar="TABLE",
+        help="read this CSV table's files in parallel; its values must not hold line breaks",
+    )
     parser.add_argument("--show", type=int, default=100, help="most rows to print of a result")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -200,6 +244,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--secondary", metavar="LOCATION", help="build the unified star")
     refresh.add_argument("--export-dir", help="export the secondary source to this folder first")
     command("refresh-year", _refresh_year, "primary", "warehouse").add_argument("--year", type=int)
+    command("update", _update, "primary", "warehouse")
+    command("audit", _audit, "primary", "warehouse", "out_dir")
+    command("load-typed", _load_typed, "source", "warehouse")
+    foreign = command("import-fact", _import_fact, "source", "table", "warehouse")
+    foreign.add_argument("--map", action="append", default=[], metavar="HEADER=COLUMN")
     command("load", _load, "staging", "warehouse")
     command("merge", _merge, "secondary", "warehouse")
     command("filters", _filters, "warehouse")
@@ -209,6 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     forecast = with_selection(command("forecast", _forecast, "warehouse", "out_dir"))
     forecast.add_argument("--method", choices=METHODS, default="linear")
     forecast.add_argument("--horizon", type=int, default=12, help=f"1 to {MAX_HORIZON} months")
+    forecast.add_argument("--history", action="store_true", help="show the months so far too")
     job = command("job", _job)
     job.add_argument("name", choices=sorted(ready_made_jobs()), metavar="name", help="%(choices)s")
     job.add_argument("source_dir")
@@ -237,8 +287,9 @@ def _run(args: argparse.Namespace, spark: SparkSession | None) -> int:
         settings = {"spark.sql.catalogImplementation": "hive"} if uses_catalog else {}
         spark = build_session(args.master, settings | _key_values(args.conf))
     args.spark = spark
+    jdbc_options = _key_values(properties.splitlines())
     for name, location in locations.items():
-        setattr(args, name, open_store(spark, location, _key_values(properties.splitlines())))
+        setattr(args, name, open_store(spark, location, jdbc_options, args.split_csv))
     return args.run(args) or 0
 
 

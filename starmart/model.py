@@ -60,7 +60,7 @@ class OrderBook:
 
 @dataclass(frozen=True)
 class Star:
-    """An order-line fact and the six dimensions, by table name, that its keys belong to."""
+    """An order-line fact and up to six dimensions, by table name, that its keys belong to."""
 
     layout: StarLayout
     dimensions: Mapping[str, DataFrame]

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType, StructType
 
-from starmart.functions.names import snake_case
-from starmart.functions.typed_text import to_type
+from starmart.functions.names import quoted, snake_case
+from starmart.functions.typed_text import is_missing, to_type
 
 
 class MissingColumnError(ValueError):
@@ -42,6 +42,25 @@ def rename_columns(rows: DataFrame, mapping: Mapping[str, str] | None = None) ->
     return rows if names == rows.columns else rows.toDF(*names)
 
 
+def map_columns(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """`rename_columns` for a table in which several headers may hold one column.
+
+    Of those, the first value that is not missing counts, in the order of `mapping`.
+    """
+    renames = {snake_case(header): name for header, name in mapping.items()}
+    places = {header: place for place, header in enumerate(renames)}
+    sources: dict[str, list[Column]] = {}
+    for header in sorted(rows.columns, key=lambda name: places.get(snake_case(name), len(places))):
+        name = renames.get(snake_case(header), snake_case(header))
+        sources.setdefault(name, []).append(rows[quoted(header)])
+
+    def first_value(columns: list[Column]) -> Column:
+        given = [F.when(~is_missing(column.cast("string")), column) for column in columns[:-1]]
+        return F.coalesce(*given, columns[-1])
+
+    return rows.select(*(first_value(columns).alias(name) for name, columns in sources.items()))
+
+
 def select_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The named columns in that order; an absent one is an error."""
     require_columns(rows, columns)

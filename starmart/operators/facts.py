@@ -15,7 +15,13 @@ from starmart.operators.columns import (
     select_existing,
     stack,
 )
-from starmart.operators.dimensions import build_dimensions, unified_dimensions
+from starmart.operators.dimensions import (
+    ALL_DIMENSIONS,
+    build_dimensions,
+    id_column,
+    key_column,
+    unified_dimensions,
+)
 from starmart.operators.joins import join_order_lines, lookup
 from starmart.runtime.threads import run_together
 from starmart.schemas import FACT_ORDER, PRIMARY_STAR, UNIFIED_STAR
@@ -45,19 +51,18 @@ def with_year(fact: DataFrame) -> DataFrame:
 def keyed_orders(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Each order with its day and its time, customer, employee and shipper keys.
 
-    These keys are looked up once per order rather than once per line.
+    These keys are looked up once per order rather than once per line. The key of a dimension that
+    is not given is null.
     """
-    days = dimensions["dim_time"].select(F.col("date").alias("order_date"), "time_key")
-    keyed = lookup(
-        orders.withColumn("customer_id", F.col("customer_id").cast("string")),
-        {
-            "customer_id": dimensions["dim_customer"].select("customer_id", "customer_key"),
-            "employee_id": dimensions["dim_employee"].select("employee_id", "employee_key"),
-            "shipper_id": dimensions["dim_shipper"].select("shipper_id", "shipper_key"),
-            "order_date": days,
-        },
-    )
-    return select_existing(keyed, FACT_ORDER.names)
+    tables, absent = {}, {}
+    for name in ("dim_customer", "dim_employee", "dim_shipper"):
+        if name in dimensions:
+            tables[id_column(name)] = dimensions[name].select(id_column(name), key_column(name))
+        else:
+            absent[key_column(name)] = F.lit(None).cast("long")
+    tables["order_date"] = dimensions["dim_time"].selectExpr("date AS order_date", "time_key")
+    keyed = lookup(orders.withColumn("customer_id", F.col("customer_id").cast("string")), tables)
+    return select_existing(keyed.withColumns(absent), FACT_ORDER.names)
 
 
 def keyed_lines(lines: DataFrame, headers: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -103,14 +108,15 @@ def clean_fact(fact: DataFrame, required: Sequence[str] = REPORT_COLUMNS) -> Dat
     return drop_nulls(fact, required)
 
 
-def build_star(book: OrderBook) -> Star:
-    dimensions = build_dimensions(book)
+def build_star(book: OrderBook, names: Sequence[str] = ALL_DIMENSIONS) -> Star:
+    """The star of one source with the named dimensions, which must include time and product."""
+    dimensions = build_dimensions(book, names)
     return Star(PRIMARY_STAR, dimensions, fact_order(book, dimensions))
 
 
-def unified_star(books: Sequence[OrderBook]) -> Star:
+def unified_star(books: Sequence[OrderBook], names: Sequence[str] = ALL_DIMENSIONS) -> Star:
     """One star over several sources, in which each line finds only its own source's members."""
-    dimensions = unified_dimensions(books)
+    dimensions = unified_dimensions(books, names)
 
     def own_dimensions(book: OrderBook) -> dict[str, DataFrame]:
         return {

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from starmart.functions.names import quoted
 from starmart.functions.typed_text import BOOLEAN, INTEGER, NUMBER, TIME, Form, is_missing
@@ -50,10 +51,38 @@ def infer_types(rows: DataFrame) -> DataFrame:
 
 
 def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """The table with each text column converted to the type that fits all its values."""
-    inferred = infer_types(rows).select("column_name", "inferred_type").collect()
-    forms = {name: _CANDIDATES[kind] for name, kind in inferred if kind in _CANDIDATES}
-    return rows.withColumns({name: form.parse(rows[quoted(name)]) for name, form in forms.items()})
+    """The table with each text column converted to the type that fits all its values.
+
+    A column that stays text is unchanged, unless all its values are missing: then they are null.
+    """
+    typed = {}
+    for name, kind in infer_types(rows).select("column_name", "inferred_type").collect():
+        if kind in _CANDIDATES:
+            typed[name] = _CANDIDATES[kind].parse(rows[quoted(name)])
+        elif kind == "empty":
+            typed[name] = F.lit(None).cast("string")
+    return rows.withColumns(typed)
+
+
+def typed_values(rows: DataFrame) -> DataFrame:
+    """Each non-null value of a table `with_inferred_types`, in the column named after its type.
+
+    `row_id` is the value of the row's first column.
+    """
+    kinds = {form.dtype: kind for kind, form in _CANDIDATES.items()} | {StringType(): "text"}
+
+    def cell(field: StructField) -> Column:
+        value = rows[quoted(field.name)]
+        places = (
+            (value if dtype == field.dataType else F.lit(None).cast(dtype)).alias(f"{kind}_value")
+            for dtype, kind in kinds.items()
+        )
+        name, kind = F.lit(field.name), F.lit(kinds[field.dataType])
+        described = F.struct(name.alias("column_name"), kind.alias("stored_type"), *places)
+        return F.when(value.isNotNull(), described)
+
+    cells = F.inline(F.array(*map(cell, rows.schema)))
+    return rows.select(rows[0].cast("long").alias("row_id"), cells).dropna(subset="column_name")
 
 
 def malformed_values(rows: DataFrame, row_id: str, forms: Mapping[str, Form]) -> DataFrame:

@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_start
 from starmart.model import Star
 from starmart.operators.columns import drop_nulls
-from starmart.operators.dimensions import with_category_name
+from starmart.operators.dimensions import FACT_DIMENSIONS, key_column, with_category_name
 from starmart.operators.facts import ensure_line_total, with_year
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, measured
 from starmart.operators.selection import Selection, filter_members, filter_options
 from starmart.operators.summary import measures, summarize
 
 
-def _products(star: Star) -> DataFrame:
-    return with_category_name(star.dimensions["dim_product"], star.dimensions["dim_category"])
+def _members(star: Star, dimension: str) -> DataFrame:
+    """A dimension with what follows from it: a day's month, and a product's category name."""
+    members = star.dimensions[dimension]
+    if dimension == "dim_time":
+        return members.withColumn("year_month", month_start(F.col("year"), F.col("month")))
+    if dimension == "dim_product" and "dim_category" in star.dimensions:
+        return with_category_name(members, star.dimensions["dim_category"])
+    return members
 
 
 def with_attributes(star: Star, sales: DataFrame, *attributes: str) -> DataFrame:
@@ -24,14 +30,8 @@ def with_attributes(star: Star, sales: DataFrame, *attributes: str) -> DataFrame
 
     Only the dimensions that hold such a column are joined. What is unknown is null.
     """
-    first_day = month_start(F.col("year"), F.col("month"))
-    dimensions = {
-        "time_key": star.dimensions["dim_time"].withColumn("year_month", first_day),
-        "customer_key": star.dimensions["dim_customer"],
-        "product_key": _products(star),
-        "employee_key": star.dimensions["dim_employee"],
-        "shipper_key": star.dimensions["dim_shipper"],
-    }
+    present = (name for name in FACT_DIMENSIONS if name in star.dimensions)
+    dimensions = {key_column(name): _members(star, name) for name in present}
     lacking = [name for name in attributes if name not in sales.columns]
     needed = {
         key: members.select(key, *held)
@@ -57,8 +57,9 @@ def selected_fact(star: Star, selection: Selection) -> DataFrame:
     of_year = with_year(star.fact).where(selection.matches_year())
     if not selection.categories and not selection.products:
         return of_year
-    chosen = filter_members(_products(star), selection.categories, selection.products)
-    return lookup(of_year, {"product_key": chosen.select("product_key")}, "inner")
+    products = _members(star, "dim_product")
+    chosen = filter_members(products, selection.categories, selection.products)
+    return lookup(of_year, {"product_key": measured(chosen.select("product_key"))}, "inner")
 
 
 def matched_fact(star: Star) -> DataFrame:

@@ -1,27 +1,39 @@
 """Update a stored warehouse without rebuilding it."""
 
+import json
+from collections.abc import Callable, Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starmart.model import Star
+from starmart.model import OrderBook, Star
+from starmart.operators.columns import any_of
 from starmart.operators.dimensions import ALL_DIMENSIONS, dimension_members, upsert_dimension
 from starmart.operators.facts import fact_order, with_year
-from starmart.operators.sales import around_year, latest_order_year
+from starmart.operators.sales import latest_order_year
 from starmart.operators.selection import filter_year
+from starmart.plans.refresh import stage
 from starmart.plans.warehouse import (
     FACT,
+    RELOADS,
     IncompleteWarehouseError,
     changing,
     read_warehouse,
+    stored_schema,
     unfinished_change,
 )
+from starmart.runtime.scratch import materialize, release
 from starmart.runtime.threads import run_together
-from starmart.schemas import PRIMARY_STAR
+from starmart.schemas import FACT_ORDER, PRIMARY_STAR
 from starmart.sources.stores import MissingTableError, TableStore, read_optional
 from starmart.sources.systems import PrimarySource
 
+Years = Collection[int | None]
+
+_CHANGE = "incremental refresh"
+
 
 def merge_dimension(store: TableStore, dimension: str, members: DataFrame) -> DataFrame:
     """Upsert `members` into a stored dimension, and return it with each member's `outcome`.
@@ -42,8 +54,10 @@ def merge_dimension(store: TableStore, dimension: str, members: DataFrame) -> Da
         copy_over()
     stored = read_optional(store, dimension, schema)
     store.write(staged_table, upsert_dimension(stored, members, dimension))
-    copy_over()
-    return store.read(staged_table, staged_schema)
+    merged = store.read(staged_table, staged_schema)
+    if not store.exists(dimension) or not merged.where("outcome != 'unchanged'").isEmpty():
+        copy_over()
+    return merged
 
 
 def reload_year(store: TableStore, fact: DataFrame, year: int, table: str = FACT) -> None:
@@ -51,28 +65,104 @@ def reload_year(store: TableStore, fact: DataFrame, year: int, table: str = FACT
     store.replace_partition(table, "year", year, filter_year(with_year(fact), year))
 
 
+def refresh_changes(source: PrimarySource, target: TableStore) -> Star:
+    """Bring a stored star up to date with its source, without being told what has changed.
+
+    Members keep their keys and take their current attributes; new ones are added. Each year of the
+    fact, and the undated lines as one more, is compared with the source by a checksum, and is
+    rewritten only if it differs. A second call therefore changes nothing. If a stage fails, readers
+    are refused until a refresh has succeeded.
+    """
+    return _refresh(source, target, lambda book, stored: None)
+
+
 def refresh_year(source: PrimarySource, target: TableStore, year: int | None = None) -> Star:
-    """Bring the dimensions up to date and reload one year of the fact, by default the latest.
+    """`refresh_changes` for when it is known that lines changed in one year, by default the latest.
 
-    Existing keys are kept, so the other years stay valid as they are. Lines without a date belong
-    to no year and wait for the next full refresh. If it is stopped, run it again for the same year.
+    The undated lines are compared too, and so is every year that an order has left for one of these
+    or entered from one. So a late header or a new date neither doubles nor loses a line.
     """
+
+    def years(book: OrderBook, stored: DataFrame) -> Years:
+        return _linked_years(
+            book, stored, {None, latest_order_year(book) if year is None else year}
+        )
+
+    return _refresh(source, target, years)
+
+
+def with_load_no(fact: DataFrame, store: TableStore) -> DataFrame:
+    """A stored fact with the `load_no` that last wrote each row's year. The full load is 1."""
+    load_no = F.lit(1)
+    latest = {year: no for no, years in enumerate(_reloads(store), start=2) for year in years}
+    for year, no in latest.items():
+        load_no = F.when(_in_years([year]), no).otherwise(load_no)
+    return fact.withColumn("load_no", load_no)
+
+
+def _refresh(
+    source: PrimarySource,
+    target: TableStore,
+    years_to_compare: Callable[[OrderBook, DataFrame], Years | None],
+) -> Star:
     if not target.columnar:
         raise ValueError("Only a warehouse in Parquet or in the catalog is stored by year")
     if not target.exists(FACT):
         raise MissingTableError("Only a primary star can be updated, and the warehouse has none")
-    book = source.extracted()
-    year = latest_order_year(book) if year is None else year
-    change = f"reload of {year}"
-    if (other := unfinished_change(target, PRIMARY_STAR)) not in (None, change):
-        raise IncompleteWarehouseError(f"Another change has to be finished first: {other}")
+    if (unfinished := unfinished_change(target, PRIMARY_STAR)) not in (None, _CHANGE):
+        raise IncompleteWarehouseError(f"Another change has to be finished first: {unfinished}")
+    with stage("extract"):
+        book = source.extracted()
 
     def merge(dimension: str) -> DataFrame:
         return merge_dimension(target, dimension, dimension_members(book, dimension))
 
-    with changing(target, PRIMARY_STAR, change):
-        merged = run_together(target.spark, (partial(merge, name) for name in ALL_DIMENSIONS))
-        if year is not None:
-            dimensions = dict(zip(ALL_DIMENSIONS, merged, strict=True))
-            reload_year(target, fact_order(around_year(book, year), dimensions), year)
+    with changing(target, PRIMARY_STAR, _CHANGE):
+        with stage("update the dimensions"):
+            merged = run_together(target.spark, (partial(merge, name) for name in ALL_DIMENSIONS))
+        with stage("compare the years"):
+            current = with_year(fact_order(book, dict(zip(ALL_DIMENSIONS, merged, strict=True))))
+            stored = target.read(FACT, stored_schema(target, PRIMARY_STAR, FACT))
+            # A refresh that was stopped may have left any year half written.
+            if not unfinished and (years := years_to_compare(book, stored)):
+                current, stored = current.where(_in_years(years)), stored.where(_in_years(years))
+            new, old = run_together(
+                target.spark, (partial(_checksums, f) for f in (current, stored))
+            )
+        if changed := {checksum.year for checksum in new ^ old}:
+            with stage("reload the changed years"):
+                _replace_years(target, current, changed)
     return read_warehouse(target, PRIMARY_STAR)
+
+
+def _in_years(years: Years) -> Column:
+    return any_of(F.isnull("year") if year is None else F.col("year") == year for year in years)
+
+
+def _checksums(fact: DataFrame) -> set:
+    """Per year, the count of its rows and the sum of their hashes, which no order affects."""
+    values = [part for name in FACT_ORDER.names for part in (F.isnull(name), name)]
+    checksum = F.sum(F.xxhash64(*values).cast("decimal(20,0)"))
+    return set(fact.groupBy("year").agg(F.count("*"), checksum).collect())
+
+
+def _linked_years(book: OrderBook, stored: DataFrame, years: set) -> Years:
+    """`years`, and all that are connected to them by orders whose year is not the stored one."""
+    dated = book.orders.select("order_id", F.year("order_date").alias("new_year"))
+    orders = stored.select("order_id", "year").distinct().join(dated, "order_id", "left")
+    moves = [set(move) for move in orders.select("year", "new_year").distinct().collect()]
+    while (reached := years.union(*(move for move in moves if move & years))) != years:
+        years = reached
+    return years
+
+
+def _reloads(store: TableStore) -> list[list[int | None]]:
+    return json.loads(store.read_note(RELOADS) or "[]")
+
+
+def _replace_years(store: TableStore, fact: DataFrame, years: Years) -> None:
+    staged = materialize(fact.where(_in_years(years)))
+    store.write_note(RELOADS, json.dumps([*_reloads(store), list(years)]))
+    for year in years:
+        store.replace_partition(FACT, "year", year, staged.where(_in_years([year])))
+    release(staged)

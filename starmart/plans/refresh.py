@@ -1,11 +1,12 @@
 """The entry points that take the sources to a loaded warehouse."""
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
 from starmart.model import Star
+from starmart.operators.dimensions import ALL_DIMENSIONS
 from starmart.operators.facts import build_star, unified_star
 from starmart.plans.warehouse import load_warehouse, read_warehouse
 from starmart.runtime.threads import run_together
@@ -34,15 +35,20 @@ def stage(name: str) -> Iterator[None]:
         raise StageFailedError(name) from error
 
 
-def run_etl(source: PrimarySource, target: TableStore) -> Star:
-    """Extract the primary source, build its star and replace the one in `target`."""
+def run_etl(
+    source: PrimarySource, target: TableStore, dimensions: Sequence[str] = ALL_DIMENSIONS
+) -> Star:
+    """Extract the primary source, build its star and replace the one in `target`.
+
+    With fewer `dimensions`, the tables of the others are not read, and their keys are null.
+    """
     with stage("extract"):
-        book = source.extracted()
+        book = source.extracted_for(dimensions)
     with stage("build the star"):
-        star = build_star(book)
+        star = build_star(book, dimensions)
     with stage("load the warehouse"):
         load_warehouse(star, target)
-    return read_warehouse(target, star.layout)
+    return read_warehouse(target, star.layout, dimensions)
 
 
 def export_secondary(
@@ -66,6 +72,7 @@ def run_unified_etl(
     secondary: SecondarySource,
     target: TableStore,
     export_dir: str | None = None,
+    dimensions: Sequence[str] = ALL_DIMENSIONS,
 ) -> Star:
     """Replace the unified star in `target`, and its table of rejected lines.
 
@@ -75,10 +82,10 @@ def run_unified_etl(
         with stage("export the secondary source"):
             secondary = export_secondary(secondary, export_dir)
     with stage("extract"):
-        primary, secondary = run_together(target.spark, [primary.extracted, secondary.extracted])
+        steps = (partial(source.extracted_for, dimensions) for source in (primary, secondary))
+        primary, secondary = run_together(target.spark, steps)
     with stage("build the star"):
-        star = unified_star([primary, secondary])
+        star = unified_star([primary, secondary], dimensions)
     with stage("load the warehouse"):
-        write_rejects = partial(target.write, REJECTS, secondary.rejects)
-        run_together(target.spark, [partial(load_warehouse, star, target), write_rejects])
-    return read_warehouse(target, star.layout)
+        load_warehouse(star, target, {REJECTS: secondary.rejects})
+    return read_warehouse(target, star.layout, dimensions)

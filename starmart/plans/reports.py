@@ -8,14 +8,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.forecasting.models import forecast
+from starmart.forecasting.models import (
+    METHODS,
+    check_horizon,
+    check_method,
+    forecast,
+    history_with_forecast,
+)
 from starmart.functions.text import format_kpi
 from starmart.model import Star
 from starmart.operators import metrics
 from starmart.operators.columns import as_doubles, stack, union_all
 from starmart.operators.ranking import top_products
 from starmart.operators.selection import Selection
-from starmart.operators.star_sales import matched_fact, selected_fact, with_attributes
+from starmart.operators.star_sales import enrich_sales, matched_fact, selected_fact, with_attributes
 from starmart.operators.summary import breakdown, summarize, summarize_each
 from starmart.runtime.scratch import materialize
 from starmart.runtime.threads import run_together
@@ -165,3 +171,29 @@ def export_forecast(
     path = f"{out_dir}/forecast.csv"
     write_csv(months, path)
     return read_csv(sales.sparkSession, path, months.schema)
+
+
+def forecast_panel(
+    star: Star,
+    out_dir: str,
+    selection: Selection | None = None,
+    methods: Sequence[str] = METHODS,
+    horizon: int = 12,
+) -> DataFrame:
+    """Per `method`, the monthly revenue of a selection, or of all sales, followed by its forecast.
+
+    Each forecast is also written, without the history, to `forecast_<method>.csv`.
+    """
+    check_horizon(horizon)
+    for method in methods:
+        check_method(method)
+    series = materialize(metrics.revenue_by_month(enrich_sales(star, selection)))
+
+    def panel(method: str) -> DataFrame:
+        months = materialize(history_with_forecast(series, method, horizon))
+        ahead = months.where("is_forecast").selectExpr("year_month", "value AS forecast")
+        write_csv(ahead.coalesce(1).sort("year_month"), f"{out_dir}/forecast_{method}.csv")
+        return months
+
+    panels = run_together(series.sparkSession, (partial(panel, method) for method in methods))
+    return stack(dict(zip(methods, panels, strict=True)), "method")

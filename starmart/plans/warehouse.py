@@ -5,7 +5,7 @@ revenue to the wrong members without any error. So a note beside the tables tell
 change was finished, and a star whose change was not is refused to readers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starmart.model import Star
-from starmart.operators.columns import conform, rename_columns, stack
-from starmart.operators.dimensions import key_column
+from starmart.operators.columns import conform, map_columns, stack
+from starmart.operators.dimensions import ALL_DIMENSIONS, key_column
 from starmart.operators.facts import ensure_line_total, with_year
 from starmart.runtime.threads import run_together
 from starmart.schemas import PRIMARY_STAR, UNIFIED_STAR, StarLayout
@@ -23,6 +23,8 @@ from starmart.sources.stores import TableStore, check_not_same, read_first_avail
 
 FACT = "fact_order"
 COMPLETE = "complete"
+# The note that lists, for each refresh since the last full load, the years that it rewrote.
+RELOADS = "reloaded_years"
 
 _AMOUNTS = {"dim_product": "list_price", FACT: "line_total"}
 
@@ -60,18 +62,23 @@ def write_fact(store: TableStore, fact: DataFrame, table: str = FACT) -> None:
         store.write(table, fact.drop("year"))
 
 
-def load_warehouse(star: Star, target: TableStore) -> None:
-    """Replace the seven tables. After a failure, calling it again is all the repair needed.
+def load_warehouse(
+    star: Star, target: TableStore, side_tables: Mapping[str, DataFrame] | None = None
+) -> None:
+    """Replace the star's tables and any `side_tables`. After a failure, call it again.
 
     The star must not be one that was read from `target`; `copy_warehouse` checks that.
     """
     name = star.layout.stored_name
-    writes = [partial(target.write, name(table), rows) for table, rows in star.dimensions.items()]
+    tables = {name(table): rows for table, rows in star.dimensions.items()} | (side_tables or {})
+    writes = [partial(target.write, table, rows) for table, rows in tables.items()]
     with changing(target, star.layout, "full load"):
         run_together(target.spark, [*writes, partial(write_fact, target, star.fact, name(FACT))])
+        if target.columnar and target.read_note(name(RELOADS)):
+            target.write_note(name(RELOADS), "")
 
 
-def _stored_schema(store: TableStore, layout: StarLayout, table: str) -> StructType:
+def stored_schema(store: TableStore, layout: StarLayout, table: str) -> StructType:
     schema = layout.schemas[table]
     if table == FACT and store.columnar:
         return StructType([*schema.fields, StructField("year", IntegerType())])
@@ -89,13 +96,16 @@ def _check_complete(store: TableStore, layout: StarLayout) -> None:
         raise IncompleteWarehouseError(f"The warehouse's last change is not finished: {change}")
 
 
-def read_warehouse(store: TableStore, layout: StarLayout | None = None) -> Star:
+def read_warehouse(
+    store: TableStore, layout: StarLayout | None = None, dimensions: Sequence[str] = ALL_DIMENSIONS
+) -> Star:
     """The stored star: by default the unified one if there is one, else the primary one."""
     layout = layout or _preferred_layout(store)
     _check_complete(store, layout)
     tables = {
-        table: store.read(layout.stored_name(table), _stored_schema(store, layout, table))
+        table: store.read(layout.stored_name(table), stored_schema(store, layout, table))
         for table in layout.schemas
+        if table == FACT or table in dimensions
     }
     fact = tables.pop(FACT)
     return Star(layout, tables, fact)
@@ -109,20 +119,21 @@ def copy_warehouse(staging: TableStore, target: TableStore) -> Star:
     return read_warehouse(target, star.layout)
 
 
-def read_preferred_fact(store: TableStore) -> DataFrame:
+def read_preferred_fact(store: TableStore, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """The unified fact if there is one, else the primary fact; with a `source` and a total.
 
     A fact that another tool wrote is taken too, with whichever of the fact's columns it has.
+    `mapping` names the column behind each of its headers, as for `map_columns`.
     """
     _check_complete(store, _preferred_layout(store))
 
     def schema_if_loaded_here(layout: StarLayout) -> StructType | None:
-        return _stored_schema(store, layout, FACT) if store.read_note(_status(layout)) else None
+        return stored_schema(store, layout, FACT) if store.read_note(_status(layout)) else None
 
     layouts = (UNIFIED_STAR, PRIMARY_STAR)
     candidates = {layout.stored_name(FACT): schema_if_loaded_here(layout) for layout in layouts}
-    found = rename_columns(read_first_available(store, candidates))
-    known = _stored_schema(store, UNIFIED_STAR, FACT)
+    found = map_columns(read_first_available(store, candidates), mapping or {})
+    known = stored_schema(store, UNIFIED_STAR, FACT)
     present = StructType([field for field in known if field.name in found.columns])
     fact = ensure_line_total(conform(found, present))
     return fact if "source" in fact.columns else fact.select(F.lit("primary").alias("source"), "*")

@@ -1,11 +1,17 @@
 """The dashboard: its filters, its KPI cards, its charts and its reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.forecasting.models import METHODS
+from starmart.model import Star
 from starmart.operators import metrics
 from starmart.operators.columns import as_doubles, drop_nulls
+from starmart.operators.ranking import top_customer
 from starmart.operators.sales import (
+    around_years,
     latest_order_year,
     order_sales,
     product_sales,
@@ -14,8 +20,9 @@ from starmart.operators.sales import (
     unified_lines,
 )
 from starmart.operators.selection import SELECTION_ATTRIBUTES, Selection, dashboard_filters
+from starmart.operators.star_sales import enrich_sales_matched
 from starmart.plans import reports
-from starmart.plans.refresh import run_etl
+from starmart.plans.refresh import run_etl, run_unified_etl
 from starmart.plans.warehouse import read_warehouse
 from starmart.runtime.scratch import new_folder
 from starmart.sources.stores import ParquetFolder
@@ -33,6 +40,12 @@ SAVED_SELECTIONS = {
 }
 DETAIL_SELECTION = Selection(2023, categories=("Pickles, Jams", "Smokehouse"))
 REPORT_SELECTION = Selection(categories=("Hearth Breads", "Smokehouse"))
+UNIFIED_SELECTION = Selection(categories=("Hot Brews", "Smokehouse", "Tinned Stews"))
+PANEL_SELECTION = Selection(2021, products=("Quorvane Amber Infusion", "Ulbreth Smoked Relish"))
+
+_SELECTION_DIMENSIONS = ("dim_time", "dim_product", "dim_category")
+_DASHBOARD_DIMENSIONS = (*_SELECTION_DIMENSIONS, "dim_customer")
+_REPORT_DIMENSIONS = ("dim_time", "dim_product", "dim_customer")
 
 
 def enriched_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,9 +85,10 @@ def latest_year_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpis_by_selection(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four cards of each of the `SAVED_SELECTIONS`."""
     book = PrimarySource.from_folder(spark, source_dir)
-    sales = sales_lines(book, *SELECTION_ATTRIBUTES, "customer_key")
     year = latest_order_year(book)
     selections = {name: saved.or_year(year) for name, saved in SAVED_SELECTIONS.items()}
+    of_years = around_years(book, *(selection.year for selection in selections.values()))
+    sales = sales_lines(of_years, *SELECTION_ATTRIBUTES, "customer_key")
     return as_doubles(metrics.kpis_by_selection(sales, selections))
 
 
@@ -99,8 +113,55 @@ def dashboard_datasets(
 ) -> DataFrame:
     """Load the warehouse, then compute the cards and charts of a selection from it."""
     target = ParquetFolder(spark, out_dir or new_folder(spark, "dashboard"))
-    run_etl(PrimarySource.from_folder(spark, source_dir), target)
-    return reports.build_dashboard(read_warehouse(target), selection).as_table()
+    run_etl(PrimarySource.from_folder(spark, source_dir), target, _DASHBOARD_DIMENSIONS)
+    star = read_warehouse(target, dimensions=_DASHBOARD_DIMENSIONS)
+    return reports.build_dashboard(star, selection).as_table()
+
+
+def _stored_unified_star(
+    spark: SparkSession, source_dir: str, folder: str, dimensions: Sequence[str]
+) -> Star:
+    target = ParquetFolder(spark, folder)
+    run_unified_etl(*both_sources(spark, source_dir), target, dimensions=dimensions)
+    return read_warehouse(target, dimensions=dimensions)
+
+
+def unified_dashboard(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    selection: Selection = UNIFIED_SELECTION,
+) -> DataFrame:
+    """Load the star of both sources, then compute the cards and charts of a selection from it."""
+    folder = out_dir or new_folder(spark, "dashboard")
+    star = _stored_unified_star(spark, source_dir, folder, _DASHBOARD_DIMENSIONS)
+    return reports.build_dashboard(star, selection).as_table()
+
+
+def dashboard_forecast(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    selection: Selection | None = PANEL_SELECTION,
+    methods: Sequence[str] = METHODS,
+    horizon: int = 12,
+) -> DataFrame:
+    """Load the star of both sources; give a selection's months and forecasts, and export these.
+
+    Without a selection, all sales are the base.
+    """
+    folder = out_dir or new_folder(spark, "forecast")
+    star = _stored_unified_star(spark, source_dir, f"{folder}/warehouse", _SELECTION_DIMENSIONS)
+    return reports.forecast_panel(star, folder, selection, methods, horizon)
+
+
+def unified_top_customer_by_month(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the star of both sources; give each month's best customer as the KPI report counts."""
+    folder = out_dir or new_folder(spark, "customers")
+    star = _stored_unified_star(spark, source_dir, folder, _REPORT_DIMENSIONS)
+    return as_doubles(top_customer(enrich_sales_matched(star), ["year_month"]))
 
 
 def dashboard_kpi_report(
@@ -121,5 +182,5 @@ def warehouse_kpi_report(
     """Load the warehouse, then write its KPI report and chart data; return what was written."""
     folder = out_dir or new_folder(spark, "report")
     target = ParquetFolder(spark, f"{folder}/warehouse")
-    star = run_etl(PrimarySource.from_folder(spark, source_dir), target)
+    star = run_etl(PrimarySource.from_folder(spark, source_dir), target, _REPORT_DIMENSIONS)
     return reports.write_kpi_report(star, f"{folder}/report")

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.columns import as_doubles, stack
-from starmart.operators.profiling import infer_types, malformed_values
+from starmart.operators.profiling import infer_types, malformed_values, typed_values
+from starmart.plans.imports import load_typed
+from starmart.plans.refresh import export_secondary
 from starmart.runtime.scratch import new_folder
 from starmart.sources.exports import WAREHOUSE_FORMS, open_export
 from starmart.sources.extract import preview_table
-from starmart.sources.stores import CsvFolder
+from starmart.sources.stores import CsvFolder, ParquetFolder
 from starmart.sources.systems import PrimarySource, SecondarySource
 
 
@@ -32,6 +34,19 @@ def infer_export_types(spark: SparkSession, source_dir: str) -> DataFrame:
     return stack(types, "table_name")
 
 
+def load_exports_typed(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export lines, orders and products as CSV, load them without a schema, and list all values."""
+    folder = out_dir or new_folder(spark, "exports")
+    source = SecondarySource.from_folder(spark, source_dir)
+    export_secondary(source, f"{folder}/exports", WAREHOUSE_FORMS)
+    files, target = CsvFolder(spark, f"{folder}/exports"), ParquetFolder(spark, f"{folder}/typed")
+    loaded = load_typed(files, target, WAREHOUSE_FORMS)
+    values = {source.table_names[name]: typed_values(rows) for name, rows in loaded.items()}
+    return stack(values, "table_name")
+
+
 def malformed_export_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """The exported values that the warehouse needs but cannot read, to be fixed at the source."""
     source = SecondarySource.from_folder(spark, source_dir)

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmart.functions.names import quoted, table_file_name
+from starmart.functions.names import quoted, snake_case, table_file_name
 from starmart.operators.columns import conform, literal_rows
 from starmart.runtime import filesystem
 from starmart.sources.csv_files import read_csv, write_csv
@@ -53,7 +53,9 @@ class TableStore(ABC):
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Create or replace the table. Only a columnar store makes use of `partition_by`."""
 
-    def replace_partition(self, table: str, column: str, value: int, rows: DataFrame) -> None:
+    def replace_partition(
+        self, table: str, column: str, value: int | None, rows: DataFrame
+    ) -> None:
         """Replace one partition of a table with `rows`, leaving the others untouched."""
         raise NotImplementedError(f"{type(self).__name__} does not store tables in partitions")
 
@@ -123,8 +125,11 @@ class ParquetFolder(_Folder):
             self.path(table), mode="overwrite", partitionBy=partition_by
         )
 
-    def replace_partition(self, table: str, column: str, value: int, rows: DataFrame) -> None:
-        rows.drop(column).write.parquet(f"{self.path(table)}/{column}={value:d}", mode="overwrite")
+    def replace_partition(
+        self, table: str, column: str, value: int | None, rows: DataFrame
+    ) -> None:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else f"{value:d}"
+        rows.drop(column).write.parquet(f"{self.path(table)}/{column}={name}", mode="overwrite")
 
 
 class CsvFolder(_Folder):
@@ -147,11 +152,12 @@ class CsvFolder(_Folder):
     ):
         super().__init__(spark, folder)
         self.schemas = dict(schemas or {})
-        self.splittable = splittable
+        self.splittable = set(map(snake_case, splittable))
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schemas.get(table)
-        return read_csv(self.spark, self.path(table), schema, table not in self.splittable)
+        multiline = snake_case(table) not in self.splittable
+        return read_csv(self.spark, self.path(table), schema, multiline)
 
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         write_csv(rows, self.path(table))
@@ -195,11 +201,14 @@ class CatalogDatabase(TableStore):
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._quoted_database}")
         rows.write.saveAsTable(self._qualified(table), mode="overwrite", partitionBy=partition_by)
 
-    def replace_partition(self, table: str, column: str, value: int, rows: DataFrame) -> None:
+    def replace_partition(
+        self, table: str, column: str, value: int | None, rows: DataFrame
+    ) -> None:
         target = self._qualified(table)
         others = [name for name in self.spark.table(target).columns if name != column]
+        literal = "NULL" if value is None else f"{value:d}"
         self.spark.sql(
-            f"INSERT OVERWRITE {target} PARTITION ({quoted(column)} = {value:d}) TABLE {{rows}}",
+            f"INSERT OVERWRITE {target} PARTITION ({quoted(column)} = {literal}) TABLE {{rows}}",
             rows=rows.select(*others),
         )
 

@@ -5,7 +5,7 @@ after that are seen by `extracted`, with which every refresh begins.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import cached_property, partial
 from typing import ClassVar, Self
 
@@ -28,6 +28,14 @@ from starmart.schemas import ORDER_LINES
 from starmart.sources import exports
 from starmart.sources.stores import ParquetFolder, TableStore
 
+_MEMBER_TABLES = {
+    "dim_customer": "Customers",
+    "dim_product": "Products",
+    "dim_employee": "Employees",
+    "dim_shipper": "Shippers",
+    "dim_category": "Categories",
+}
+
 
 class SourceSystem(OrderBook, ABC):
     """An order book read from a table store.
@@ -87,6 +95,11 @@ class SourceSystem(OrderBook, ABC):
         run_together(self.spark, (partial(extract, name) for name in tables or self.TABLES))
         return current.replace(**self._replaced)
 
+    def extracted_for(self, dimensions: Collection[str]) -> Self:
+        """`extracted`, without the member tables of other dimensions than these."""
+        unused = {table for name, table in _MEMBER_TABLES.items() if name not in dimensions}
+        return self.extracted(*(table for table in self.TABLES if table not in unused))
+
     @abstractmethod
     def _needed_columns(self, table: str, rows: DataFrame) -> DataFrame: ...
 

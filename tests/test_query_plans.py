@@ -1,10 +1,18 @@
 """What the plans must look like to hold on large tables."""
 
 import re
+import shutil
+from collections.abc import Callable
+from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from starmart.operators.sales import latest_order_year, selected_lines
+from starmart.operators.selection import Selection
 from starmart.queries import dashboard, dimensions, forecasts, linkage, revenue, sales_reports
+from starmart.sources.systems import PrimarySource
 from tests.support import executed_plan, settings
 
 LINE_MEASURES = "unit_price:decimal(14,4),quantity:decimal(10,2),discount:decimal(5,4)"
@@ -30,7 +38,7 @@ def plan_of(spark, small_dir, as_if_large):
         sales_reports.sales_report_by_country,
     ],
 )
-def test_lines_are_read_once_and_stay_in_the_jvm(plan_of, query):
+def test_the_returned_plan_scans_the_lines_once_and_stays_in_the_jvm(plan_of, query):
     plan = plan_of(query)
     assert plan.count("primary_order_details") == 1
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast", plan)
@@ -48,6 +56,54 @@ def test_a_selection_reaches_the_scans(plan_of):
     assert "GreaterThanOrEqual(order_date,2023-01-01" in plan and "In(category_name" in plan
 
 
+def lines_read(book: PrimarySource, job: Callable[[PrimarySource], object]) -> float:
+    """The share of the lines that pass the filters of a scan, summed over a whole call."""
+    passed = book.spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: passed.add(1) is None, "boolean")
+    job(book.replace(lines=book.lines.where(counted("quantity"))))
+    return passed.value / book.lines.count()
+
+
+def test_selections_read_only_the_lines_around_their_years(spark, small_dir, plan_of):
+    def cards(book: PrimarySource) -> None:
+        with mock.patch.object(PrimarySource, "from_folder", return_value=book):
+            dashboard.kpis_by_selection(spark, small_dir).collect()
+
+    book = PrimarySource.from_folder(spark, small_dir)
+    for_latest_year = lines_read(book, latest_order_year)
+    assert for_latest_year < 0.5
+    # Two years of five are scanned twice: their keys for hot ones, and then the lines.
+    assert (lines_read(book, cards) - for_latest_year) / 2 < 0.7
+    assert "GreaterThanOrEqual(order_date,2022-01-01" in plan_of(dashboard.kpis_by_selection)
+
+
+def test_a_short_list_narrows_the_lines_of_a_large_catalogue(spark, small_dir):
+    products = spark.range(50_000).selectExpr(
+        "id AS product_id", "string(id) AS product_name", "'any' AS category_name"
+    )
+    book = PrimarySource.from_folder(spark, small_dir).replace(products=products)
+    best_seller = str(book.lines.agg(F.mode("product_id")).first()[0])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        plan = executed_plan(selected_lines(book, Selection(2023, products=[best_seller])))
+    assert re.search(r"BroadcastHashJoin \[product_id.*LeftSemi", plan)
+
+
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [
+        (dashboard.dashboard_datasets, "primary_(order|customers|products|categories)"),
+        (dashboard.warehouse_kpi_report, "primary_(order|customers|products)"),
+        (dashboard.unified_dashboard, "ary_(order|customers|products|categories)"),
+        (dashboard.dashboard_forecast, "ary_(order|products|categories)"),
+    ],
+)
+def test_a_job_opens_only_the_tables_that_it_needs(spark, awkward_dir, tmp_path, query, tables):
+    for table in Path(awkward_dir).iterdir():
+        if re.search(tables, table.name):
+            shutil.copy(table, tmp_path)
+    query(spark, str(tmp_path)).collect()
+
+
 def test_a_ranking_is_cut_before_its_shuffle(plan_of):
     plan = plan_of(revenue.top_products_by_year_and_category)
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

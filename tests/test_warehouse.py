@@ -1,7 +1,8 @@
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import MissingColumnError
@@ -17,7 +18,8 @@ from starmart.plans.merge import merge_sources
 from starmart.plans.refresh import REJECTS, StageFailedError, run_etl, run_unified_etl
 from starmart.schemas import UNIFIED_STAR
 from starmart.sources.stores import CatalogDatabase, CsvFolder, MissingTableError, ParquetFolder
-from starmart.sources.systems import PrimarySource, SecondarySource
+from starmart.sources.systems import PrimarySource, SecondarySource, both_sources
+from tests.sample_tables import write_tables
 from tests.support import assert_rows, executed_plan
 
 ATTRIBUTES = [
@@ -169,6 +171,67 @@ def test_the_unified_star_is_preferred_and_all_its_keys_resolve(primary, seconda
     assert_rows(reports.build_dashboard(star, Selection(2023)).kpis, expected)
 
 
+@pytest.fixture(scope="module")
+def colliding(spark, tmp_path_factory):
+    """Two sources in which order, customer and product 1 are different things."""
+    line = {"order_id": 1, "product_id": 1, "quantity": 1, "unit_price": 100, "discount": 0}
+    order = {"order_id": 1, "customer_id": "1", "order_date": datetime(2024, 1, 5)}
+    tables = {
+        "primary_order_details": [line],
+        "primary_orders": [order],
+        "primary_customers": [{"customer_id": "1"}],
+        "primary_products": [{"product_id": 1, "product_name": "Tea", "category_id": 1}],
+        "primary_categories": [{"category_id": 1, "category_name": "Brews"}],
+        "secondary_order_details": [
+            line | dict(id=1, quantity="3", unit_price="100", discount="0")
+        ],
+        "secondary_orders": [order | {"customer_id": 1, "order_date": "2024-03-09"}],
+        "secondary_customers": [{"id": 1}],
+        "secondary_products": [{"id": 1, "product_name": "Mate", "category": "Brews"}],
+    }
+    return both_sources(spark, write_tables(tmp_path_factory.mktemp("colliding"), tables))
+
+
+def test_the_unified_dashboard_keeps_equal_ids_apart_however_often_it_is_loaded(
+    colliding, folder, tmp_path
+):
+    first = {
+        name: rows.collect() for name, rows in run_unified_etl(*colliding, folder).tables.items()
+    }
+    star = run_unified_etl(*colliding, folder)
+    for name, rows in star.tables.items():
+        assert_rows(rows, first[name])
+
+    selection = Selection(categories=["Brews"])
+    assert_rows(reports.build_dashboard(star, selection).kpis, [(400.0, 200.0, 2, "Mate")])
+    panel = reports.forecast_panel(star, str(tmp_path), selection, ["growth"], horizon=1)
+    values = [100.0, 0.0, 300.0, 200.0]
+    assert_rows(
+        panel, [("growth", date(2024, no, 1), v, no == 4) for no, v in enumerate(values, 1)]
+    )
+    assert text_of(tmp_path / "forecast_growth.csv").startswith(
+        "year_month,forecast\n2024-04-01,200.0"
+    )
+    for wrong in ({"horizon": 25}, {"methods": ["guess"]}):
+        with pytest.raises(ValueError):
+            reports.forecast_panel(star, str(tmp_path), **wrong)
+
+
+def test_a_star_whose_rejects_were_not_written_is_incomplete(colliding, folder):
+    with pytest.raises(StageFailedError):
+        run_unified_etl(*colliding, FailingFolder(folder, REJECTS))
+    with pytest.raises(warehouse.IncompleteWarehouseError):
+        warehouse.read_warehouse(folder)
+
+
+def test_an_absent_staged_table_is_an_error_before_any_write(spark, colliding, folder, tmp_path):
+    staging = CsvFolder(spark, str(tmp_path / "staging"))
+    run_etl(colliding[0], staging, FACT_DIMENSIONS)
+    with pytest.raises(AnalysisException, match="dim_category"):
+        warehouse.copy_warehouse(staging, folder)
+    assert not Path(folder.folder).exists()
+
+
 def test_a_fact_from_another_tool_is_typed_and_given_its_total(spark, tmp_path):
     (tmp_path / "fact_order.csv").write_text("time_key,Quantity,Unit Price\n7.0,3.0,9.8\n,,1\n")
     fact = warehouse.read_preferred_fact(CsvFolder(spark, str(tmp_path)))
