@@ -61,7 +61,7 @@ def shuffled_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "lef
     The table is hashed partition by partition, so the rows are shuffled but never sorted.
     """
     origin = spare_name("_origin", rows, table)
-    shares = hot_keys(rows, [key]).get(key, {})
+    shares = {} if fits_broadcast(rows) else hot_keys(rows, [key]).get(key, {})
     marked = rows.withColumn(origin, _origin(rows, [key]))
     return _salted_join(marked, table, key, shares, origin, how, "shuffle_hash").drop(origin)
 
