@@ -6,6 +6,8 @@ whatever their names. An empty table stays empty, a null text counts as an empty
 languages and sources are values like any other.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from starmart.llm.decontamination import mark_contamination
 from starmart.llm.documents import dealt_out, shielded
 from starmart.llm.mixing import mix_sources, repetition_rates
 from starmart.llm.near_duplicates import drop_near_duplicates
-from starmart.llm.sharding import hilbert_shards
+from starmart.llm.sharding import hilbert_shards, write_shards
 from starmart.runtime.scratch import materialize, release
+from starmart.runtime.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +45,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that holds ten consecutive words of a benchmark item, or a whole shorter one."""
+    """Drop each row with ten consecutive words of a benchmark item, or a whole shorter one."""
     items = queries.benchmark(spark, sf_dir)
     return shielded(docs, lambda rows: mark_contamination(rows, items).where("NOT contaminated"))
 
@@ -56,7 +59,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or not, a `curve_index`, `shard` and `slot`, replacing any it has."""
+    """Give every row, repeated or not, a new `curve_index`, `shard` and `slot`."""
     return hilbert_shards(docs, queries.SHARD_DIMENSIONS, queries.SHARDS)
 
 
@@ -77,3 +80,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*stored)
         docs, stored = dealt_out(result), [result]
     return result
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a table of documents into training shards.")
+    parser.add_argument("tables_dir", help="folder with the Parquet tables")
+    parser.add_argument("out_dir", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.tables_dir), args.out_dir)
+
+
+if __name__ == "__main__":
+    main()
