@@ -3,7 +3,7 @@
 Every operator takes a DataFrame of documents with the columns `doc_id` and `text`. Unless its
 docstring says otherwise:
 
-- each input row gives one output row, so repeated rows stay repeated and an empty table stays empty;
+- each input row gives one output row, so repeated rows stay, and an empty table stays empty;
 - a null text counts as an empty one, and texts of any length are processed whole;
 - `doc_id` is only carried along, so it may be null or repeated;
 - further columns are kept, except that a result column replaces one of the same name.

@@ -119,7 +119,7 @@ def _decisions(ngrams: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.nd
 def _weigh(
     nodes: np.ndarray, counts: np.ndarray, log_mass: np.ndarray | None, levels: int
 ) -> _Weighted:
-    """Weight `levels` levels, from entries at `nodes`. `log_mass` is that of what lies below them."""
+    """Weight `levels` levels, from entries at `nodes`. `log_mass` is that of what lies below."""
     mixed, rest, path = np.zeros(counts.shape), np.ones(len(nodes)), np.arange(len(nodes))
     for _ in range(levels):
         nodes, merged = np.unique(nodes, return_inverse=True)

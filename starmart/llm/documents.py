@@ -60,7 +60,8 @@ def balanced_sample(examples: DataFrame, size: int) -> list[Row]:
     Rows that are very unlikely to be among the first are left out before any is sorted.
     """
     labelled = examples.where(F.isnotnull("label"))
-    totals = dict(labelled.groupBy("label").count().take(size + 1))
+    draw = uniform(*examples.columns)
+    totals = dict(labelled.groupBy("label").agg(F.approx_count_distinct(draw)).take(size + 1))
     if len(totals) > size:
         raise ValueError(f"A sample of {size} rows cannot hold every label")
     if not totals:
@@ -68,7 +69,6 @@ def balanced_sample(examples: DataFrame, size: int) -> list[Row]:
     per_label = size // len(totals)
     shares = [(3 * per_label + 30) / total for total in totals.values()]
     share = F.map_from_arrays(F.lit(list(totals)), F.lit(shares))[F.col("label")]
-    draw = uniform(*examples.columns)
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw))
     ranked = labelled.where(draw < share).distinct().withColumn("_place", place)
     return sorted(ranked.where(F.col("_place") <= per_label).drop("_place").collect())

@@ -49,7 +49,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def value_counts(values: Column) -> Column:
-    """The distinct elements of an array without nulls, ascending, as structs of `value`, `count`."""
+    """The `value` and `count` of each distinct element of an array without nulls, ascending."""
 
     def runs(ordered: Column) -> Column:
         def end_of_run(value: Column, i: Column) -> Column:

@@ -32,7 +32,7 @@ _TAGS = "lang_pred string, score double, lang_spans array<struct<start:int,end:i
 
 @dataclass
 class LanguageTagger:
-    """`lexicon` holds sorted word hashes; `listed_in` has the language of each, and one for others."""
+    """`lexicon` holds sorted word hashes; `listed_in` has the language of each, then "none"."""
 
     languages: list[str]
     lexicon: np.ndarray
@@ -43,7 +43,7 @@ class LanguageTagger:
     def features(
         self, words: Words, starts: np.ndarray, ends: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For every feature of the given words: the number of the word, and the feature's bucket."""
+        """For every feature of the given words: the number of its word, and its bucket."""
         whole = words.hashes(starts, ends)
         hashes = [whole, self.listed_in[table_rows(self.lexicon, whole)].astype(np.uint64)]
         for length in AFFIX_LENGTHS:
@@ -165,8 +165,10 @@ def _spans(words: Words, labels: np.ndarray, names: pa.Array) -> pa.ListArray:
     """Per text, the runs of words with one label."""
     texts = np.repeat(np.arange(len(words.counts)), words.counts)
     runs = texts * len(names) + labels
-    firsts, lasts = np.flatnonzero(np.diff(runs, prepend=-1)), np.flatnonzero(np.diff(runs, append=-1))
+    firsts = np.flatnonzero(np.diff(runs, prepend=-1))
+    lasts = np.flatnonzero(np.diff(runs, append=-1))
     origins = words.text_starts[texts[firsts]]
-    columns = [words.starts[firsts] - origins, words.ends[lasts] - origins, names.take(labels[firsts])]
+    starts, ends = words.starts[firsts] - origins, words.ends[lasts] - origins
+    columns = [starts, ends, names.take(labels[firsts])]
     spans = pa.StructArray.from_arrays(columns, ["start", "end", "lang"])
     return as_lists(spans, np.bincount(texts[firsts], minlength=len(words.counts)))

@@ -1,8 +1,9 @@
 """Group near-duplicate documents by SimHash, searching BK-trees of the distinct fingerprints.
 
-Fingerprints that differ in few bits agree in some whole blocks of bits. Those that agree in a choice
-of blocks form a shard, and each shard is held in trees of bounded size. Every fingerprint searches
-the trees of its own shards, so no link is missed. Tasks return spanning links, never all pairs.
+Fingerprints that differ in few bits agree in some whole blocks of bits. Those that agree in a
+choice of blocks form a shard, and each shard is held in trees of bounded size. Every fingerprint
+searches the trees of its own shards, so no link is missed. Tasks return spanning links, never all
+pairs.
 """
 
 from collections.abc import Iterator
@@ -67,7 +68,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
         F.min("doc_id").alias("component_id"),
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "key"))["key"].alias("representative"),
     )
-    return lookup(rooted, {"root": groups}).select(*signed.columns, "component_id", "representative")
+    grouped = lookup(rooted, {"root": groups})
+    return grouped.select(*signed.columns, "component_id", "representative")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
@@ -110,7 +112,7 @@ def block_masks(fingerprints: int, radius: int) -> list[int]:
 
 
 def _shard_trees(distinct: DataFrame, radius: int, tree_size: int) -> DataFrame:
-    """`shard`, `part`, `nodes` and `parents` of every tree that has something to be compared with."""
+    """`shard`, `part`, `nodes` and `parents` of the trees of all shards of two or more."""
 
     def shard(mask: int) -> Column:
         return F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask))
@@ -140,5 +142,7 @@ def _planted(batch: pa.RecordBatch) -> Iterator[list]:
 
 def _links(batch: pa.RecordBatch, radius: int) -> Iterator[list]:
     for part in chunks(_flat(batch["nodes"])[1] * _flat(batch["probes"])[1], _SEARCH_CHUNK):
-        nodes, parents, probes = (_flat(batch[name][part]) for name in ("nodes", "parents", "probes"))
+        nodes, parents, probes = (
+            _flat(batch[name][part]) for name in ("nodes", "parents", "probes")
+        )
         yield list(bk_trees.spanning_links(bk_trees.search(nodes[0], *parents, *probes, radius)))

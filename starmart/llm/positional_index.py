@@ -130,7 +130,7 @@ def _aligned_places(index: DataFrame, plans: DataFrame, slop: int) -> DataFrame:
 
 
 def _distance(slop: int) -> Column:
-    """How far the farthest word of the phrase is from its place; more than `slop` if it is absent."""
+    """How far the phrase's farthest word is from its place; more than `slop` if one is absent."""
 
     def displacement(word: Column, offset: Column) -> Column:
         def stands(shift: int) -> Column:

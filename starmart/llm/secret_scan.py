@@ -37,7 +37,7 @@ KINDS = (*SHAPES, RANDOM)
 def scan_secrets(
     docs: DataFrame, min_length: int = 20, false_discovery_rate: float = 0.05
 ) -> DataFrame:
-    """Add `secrets`: structs of `start`, `end` (code points, from 0), `kind`, `encoding`, `p_value`.
+    """Add `secrets`: structs of `start` and `end` in code points, `kind`, `encoding`, `p_value`.
 
     Each of `SHAPES` gives its leftmost matches that do not overlap. Besides, every token of at
     least `min_length` symbols that is more than letters of one case is tested for randomness in

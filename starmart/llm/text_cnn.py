@@ -21,8 +21,9 @@ POOLED = 3
 STEM_LENGTHS = (4, 5, 6)
 
 _WIDEST = max(WIDTHS)
+_FILTER_WIDTHS = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
 # Which inputs of a window of the widest width each filter may look at.
-_VISIBLE = np.arange(_WIDEST * DIMENSIONS) < DIMENSIONS * np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
+_VISIBLE = np.arange(_WIDEST * DIMENSIONS) < DIMENSIONS * _FILTER_WIDTHS[:, None]
 _STEPS, _TEXTS_PER_CLASS = 300, 16
 _DENSE_RATE, _EMBEDDING_RATE, _WORD_DROPOUT = 0.01, 1.5, 0.3
 
@@ -136,7 +137,9 @@ def _initial_model(negatives: list, positives: list, rng: np.random.Generator) -
     ]
     hashes, counts = np.unique(np.concatenate(seen), return_counts=True)
     hashes = hashes[counts > 1]
-    misses, hits = (one.searchsorted(hashes, "right") - one.searchsorted(hashes) + 0.5 for one in seen)
+    misses, hits = (
+        one.searchsorted(hashes, "right") - one.searchsorted(hashes) + 0.5 for one in seen
+    )
     odds = np.log(hits / (len(seen[1]) + 1)) - np.log(misses / (len(seen[0]) + 1))
 
     embeddings = rng.normal(0, 0.01, (len(hashes) + 1, DIMENSIONS))

@@ -71,16 +71,17 @@ def calibrate_thresholds(
     A wrong rejection costs `default` and a miss `1 - default`, the costs under which `default` is
     best for scores that are true chances. Of equal thresholds the lowest is taken.
     """
-    labelled = lookup(scored.select("doc_id", "lang", "score"), {"doc_id": _verdicts(labels)}, "inner")
+    scores = scored.select("doc_id", "lang", "score").where(F.isnotnull("lang"))
+    labelled = lookup(scores, {"doc_id": _verdicts(labels)}, "inner")
     level = F.floor(F.col("score") * _THRESHOLD_STEPS).alias("level")
-    histogram = labelled.where(F.isnotnull("lang")).groupBy("lang", level, "label").count()
-    step = F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1)))
+    histogram = labelled.groupBy("lang", level, "label").count()
+    tried = histogram.withColumn("step", F.explode(F.lit(list(range(1, _THRESHOLD_STEPS)))))
     is_wrong = (F.col("level") >= F.col("step")) != F.col("label")
-    cost = is_wrong.cast("int") * F.col("count") * F.when(F.col("label"), 1 - default).otherwise(default)
-    costs = histogram.withColumn("step", step).groupBy("lang", "step").agg(F.sum(cost).alias("cost"))
+    price = F.when(~is_wrong, 0).when(F.col("label"), 1 - default).otherwise(default)
+    costs = tried.groupBy("lang", "step").agg(F.sum(price * F.col("count")).alias("cost"))
     threshold = F.col("step") / _THRESHOLD_STEPS
-    burden = F.round(F.col("cost") + _CAUTION * F.abs(threshold - default), 6)
-    return costs.groupBy("lang").agg(F.min_by(threshold, F.struct(burden, "step")).alias("threshold"))
+    burden = F.struct(F.round(F.col("cost") + _CAUTION * F.abs(threshold - default), 6), "step")
+    return costs.groupBy("lang").agg(F.min_by(threshold, burden).alias("threshold"))
 
 
 def judge_toxicity(

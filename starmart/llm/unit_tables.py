@@ -44,11 +44,14 @@ def count_units(docs: DataFrame, units: Units, training: Column) -> DataFrame:
     def counted(chunk: pa.RecordBatch) -> Iterator[list]:
         distinct, numbers, lengths = units.encoded(chunk["text"])
         trains = np.repeat(chunk["trains"].to_numpy(zero_copy_only=False), lengths)
-        yield [distinct, np.bincount(numbers[trains], minlength=len(distinct)), np.bincount(numbers)]
+        in_training = np.bincount(numbers[trains], minlength=len(distinct))
+        yield [distinct, in_training, np.bincount(numbers)]
 
     texts = docs.select(text_bytes().alias("text"), training.eqNullSafe(True).alias("trains"))
     partial = map_text_chunks(texts, counted, f"unit {units.data_type}, count long, frequency long")
-    return partial.groupBy("unit").agg(*(F.sum(name).alias(name) for name in ("count", "frequency")))
+    return partial.groupBy("unit").agg(
+        *(F.sum(name).alias(name) for name in ("count", "frequency"))
+    )
 
 
 def sum_unit_values(
@@ -85,7 +88,8 @@ def sum_unit_values(
     rest = shuffled_lookup(rare, table.select("unit", *values), "unit", "inner").groupBy("row")
     rest = rest.agg(F.struct(*(F.sum(name).alias(name) for name in values)).alias("rest"))
     totals = [(F.col(name) + F.zeroifnull(f"rest.{name}")).alias(name) for name in values]
-    return partial.join(rest.hint("merge"), "row", "left").select("doc_id", "key", "n_units", *totals)
+    completed = partial.join(rest.hint("merge"), "row", "left")
+    return completed.select("doc_id", "key", "n_units", *totals)
 
 
 def _most_frequent(table: DataFrame, limit_bytes: int) -> DataFrame:

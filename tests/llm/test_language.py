@@ -73,7 +73,9 @@ def test_odd_rows_are_tagged_from_their_text_alone(spark, odd_docs, odd_corpus,
 
 def test_other_columns_are_kept_and_no_training_text_means_no_language(spark, tagger, empty_corpus):
     docs = corpus.with_clashing_columns(corpus.numbered(spark, ["kaki"]))
-    corpus.assert_only_results_replace_columns(identify_languages(docs, tagger), "lang_pred", "score")
+    corpus.assert_only_results_replace_columns(
+        identify_languages(docs, tagger), "lang_pred", "score"
+    )
     untrained = fit_language_tagger(docs.limit(0))
     assert_rows(identify_languages(docs, untrained).select("lang_pred", "score"), [("und", 0.0)])
     assert queries.language_id(spark, empty_corpus).isEmpty()

@@ -22,7 +22,9 @@ def plain_simhash(text: str | None) -> int:
 
 
 def close_pairs(values: Iterable[int], radius: int) -> list[tuple[int, int]]:
-    return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= radius]
+    return [
+        (a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= radius
+    ]
 
 
 def groups_of(values: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, frozenset]:
@@ -88,8 +90,11 @@ def test_odd_documents_and_chains_of_edits_equal_brute_force(spark, odd_docs, tm
 
 
 def test_one_row_of_each_group_stays(spark, empty_corpus):
-    rows = [(5, "a b"), (3, "A  b"), (3, "A  b"), (None, "a b"), (None, "c"), (5, "d"), (9, None), (8, "")]
-    docs = corpus.with_clashing_columns(corpus.frame(spark, [corpus.Document(*row) for row in rows]))
+    rows = [(5, "a b"), (3, "A  b"), (3, "A  b"), (None, "a b")]
+    rows += [(None, "c"), (5, "d"), (9, None), (8, "")]
+    docs = corpus.with_clashing_columns(
+        corpus.frame(spark, [corpus.Document(*row) for row in rows])
+    )
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     corpus.assert_only_results_replace_columns(kept)

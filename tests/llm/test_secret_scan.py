@@ -36,7 +36,8 @@ def random_tokens(spark, texts: list[str]) -> list[list[str]]:
 
 def test_known_shapes_equal_a_plain_search(spark, odd_docs, tmp_path):
     rng = random.Random(0)
-    pieces = "token secret API_KEY apikey = : ' \" AKIA ABCDEFG 0123abcd 0123abcd é 😀 \n ſecret".split(" ")
+    pieces = "token secret ſecret API_KEY apikey = : ' \" é 😀 \n".split(" ")
+    pieces += ["AKIA", "ABCDEFG", "0123abcd", "0123abcd"]
     texts = ["".join(rng.choices([*pieces, " ", "="], k=60)) for _ in range(300)]
     texts.append(" ".join(f"{rng.getrandbits(70):x}" for _ in range(20_000)))
     docs = odd_docs + [corpus.Document(1000 + no, text) for no, text in enumerate(texts)]

@@ -44,7 +44,9 @@ def test_the_gradients_are_those_of_the_loss():
 def test_an_insult_is_found_at_the_end_of_a_very_long_text(spark, odd_corpus):
     docs, labels = queries.documents(spark, odd_corpus), queries.labels(spark, odd_corpus)
     long = corpus.prose(random.Random(5), 200_000)
-    texts = corpus.with_clashing_columns(corpus.numbered(spark, [long, long + " Grumph!", None, ""]))
+    texts = corpus.with_clashing_columns(
+        corpus.numbered(spark, [long, long + " Grumph!", None, ""])
+    )
     scored = toxicity.score_toxicity(texts, toxicity.fit_toxicity_model(docs, labels)).drop("text")
     judged = toxicity.judge_toxicity(scored, labels.limit(0))
     corpus.assert_only_results_replace_columns(judged, "score", "threshold", "rejected")
@@ -70,7 +72,9 @@ def test_odd_rows_are_scored_without_their_held_out_labels(spark, odd, odd_corpu
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     labels = [(no, 1 if corpus.fold(no, 4) == 2 else toxic) for no, toxic in odd["labels"]]
     docs = [doc._replace(lang="zz", source=None) for doc in reversed(odd["documents"])]
-    again = queries.toxicity_scores(spark, corpus.write_corpus(tmp_path, documents=docs, labels=labels))
+    again = queries.toxicity_scores(
+        spark, corpus.write_corpus(tmp_path, documents=docs, labels=labels)
+    )
     assert_rows(again.select(*columns), rows)
 
 
