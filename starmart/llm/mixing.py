@@ -75,7 +75,9 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     counted = rated.select(*map(quoted, docs.columns), count.alias(times))
     copies = repeat_rows(counted, times, most, "copy").drop(times)
     shuffle_key = F.xxhash64(F.lit(seed), "copy", "doc_id", "text")
-    return copies.withColumn("shuffle_key", shuffle_key).orderBy("shuffle_key")
+    # The task number lets the sort cut through the copies of a row that is repeated very often.
+    keyed = copies.withColumn("shuffle_key", shuffle_key)
+    return keyed.orderBy("shuffle_key", F.spark_partition_id())
 
 
 def _source_key() -> Column:
