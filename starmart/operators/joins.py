@@ -132,12 +132,14 @@ def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[object,
         .agg(counted_column.alias("_column"), F.count("*").alias("_rows"))
     )
     sampled = counts.agg(F.max("_rows")).scalar()
-    frequent = counts.where(F.col("_rows") >= MIN_SAMPLED_ROWS).where(F.isnotnull("_column"))
+    frequent = counts.where(F.col("_rows") >= MIN_SAMPLED_ROWS)
     shares = frequent.withColumn("_share", F.col("_rows") / sampled)
     half_a_partition = 0.5 / shuffle_partitions(rows.sparkSession)
     hot: dict[str, dict[object, float]] = {}
     for found in shares.where(F.col("_share") >= half_a_partition).collect():
-        hot.setdefault(found["_column"], {})[found[found["_column"]]] = found["_share"]
+        # The total is dropped only here. A filter would keep Spark from sharing the one scan.
+        if column := found["_column"]:
+            hot.setdefault(column, {})[found[column]] = found["_share"]
     return hot
 
 
