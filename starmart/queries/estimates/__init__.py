@@ -30,4 +30,4 @@ def approx_basket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each year's ten best product names, with revenue right to 0.01% of the year's sales."""
     book = PrimarySource.from_folder(spark, source_dir)
-    return estimates.estimate_top_products(book, 10, ["year"])
+    return estimates.estimate_top_products(book, 10)
