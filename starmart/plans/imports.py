@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType
 
 from starmart.functions import typed_text
 from starmart.operators.columns import any_of, map_columns, select_existing
@@ -15,10 +15,18 @@ from starmart.plans.refresh import REJECTS
 from starmart.plans.warehouse import FACT
 from starmart.runtime.scratch import materialize, release
 from starmart.runtime.threads import run_together
-from starmart.schemas import UNIFIED_FACT_ORDER
+from starmart.schemas import FACT_ORDER
 from starmart.sources.extract import list_tables
 from starmart.sources.stores import TableStore, check_not_same
 
+# A foreign fact may name its products by id, since it knows nothing of the warehouse's keys.
+_FACT_TYPES = {
+    "source": StringType(),
+    "order_id": LongType(),
+    "product_id": LongType(),
+    **{field.name: field.dataType for field in FACT_ORDER},
+}
+
 
 def load_typed(
     exports: TableStore, target: TableStore, tables: Iterable[str] | None = None
@@ -51,11 +59,11 @@ def import_fact(
     as text, to the table of rejected lines; a malformed id or date is null. Returns the stored
     fact.
     """
-    mapped = select_existing(map_columns(foreign, mapping), UNIFIED_FACT_ORDER.names)
+    mapped = select_existing(map_columns(foreign, mapping), _FACT_TYPES)
     text = mapped.select(*(F.col(name).cast("string") for name in mapped.columns))
     values, malformed = {}, [F.lit(False)]
     for name in text.columns:
-        dtype, given = UNIFIED_FACT_ORDER[name].dataType, F.col(name)
+        dtype, given = _FACT_TYPES[name], F.col(name)
         if isinstance(dtype, DecimalType):
             form = typed_text.Form(typed_text.NUMBER.pattern, dtype)
             values[name] = form.parse(given)
