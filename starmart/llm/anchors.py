@@ -1,7 +1,7 @@
 """Sample the positions of texts so that equal passages are sampled alike.
 
 A position is an anchor if, of the 8-byte strings that start in the `spacing + 1` places from it on,
-the first or the last has the smallest hash. That depends on `spacing + 8` bytes and nothing else,
+the smallest hash first appears at either end. That depends on `spacing + 8` bytes and nothing else,
 and makes at least one of any `spacing` positions in a row an anchor; about two are. See Kempa and
 Kociumaka, "String Synchronizing Sets" (STOC 2019).
 """
@@ -46,10 +46,19 @@ def find_anchors(texts: list[bytes], spacing: int) -> Anchors:
     return Anchors(data, positions, numbers, bounds[numbers], bounds[numbers + 1], after_previous)
 
 
+def ends_of_runs(same_as_next: np.ndarray, text_numbers: np.ndarray) -> np.ndarray:
+    """The anchors that are not inside a run of equal ones in one text.
+
+    Periodic text has an anchor in every period. The first and the last can stand for them all.
+    """
+    tied = np.concatenate([[False], same_as_next & (np.diff(text_numbers) == 0), [False]])
+    return np.flatnonzero(~(tied[:-1] & tied[1:])[: len(text_numbers)])
+
+
 def _in_block(block: bytes, spacing: int) -> np.ndarray:
     grams = np.ndarray(len(block) - GRAM_BYTES + 1, "<u8", block, strides=(1,))
     hashes = (grams * np.uint64(0x9E3779B97F4A7C15) >> 32).astype(np.uint32)
     smallest, covered = hashes, 1
-    while step := min(covered, spacing + 1 - covered):
+    while step := min(covered, spacing - covered):
         smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
-    return np.flatnonzero((smallest == hashes[:-spacing]) | (smallest == hashes[spacing:]))
+    return np.flatnonzero((hashes[:-spacing] <= smallest[1:]) | (hashes[spacing:] < smallest[:-1]))

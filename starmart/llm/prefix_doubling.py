@@ -1,110 +1,127 @@
-"""Find the repeated windows of some texts by distributed prefix doubling over a sparse suffix array.
+"""Find the repeated windows of texts by distributed prefix doubling over a sparse suffix array.
 
 Only the suffixes at anchors are ranked, since equal windows have their anchors in the same places.
-First each is ranked by its piece of text. Each round then sorts the pairs of a suffix's rank and
-the rank twice as many anchors on as in the round before, and reranks. A suffix leaves when its rank
-is unique, or when the rank covers its *core*: the pieces that lie in every window of which it is the
-first anchor. Equal windows have equal cores, so all that is left is to compare the few bytes on
-either side, the *margin*. Ranks come from the bytes themselves, so the result is exact.
+A suffix is read as a chain of pieces, each starting at the last anchor that the one before reaches.
+It is first ranked by one piece. Each round then sorts the pairs of its rank and the rank of the
+suffix 1, 2, 4, ... pieces on, and reranks. A suffix leaves when its rank is unique, or when one
+more piece would pass the end of a window of which it is the first anchor. What its rank then covers
+is its *core*. Equal windows have equal cores, so all that is left is to compare the bytes on either
+side, the *margin*. Ranks come from the bytes themselves, so the result is exact.
 """
 
-from collections import Counter
+import operator
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.anchors import GRAM_BYTES, find_anchors, piece_bytes
-from starmart.llm.batches import chunks, map_batches, map_text_chunks
+from starmart.llm import margins
+from starmart.llm.anchors import GRAM_BYTES, ends_of_runs, find_anchors, piece_bytes
+from starmart.llm.batches import as_lists, map_text_chunks
 from starmart.operators.columns import union_all
 from starmart.runtime.scratch import materialize, release
 from starmart.runtime.sizes import shuffle_partitions
 
-# The margins of a core with more suffixes than this are compared by a shuffle, not in one task.
-GROUP_LIMIT = 5000
-
-# `reach` counts the anchors of the core. `first` starts the suffix's first window, `lead` bytes
-# before the anchor. `margin` is the text of all its windows with the core cut out, and each window
-# has `outside` bytes of that.
+# `partners` has, for each round that the suffix takes part in, the `position` of the suffix to pair
+# it with and the `gap` in bytes to that. The columns after `piece` are described in `margins`.
 _SUFFIXES = (
-    "text_id long, anchor int, position int, reach int, piece binary, "
-    "first int, lead int, outside int, margin binary"
+    "text_id long, position int, partners array<struct<position:int,gap:int>>, piece binary, "
+    "first int, skipped int, lead int, outside int, margin binary"
 )
-_PLACE = ["text_id", "anchor", "position", "reach"]
-_CORE = ["round", "rank"]
+_PLACE = ["text_id", "position", "partners"]
 
 
-def repeated_windows(texts: DataFrame, length: int, group_limit: int = GROUP_LIMIT) -> DataFrame:
+def repeated_windows(texts: DataFrame, length: int, group_limit: int) -> DataFrame:
     """Stored spans (`text_id`, `start`, `end`) that cover the windows of `length` bytes that recur.
 
     `texts` has a unique `text_id` and a binary `text`. The spans may overlap.
     """
     suffixes = materialize(map_text_chunks(texts, partial(_suffixes, length=length), _SUFFIXES))
     rounds = _double(suffixes)
-    cores = union_all(
-        ranked.where(F.col("reach") <= 2**no).withColumn("round", F.lit(no))
+    finished = union_all(
+        ranked.where(F.size("partners") == no).withColumn("round", F.lit(no))
         for no, ranked in enumerate(rounds)
     )
+    cores = materialize(finished.drop("partners"))
+    release(*rounds)
     with_windows = suffixes.where(F.length("margin") >= F.col("outside"))
-    margins = materialize(
-        with_windows.join(cores.hint("shuffle_hash"), ["text_id", "anchor"]).select(
-            *_CORE, "count", "text_id", "first", "lead", "outside", "margin"
-        )
-    )
-    release(suffixes, *rounds)
-    spans = materialize(
-        _compare_in_tasks(margins.where(F.col("count") <= group_limit), length).unionByName(
-            _compare_by_shuffle(margins.where(F.col("count") > group_limit), length)
-        )
-    )
-    release(margins)
+    joined = with_windows.join(cores.hint("shuffle_hash"), ["text_id", "position"])
+    sharing = materialize(joined.select(*margins.CORE, *margins.MEMBER, "outside", "count"))
+    release(suffixes, cores)
+    spans = materialize(margins.repeated_spans(sharing, length, group_limit))
+    release(sharing)
     return spans
 
 
 def _suffixes(chunk: pa.RecordBatch, length: int) -> Iterator[list]:
-    spacing = (length - GRAM_BYTES) // 6
+    """The columns of `_SUFFIXES` for the anchors of some texts."""
+    spacing = (length - GRAM_BYTES) // 5
     piece = piece_bytes(spacing)
     data, at, numbers, starts, ends, firsts = find_anchors(chunk["text"].to_pylist(), spacing)
-    last = np.searchsorted(at, np.minimum(at + length - spacing + 1, ends) - piece, "right") - 1
-    own, core_ends = np.arange(len(at)), at[last] + piece
-    bounds = np.column_stack([firsts, at, core_ends, np.minimum(at + length, ends)])
-    for part in chunks(np.full(len(at), length)):
-        rows = bounds[part].tolist()
-        yield [
-            chunk["text_id"].take(numbers[part]),
-            own[part] - np.searchsorted(at, starts[part]),
-            at[part] - starts[part],
-            last[part] - own[part] + 1,
-            [data[anchor : anchor + piece] for _, anchor, _, _ in rows],
-            firsts[part] - starts[part],
-            at[part] - firsts[part],
-            length - (core_ends[part] - at[part]),
-            [data[first:anchor] + data[core_end:end] for first, anchor, core_end, end in rows],
-        ]
+    lasts = np.minimum(at + length, ends)
+    all_windows = (data[first:last] for first, last in zip(firsts.tolist(), lasts.tolist()))
+    kept = ends_of_runs(np.fromiter(starmap(operator.eq, pairwise(all_windows)), bool), numbers)
+
+    following = np.searchsorted(at, np.minimum(at + piece, ends - piece), "right") - 1
+    # Which anchor follows depends on two pieces of text, and those must lie in every window.
+    chains, reach = _chains(kept, at, following, length - spacing + 1 - 2 * piece)
+    covered = 2 ** np.arange(chains.shape[1].bit_length())
+    offsets = np.minimum(reach[:, None] - covered, covered)
+    owners, rounds = np.nonzero(offsets > 0)
+    partners = chains[owners, offsets[owners, rounds]]
+    stand_ins = kept[np.searchsorted(kept, partners, "right") - 1]
+    pairs = [at[stand_ins] - starts[partners], at[partners] - at[kept][owners]]
+
+    core_ends = at[chains[:, -1]] + piece
+    bounds = np.column_stack([firsts[kept], at[kept], core_ends, lasts[kept]]).tolist()
+    yield [
+        chunk["text_id"].take(numbers[kept]),
+        (at - starts)[kept],
+        as_lists(pa.StructArray.from_arrays(pairs, ["position", "gap"]), (offsets > 0).sum(axis=1)),
+        [data[anchor : anchor + piece] for _, anchor, _, _ in bounds],
+        (firsts - starts)[kept],
+        at[np.append(kept, len(at))[1:] - 1] - at[kept],
+        (at - firsts)[kept],
+        length - (core_ends - at[kept]),
+        [data[first:anchor] + data[core_end:last] for first, anchor, core_end, last in bounds],
+    ]
+
+
+def _chains(
+    heads: np.ndarray, positions: np.ndarray, following: np.ndarray, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """From each head, the anchors that follow while within `limit` bytes, and how many there are.
+
+    Each chain is a row, padded with its last anchor.
+    """
+    links, reach = [heads], np.ones(len(heads), np.int64)
+    while True:
+        last = links[-1]
+        goes_on = (positions[last] - positions[heads] <= limit) & (following[last] > last)
+        if not goes_on.any():
+            return np.column_stack(links), reach
+        links.append(np.where(goes_on, following[last], last))
+        reach += goes_on
 
 
 def _double(suffixes: DataFrame) -> list[DataFrame]:
     """For round `n`, the suffixes that share the rank of their first `2 ** n` pieces, or all."""
     rounds = [_rerank(suffixes, ["piece"])]
     while True:
-        ranked, covered = rounds[-1], 2 ** (len(rounds) - 1)
-        unfinished = ranked.where(F.col("reach") > covered)
+        ranked, done = rounds[-1], len(rounds) - 1
+        unfinished = ranked.where(F.size("partners") > done)
         if unfinished.isEmpty():
             return rounds
-        offset = F.least(F.col("reach") - covered, F.lit(covered))
-        ahead = ranked.selectExpr(
-            "text_id", "anchor AS partner", "position AS partner_at", "rank AS partner_rank"
+        own = unfinished.withColumn("partner", F.col("partners")[done]).selectExpr(
+            *_PLACE, "rank AS own", "partner.position AS at", "partner.gap"
         )
-        paired = unfinished.withColumn("partner", F.col("anchor") + offset).join(
-            ahead, ["text_id", "partner"]
-        )
-        pairs = materialize(
-            paired.selectExpr(*_PLACE, "rank AS own", "partner_at - position AS gap", "partner_rank")
-        )
-        rounds.append(_rerank(pairs, ["own", "gap", "partner_rank"]))
+        ahead = ranked.selectExpr("text_id", "position AS at", "rank AS ahead")
+        pairs = materialize(own.join(ahead.hint("shuffle_hash"), ["text_id", "at"]).drop("at"))
+        rounds.append(_rerank(pairs, ["own", "gap", "ahead"]))
         release(pairs)
 
 
@@ -117,64 +134,7 @@ def _rerank(suffixes: DataFrame, keys: Sequence[str]) -> DataFrame:
     ranks = materialize(shared.orderBy(*keys).withColumn("rank", F.monotonically_increasing_id()))
     half_a_partition = suffixes.count() / shuffle_partitions(suffixes.sparkSession) / 2
     hot = F.broadcast(ranks.where(F.col("count") > half_a_partition))
-    others = suffixes.join(hot, keys, "left_anti").join(ranks, keys)
+    others = suffixes.join(hot, keys, "left_anti").join(ranks.hint("shuffle_hash"), keys)
     ranked = materialize(others.union(suffixes.join(hot, keys)).select(*_PLACE, "rank", "count"))
     release(ranks)
     return ranked
-
-
-def _compare_in_tasks(margins: DataFrame, length: int) -> DataFrame:
-    """Per suffix, the span of its windows that another suffix of its core also has."""
-
-    def compared(batch: pa.RecordBatch) -> Iterator[list]:
-        for part in chunks(batch["members"].value_lengths().to_numpy(), 10 * GROUP_LIMIT):
-            spans = []
-            for core in batch[part].to_pylist():
-                shapes = [(member["lead"], member["margin"]) for member in core["members"]]
-                shifts = _repeated_shifts(Counter(shapes), core["outside"])
-                for member, shape in zip(core["members"], shapes, strict=True):
-                    if found := shifts[shape]:
-                        first = member["first"]
-                        spans.append((member["text_id"], first + found[0], first + found[-1] + length))
-            yield list(np.array(spans, np.int64).reshape(-1, 3).T)
-
-    members = F.collect_list(F.struct("text_id", "first", "lead", "margin")).alias("members")
-    cores = margins.repartition(*_CORE).groupBy(*_CORE, "outside").agg(members)
-    return map_batches(cores.drop(*_CORE), compared, "text_id long, start int, end int")
-
-
-def _repeated_shifts(copies: Counter, outside: int) -> dict[tuple, Sequence[int]]:
-    """For each counted (lead, margin) of one core, the numbers of its windows that recur."""
-    shifts = {shape: range(len(shape[1]) - outside + 1) for shape in copies}
-    if min(copies.values()) > 1:
-        return shifts
-    windows = {
-        (lead, margin): [(lead - shift, margin[shift : shift + outside]) for shift in own]
-        for (lead, margin), own in shifts.items()
-    }
-    seen = Counter([window for own in windows.values() for window in own])
-    for shape, own in windows.items():
-        if copies[shape] == 1:
-            shifts[shape] = [shift for shift, window in enumerate(own) if seen[window] > 1]
-    return shifts
-
-
-def _compare_by_shuffle(margins: DataFrame, length: int) -> DataFrame:
-    """`_compare_in_tasks` for cores of any size: count each window, and take out the unique ones."""
-    shifts = F.sequence(F.lit(0), F.length("margin") - F.col("outside"))
-    owner = [F.min(name).alias(name) for name in ("text_id", "first")]
-    shapes = margins.groupBy(*_CORE, "outside", "lead", "margin").agg(F.count("*").alias("n"), *owner)
-    window = F.substring("margin", F.col("shift") + 1, F.col("outside"))
-    windows = shapes.withColumn("shift", F.explode(shifts)).groupBy(
-        *_CORE, F.col("lead") - F.col("shift"), window
-    )
-    counted = windows.agg(F.sum("n").alias("n"), F.min("shift").alias("shift"), *owner)
-    unique = counted.where("n = 1").groupBy("text_id", "first")
-    marked = margins.join(
-        unique.agg(F.collect_list("shift").alias("unique")), ["text_id", "first"], "left"
-    ).withColumn("shifts", F.array_except(shifts, F.coalesce("unique", F.array())))
-    return marked.where(F.size("shifts") > 0).select(
-        "text_id",
-        (F.col("first") + F.array_min("shifts")).alias("start"),
-        (F.col("first") + F.array_max("shifts") + length).alias("end"),
-    )

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from starmart.llm.anchors import GRAM_BYTES, find_anchors, piece_bytes
+from starmart.llm.anchors import GRAM_BYTES, ends_of_runs, find_anchors, piece_bytes
 from starmart.llm.batches import map_batches, map_text_chunks
 from starmart.llm.documents import attach, document_key
 from starmart.llm.expressions import let, merge_spans, span, text_bytes
-from starmart.llm.prefix_doubling import GROUP_LIMIT, repeated_windows
+from starmart.llm.margins import GROUP_LIMIT
+from starmart.llm.prefix_doubling import repeated_windows
 from starmart.operators.joins import lookup, shuffled_lookup
 from starmart.runtime.scratch import materialize, release
 from starmart.runtime.session import job_settings
@@ -43,7 +44,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, group_limit: int = GROUP_
         found = _repeated_spans(docs, length, group_limit)
     marked = attach(docs, found.toDF("key", "repeats"))
     marked = marked.withColumn("repeats", F.coalesce("repeats", F.array()))
-    return marked.withColumn("kept", let(text_bytes(), lambda data: _without(data, F.col("repeats"))))
+    return marked.withColumn(
+        "kept", let(text_bytes(), lambda data: _without(data, F.col("repeats")))
+    )
 
 
 def _repeated_spans(docs: DataFrame, length: int, group_limit: int) -> DataFrame:
@@ -73,9 +76,8 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
     texts = docs.where(F.octet_length("text") >= length).select(
         document_key().alias("key"), F.xxhash64("text").alias("doc"), text_bytes().alias("text")
     )
-    pieces = map_text_chunks(
-        texts.drop("key"), partial(_pieces, spacing=spacing), "piece long, doc long, start int, end int"
-    )
+    hashed = partial(_pieces, spacing=spacing)
+    pieces = map_text_chunks(texts.drop("key"), hashed, "piece long, doc long, start int, end int")
     # The task number lets the sort cut through the copies of a very frequent piece.
     ordered = pieces.withColumn("task", F.spark_partition_id()).repartitionByRange("piece", "task")
     shared = map_batches(
@@ -89,7 +91,9 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
     cut = matched.select("key", "text", F.inline("spans")).selectExpr(
         "key", "start AS offset", "substring(text, start + 1, end - start) AS text"
     )
-    places = materialize(cut.where(F.length("text") >= length).withColumn("digest", F.sha2("text", 256)))
+    places = materialize(
+        cut.where(F.length("text") >= length).withColumn("digest", F.sha2("text", 256))
+    )
     release(candidates)
     return places
 
@@ -99,8 +103,10 @@ def _pieces(chunk: pa.RecordBatch, spacing: int) -> Iterator[list]:
     piece = piece_bytes(spacing)
     data, at, numbers, starts, ends, firsts = find_anchors(chunk["text"].to_pylist(), spacing)
     hashes = np.array([xxh3_64_intdigest(data[i : i + piece]) for i in at.tolist()], np.uint64)
-    lasts = np.minimum(np.append(at, len(data))[1:] + piece - 1, ends)
-    yield [hashes.view(np.int64), chunk["doc"].take(numbers), firsts - starts, lasts - starts]
+    kept = ends_of_runs(np.diff(hashes) == 0, numbers)
+    lasts = np.minimum(np.append(at[kept], len(data))[1:] + piece - 1, ends[kept])
+    spans = np.stack([firsts[kept], lasts]) - starts[kept]
+    yield [hashes[kept].view(np.int64), chunk["doc"].take(numbers[kept]), *spans]
 
 
 def _recurring(batch: pa.RecordBatch) -> Iterator[list]:
