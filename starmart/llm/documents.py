@@ -1,12 +1,11 @@
-"""Name documents, join results back to them, and draw bounded samples from them."""
+"""Name documents, join results back to them, and keep their other columns intact."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.names import quoted
-from starmart.llm.expressions import uniform
 from starmart.operators.columns import spare_name
 from starmart.operators.joins import shuffled_lookup
 from starmart.runtime.sizes import input_sizes
@@ -51,24 +50,3 @@ def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     keyed = kept.withColumn(key, document_key())
     joined = shuffled_lookup(keyed, results.withColumnRenamed("key", key), key, how)
     return joined.select(*map(quoted, kept.columns), *added)
-
-
-def balanced_sample(examples: DataFrame, size: int) -> list[Row]:
-    """Up to `size` distinct rows, shared equally among the non-null values of `label`.
-
-    A label's rows are those of the smallest hash, so the choice depends on their content alone.
-    Rows that are very unlikely to be among the first are left out before any is sorted.
-    """
-    labelled = examples.where(F.isnotnull("label"))
-    draw = uniform(*examples.columns)
-    totals = dict(labelled.groupBy("label").agg(F.approx_count_distinct(draw)).take(size + 1))
-    if len(totals) > size:
-        raise ValueError(f"A sample of {size} rows cannot hold every label")
-    if not totals:
-        return []
-    per_label = size // len(totals)
-    shares = [(3 * per_label + 30) / total for total in totals.values()]
-    share = F.map_from_arrays(F.lit(list(totals)), F.lit(shares))[F.col("label")]
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw))
-    ranked = labelled.where(draw < share).distinct().withColumn("_place", place)
-    return sorted(ranked.where(F.col("_place") <= per_label).drop("_place").collect())

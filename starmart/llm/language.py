@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import as_lists, per_text, ranges, sums_by_run
 from starmart.llm.crf import forward_backward
-from starmart.llm.documents import balanced_sample
+from starmart.llm.training import balanced_sample, fit_in_one_task
 from starmart.llm.words import Words, table_rows
 from starmart.operators.columns import spare_name
 
@@ -93,21 +93,7 @@ def fit_language_tagger(
     examples = docs.where(F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string").alias("label"), excerpt.alias("text")
     )
-    sample = balanced_sample(examples, sample_size)
-    words = Words([row.text.encode() for row in sample])
-    languages = sorted({row.label for row, count in zip(sample, words.counts) if count})
-    numbers = {language: no for no, language in enumerate(languages)}
-    labels = np.repeat([numbers.get(row.label, 0) for row in sample], words.counts).astype(np.int64)
-    size = max(len(languages), 1)
-    tagger = LanguageTagger(
-        languages,
-        *_lexicon(words, labels, size),
-        weights=np.zeros((size, FEATURE_BUCKETS), np.float32),
-        transitions=np.zeros((size, size)),
-    )
-    if len(languages) > 1:
-        _train(tagger, words, labels)
-    return tagger
+    return fit_in_one_task(balanced_sample(examples, sample_size), _fit)
 
 
 def identify_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
@@ -127,6 +113,23 @@ def identify_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     return tagged.withColumns({name: F.col(tags)[name] for name in fields}).drop(tags)
 
 
+def _fit(texts: list[bytes], text_languages: list[str]) -> LanguageTagger:
+    words = Words(texts)
+    languages = sorted({name for name, count in zip(text_languages, words.counts) if count})
+    numbers = {name: no for no, name in enumerate(languages)}
+    labels = np.array([numbers.get(name, 0) for name in text_languages], int).repeat(words.counts)
+    size = max(len(languages), 1)
+    tagger = LanguageTagger(
+        languages,
+        *_lexicon(words, labels, size),
+        weights=np.zeros((size, FEATURE_BUCKETS), np.float32),
+        transitions=np.zeros((size, size)),
+    )
+    if len(languages) > 1:
+        _train(tagger, words, labels)
+    return tagger
+
+
 def _lexicon(words: Words, labels: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """List each word that recurs under the language that uses it most.
 

@@ -25,7 +25,7 @@ _FILTER_WIDTHS = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
 # Which inputs of a window of the widest width each filter may look at.
 _VISIBLE = np.arange(_WIDEST * DIMENSIONS) < DIMENSIONS * _FILTER_WIDTHS[:, None]
 _STEPS, _TEXTS_PER_CLASS = 300, 16
-_DENSE_RATE, _EMBEDDING_RATE, _WORD_DROPOUT = 0.01, 1.5, 0.3
+_DENSE_RATE, _EMBEDDING_RATE, _WORD_DROPOUT = 0.01, 2.5, 0.3
 
 
 @dataclass
@@ -75,8 +75,9 @@ def fit_text_cnn(texts: Sequence[bytes], labels: Sequence[bool], prevalence: flo
     rng = np.random.default_rng(0)
     model = _initial_model(negatives, positives, rng)
     if negatives and positives:
-        rows = [[table_rows(model.hashes, one) for one in side] for side in (negatives, positives)]
-        _train(model, rows, rng)
+        for text in negatives + positives:
+            text[:] = table_rows(model.hashes, text)
+        _train(model, [negatives, positives], rng)
     else:
         model.weights[:] = 0
     model.bias += np.log(prevalence / (1 - prevalence))
@@ -84,9 +85,9 @@ def fit_text_cnn(texts: Sequence[bytes], labels: Sequence[bool], prevalence: flo
 
 
 def pieces(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Per word, the hash of the whole and those of its first letters."""
+    """Per word, the 32-bit hash of the whole and those of its first letters."""
     stems = [words.hashes(starts, np.minimum(starts + n, ends), kind=n) for n in STEM_LENGTHS]
-    return np.column_stack([words.hashes(starts, ends), *stems])
+    return np.column_stack([words.hashes(starts, ends), *stems]).astype(np.uint32)
 
 
 def _min_hash(words: np.ndarray) -> bytes:
@@ -132,7 +133,7 @@ def _initial_model(negatives: list, positives: list, rng: np.random.Generator) -
         return text[np.unique(text[:, 0], return_index=True)[1]].ravel()
 
     seen = [
-        np.sort(np.concatenate([np.empty(0, np.uint64), *map(of_distinct_words, examples)]))
+        np.sort(np.concatenate([np.empty(0, np.uint32), *map(of_distinct_words, examples)]))
         for examples in (negatives, positives)
     ]
     hashes, counts = np.unique(np.concatenate(seen), return_counts=True)
@@ -152,7 +153,12 @@ def _initial_model(negatives: list, positives: list, rng: np.random.Generator) -
 
 
 def _train(model: TextCnn, classes: list[list[np.ndarray]], rng: np.random.Generator) -> None:
-    """Adam for the dense weights. Plain steps for the embeddings keep rare words near zero."""
+    """Adam for the dense weights. Plain steps for the embeddings keep rare words near zero.
+
+    Those steps are smaller the more often a text is seen, or a few texts would be learned by heart.
+    """
+    passes = _STEPS * _TEXTS_PER_CLASS / min(map(len, classes))
+    embedding_rate = _EMBEDDING_RATE / np.sqrt(max(passes, 1))
     dense = [model.filters, model.filter_biases, model.weights, model.bias]
     means, squares = ([np.zeros_like(values) for values in dense] for _ in range(2))
     labels = np.repeat([0, 1], _TEXTS_PER_CLASS)
@@ -161,7 +167,7 @@ def _train(model: TextCnn, classes: list[list[np.ndarray]], rng: np.random.Gener
         unknown = len(model.hashes)
         thinned = [np.where(rng.random(one.shape) < _WORD_DROPOUT, unknown, one) for one in batch]
         dense_gradients, rows, row_gradients = gradients(model, thinned, labels)
-        np.subtract.at(model.embeddings, rows, _EMBEDDING_RATE * row_gradients)
+        np.subtract.at(model.embeddings, rows, embedding_rate * row_gradients)
         model.embeddings[-1] = 0
         for values, gradient, mean, square in zip(dense, dense_gradients, means, squares):
             mean += 0.1 * (gradient - mean)

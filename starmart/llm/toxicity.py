@@ -1,15 +1,16 @@
 """Score documents for toxicity with a convolutional classifier, and reject them by language."""
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.names import quoted
 from starmart.llm.batches import per_text
-from starmart.llm.documents import balanced_sample
 from starmart.llm.expressions import text_bytes
 from starmart.llm.text_cnn import TextCnn, fit_text_cnn
-from starmart.operators.columns import literal_array
+from starmart.llm.training import balanced_sample, fit_in_one_task
 from starmart.operators.joins import lookup
 from starmart.runtime.scratch import materialize
 
@@ -33,20 +34,16 @@ def fit_toxicity_model(
     """
     known = materialize(_verdicts(labels).join(docs.select("doc_id").distinct(), "doc_id"))
     toxic, labelled = known.agg(F.count_if("label"), F.count("*")).first()
-    chosen = dict(balanced_sample(known.select("doc_id", "label"), sample_size))
-    ids = docs.sparkSession.range(1).select(
-        F.explode(literal_array(chosen, dict(known.dtypes)["doc_id"])).alias("doc_id")
-    )
-    found = docs.join(F.broadcast(ids), "doc_id", "left_semi").groupBy("doc_id")
+    chosen = F.broadcast(balanced_sample(known, sample_size))
+    found = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "label")
     texts = materialize(found.agg(F.max(text_bytes()).alias("text")))
 
     longest = used = 0
     for length, count in sorted(texts.groupBy(F.length("text")).count().collect()):
         used += length * count
         longest = length if used <= sample_bytes else longest
-    sample = sorted(texts.where(F.length("text") <= longest).collect())
-    prevalence = (toxic + 0.1) / (labelled + 1)
-    return fit_text_cnn([r.text for r in sample], [chosen[r.doc_id] for r in sample], prevalence)
+    fit = partial(fit_text_cnn, prevalence=(toxic + 0.1) / (labelled + 1))
+    return fit_in_one_task(texts.where(F.length("text") <= longest), fit)
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
