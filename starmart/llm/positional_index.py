@@ -17,6 +17,9 @@ _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # How many of a phrase's rarest words have their postings intersected. Few places survive three
 # lists, and reading those from the text costs less than the long lists of the common words.
 INTERSECTED_LISTS = 3
+# Documents with a place to confirm mark one of this many slots. Texts in other slots stay
+# unshuffled.
+_FILTER_SLOTS = 1 << 22
 
 
 def words(text: Column) -> Column:
@@ -60,7 +63,11 @@ def find_phrases(docs: DataFrame, index: DataFrame, phrases: DataFrame, slop: in
     release(plans)
     longest = phrases.agg(F.max(F.size("words"))).first()[0] or 0
     named = docs.select("doc_id", "text", _doc_hash().alias("doc"))
-    opened = shuffled_lookup(named, per_doc, "doc", "inner").select(
+    slots = per_doc.select(F.pmod("doc", _FILTER_SLOTS).alias("slot")).distinct()
+    suspects = named.join(
+        F.broadcast(slots), F.pmod("doc", _FILTER_SLOTS) == slots.slot, "left_semi"
+    )
+    opened = shuffled_lookup(suspects, per_doc, "doc", "inner").select(
         "doc_id", document_key().alias("key"), "places", words(F.col("text")).alias("all_words")
     )
     first = F.greatest(F.col("start") - slop, F.lit(0))
