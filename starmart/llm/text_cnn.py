@@ -25,7 +25,7 @@ _FILTER_WIDTHS = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
 # Which inputs of a window of the widest width each filter may look at.
 _VISIBLE = np.arange(_WIDEST * DIMENSIONS) < DIMENSIONS * _FILTER_WIDTHS[:, None]
 _STEPS, _TEXTS_PER_CLASS = 300, 16
-_DENSE_RATE, _EMBEDDING_RATE, _WORD_DROPOUT = 0.01, 2.5, 0.3
+_DENSE_RATE, _EMBEDDING_RATE, _DROPOUT = 0.01, 2.5, 0.1
 
 
 @dataclass
@@ -164,8 +164,7 @@ def _train(model: TextCnn, classes: list[list[np.ndarray]], rng: np.random.Gener
     labels = np.repeat([0, 1], _TEXTS_PER_CLASS)
     for step in range(1, _STEPS + 1):
         batch = [classes[label][rng.integers(len(classes[label]))] for label in labels]
-        unknown = len(model.hashes)
-        thinned = [np.where(rng.random(one.shape) < _WORD_DROPOUT, unknown, one) for one in batch]
+        thinned = [_thinned(text, len(model.hashes), rng) for text in batch]
         dense_gradients, rows, row_gradients = gradients(model, thinned, labels)
         np.subtract.at(model.embeddings, rows, embedding_rate * row_gradients)
         model.embeddings[-1] = 0
@@ -176,6 +175,12 @@ def _train(model: TextCnn, classes: list[list[np.ndarray]], rng: np.random.Gener
             values -= _DENSE_RATE * mean / (1 - 0.9**step) / spread
 
 
+def _thinned(text: np.ndarray, unknown: int, rng: np.random.Generator) -> np.ndarray:
+    """Hide some hashes and some whole words, so that one telling word or stem learns to suffice."""
+    draws = np.minimum(rng.random(text.shape), rng.random((len(text), 1)))
+    return np.where(draws < _DROPOUT, unknown, text)
+
+
 def gradients(
     model: TextCnn, batch: list[np.ndarray], labels: np.ndarray
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
