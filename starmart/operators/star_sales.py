@@ -13,6 +13,7 @@ from starmart.operators.facts import ensure_line_total, with_year
 from starmart.operators.joins import lookup, measured
 from starmart.operators.selection import Selection, filter_members, filter_options
 from starmart.operators.summary import measures, summarize
+from starmart.runtime.sizes import fits_broadcast
 
 
 def _members(star: Star, dimension: str) -> DataFrame:
@@ -28,17 +29,19 @@ def _members(star: Star, dimension: str) -> DataFrame:
 def with_attributes(star: Star, sales: DataFrame, *attributes: str) -> DataFrame:
     """Fact rows, or a summary that has their keys, with the named columns of the dimensions.
 
-    Only the dimensions that hold such a column are joined. What is unknown is null.
+    Only the dimensions that hold such a column are joined, each by the size of just those columns.
+    The large ones come first, so that no shuffle carries what the small ones add. What is unknown
+    is null.
     """
     present = (name for name in FACT_DIMENSIONS if name in star.dimensions)
     dimensions = {key_column(name): _members(star, name) for name in present}
     lacking = [name for name in attributes if name not in sales.columns]
     needed = {
-        key: members.select(key, *held)
+        key: measured(members.select(key, *held))
         for key, members in dimensions.items()
         if (held := [name for name in lacking if name in members.columns])
     }
-    return lookup(sales, needed)
+    return lookup(sales, dict(sorted(needed.items(), key=lambda entry: fits_broadcast(entry[1]))))
 
 
 def latest_fact_year(star: Star) -> int | None:
