@@ -22,7 +22,7 @@ from starmart.operators.dimensions import (
     key_column,
     unified_dimensions,
 )
-from starmart.operators.joins import join_order_lines, lookup
+from starmart.operators.joins import join_order_lines, lookup, measured
 from starmart.runtime.threads import run_together
 from starmart.schemas import FACT_ORDER, PRIMARY_STAR, UNIFIED_STAR
 
@@ -119,9 +119,12 @@ def unified_star(books: Sequence[OrderBook], names: Sequence[str] = ALL_DIMENSIO
     dimensions = unified_dimensions(books, names)
 
     def own_dimensions(book: OrderBook) -> dict[str, DataFrame]:
-        return {
-            name: rows.where(F.col("source") == book.name) if "source" in rows.columns else rows
+        """Only the source's own ids and keys are joined, so only their size counts."""
+        is_own = F.col("source") == book.name
+        return dimensions | {
+            name: measured(rows.where(is_own).select(id_column(name), key_column(name)))
             for name, rows in dimensions.items()
+            if "source" in rows.columns
         }
 
     fact = stack_sources(books, lambda book: fact_order(book, own_dimensions(book)))

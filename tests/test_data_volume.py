@@ -1,14 +1,17 @@
 """How often the lines are computed and shuffled once the tables are too large to broadcast."""
 
 import re
+from unittest import mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.model import Star
+from starmart.operators import facts
+from starmart.operators.dimensions import build_dimension
 from starmart.operators.star_sales import star_summary
 from starmart.runtime.scratch import materialize
 from starmart.schemas import PRIMARY_STAR
+from starmart.sources.systems import PrimarySource
 from tests.support import assert_rows, executed_plan, settings
 
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "64k"}
@@ -36,3 +39,21 @@ def test_short_attributes_of_large_dimensions_do_not_shuffle_the_fact(spark):
         summary = star_summary(star, ["country", "category_name"])
         assert not re.search(r"hashpartitioning\(\w+_key", executed_plan(summary))
     assert_rows(summary, [("0", "Tea", 50_000, 50_000), ("1", "Tea", 50_000, 50_000)])
+
+
+@pytest.fixture(scope="module")
+def primary(spark, awkward_dir):
+    return PrimarySource.from_folder(spark, awkward_dir)
+
+
+def test_unified_lines_are_not_shuffled_for_the_keys_of_a_wide_catalogue(spark, primary):
+    products = wide_members(spark, "product_key", "id AS product_id", "'primary' AS source")
+    categories = spark.range(2000).selectExpr("id AS product_key")
+    dimensions = {
+        "dim_time": build_dimension(primary, "dim_time"),
+        "dim_product": products.join(categories, "product_key", "left"),
+    }
+    with settings(spark, SMALL_BROADCASTS):
+        with mock.patch.object(facts, "unified_dimensions", return_value=dimensions):
+            fact = facts.unified_star([primary]).fact
+        assert "hashpartitioning(product_id" not in executed_plan(fact)
