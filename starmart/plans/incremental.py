@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starmart.model import OrderBook, Star
 from starmart.operators.columns import any_of
 from starmart.operators.dimensions import ALL_DIMENSIONS, dimension_members, upsert_dimension
-from starmart.operators.facts import fact_order, with_year
+from starmart.operators.facts import fact_order, with_line_total, with_year
 from starmart.operators.sales import latest_order_year
 from starmart.operators.selection import filter_year
 from starmart.plans.refresh import stage
@@ -121,17 +121,24 @@ def _refresh(
         with stage("update the dimensions"):
             merged = run_together(target.spark, (partial(merge, name) for name in ALL_DIMENSIONS))
         with stage("compare the years"):
-            current = with_year(fact_order(book, dict(zip(ALL_DIMENSIONS, merged, strict=True))))
             stored = target.read(FACT, stored_schema(target, PRIMARY_STAR, FACT))
             # A refresh that was stopped may have left any year half written.
-            if not unfinished and (years := years_to_compare(book, stored)):
+            years = None if unfinished else years_to_compare(book, stored)
+            dimensions = dict(zip(ALL_DIMENSIONS, merged, strict=True))
+            current = with_year(fact_order(_members_only_in(book, years), dimensions))
+            if years:
                 current, stored = current.where(_in_years(years)), stored.where(_in_years(years))
+            # The lines are joined once, for both the comparison and the reload. Their totals are
+            # cheaper to compute again than to store.
+            staged = materialize(current.drop("line_total"))
+            current = with_line_total(staged).select(*current.columns)
             new, old = run_together(
                 target.spark, (partial(_checksums, f) for f in (current, stored))
             )
         if changed := {checksum.year for checksum in new ^ old}:
             with stage("reload the changed years"):
                 _replace_years(target, current, changed)
+    release(staged)
     return read_warehouse(target, PRIMARY_STAR)
 
 
@@ -139,6 +146,15 @@ def _in_years(years: Years) -> Column:
     return any_of(F.isnull("year") if year is None else F.col("year") == year for year in years)
 
 
+def _members_only_in(book: OrderBook, years: Years | None) -> OrderBook:
+    """Orders of other years only tell which lines to leave out, so they need no members."""
+    if not years:
+        return book
+    ids = ("customer_id", "employee_id", "shipper_id")
+    kept = {name: F.when(_in_years(years), F.col(name)) for name in ids}
+    return book.replace(orders=with_year(book.orders).withColumns(kept).drop("year"))
+
+
 def _checksums(fact: DataFrame) -> set:
     """Per year, the count of its rows and the sum of their hashes, which no order affects."""
     values = [part for name in FACT_ORDER.names for part in (F.isnull(name), name)]
@@ -161,8 +177,6 @@ def _reloads(store: TableStore) -> list[list[int | None]]:
 
 
 def _replace_years(store: TableStore, fact: DataFrame, years: Years) -> None:
-    staged = materialize(fact.where(_in_years(years)))
     store.write_note(RELOADS, json.dumps([*_reloads(store), list(years)]))
     for year in years:
-        store.replace_partition(FACT, "year", year, staged.where(_in_years([year])))
-    release(staged)
+        store.replace_partition(FACT, "year", year, fact.where(_in_years([year])))

@@ -8,7 +8,9 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.model import OrderBook
 from starmart.queries.definitions import sql_definition
 
 LARGE_DATA_SETTINGS = {
@@ -36,6 +38,14 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def with_counted_lines(book: OrderBook, column: str) -> tuple[OrderBook, Callable[[], float]]:
+    """The book, and a function that tells how often that column of its lines was read so far."""
+    read, lines = book.spark.sparkContext.accumulator(0), book.lines
+    counted = F.udf(lambda value: read.add(1) or value, lines.schema[column].dataType)
+    watched = book.replace(lines=lines.withColumn(column, counted(column)))
+    return watched, lambda: read.value / lines.count()
+
+
 def run_sql(sql: str, tables_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of a query over a folder's tables."""
     with duckdb.connect() as connection:

@@ -9,10 +9,13 @@ from starmart.model import Star
 from starmart.operators import facts
 from starmart.operators.dimensions import build_dimension
 from starmart.operators.star_sales import star_summary
+from starmart.plans.incremental import refresh_year
+from starmart.plans.refresh import run_etl
 from starmart.runtime.scratch import materialize
 from starmart.schemas import PRIMARY_STAR
+from starmart.sources.stores import ParquetFolder
 from starmart.sources.systems import PrimarySource
-from tests.support import assert_rows, executed_plan, settings
+from tests.support import assert_rows, executed_plan, settings, with_counted_lines
 
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "64k"}
 
@@ -57,3 +60,11 @@ def test_unified_lines_are_not_shuffled_for_the_keys_of_a_wide_catalogue(spark,
         with mock.patch.object(facts, "unified_dimensions", return_value=dimensions):
             fact = facts.unified_star([primary]).fact
         assert "hashpartitioning(product_id" not in executed_plan(fact)
+
+
+def test_a_refresh_joins_the_lines_once(spark, primary, tmp_path):
+    store = ParquetFolder(spark, str(tmp_path))
+    run_etl(primary.replace(orders=primary.orders.where("year(order_date) != 2024")), store)
+    source, passes = with_counted_lines(primary, "quantity")
+    assert not refresh_year(source, store, 2024).fact.where("year = 2024").isEmpty()
+    assert passes() == 1
