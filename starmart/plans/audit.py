@@ -1,6 +1,10 @@
 """Check a stored warehouse against its source, line by line, without changing either."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model import OrderBook, Star
@@ -9,14 +13,16 @@ from starmart.operators.dimensions import FACT_DIMENSIONS, id_column, key_column
 from starmart.operators.facts import with_line_total
 from starmart.operators.joins import lookup
 from starmart.plans.warehouse import read_warehouse
+from starmart.runtime.scratch import materialize, release
+from starmart.runtime.threads import run_together
 from starmart.schemas import PRIMARY_STAR
 from starmart.sources.csv_files import read_csv, write_csv
 from starmart.sources.stores import TableStore
 from starmart.sources.systems import PrimarySource
 
-_COMPARED = (
-    "order_id", *map(id_column, FACT_DIMENSIONS), "quantity", "unit_price", "discount", "line_total"
-)
+_MEASURES = ("quantity", "unit_price", "discount", "line_total")
+_COMPARED = ("order_id", *map(id_column, FACT_DIMENSIONS), *_MEASURES)
+_HEADER_DIMENSIONS = ("dim_customer", "dim_employee", "dim_shipper", "dim_time")
 
 
 def audit_warehouse(source: PrimarySource, warehouse: TableStore, out_dir: str) -> DataFrame:
@@ -34,7 +40,89 @@ def differing_orders(book: OrderBook, star: Star) -> DataFrame:
     Lines are equal if their day, members and measures are, and are paired one to one. What is left
     of the source is `missing_lines` and what is left of the star `surplus_lines`.
     `revenue_difference` is the star's revenue less the source's.
+
+    Every line of both sides goes into a 64-bit checksum of its order. Only the orders whose
+    checksums do not agree have their lines shuffled and paired.
     """
+    suspects = materialize(_suspect_orders(book, star))
+
+    def of_suspects(rows: DataFrame) -> DataFrame:
+        marked = lookup(rows, {"order_id": suspects.withColumn("is_suspect", F.lit(True))})
+        return materialize(marked.where("is_suspect OR order_id IS NULL").drop("is_suspect"))
+
+    steps = (partial(of_suspects, rows) for rows in (book.lines, book.orders, star.fact))
+    lines, orders, fact = run_together(book.spark, steps)
+    release(suspects)
+    return _pair_lines(book.replace(lines=lines, orders=orders), replace(star, fact=fact))
+
+
+def _suspect_orders(book: OrderBook, star: Star) -> DataFrame:
+    """The ids of the orders that are not stored with just the keys and measures that are due."""
+    due = {id_column(name): _due_keys(book, star, name) for name in FACT_DIMENSIONS}
+    lines = with_line_total(lookup(book.lines, {"product_id": materialize(due.pop("product_id"))}))
+    in_source = lines.groupBy("order_id").agg(
+        _checksum([_due_key("dim_product"), *map(F.col, _MEASURES)]).alias("due_lines")
+    )
+    orders = lookup(book.orders.withColumnRenamed("order_date", "date"), due)
+    headers = orders.groupBy("order_id").agg(
+        F.count("*").alias("headers"),
+        F.min(_hash(map(_due_key, _HEADER_DIMENSIONS))).alias("due_header"),
+    )
+    header = _hash(map(_stored_key, _HEADER_DIMENSIONS))
+    in_star = star.fact.groupBy("order_id").agg(
+        _checksum([_stored_key("dim_product"), *map(F.col, _MEASURES)]).alias("lines"),
+        F.when(F.min(header) == F.max(header), F.min(header)).alias("header"),
+    )
+    no_header = _hash(F.lit(None).cast("long") for _ in _HEADER_DIMENSIONS)
+    agrees = (
+        F.col("lines").eqNullSafe(F.col("due_lines"))
+        & F.col("header").eqNullSafe(F.coalesce("due_header", no_header))
+        & (F.zeroifnull("headers") <= 1)
+    )
+    both = in_source.join(headers, "order_id", "left").join(in_star, "order_id", "full")
+    return both.where(~agrees).select("order_id")
+
+
+def _due_keys(book: OrderBook, star: Star, dimension: str) -> DataFrame:
+    """The source's ids, each with its stored key if the two stand for each other and no other."""
+    key, member_id = key_column(dimension), id_column(dimension)
+    members = star.dimensions[dimension]
+    for own, other in ((key, member_id), (member_id, key)):
+        members = members.groupBy(own).agg(F.when(F.count("*") == 1, F.min(other)).alias(other))
+    if dimension == "dim_time":
+        return members
+    known = _source_members(book)[member_id].select(member_id).join(members, member_id, "left")
+    return known.withColumn(f"knows_{member_id}", F.lit(True))
+
+
+def _stored_key(dimension: str) -> Column:
+    """A hash of the key, or null without one."""
+    key = F.col(key_column(dimension))
+    return F.when(key.isNotNull(), _hash([key]))
+
+
+def _due_key(dimension: str) -> Column:
+    """The `_stored_key` that a source row calls for. None matches a known member without a key."""
+    is_known = F.isnotnull("date" if dimension == "dim_time" else f"knows_{id_column(dimension)}")
+    return F.when(is_known, _hash([F.col(key_column(dimension))]))
+
+
+def _hash(values: Iterable[Column]) -> Column:
+    """Unlike a plain hash, this tells which of the values are null."""
+    return F.xxhash64(*(part for value in values for part in (value.isNull(), value)))
+
+
+def _checksum(values: Iterable[Column]) -> Column:
+    """Aggregate: the count of the rows and the sum of their hashes, in halves against overflow."""
+    hashed = _hash(values)
+    return F.struct(
+        F.count("*").alias("rows"),
+        F.sum(F.shiftright(hashed, 32)).alias("high"),
+        F.sum(F.shiftright(F.shiftleft(hashed, 32), 32)).alias("low"),
+    )
+
+
+def _pair_lines(book: OrderBook, star: Star) -> DataFrame:
     is_stored, total = F.col("side") == "stored", F.col("line_total")
     lines = stack({"source": _source_lines(book), "stored": _stored_lines(star)}, "side")
     copies = lines.groupBy(*_COMPARED, "is_dangling").agg(
@@ -53,14 +141,18 @@ def differing_orders(book: OrderBook, star: Star) -> DataFrame:
     return orders.where(F.col("missing_lines") + F.col("surplus_lines") > 0)
 
 
-def _source_lines(book: OrderBook) -> DataFrame:
-    """The lines with their day and the ids of their members, null where these are unknown."""
-    members = {
+def _source_members(book: OrderBook) -> dict[str, DataFrame]:
+    return {
         "customer_id": book.customers,
         "employee_id": book.employees,
         "shipper_id": book.shippers,
         "product_id": book.products,
     }
+
+
+def _source_lines(book: OrderBook) -> DataFrame:
+    """The lines with their day and the ids of their members, null where these are unknown."""
+    members = _source_members(book)
     ids = {name: rows.selectExpr(name, f"{name} AS known_{name}") for name, rows in members.items()}
     products = ids.pop("product_id")
     headers = lookup(book.orders.withColumnRenamed("order_date", "date"), ids)

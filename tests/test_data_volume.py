@@ -1,6 +1,8 @@
 """How often the lines are computed and shuffled once the tables are too large to broadcast."""
 
 import re
+from dataclasses import replace
+from datetime import datetime
 from unittest import mock
 
 import pytest
@@ -9,12 +11,14 @@ from starmart.model import Star
 from starmart.operators import facts
 from starmart.operators.dimensions import build_dimension
 from starmart.operators.star_sales import star_summary
+from starmart.plans.audit import differing_orders
 from starmart.plans.incremental import refresh_year
 from starmart.plans.refresh import run_etl
 from starmart.runtime.scratch import materialize
 from starmart.schemas import PRIMARY_STAR
 from starmart.sources.stores import ParquetFolder
 from starmart.sources.systems import PrimarySource
+from tests.sample_tables import write_tables
 from tests.support import assert_rows, executed_plan, settings, with_counted_lines
 
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "64k"}
@@ -68,3 +72,32 @@ def test_a_refresh_joins_the_lines_once(spark, primary, tmp_path):
     source, passes = with_counted_lines(primary, "quantity")
     assert not refresh_year(source, store, 2024).fact.where("year = 2024").isEmpty()
     assert passes() == 1
+
+
+@pytest.fixture(scope="module")
+def star(primary):
+    built = facts.build_star(primary)
+    return replace(built, fact=materialize(built.fact))
+
+
+def test_the_audit_pairs_no_lines_of_sound_orders(spark, primary, star):
+    report = differing_orders(primary, star)
+    inputs = spark.read.schema("order_id long").parquet(*report.inputFiles())
+    assert report.isEmpty() and inputs.dropna().isEmpty()
+
+
+def test_the_audit_sees_damage_to_a_dimension(spark, tmp_path):
+    line = {"product_id": 1, "quantity": 1, "unit_price": 5, "discount": 0}
+    order = {"order_date": datetime(2024, 1, 5)}
+    tables = {
+        "primary_order_details": [line | {"order_id": no} for no in range(5)],
+        "primary_orders": [order | {"order_id": no, "customer_id": "abcd"[no]} for no in range(4)],
+        "primary_customers": [{"customer_id": name} for name in "abcd"],
+    }
+    book = PrimarySource.from_folder(spark, write_tables(tmp_path, tables))
+    built = facts.build_star(book)
+    members = [(1, "a"), (2, "b"), (2, "x"), (3, "y")]
+    customers = spark.createDataFrame(members, "customer_key long, customer_id string")
+    damaged = replace(built, dimensions={**built.dimensions, "dim_customer": customers})
+    expected = [(1, 1, 2, 0, 1, 5.0), (2, 1, 1, 1, 1, 0.0), (3, 1, 1, 1, 1, 0.0)]
+    assert_rows(differing_orders(book, damaged), expected)
