@@ -130,7 +130,7 @@ def _refresh(
                 current, stored = current.where(_in_years(years)), stored.where(_in_years(years))
             # The lines are joined once, for both the comparison and the reload. Their totals are
             # cheaper to compute again than to store.
-            staged = materialize(current.drop("line_total"))
+            staged = materialize(current.drop("line_total"), compact=True)
             current = with_line_total(staged).select(*current.columns)
             new, old = run_together(
                 target.spark, (partial(_checksums, f) for f in (current, stored))

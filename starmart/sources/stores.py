@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from starmart.functions.names import quoted, snake_case, table_file_name
 from starmart.operators.columns import conform, literal_rows
 from starmart.runtime import filesystem
+from starmart.runtime.session import compact_parquet
 from starmart.sources.csv_files import read_csv, write_csv
 
 
@@ -121,7 +122,8 @@ class ParquetFolder(_Folder):
         return self.spark.read.load(self.path(table), format="parquet", schema=schema)
 
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        rows.write.option("partitionOverwriteMode", "static").parquet(
+        options = compact_parquet(self.spark) if partition_by else {}
+        rows.write.options(**options, partitionOverwriteMode="static").parquet(
             self.path(table), mode="overwrite", partitionBy=partition_by
         )
 
@@ -129,7 +131,8 @@ class ParquetFolder(_Folder):
         self, table: str, column: str, value: int | None, rows: DataFrame
     ) -> None:
         name = "__HIVE_DEFAULT_PARTITION__" if value is None else f"{value:d}"
-        rows.drop(column).write.parquet(f"{self.path(table)}/{column}={name}", mode="overwrite")
+        writer = rows.drop(column).write.options(**compact_parquet(self.spark))
+        writer.parquet(f"{self.path(table)}/{column}={name}", mode="overwrite")
 
 
 class CsvFolder(_Folder):

@@ -12,8 +12,9 @@ from starmart.operators import facts
 from starmart.operators.dimensions import build_dimension
 from starmart.operators.star_sales import star_summary
 from starmart.plans.audit import differing_orders
-from starmart.plans.incremental import refresh_year
+from starmart.plans.incremental import refresh_year, reload_year
 from starmart.plans.refresh import run_etl
+from starmart.plans.warehouse import FACT, write_fact
 from starmart.runtime.scratch import materialize
 from starmart.schemas import PRIMARY_STAR
 from starmart.sources.stores import ParquetFolder
@@ -101,3 +102,10 @@ def test_the_audit_sees_damage_to_a_dimension(spark, tmp_path):
     damaged = replace(built, dimensions={**built.dimensions, "dim_customer": customers})
     expected = [(1, 1, 2, 0, 1, 5.0), (2, 1, 1, 1, 1, 0.0), (3, 1, 1, 1, 1, 0.0)]
     assert_rows(differing_orders(book, damaged), expected)
+
+
+def test_loaded_and_reloaded_years_are_stored_compactly(spark, star, tmp_path):
+    store = ParquetFolder(spark, str(tmp_path))
+    write_fact(store, star.fact)
+    reload_year(store, star.fact, 2024)
+    assert {name.split(".")[-2] for name in store.read(FACT).inputFiles()} == {"zstd"}
