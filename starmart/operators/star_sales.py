@@ -92,11 +92,11 @@ def star_summary(star: Star, by: Sequence[str]) -> DataFrame:
 def customer_activity(star: Star) -> DataFrame:
     """Per customer who bought: lines, distinct known products, last order day and revenue."""
     lines = drop_nulls(star.fact, ["customer_key"])
-    activity = lines.groupBy("customer_key").agg(
-        *measures(lines),
-        F.count_distinct("product_key").alias("product_count"),
-        F.max("order_date").alias("last_order_date"),
-    )
+    per_customer = lines.groupBy("customer_key")
+    sums = per_customer.agg(*measures(lines), F.max("order_date").alias("last_order_date"))
+    # In one aggregate, every pair of customer and product would carry sums of its own.
+    products = per_customer.agg(F.count_distinct("product_key").alias("product_count"))
+    activity = sums.join(products, "customer_key")
     return star.dimensions["dim_customer"].join(activity, "customer_key").select(
         "customer_id", "customer_key", "line_count", "product_count", "last_order_date", "revenue"
     )

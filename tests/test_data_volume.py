@@ -10,7 +10,7 @@ import pytest
 from starmart.model import Star
 from starmart.operators import facts
 from starmart.operators.dimensions import build_dimension
-from starmart.operators.star_sales import star_summary
+from starmart.operators.star_sales import customer_activity, star_summary
 from starmart.plans.audit import differing_orders
 from starmart.plans.incremental import refresh_year, reload_year
 from starmart.plans.refresh import run_etl
@@ -109,3 +109,9 @@ def test_loaded_and_reloaded_years_are_stored_compactly(spark, star, tmp_path):
     write_fact(store, star.fact)
     reload_year(store, star.fact, 2024)
     assert {name.split(".")[-2] for name in store.read(FACT).inputFiles()} == {"zstd"}
+
+
+def test_distinct_products_are_shuffled_without_sums(star):
+    plan = executed_plan(customer_activity(star))
+    of_pairs = re.findall(r"keys=\[customer_key#\w+, product_key#\w+\], functions=\[(.*?)\]", plan)
+    assert set(of_pairs) == {""}
