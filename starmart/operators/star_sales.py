@@ -13,6 +13,7 @@ from starmart.operators.facts import ensure_line_total, with_year
 from starmart.operators.joins import lookup, measured
 from starmart.operators.selection import Selection, filter_members, filter_options
 from starmart.operators.summary import measures, summarize
+from starmart.runtime.scratch import materialize
 from starmart.runtime.sizes import fits_broadcast
 
 
@@ -77,10 +78,23 @@ def enrich_sales(star: Star, selection: Selection | None = None) -> DataFrame:
     return with_attributes(star, ensure_line_total(fact), *of_product, "month", "year_month")
 
 
-def enrich_sales_matched(star: Star) -> DataFrame:
-    """The `matched_fact` with its month and the names of its customers and products."""
-    attributes = ("month", "year_month", "company_name", "country", "product_name")
-    return with_attributes(star, ensure_line_total(matched_fact(star)), *attributes)
+def enrich_sales_matched(star: Star, by: Sequence[str] = ()) -> DataFrame:
+    """The `matched_fact` with its month and the names of its customers and products.
+
+    Sales that are only to be summarised `by` some attributes come as a summary with those: the
+    lines are added up per member before any name is joined.
+    """
+    sales = ensure_line_total(matched_fact(star))
+    if by:
+        of_time = [name for name in by if name in _members(star, "dim_time").columns]
+        dated = with_attributes(star, sales, *of_time)
+        lacking = set(by).difference(dated.columns)
+        present = (name for name in FACT_DIMENSIONS if name in star.dimensions)
+        keys = [key_column(name) for name in present if lacking & set(_members(star, name).columns)]
+        grain = [name for name in dated.columns if name in (*by, *keys)]
+        sales = materialize(summarize(dated, grain))
+    attributes = by or ("month", "year_month", "company_name", "country", "product_name")
+    return with_attributes(star, sales, *attributes)
 
 
 def star_summary(star: Star, by: Sequence[str]) -> DataFrame:

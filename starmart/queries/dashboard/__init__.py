@@ -161,7 +161,8 @@ def unified_top_customer_by_month(
     """Load the star of both sources; give each month's best customer as the KPI report counts."""
     folder = out_dir or new_folder(spark, "customers")
     star = _stored_unified_star(spark, source_dir, folder, _REPORT_DIMENSIONS)
-    return as_doubles(top_customer(enrich_sales_matched(star), ["year_month"]))
+    sales = enrich_sales_matched(star, by=["year_month", "company_name"])
+    return as_doubles(top_customer(sales, ["year_month"]))
 
 
 def dashboard_kpi_report(

@@ -10,7 +10,8 @@ import pytest
 from starmart.model import Star
 from starmart.operators import facts
 from starmart.operators.dimensions import build_dimension
-from starmart.operators.star_sales import customer_activity, star_summary
+from starmart.operators.star_sales import customer_activity, enrich_sales_matched, star_summary
+from starmart.operators.summary import summarize
 from starmart.plans.audit import differing_orders
 from starmart.plans.incremental import refresh_year, reload_year
 from starmart.plans.refresh import run_etl
@@ -115,3 +116,10 @@ def test_distinct_products_are_shuffled_without_sums(star):
     plan = executed_plan(customer_activity(star))
     of_pairs = re.findall(r"keys=\[customer_key#\w+, product_key#\w+\], functions=\[(.*?)\]", plan)
     assert set(of_pairs) == {""}
+
+
+def test_matched_sales_are_added_up_before_names_are_joined(star):
+    by = ["year_month", "company_name"]
+    summary, lines = enrich_sales_matched(star, by), enrich_sales_matched(star)
+    assert summary.count() < lines.count()
+    assert_rows(summarize(summary, by), summarize(lines, by).collect())
