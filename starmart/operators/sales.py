@@ -68,7 +68,14 @@ def sales_lines(book: OrderBook, *attributes: str) -> DataFrame:
     apart and are null for the others; here the ids serve as keys.
     """
     _open_tables(book, attributes)
-    of_order = _among(attributes, ORDER_ATTRIBUTES)
+    # One date goes through the joins, and its parts are taken afterwards.
+    date = next(iter(_among(attributes, ("order_date", "year_month"))), None)
+    parts = {
+        name: F.expr(part.replace("order_date", date))
+        for name, part in _CALENDAR.items()
+        if date and name in attributes and name != date
+    }
+    of_order = [name for name in _among(attributes, ORDER_ATTRIBUTES) if name not in parts]
     tables = {}
     if of_customer := _among(attributes, CUSTOMER_ATTRIBUTES):
         headers = _headers(book, [*of_order, "customer_id"])
@@ -82,7 +89,7 @@ def sales_lines(book: OrderBook, *attributes: str) -> DataFrame:
         tables["order_id"] = _headers(book, of_order)
     if of_product := _among(attributes, PRODUCT_ATTRIBUTES):
         tables["product_id"] = _products(book, of_product)
-    return ensure_line_total(lookup(book.lines, tables))
+    return ensure_line_total(lookup(book.lines, tables).withColumns(parts))
 
 
 def unified_lines(books: Sequence[OrderBook], *attributes: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from starmart.model import Star
 from starmart.operators import facts
 from starmart.operators.dimensions import build_dimension
+from starmart.operators.sales import sales_lines
 from starmart.operators.star_sales import customer_activity, enrich_sales_matched, star_summary
 from starmart.operators.summary import summarize
 from starmart.plans.audit import differing_orders
@@ -123,3 +124,8 @@ def test_matched_sales_are_added_up_before_names_are_joined(star):
     summary, lines = enrich_sales_matched(star, by), enrich_sales_matched(star)
     assert summary.count() < lines.count()
     assert_rows(summarize(summary, by), summarize(lines, by).collect())
+
+
+def test_the_parts_of_a_date_are_taken_after_the_joins(primary, as_if_large):
+    plan = executed_plan(sales_lines(primary, "product_name", "year", "month", "year_month"))
+    assert not re.search(r"\b(year|month)#", plan.split("Join", 1)[1])
