@@ -59,7 +59,7 @@ def write_fact(store: TableStore, fact: DataFrame, table: str = FACT) -> None:
     if store.columnar:
         store.write(table, with_year(fact), partition_by="year")
     else:
-        store.write(table, fact.drop("year"))
+        store.write(table, store.shortened(fact.drop("year")))
 
 
 def load_warehouse(

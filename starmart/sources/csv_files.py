@@ -7,6 +7,7 @@ a line break, and inner quotes are doubled. An empty field is a missing value; n
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
 
 from starmart.functions.names import quoted
@@ -52,6 +53,22 @@ def _is_written_oddly(dtype: DataType) -> bool:
     return is_fine_decimal or dtype.typeName().startswith("timestamp")
 
 
+def without_padding(rows: DataFrame) -> DataFrame:
+    """Decimals as their shortest exact text, `1.5` for `1.5000`, to be read back with a schema."""
+    texts = {
+        field.name: rows[quoted(field.name)].cast("string")
+        for field in rows.schema
+        if isinstance(field.dataType, DecimalType) and field.dataType.scale > 0
+    }
+    # Outside ANSI mode a tiny value has an exponent, whose zeros count.
+    return rows.withColumns({
+        name: F.when(text.contains("E"), text).otherwise(
+            F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
+        )
+        for name, text in texts.items()
+    })
+
+
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace `path` with a folder of CSV files, none too long for the one task that reads it."""
     plain = {

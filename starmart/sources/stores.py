@@ -12,7 +12,7 @@ from starmart.functions.names import quoted, snake_case, table_file_name
 from starmart.operators.columns import conform, literal_rows
 from starmart.runtime import filesystem
 from starmart.runtime.session import compact_parquet
-from starmart.sources.csv_files import read_csv, write_csv
+from starmart.sources.csv_files import read_csv, without_padding, write_csv
 
 
 class TableKind(Enum):
@@ -60,6 +60,10 @@ class TableStore(ABC):
         """Replace one partition of a table with `rows`, leaving the others untouched."""
         raise NotImplementedError(f"{type(self).__name__} does not store tables in partitions")
 
+    def shortened(self, rows: DataFrame) -> DataFrame:
+        """`rows` as they take least room here, for a table that is read back with its schema."""
+        return rows
+
     def exists(self, table: str) -> bool:
         return table in self.entries()
 
@@ -165,6 +169,9 @@ class CsvFolder(_Folder):
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         write_csv(rows, self.path(table))
 
+    def shortened(self, rows: DataFrame) -> DataFrame:
+        return without_padding(rows)
+
 
 class CatalogDatabase(TableStore):
     """A database of the Spark catalog, created on the first write."""

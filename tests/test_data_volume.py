@@ -3,6 +3,8 @@
 import re
 from dataclasses import replace
 from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -19,7 +21,7 @@ from starmart.plans.refresh import run_etl
 from starmart.plans.warehouse import FACT, write_fact
 from starmart.runtime.scratch import materialize
 from starmart.schemas import PRIMARY_STAR
-from starmart.sources.stores import ParquetFolder
+from starmart.sources.stores import CsvFolder, ParquetFolder
 from starmart.sources.systems import PrimarySource
 from tests.sample_tables import write_tables
 from tests.support import assert_rows, executed_plan, settings, with_counted_lines
@@ -129,3 +131,19 @@ def test_matched_sales_are_added_up_before_names_are_joined(star):
 def test_the_parts_of_a_date_are_taken_after_the_joins(primary, as_if_large):
     plan = executed_plan(sales_lines(primary, "product_name", "year", "month", "year_month"))
     assert not re.search(r"\b(year|month)#", plan.split("Join", 1)[1])
+
+
+def csv_lines(store: CsvFolder, table: str) -> list[str]:
+    parts = Path(store.path(table)).glob("part-*")
+    return [line for part in parts for line in part.read_text().splitlines()[1:]]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_staged_fact_has_exact_values_without_padding(spark, tmp_path, ansi):
+    totals = [*map(Decimal, ["100", "-72.24", "0", "1E-10"]), None]
+    fact = spark.createDataFrame(enumerate(totals), "order_id long, line_total decimal(32,10)")
+    store = CsvFolder(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        write_fact(store, fact)
+    assert {"0,100", "1,-72.24"} < set(csv_lines(store, FACT))
+    assert sorted(store.read(FACT, fact.schema).collect()) == fact.collect()
