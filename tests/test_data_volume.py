@@ -17,12 +17,13 @@ from starmart.operators.star_sales import customer_activity, enrich_sales_matche
 from starmart.operators.summary import summarize
 from starmart.plans.audit import differing_orders
 from starmart.plans.incremental import refresh_year, reload_year
+from starmart.plans.merge import MERGED_FACT, merge_sources
 from starmart.plans.refresh import run_etl
 from starmart.plans.warehouse import FACT, write_fact
 from starmart.runtime.scratch import materialize
 from starmart.schemas import PRIMARY_STAR
 from starmart.sources.stores import CsvFolder, ParquetFolder
-from starmart.sources.systems import PrimarySource
+from starmart.sources.systems import PrimarySource, SecondarySource
 from tests.sample_tables import write_tables
 from tests.support import assert_rows, executed_plan, settings, with_counted_lines
 
@@ -147,3 +148,10 @@ def test_a_staged_fact_has_exact_values_without_padding(spark, tmp_path, ansi):
         write_fact(store, fact)
     assert {"0,100", "1,-72.24"} < set(csv_lines(store, FACT))
     assert sorted(store.read(FACT, fact.schema).collect()) == fact.collect()
+
+
+def test_the_merged_fact_is_written_without_padding(spark, awkward_dir, tmp_path):
+    store = CsvFolder(spark, str(tmp_path))
+    merge_sources(store, SecondarySource.from_folder(spark, awkward_dir))
+    lines = csv_lines(store, MERGED_FACT)
+    assert lines and not any(re.search(r"\.\d*0\b", line) for line in lines)
