@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.runtime.sizes import fits_broadcast
+from starmart.runtime.sizes import fits_broadcast, shuffle_partitions
 
 _OF_TOTALS = {
     "line_count": "count(*)",
@@ -65,6 +65,9 @@ def join_members(
     """One summary row per member and `keep` group, with the member's attributes.
 
     The sales shrink before the join, so the busiest member sends no more rows than any other.
+    A large join keeps all its shuffle partitions. Spark would merge them by their compressed size,
+    which is a small part of what a task needs to sum and sort them.
     """
-    table = F.broadcast(members) if fits_broadcast(members) else members
+    partitions = shuffle_partitions(members.sparkSession)
+    table = F.broadcast(members) if fits_broadcast(members) else members.repartition(partitions, on)
     return summarize(sales, [on, *keep]).join(table, on, how)

@@ -14,13 +14,14 @@ from starmart.operators import facts
 from starmart.operators.dimensions import build_dimension
 from starmart.operators.sales import sales_lines
 from starmart.operators.star_sales import customer_activity, enrich_sales_matched, star_summary
-from starmart.operators.summary import summarize
+from starmart.operators.summary import join_members, summarize
 from starmart.plans.audit import differing_orders
 from starmart.plans.incremental import refresh_year, reload_year
 from starmart.plans.merge import MERGED_FACT, merge_sources
 from starmart.plans.refresh import run_etl
 from starmart.plans.warehouse import FACT, write_fact
 from starmart.runtime.scratch import materialize
+from starmart.runtime.sizes import shuffle_partitions
 from starmart.schemas import PRIMARY_STAR
 from starmart.sources.stores import CsvFolder, ParquetFolder
 from starmart.sources.systems import PrimarySource, SecondarySource
@@ -155,3 +156,10 @@ def test_the_merged_fact_is_written_without_padding(spark, awkward_dir, tmp_path
     merge_sources(store, SecondarySource.from_folder(spark, awkward_dir))
     lines = csv_lines(store, MERGED_FACT)
     assert lines and not any(re.search(r"\.\d*0\b", line) for line in lines)
+
+
+def test_a_join_with_many_members_is_not_merged_into_few_tasks(spark):
+    members = spark.range(2000).selectExpr("id AS customer_key", "id % 7 AS region")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_members(many_lines(spark), members, "customer_key")
+        assert joined.rdd.getNumPartitions() == shuffle_partitions(spark)
