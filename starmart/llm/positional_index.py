@@ -12,7 +12,8 @@ from starmart.llm.expressions import ascii_lower, whole_text
 from starmart.operators.joins import lookup, shuffled_lookup
 from starmart.runtime.scratch import materialize, release
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tests these two named classes several times faster than a negated list of ranges.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 # How many of a phrase's rarest words have their postings intersected. Few places survive three
 # lists, and reading those from the text costs less than the long lists of the common words.
