@@ -87,7 +87,7 @@ def merge_secondary_source(
 
 def clean_fact(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the primary fact rows that have a day, a customer, a product and a total."""
-    target = ParquetFolder(spark, out_dir or new_folder(spark, "clean"))
+    target = ParquetFolder(spark, out_dir or new_folder(spark, "clean"), compact=True)
     fact = _primary_fact(PrimarySource.from_folder(spark, source_dir))
     target.write("fact_order_clean", facts.clean_fact(fact, required=facts.REPORT_COLUMNS))
     return as_doubles(target.read("fact_order_clean", FACT_ORDER))

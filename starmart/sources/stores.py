@@ -117,16 +117,25 @@ class _Folder(TableStore):
 
 
 class ParquetFolder(_Folder):
-    """Tables stored as `<folder>/<table>.parquet`."""
+    """Tables stored as `<folder>/<table>.parquet`.
+
+    Args:
+        compact: Compress every table harder, not only those stored in partitions. This suits a
+            folder of tables with a row per order line.
+    """
 
     extension = "parquet"
     columnar = True
 
+    def __init__(self, spark: SparkSession, folder: str, compact: bool = False):
+        super().__init__(spark, folder)
+        self.compact = compact
+
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         return self.spark.read.load(self.path(table), format="parquet", schema=schema)
 
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        options = compact_parquet(self.spark) if partition_by else {}
+        options = compact_parquet(self.spark) if self.compact or partition_by else {}
         rows.write.options(**options, partitionOverwriteMode="static").parquet(
             self.path(table), mode="overwrite", partitionBy=partition_by
         )

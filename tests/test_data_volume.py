@@ -117,6 +117,13 @@ def test_loaded_and_reloaded_years_are_stored_compactly(spark, star, tmp_path):
     assert {name.split(".")[-2] for name in store.read(FACT).inputFiles()} == {"zstd"}
 
 
+def test_a_compact_folder_keeps_the_rows_of_a_fact_without_partitions(spark, star, tmp_path):
+    store = ParquetFolder(spark, str(tmp_path), compact=True)
+    store.write(FACT, star.fact)
+    assert {name.split(".")[-2] for name in store.read(FACT).inputFiles()} == {"zstd"}
+    assert_rows(store.read(FACT), star.fact.collect())
+
+
 def test_distinct_products_are_shuffled_without_sums(star):
     plan = executed_plan(customer_activity(star))
     of_pairs = re.findall(r"keys=\[customer_key#\w+, product_key#\w+\], functions=\[(.*?)\]", plan)
